@@ -68,3 +68,14 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def expanding(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Hash-partition ``df`` on ``keys`` into the configured number of shuffle partitions.
+
+    Used before steps whose output is many times larger than their input
+    (window arrays, window tables): adaptive execution would otherwise size
+    partitions from the small input and put the large output in a few tasks.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, *keys)
