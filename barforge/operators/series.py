@@ -40,15 +40,20 @@ def _cols(names: Sequence[str]) -> list[Column]:
 
 def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
                 time_col: str = "ts", bucket_ms: int = DAY_MS,
-                rn: str = "rn", n: str | None = "n") -> DataFrame:
+                rn: str = "rn", n: str | None = "n", bucket: Column | None = None) -> DataFrame:
     """Add ``rn`` (0-based position within the series) and optionally ``n``.
 
-    ``order`` must begin with ``time_col`` (ties broken by the later columns);
-    rows with a NULL ``time_col`` are not numbered and are dropped.
+    Rows are counted per (series, bucket); by default the bucket is the day of
+    ``time_col``, and ``order`` must begin with ``time_col`` (ties broken by the
+    later columns).  Rows with a NULL ``time_col`` are dropped.  A custom
+    ``bucket`` must be non-decreasing along ``order``.
     """
     keys = list(keys)
-    bucket = F.floor(F.unix_millis(F.col(time_col)) / F.lit(bucket_ms)).cast("long")
-    staged = df.where(F.col(time_col).isNotNull()).withColumn("_bucket", bucket)
+    if bucket is None:
+        bucket = F.floor(F.unix_millis(F.col(time_col)) / F.lit(bucket_ms)).cast("long")
+        staged = df.where(F.col(time_col).isNotNull()).withColumn("_bucket", bucket)
+    else:
+        staged = df.withColumn("_bucket", bucket)
     counts = staged.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_cnt"))
     by_series = Window.partitionBy(*keys)
     before = by_series.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
