@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barforge.session import ensure_utc
-from barforge.sources.tables import read_table, table_path
+from barforge.sources.tables import read_table
 from barforge.streaming.klines import stream_root
 
 LANDING_PREFIX = "training-data-workflow/"
@@ -92,7 +92,7 @@ def run_file_trigger(spark: SparkSession, data_dir: str, root: str) -> TriggerLo
     ensure_utc(spark)
     lines = read_table(spark, data_dir, "candle_files").select("file_path", "line_no").dropDuplicates()
     log = TriggerLog(root, lines)
-    schema = spark.read.parquet(table_path(data_dir, "object_events")).schema
+    schema = spark.read.option("pathGlobFilter", "object_events*.parquet").parquet(data_dir).schema
     stream = (spark.readStream.schema(schema).option("pathGlobFilter", "object_events*.parquet")
               .option("maxFilesPerTrigger", 1).parquet(data_dir))
     query = (stream.writeStream.foreachBatch(log.merge_batch).option("checkpointLocation", log.checkpoint)
