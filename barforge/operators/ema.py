@@ -66,16 +66,16 @@ def ema(df: DataFrame, keys: Sequence[str], specs: Sequence[tuple[str, Column, f
     staged = staged.withColumn("_epos", (F.col(rn) - F.col(block_col) * F.lit(b)).cast("double"))
 
     running = Window.partitionBy(*keys, block_col).orderBy(rn).rowsBetween(Window.unboundedPreceding, 0)
+    local = {}
     for out, value, span in specs:
         lr = log_r[out]
         if lr is None:
-            staged = staged.withColumn(f"_loc_{out}", value.cast("double"))
+            local[f"_loc_{out}"] = value.cast("double")
             continue
         a = ema_alpha(span)
-        staged = staged.withColumn(
-            f"_loc_{out}",
-            F.exp(F.col("_epos") * F.lit(lr))
-            * F.sum(F.lit(a) * value.cast("double") * F.exp(F.col("_epos") * F.lit(-lr))).over(running))
+        local[f"_loc_{out}"] = (F.exp(F.col("_epos") * F.lit(lr))
+                                * F.sum(F.lit(a) * value.cast("double") * F.exp(F.col("_epos") * F.lit(-lr))).over(running))
+    staged = staged.withColumns(local)
 
     smooth = [(out, log_r[out]) for out, _, _ in specs if log_r[out] is not None]
     if not smooth:
@@ -93,10 +93,9 @@ def ema(df: DataFrame, keys: Sequence[str], specs: Sequence[tuple[str, Column, f
         *[F.sum(F.col(f"_end_{out}") * F.exp(F.col("_d") * F.lit(lr * b))).alias(f"_car_{out}")
           for out, lr in smooth])
     result = staged.join(carries, on=keys + [block_col], how="left")
-    for out, lr in smooth:
-        result = result.withColumn(
-            f"_loc_{out}",
-            F.col(f"_loc_{out}") + F.exp((F.col("_epos") + 1) * F.lit(lr)) * F.coalesce(F.col(f"_car_{out}"), F.lit(0.0)))
+    result = result.withColumns({
+        f"_loc_{out}": F.col(f"_loc_{out}") + F.exp((F.col("_epos") + 1) * F.lit(lr))
+        * F.coalesce(F.col(f"_car_{out}"), F.lit(0.0)) for out, lr in smooth})
     result = result.drop("_epos", *[f"_car_{out}" for out, _ in smooth])
     if block_col == "_eblock":
         result = result.drop("_eblock")

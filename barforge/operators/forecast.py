@@ -123,31 +123,29 @@ def distinct_draws(draws: DataFrame) -> DataFrame:
 def unscale_logreturn(draws: DataFrame, stats: DataFrame, clip: float = 5.0) -> DataFrame:
     """Rebuild continuous candles from log-return draws, one row per (forecast, sample, step)."""
     d = draws.join(stats, on="forecast_id", how="inner")
-    for c in CHANNELS:
-        z = soft_unclip(F.col(f"z_{c}").cast("double"), clip)
-        d = d.withColumn(f"r_{c}", z * (F.col(f"ret_std_{c}") + F.lit(EPS)) + F.col(f"ret_mean_{c}"))
+    d = d.withColumns({f"r_{c}": soft_unclip(F.col(f"z_{c}").cast("double"), clip) * (F.col(f"ret_std_{c}") + F.lit(EPS))
+                       + F.col(f"ret_mean_{c}") for c in CHANNELS})
     path = Window.partitionBy("forecast_id", "sample_id").orderBy("step")
     upto = path.rowsBetween(Window.unboundedPreceding, 0)
     first_r = F.first(F.least(F.greatest(F.col("r_open"), F.lit(-FIRST_OPEN_LIMIT)), F.lit(FIRST_OPEN_LIMIT))).over(
         path.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     open0 = F.greatest(F.col("last.close"), F.lit(EPS)) * F.exp(first_r)
-    d = d.withColumn("_open0", open0).withColumn("_cum_close", F.sum("r_close").over(upto))
-    close = F.col("_open0") * F.exp(F.col("_cum_close"))
-    opn = F.col("_open0") * F.exp(F.col("_cum_close") - F.col("r_close"))
-    d = d.withColumn("close", close).withColumn("open", opn)
-    d = (d.withColumn("high", F.greatest("open", "close") * F.exp(F.abs(F.col("r_high"))))
-         .withColumn("low", F.least("open", "close") * F.exp(-F.abs(F.col("r_low")))))
-    for c in ("volume", "amount"):
-        d = d.withColumn(c, F.greatest(F.col(f"last.{c}"), F.lit(EPS)) * F.exp(F.sum(f"r_{c}").over(upto)))
-    return d.select("forecast_id", "sample_id", "step", *CHANNELS)
+    d = d.withColumns({"_open0": open0, "_cum_close": F.sum("r_close").over(upto),
+                       **{f"_cum_{c}": F.sum(f"r_{c}").over(upto) for c in ("volume", "amount")}})
+    d = d.withColumns({"close": F.col("_open0") * F.exp(F.col("_cum_close")),
+                       "open": F.col("_open0") * F.exp(F.col("_cum_close") - F.col("r_close"))})
+    return d.select("forecast_id", "sample_id", "step", "open",
+                    (F.greatest("open", "close") * F.exp(F.abs(F.col("r_high")))).alias("high"),
+                    (F.least("open", "close") * F.exp(-F.abs(F.col("r_low")))).alias("low"), "close",
+                    *[(F.greatest(F.col(f"last.{c}"), F.lit(EPS)) * F.exp(F.col(f"_cum_{c}"))).alias(c)
+                      for c in ("volume", "amount")])
 
 
 def unscale_robust(draws: DataFrame, stats: DataFrame, clip: float = 5.0) -> DataFrame:
     """Map robust-scaled draws back by median and MAD, then repair candle geometry."""
     d = draws.join(stats, on="forecast_id", how="inner")
-    for c in CHANNELS:
-        z = soft_unclip(F.col(f"z_{c}").cast("double"), clip)
-        d = d.withColumn(f"x_{c}", z * (F.lit(MAD_SCALE) * F.col(f"mad_{c}") + F.lit(EPS)) + F.col(f"median_{c}"))
+    d = d.withColumns({f"x_{c}": soft_unclip(F.col(f"z_{c}").cast("double"), clip)
+                       * (F.lit(MAD_SCALE) * F.col(f"mad_{c}") + F.lit(EPS)) + F.col(f"median_{c}") for c in CHANNELS})
     return d.select(
         "forecast_id", "sample_id", "step", F.col("x_open").alias("open"),
         F.greatest("x_high", "x_open", "x_close").alias("high"), F.least("x_low", "x_open", "x_close").alias("low"),

@@ -44,14 +44,14 @@ def zscore(df: DataFrame, group: Sequence[str], channels: Sequence[str] = CHANNE
            clip: float | None = CLIP, keep_stats: Sequence[str] = ()) -> DataFrame:
     """Add ``<prefix><c>`` per channel; ``mean_<c>``/``std_<c>`` kept for ``keep_stats`` channels."""
     w = Window.partitionBy(*group)
-    out = df
+    out = df.withColumns({k: v for c in channels for k, v in
+                          ((f"mean_{c}", F.avg(c).over(w)), (f"std_{c}", F.stddev_pop(c).over(w)))})
+    zs = {}
     for c in channels:
-        mean, std = F.avg(c).over(w), F.stddev_pop(c).over(w)
-        out = out.withColumn(f"mean_{c}", mean).withColumn(f"std_{c}", std)
         z = (F.col(c) - F.col(f"mean_{c}")) / (F.col(f"std_{c}") + F.lit(ZSCORE_EPS))
-        out = out.withColumn(f"{prefix}{c}", hard_clip(z, clip) if clip else z)
+        zs[f"{prefix}{c}"] = hard_clip(z, clip) if clip else z
     drop = [f"{s}_{c}" for c in channels if c not in keep_stats for s in ("mean", "std")]
-    return out.drop(*drop)
+    return out.withColumns(zs).drop(*drop)
 
 
 def log_returns(value: Column, prev: Column, first: Column) -> Column:
@@ -67,12 +67,10 @@ def logreturn_scale(df: DataFrame, group: Sequence[str], channels: Sequence[str]
     Keeps ``ret_mean_<c>``/``ret_std_<c>`` for ``keep_stats`` channels.
     """
     w = Window.partitionBy(*group)
-    out = df
-    for c in channels:
-        out = (out.withColumn(f"ret_mean_{c}", F.avg(f"r_{c}").over(w))
-               .withColumn(f"ret_std_{c}", F.stddev_pop(f"r_{c}").over(w)))
-        z = (F.col(f"r_{c}") - F.col(f"ret_mean_{c}")) / (F.col(f"ret_std_{c}") + F.lit(EPS))
-        out = out.withColumn(f"{prefix}{c}", soft_clip(z, clip))
+    out = df.withColumns({k: v for c in channels for k, v in
+                          ((f"ret_mean_{c}", F.avg(f"r_{c}").over(w)), (f"ret_std_{c}", F.stddev_pop(f"r_{c}").over(w)))})
+    out = out.withColumns({f"{prefix}{c}": soft_clip((F.col(f"r_{c}") - F.col(f"ret_mean_{c}"))
+                                                     / (F.col(f"ret_std_{c}") + F.lit(EPS)), clip) for c in channels})
     drop = [f"ret_{s}_{c}" for c in channels if c not in keep_stats for s in ("mean", "std")]
     return out.drop(*drop)
 
@@ -80,19 +78,16 @@ def logreturn_scale(df: DataFrame, group: Sequence[str], channels: Sequence[str]
 def robust_stats(df: DataFrame, group: Sequence[str], channels: Sequence[str] = CHANNELS) -> DataFrame:
     """Add ``median_<c>`` and ``mad_<c>`` (exact medians, even counts average the middle pair)."""
     w = Window.partitionBy(*group)
-    out = df
-    for c in channels:
-        out = out.withColumn(f"median_{c}", F.percentile(c, 0.5).over(w))
-    for c in channels:
-        out = out.withColumn(f"mad_{c}", F.percentile(F.abs(F.col(c) - F.col(f"median_{c}")), 0.5).over(w))
-    return out
+    out = df.withColumns({f"median_{c}": F.percentile(c, 0.5).over(w) for c in channels})
+    return out.withColumns({f"mad_{c}": F.percentile(F.abs(F.col(c) - F.col(f"median_{c}")), 0.5).over(w)
+                            for c in channels})
 
 
 def robust_scale(df: DataFrame, group: Sequence[str], channels: Sequence[str] = CHANNELS, prefix: str = "y_",
                  clip: float = CLIP, keep_stats: Sequence[str] = ()) -> DataFrame:
     out = robust_stats(df, group, channels)
-    for c in channels:
-        z = (F.col(c) - F.col(f"median_{c}")) / (F.lit(MAD_SCALE) * F.col(f"mad_{c}") + F.lit(EPS))
-        out = out.withColumn(f"{prefix}{c}", soft_clip(z, clip))
+    out = out.withColumns({f"{prefix}{c}": soft_clip((F.col(c) - F.col(f"median_{c}"))
+                                                     / (F.lit(MAD_SCALE) * F.col(f"mad_{c}") + F.lit(EPS)), clip)
+                           for c in channels})
     drop = [f"{s}_{c}" for c in channels if c not in keep_stats for s in ("median", "mad")]
     return out.drop(*drop)

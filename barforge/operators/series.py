@@ -88,9 +88,8 @@ def with_halo(df: DataFrame, before: int, after: int, block_rows: int = DEFAULT_
         F.when(pos >= F.lit(block_rows - before), F.struct((block + 1).alias("b"), F.lit(False).alias("c"))),
         F.when(pos < F.lit(after), F.struct((block - 1).alias("b"), F.lit(False).alias("c"))),
     )
-    return (df.withColumn("_copy", F.explode(F.filter(copies, lambda x: x.isNotNull())))
-            .withColumn(BLOCK, F.col("_copy.b")).withColumn(CORE, F.col("_copy.c"))
-            .drop("_copy"))
+    exploded = df.withColumn("_copy", F.explode(F.filter(copies, lambda x: x.isNotNull())))
+    return exploded.withColumns({BLOCK: F.col("_copy.b"), CORE: F.col("_copy.c")}).drop("_copy")
 
 
 def block_window(keys: Sequence[str], rn: str = "rn") -> Window:
@@ -115,8 +114,7 @@ def running_totals(df: DataFrame, keys: Sequence[str], specs: Sequence[tuple[str
     keys = list(keys)
     staged = df if BLOCK in df.columns else df.withColumn(
         BLOCK, F.floor(F.col(rn) / F.lit(block_rows)).cast("long"))
-    for out, value, _ in specs:
-        staged = staged.withColumn(f"_v_{out}", value)
+    staged = staged.withColumns({f"_v_{out}": value for out, value, _ in specs})
 
     def agg(kind: str, c: str) -> Column:
         return F.sum(c) if kind == "sum" else F.max(c)
@@ -143,6 +141,6 @@ def running_totals(df: DataFrame, keys: Sequence[str], specs: Sequence[tuple[str
         *keys, BLOCK, *[combine(kind, F.col(f"_sp_{out}"), F.col(f"_bp_{out}")).alias(f"_c_{out}")
                         for out, _, kind in specs])
     result = staged.join(carries, on=keys + [BLOCK], how="inner")
-    for out, _, kind in specs:
-        result = result.withColumn(out, combine(kind, F.col(f"_c_{out}"), agg(kind, f"_v_{out}").over(inside)))
+    result = result.withColumns({out: combine(kind, F.col(f"_c_{out}"), agg(kind, f"_v_{out}").over(inside))
+                                 for out, _, kind in specs})
     return result.drop(*[f"_v_{out}" for out, _, _ in specs], *[f"_c_{out}" for out, _, _ in specs])

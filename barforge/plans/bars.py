@@ -16,10 +16,10 @@ from barforge.operators.cleaning import BAR_VALUES, dedup_last, fill_forward_bac
 from barforge.operators.labels import label_reversals, with_peaks
 from barforge.operators.segments import split_on_breaks
 from barforge.operators.series import number_rows
-from barforge.session import checkpoint_dir, materialize
+from barforge.session import checkpoint_dir, shared_table
 from barforge.sources.candle_csv import parse_candle_lines
 from barforge.sources.klines import candle_bars_from_records, parse_kline_records, valid_rows
-from barforge.sources.tables import read_table
+from barforge.sources.tables import read_table, table_path
 
 HOUR_MS = 3_600_000
 BAR_COLUMNS = ["symbol", "ts", "open", "high", "low", "close", "volume", "amount", "taker_buy_volume"]
@@ -35,8 +35,12 @@ def csv_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def candle_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed bars from the kline dumps: valid files only, one row per (symbol, ts), last copy wins."""
-    return candle_bars_from_records(read_table(spark, data_dir, "kline_records")).select(*BAR_COLUMNS)
+    """Typed bars from the kline dumps: valid files only, one row per (symbol, ts), last copy wins.
+
+    The bar table is the base of most jobs; it is written once per input and reused.
+    """
+    return shared_table(spark, "candle_bars", [table_path(data_dir, "kline_records")], lambda: candle_bars_from_records(
+        read_table(spark, data_dir, "kline_records")).select(*BAR_COLUMNS))
 
 
 def scan_candle_tree(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,10 +78,15 @@ def merged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return js.unionByName(cs)
 
 
+def _raw_inputs(data_dir: str) -> list[str]:
+    return [table_path(data_dir, "kline_records"), table_path(data_dir, "candle_files")]
+
+
 def deduped_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merged bars of valid files, one per (symbol, ts), with the kept row's source and copy count."""
-    return dedup_last(merged_rows(spark, data_dir), ["symbol", "ts"], ["fmt", "source_path", "source_row"],
-                      list(BAR_VALUES) + ["taker_buy_volume"])
+    return shared_table(spark, "deduped_bars", _raw_inputs(data_dir), lambda: dedup_last(
+        merged_rows(spark, data_dir), ["symbol", "ts"], ["fmt", "source_path", "source_row"],
+        list(BAR_VALUES) + ["taker_buy_volume"]))
 
 
 def dedup_candles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,11 +98,11 @@ def dedup_candles(spark: SparkSession, data_dir: str) -> DataFrame:
 def segmented_bars(spark: SparkSession, data_dir: str, price_jump_threshold: float = 0.10,
                    min_segment_len: int = 512, illiquid_threshold: int | None = None,
                    stagnant_threshold: int | None = None) -> DataFrame:
-    bars = materialize(deduped_bars(spark, data_dir).drop("copies", "fmt", "source_path", "source_row"))
-    numbered = materialize(number_rows(bars, ["symbol"], ["ts"]))
-    return split_on_breaks(numbered, ["symbol"], jump_threshold=price_jump_threshold,
-                           illiquid_k=illiquid_threshold, stagnant_k=stagnant_threshold,
-                           min_segment_len=1)
+    bars = deduped_bars(spark, data_dir).drop("copies", "fmt", "source_path", "source_row")
+    params = (price_jump_threshold, illiquid_threshold, stagnant_threshold)
+    return shared_table(spark, f"segmented_bars{params}", _raw_inputs(data_dir), lambda: split_on_breaks(
+        number_rows(bars, ["symbol"], ["ts"]), ["symbol"], jump_threshold=price_jump_threshold,
+        illiquid_k=illiquid_threshold, stagnant_k=stagnant_threshold, min_segment_len=1))
 
 
 def build_clean_dataset(spark: SparkSession, data_dir: str, price_jump_threshold: float = 0.10,

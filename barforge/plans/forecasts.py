@@ -10,7 +10,8 @@ from barforge.operators import forecast as fc
 from barforge.operators.indicators import regime_features
 from barforge.operators.scaling import CHANNELS, hard_clip, logreturn_scale, robust_scale, soft_clip, soft_unclip, zscore
 from barforge.plans.features import numbered_bars
-from barforge.session import materialize
+from barforge.session import materialize, shared_table
+from barforge.sources.tables import table_path
 from barforge.sources.requests import parse_requests, request_verdicts, unnest_candles
 from barforge.sources.tables import read_table
 
@@ -35,10 +36,10 @@ def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def future_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bar times of each forecast step: the context end plus whole bar sizes."""
-    return _future_ts(_jobs(spark, data_dir))
+    return future_steps(_jobs(spark, data_dir))
 
 
-def _future_ts(jobs: DataFrame) -> DataFrame:
+def future_steps(jobs: DataFrame) -> DataFrame:
     steps = jobs.select("forecast_id", "context_end", timeframe_minutes(F.col("timeframe")).alias("_min"),
                         F.explode(F.sequence(F.lit(0), F.col("pred_len") - 1)).alias("step"))
     return steps.select("forecast_id", F.col("step").cast("int"),
@@ -75,8 +76,11 @@ def all_contexts(spark: SparkSession, data_dir: str, jobs: DataFrame | None = No
     back = fc.backtest_contexts(jobs.where(F.col("request_id").isNull()), numbered_bars(spark, data_dir), cols)
     candles = unnest_candle_requests(spark, data_dir)
     req = fc.request_contexts(jobs.where(F.col("request_id").isNotNull()), candles)
-    return materialize(back.select("forecast_id", "pos", "n_bars", *cols).unionByName(
-        req.select("forecast_id", "pos", "n_bars", *cols)))
+    return back.select("forecast_id", "pos", "n_bars", *cols).unionByName(req.select("forecast_id", "pos", "n_bars", *cols))
+
+
+def _inputs(data_dir: str, *names: str) -> list[str]:
+    return [table_path(data_dir, n) for n in names]
 
 
 def _backtest_context_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,8 +138,10 @@ class ForecastTables:
         self.spark = spark
         self.data_dir = data_dir
         self.jobs = _jobs(spark, data_dir)
-        self.contexts = all_contexts(spark, data_dir, self.jobs)
-        self.stats = materialize(fc.context_stats(self.contexts))
+        inputs = _inputs(data_dir, "kline_records", "forecast_jobs", "candle_requests")
+        self.contexts = shared_table(spark, "forecast_contexts", inputs, lambda: all_contexts(spark, data_dir, self.jobs))
+        self.stats = shared_table(spark, "context_stats", inputs, lambda: fc.context_stats(self.contexts))
+        self.inputs = inputs + _inputs(data_dir, "forecast_draws")
         self.draws = fc.distinct_draws(read_table(spark, data_dir, "forecast_draws"))
 
     def draws_for(self, scaling: str, aggregation: tuple[str, ...] | None = None) -> DataFrame:
@@ -178,8 +184,11 @@ class ForecastTables:
             F.when(F.col("bullish"), F.col(f"_q_{c}")).otherwise(F.col(f"_mean_{c}")).alias(c) for c in CHANNELS])
 
     def final_paths(self) -> DataFrame:
-        p50 = self.quantiles().where(F.col("quantile") == "p50").drop("quantile")
-        return materialize(self.center().unionByName(self.regime_aligned().drop("bullish")).unionByName(p50))
+        def build() -> DataFrame:
+            p50 = self.quantiles().where(F.col("quantile") == "p50").drop("quantile")
+            return self.center().unionByName(self.regime_aligned().drop("bullish")).unionByName(p50)
+
+        return shared_table(self.spark, "final_paths", self.inputs, build)
 
     def latest_close(self) -> DataFrame:
         return self.stats.select("forecast_id", F.col("last.close").alias("latest_close"))
@@ -218,7 +227,7 @@ def unscale_zscore(spark: SparkSession, data_dir: str) -> DataFrame:
 def ensemble_center(spark: SparkSession, data_dir: str) -> DataFrame:
     """One path per mean/median job: the per-step mean or median of its sample paths."""
     t = ForecastTables(spark, data_dir)
-    out = t.center().join(_future_ts(t.jobs), on=["forecast_id", "step"], how="left")
+    out = t.center().join(future_steps(t.jobs), on=["forecast_id", "step"], how="left")
     return out.select("forecast_id", "step", "ts", *CHANNELS)
 
 
@@ -240,7 +249,7 @@ def forecast_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def _nest(t: ForecastTables) -> DataFrame:
     paths = t.final_paths()
     summary = t.summary(paths)
-    steps = paths.join(_future_ts(t.jobs), on=["forecast_id", "step"], how="inner")
+    steps = paths.join(future_steps(t.jobs), on=["forecast_id", "step"], how="inner")
     candle = F.struct(
         F.col("step"),
         F.unix_millis("ts").alias("openTime"),

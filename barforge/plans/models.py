@@ -8,7 +8,7 @@ driver, never bars or windows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barforge.operators import models as md
@@ -16,11 +16,13 @@ from barforge.operators.forecast import bars_up_to
 from barforge.operators.indicators import candle_features
 from barforge.operators.labels import label_reversals as apply_labels
 from barforge.operators.labels import with_peaks
+from barforge.operators.metrics import roc_auc
 from barforge.operators.series import BLOCK
 from barforge.operators.windows import md5_u64
 from barforge.plans.features import HOLDOUT_TRAIN, numbered_bars
-from barforge.session import materialize
-from barforge.sources.tables import read_table
+from barforge.plans.forecasts import ForecastTables, future_steps
+from barforge.session import materialize, shared_table
+from barforge.sources.tables import read_table, table_path
 
 CLASSIFIER_FEATURES = ("taker_ratio", "vol_ratio", "upper_wick_ratio", "overextension", "atr_pct")
 EPOCHS = (1, 2, 5, 10, 20)
@@ -28,21 +30,25 @@ SEED = 42
 
 
 def _tokens(spark: SparkSession, data_dir: str):
+    """Numbered bars and their tokens under a tokenizer fitted on all bars (fitted once per input)."""
     bars = numbered_bars(spark, data_dir)
-    changes = materialize(md.bar_changes(bars))
-    model = md.fit_tokenizer(changes)
-    return bars, model, materialize(md.encode_bars(model, changes))
+
+    def build() -> DataFrame:
+        changes = materialize(md.bar_changes(bars))
+        return md.encode_bars(md.fit_tokenizer(changes), changes)
+
+    return bars, shared_table(spark, "bar_tokens", [table_path(data_dir, "kline_records")], build)
 
 
 def fit_tokenizer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the sign-bit tokenizer on all bars and return its decoder table (mean bar per token pair)."""
-    _, _, tokens = _tokens(spark, data_dir)
+    _, tokens = _tokens(spark, data_dir)
     return md.codebook(tokens)
 
 
 def fit_token_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Smoothed next-token probabilities of coarse then fine tokens along every symbol's bars."""
-    _, _, tokens = _tokens(spark, data_dir)
+    _, tokens = _tokens(spark, data_dir)
     return md.transition_model(tokens)
 
 
@@ -53,7 +59,8 @@ def _classifier_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     cut = F.floor(F.col("n").cast("double") * F.lit(HOLDOUT_TRAIN))
     rows = labelled.select("symbol", "ts", "rn", "n", *CLASSIFIER_FEATURES, F.col("label").cast("double").alias("label"),
                            F.when(F.col("rn") < cut, F.lit("train")).otherwise(F.lit("test")).alias("split"))
-    return materialize(rows.dropna(subset=list(CLASSIFIER_FEATURES)))
+    return shared_table(spark, "classifier_rows", [table_path(data_dir, "kline_records")],
+                        lambda: rows.dropna(subset=list(CLASSIFIER_FEATURES)))
 
 
 def _fit_epochs(rows: DataFrame):
@@ -105,7 +112,7 @@ def forecast_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     step, head), so paths repeat exactly whatever the partitioning.  The model
     table (at most 576 rows) is inlined as map literals.
     """
-    bars, _, tokens = _tokens(spark, data_dir)
+    bars, tokens = _tokens(spark, data_dir)
     table = md.transition_model(tokens).orderBy("head", "context", "token").collect()
     cdfs: dict[tuple[str, int], list[float]] = {}
     for r in table:
@@ -128,7 +135,8 @@ def forecast_paths(spark: SparkSession, data_dir: str) -> DataFrame:
                                                                "sample_count")
     probed = bars_up_to(bars, jobs, "forecast_id", "context_end")
     last_tok = tokens.select("symbol", F.col("rn").alias("_last_rn"), F.col("s1").alias("start_s1"))
-    starts = probed.withColumn("_last_rn", F.col("bars_upto") - 1).join(last_tok, on=["symbol", "_last_rn"], how="inner")
+    starts = (probed.withColumn("_last_rn", F.col("bars_upto") - 1).join(last_tok, on=["symbol", "_last_rn"], how="left")
+              .fillna(0, ["start_s1"]))
     samples = starts.withColumn("sample_id", F.explode(F.sequence(F.lit(0), F.col("sample_count") - 1)))
 
     def draw(cdf, context, step, head):
@@ -152,3 +160,248 @@ def forecast_paths(spark: SparkSession, data_dir: str) -> DataFrame:
                           F.col("t.s1").alias("s1"), F.col("t.s2").alias("s2"),
                           *[F.coalesce(F.col("mean_bar")[i], F.lit(0.0)).alias(f"z_{c}")
                             for i, c in enumerate(md.TOKEN_CHANNELS)])
+
+
+def _scaler_stats(tokens: DataFrame) -> dict[str, tuple[float, float]]:
+    """Mean and sample deviation of each log-change channel (the tokenizer's standardisation)."""
+    row = tokens.agg(*[F.avg(f"d_{c}").alias(f"m_{c}") for c in md.TOKEN_CHANNELS],
+                     *[F.stddev_samp(f"d_{c}").alias(f"s_{c}") for c in md.TOKEN_CHANNELS]).first()
+    return {c: (float(row[f"m_{c}"] or 0.0), float(row[f"s_{c}"] or 1.0)) for c in md.TOKEN_CHANNELS}
+
+
+def forecast_candles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole forecasting job with the token model in the loop, reduced to one candle path per job.
+
+    Sampled token paths are decoded to standardised log changes, mapped back
+    with the tokenizer's channel statistics, chained from the last context
+    close into candles (highs and lows repaired to contain open and close) and
+    averaged over samples per step.
+    """
+    bars, tokens = _tokens(spark, data_dir)
+    scale = _scaler_stats(tokens)
+    paths = forecast_paths(spark, data_dir)
+    d = paths.select("forecast_id", "sample_id", "step", *[
+        (F.col(f"z_{c}") * F.lit(scale[c][1]) + F.lit(scale[c][0])).alias(f"d_{c}") for c in md.TOKEN_CHANNELS])
+    jobs = read_table(spark, data_dir, "forecast_jobs").select("forecast_id", "symbol", "context_end", "pred_len",
+                                                               "timeframe")
+    last = ForecastTables(spark, data_dir).stats.select(
+        "forecast_id", F.col("last.close").alias("last_close"), F.col("last.volume").alias("last_volume"))
+    d = d.join(last, on="forecast_id", how="inner")
+    upto = Window.partitionBy("forecast_id", "sample_id").orderBy("step").rowsBetween(Window.unboundedPreceding, 0)
+    d = d.withColumns({"_cum": F.sum("d_close").over(upto), "_cumv": F.sum("d_volume").over(upto)})
+    prev_close = F.col("last_close") * F.exp(F.col("_cum") - F.col("d_close"))
+    d = d.withColumns({"close": F.col("last_close") * F.exp(F.col("_cum")),
+                       "open": prev_close * F.exp(F.col("d_open")),
+                       "_h": prev_close * F.exp(F.col("d_high")), "_l": prev_close * F.exp(F.col("d_low")),
+                       "volume": F.greatest(F.expm1(F.log1p(F.greatest(F.col("last_volume"), F.lit(0.0)))
+                                                    + F.col("_cumv")), F.lit(0.0))})
+    d = d.withColumns({"high": F.greatest("_h", "open", "close"), "low": F.least("_l", "open", "close")})
+    mean = d.groupBy("forecast_id", "step").agg(*[F.avg(c).alias(c) for c in ("open", "high", "low", "close", "volume")])
+    out = mean.join(future_steps(jobs), on=["forecast_id", "step"], how="left")
+    return out.select("forecast_id", "step", "ts", "open", "high", "low", "close", "volume")
+
+
+def train_reversal_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole classifier job: label, build examples once, fit per epoch budget, pick the best by F1, evaluate.
+
+    One row per epoch budget with holdout precision, recall, F1 and exact AUC,
+    the chosen budget marked ``best``.
+    """
+    rows = _classifier_rows(spark, data_dir)
+    results, best = _fit_epochs(rows)
+    test = rows.where(F.col("split") == "test")
+    out = []
+    for epochs, precision, recall, f1, model in results:
+        scored = md.positive_probability(model, test).select(F.lit(epochs).alias("run_id"), "prob",
+                                                             F.col("label").cast("long").alias("label"))
+        auc = roc_auc(scored).first()
+        out.append((epochs, float(precision), float(recall), float(f1), float(auc.auc) if auc else 0.5,
+                    epochs == best[0]))
+    return spark.createDataFrame(out, "epoch int, precision double, recall double, f1 double, auc double, best boolean")
+
+
+_BEST_MODELS: dict[tuple, object] = {}
+
+
+def best_classifier(spark: SparkSession, data_dir: str):
+    """The classifier with the best holdout F1, fitted once per session and input."""
+    from barforge.session import source_stamp
+
+    key = (id(spark.sparkContext._jsc), source_stamp([table_path(data_dir, "kline_records")]))
+    if key not in _BEST_MODELS:
+        _, best = _fit_epochs(_classifier_rows(spark, data_dir))
+        _BEST_MODELS[key] = best[4]
+    return _BEST_MODELS[key]
+
+
+def serve_signal_requests(spark: SparkSession, data_dir: str, window: int = 400) -> DataFrame:
+    """Signal service over the request log: validate, take the last ``window`` candles, score, decide.
+
+    Each valid request's candles form their own series; the labeller features
+    at its last candle are scored by the classifier fitted on the bar tables.
+    Invalid requests keep their reason in ``status`` and NULL decision fields.
+    """
+    from barforge.operators.series import number_rows
+    from barforge.sources.requests import (DEFAULT_THRESHOLD, SIGNAL_ENDPOINT, parse_requests, request_verdicts,
+                                           unnest_candles)
+
+    parsed = parse_requests(read_table(spark, data_dir, "candle_requests")).where(
+        F.col("endpoint") == SIGNAL_ENDPOINT)
+    verdicts = request_verdicts(parsed)
+    thresholds = parsed.select("request_id", F.coalesce(F.col("req.threshold"), F.lit(DEFAULT_THRESHOLD))
+                               .alias("threshold_used"))
+    candles = unnest_candles(parsed).join(verdicts.where("valid").select("request_id"), "request_id", "left_semi")
+    sizes = candles.groupBy("request_id").agg(F.max("idx").alias("_last"))
+    recent = candles.join(sizes, "request_id").where(F.col("idx") > F.col("_last") - window)
+    numbered = number_rows(recent.withColumn("amount", F.lit(0.0)), ["request_id"], ["idx"],
+                           bucket=F.floor(F.col("idx") / F.lit(4096)).cast("long"))
+    feats = candle_features(numbered, ["request_id"]).drop(BLOCK)
+    latest = feats.where(F.col("rn") == F.col("n") - 1)
+    scored = md.positive_probability(best_classifier(spark, data_dir), latest).select(
+        "request_id", "prob", F.col("close").alias("latest_close"), F.col("high").alias("latest_high"))
+    out = verdicts.join(thresholds, "request_id").join(scored, "request_id", "left")
+    signal = F.col("prob") >= F.col("threshold_used")
+    ok = F.col("valid") & F.col("prob").isNotNull()
+    return out.select(
+        "request_id", F.when(~F.col("valid"), F.col("reason")).when(ok, F.lit("ok")).otherwise(F.lit("not_scored"))
+        .alias("status"), "symbol", "threshold_used",
+        F.bround("prob", 4).alias("short_probability"),
+        F.when(ok, F.format_string("%.1f%%", F.col("prob") * 100)).alias("short_probability_pct"),
+        F.when(ok, signal).alias("is_short_signal"),
+        F.when(ok, F.when(signal, F.lit("OPEN_SHORT_POSITION")).otherwise(F.lit("NO_SIGNAL"))).alias("signal_action"),
+        "latest_close", "latest_high",
+        F.when(ok, F.format_string("%.4f (-3.5%%)", F.col("latest_close") * 0.965)).alias("suggested_take_profit"),
+        F.when(ok, F.format_string("%.4f (+0.8%%)", F.col("latest_high") * 1.008)).alias("suggested_stop_loss"))
+
+
+def quantization_report(spark: SparkSession, data_dir: str, dims: int = 20, coarse: int = 10, beta: float = 0.05,
+                        gamma0: float = 1.0, gamma: float = 1.1, zeta: float = 0.05) -> DataFrame:
+    """Sign-code quality on the latent vectors: reconstruction error of coarse and full codes and the
+    entropy-regularised quantiser loss (one row)."""
+    import math
+
+    emb = read_table(spark, data_dir, "embeddings")
+    arr = F.slice(F.col("embedding"), 1, dims)
+    kept = emb.where(F.col("embedding").isNotNull() & (F.size("embedding") >= dims)).select(
+        F.transform(arr, lambda v: F.when(F.isnan(v.cast("double")), F.lit(0.0)).otherwise(
+            F.coalesce(v.cast("double"), F.lit(0.0)))).alias("x"))
+    norm = F.sqrt(F.aggregate("x", F.lit(0.0), lambda acc, v: acc + v * v))
+    unit = 1.0 / math.sqrt(dims)
+    z = kept.select(F.transform("x", lambda v: v / F.greatest(norm, F.lit(1e-12))).alias("z"))
+    q = F.transform("z", lambda v: F.when(v > 0, F.lit(unit)).otherwise(F.lit(-unit)))
+    qc = F.transform("z", lambda v, i: F.when(i >= coarse, F.lit(0.0)).when(v > 0, F.lit(unit)).otherwise(F.lit(-unit)))
+    p = F.transform("z", lambda v: F.lit(1.0) / (F.lit(1.0) + F.exp(-4.0 * v / math.sqrt(dims))))
+
+    def sq_err(code):
+        return F.aggregate(F.zip_with("z", code, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda acc, v: acc + v)
+
+    def bin_h(v):
+        return -(v * F.log(F.greatest(v, F.lit(1e-12))) + (1 - v) * F.log(F.greatest(1 - v, F.lit(1e-12))))
+
+    rows = z.select(sq_err(q).alias("sq_full"), sq_err(qc).alias("sq_coarse"), p.alias("p"),
+                    F.aggregate(F.transform(p, bin_h), F.lit(0.0), lambda acc, v: acc + v).alias("h_row"))
+    agg = rows.agg(F.count(F.lit(1)).alias("n"), F.avg("sq_full").alias("commit"),
+                   (F.avg("sq_full") / dims).alias("mse_full"), (F.avg("sq_coarse") / dims).alias("mse_coarse"),
+                   F.avg("h_row").alias("h_row"),
+                   *[F.avg(F.col("p")[i]).alias(f"pm{i}") for i in range(dims)])
+    h_mean = sum((bin_h(F.col(f"pm{i}")) for i in range(dims)), F.lit(0.0))
+    loss = F.lit(beta) * F.col("commit") + F.lit(zeta) * (F.lit(gamma0) * F.col("h_row") - F.lit(gamma) * h_mean)
+    return agg.select(F.col("n").cast("long"), "mse_coarse", "mse_full", "commit", "h_row", h_mean.alias("h_mean"),
+                      loss.alias("quantizer_loss"),
+                      ((F.col("mse_coarse") + F.col("mse_full") + loss) / 2).alias("total_loss"))
+
+
+EMBED_DIMS = 16
+
+
+def frozen_projection(dims: int = EMBED_DIMS, seed: int = SEED):
+    """A frozen feature extractor for windows: a fixed seeded random projection followed by tanh.
+
+    Any callable mapping an array ``[n, length, channels]`` to ``[n, dims]`` can
+    be passed to :func:`embed_windows` instead.
+    """
+    import numpy as np
+
+    cache: dict[int, object] = {}
+
+    def model(x):
+        width = x.shape[1] * x.shape[2]
+        if width not in cache:
+            cache[width] = np.random.default_rng(seed).standard_normal((width, dims)) / np.sqrt(width)
+        return np.tanh(x.reshape(x.shape[0], width) @ cache[width])
+
+    return model
+
+
+def embed_windows(spark: SparkSession, data_dir: str, model=None) -> DataFrame:
+    """One feature vector per classifier window from a frozen model, written once for reuse.
+
+    Windows travel to the model in Arrow batches (``mapInPandas``); the model
+    runs once per batch, not per row.
+    """
+    import numpy as np
+
+    from barforge.plans.training import classifier_examples
+
+    from barforge.session import ship_package
+
+    ship_package(spark)
+    fn = model or frozen_projection()
+
+    def embed(batches):
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            x = np.stack([np.stack([np.asarray(step, dtype=float) for step in win]) for win in pdf["x"]])
+            out = pdf[["symbol", "end_ts", "split", "label"]].copy()
+            out["embedding"] = [row.tolist() for row in np.asarray(fn(x), dtype=float)]
+            yield out
+
+    schema = "symbol string, end_ts timestamp, split string, label bigint, embedding array<double>"
+    return materialize(classifier_examples(spark, data_dir).mapInPandas(embed, schema))
+
+
+def train_forecaster(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Whole training job: clean bars, windows, tokenizer, token model; each step written and resumable.
+
+    A step whose table is already complete in ``output_dir`` (from an earlier,
+    possibly interrupted run over the same inputs) is read back instead of
+    recomputed.  Returns one row per step with its row count and whether it
+    was resumed.
+    """
+    import hashlib
+    import os
+
+    from barforge.operators.series import number_rows
+    from barforge.operators.windows import chunk_rows
+    from barforge.plans.bars import build_clean_dataset
+    from barforge.session import checkpoint_dir, source_stamp
+
+    stamp = hashlib.sha1(repr(source_stamp([table_path(data_dir, "kline_records"),
+                                            table_path(data_dir, "candle_files")])).encode()).hexdigest()[:12]
+    root = output_dir or os.path.join(checkpoint_dir(spark), "forecaster", stamp)
+    keys = ["symbol", "segment_id"]
+    report = []
+
+    def step(name: str, build) -> DataFrame:
+        path = os.path.join(root, name)
+        resumed = os.path.exists(os.path.join(path, "_SUCCESS"))
+        if not resumed:
+            build().write.mode("overwrite").parquet(path)
+        table = spark.read.parquet(path)
+        report.append((name, table.count(), resumed))
+        return table
+
+    clean = step("clean_bars", lambda: build_clean_dataset(spark, data_dir))
+    numbered = number_rows(clean, keys, ["ts"])
+    step("windows", lambda: chunk_rows(numbered, 512, 512).groupBy(*keys, "window_start").agg(
+        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")))
+
+    def tokens_build() -> DataFrame:
+        changes = materialize(md.bar_changes(numbered, keys))
+        return md.encode_bars(md.fit_tokenizer(changes), changes)
+
+    tokens = step("tokens", tokens_build)
+    step("codebook", lambda: md.codebook(tokens))
+    step("token_model", lambda: md.transition_model(tokens, keys))
+    return spark.createDataFrame(report, "step string, n_rows long, resumed boolean")

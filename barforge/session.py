@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -58,16 +60,19 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+    """Write ``df`` as a Parquet table in the shared checkpoint folder and continue from the written copy.
 
     Long series pipelines join small derived tables (bucket offsets, block
     carries, segment lengths) back to the rows they came from; cutting the
     lineage at stage boundaries keeps plans flat, avoids recomputing the
     upstream for every branch, and survives lost executors, unlike a local
-    checkpoint.  Partitioning of the written copy is kept.
+    checkpoint.  Writing a table computes the input once (an RDD checkpoint
+    would compute it twice, once to count and once to save).
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    target = os.path.join(checkpoint_dir(spark), "tables", uuid.uuid4().hex)
+    df.write.parquet(target)
+    return spark.read.parquet(target)
 
 
 def expanding(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -79,3 +84,62 @@ def expanding(df: DataFrame, keys: list[str]) -> DataFrame:
     """
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return df.repartition(n, *keys)
+
+
+_SHARED: dict[tuple, DataFrame] = {}
+
+
+def source_stamp(paths: list[str]) -> tuple:
+    """Identity of input files or folders: path, size and modification time of each."""
+    stamp = []
+    for p in paths:
+        try:
+            st = os.stat(p)
+            stamp.append((os.path.abspath(p), st.st_size, st.st_mtime_ns))
+        except OSError:
+            stamp.append((p, None, None))
+    return tuple(stamp)
+
+
+def shared_table(spark: SparkSession, name: str, inputs: list[str], build) -> DataFrame:
+    """A derived table written once to the checkpoint folder and reused within this session.
+
+    The key is the table name, the session and the identity of the input
+    files, so a changed input rebuilds the table.  Jobs over the same inputs
+    (many series jobs start from the numbered bar table) then read the written
+    copy instead of recomputing it.
+    """
+    key = (id(spark.sparkContext._jsc), name, source_stamp(inputs))
+    cached = _SHARED.get(key)
+    if cached is None:
+        cached = materialize(build())
+        _SHARED[key] = cached
+    return cached
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (as ``--py-files`` would), once per context.
+
+    Jobs whose tasks run Python (Arrow-batched pandas functions, stateful
+    stream functions) call this before building their plans.
+    """
+    import zipfile
+
+    ctx = spark.sparkContext
+    if id(ctx._jsc) in _SHIPPED:
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    folder = os.path.join(checkpoint_dir(spark), "code", uuid.uuid4().hex)
+    os.makedirs(folder, exist_ok=True)
+    archive = os.path.join(folder, "barforge.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for folder, _, files in os.walk(package):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package)))
+    ctx.addPyFile(archive)
+    _SHIPPED.add(id(ctx._jsc))
