@@ -118,3 +118,48 @@ def draw_tokens(kept: DataFrame, seed: int) -> DataFrame:
     staged = staged.withColumn("_last", F.col("token_rank") == F.max("token_rank").over(Window.partitionBy(*group)))
     hit = staged.where((F.col("_cum") >= F.col("_target")) | F.col("_last"))
     return hit.groupBy(*group).agg(F.min_by("token", "token_rank").alias("sampled_token"))
+
+
+RISE_WEIGHT = 2.5
+WEIGHT_EPS = 1e-8
+
+
+def cross_entropy(logits: DataFrame, targets: DataFrame, rise_weight: float = RISE_WEIGHT) -> DataFrame:
+    """Mean next-token cross-entropy of the coarse and fine heads, plain and weighted toward rising closes.
+
+    ``logits`` holds (context_id, head, token, logit) with head ``s1`` (coarse)
+    or ``s2`` (fine); repeated copies of a row count once.  ``targets`` holds
+    (context_id, head, target, rising): the token that actually came next and
+    whether the scaled close rose at that step.  Contexts without a target, or
+    whose target has no score, are padding and left out.
+
+    Per (context, head) the scores are gathered into one set (at most one entry
+    per token, so a bounded group) and reduced to a stable log-sum-exp; the
+    loss of a context is ``logsumexp - logit[target]``.  The weighted mean gives
+    ``rise_weight`` to rising steps and divides by the weight sum plus 1e-8.
+    The result is one row: contexts scored, the two heads' plain and weighted
+    means, and their averages ``loss`` and ``weighted_loss``.
+    """
+    group = ["context_id", "head"]
+    scores = logits.groupBy(*group).agg(F.collect_set(F.struct(
+        F.col("token").cast("int").alias("token"), F.col("logit").cast("double").alias("logit"))).alias("scores"))
+    scores = scores.withColumn("_top", F.array_max(F.transform("scores", lambda s: s["logit"])))
+    total = F.aggregate("scores", F.lit(0.0), lambda acc, s: acc + F.exp(s["logit"] - F.col("_top")))
+    scored = scores.join(targets.select(*group, F.col("target").cast("int").alias("target"), "rising"),
+                         on=group, how="inner")
+    hit = F.element_at(F.filter("scores", lambda s: s["token"] == F.col("target")), 1)["logit"]
+    per = scored.select(*group, (F.col("_top") + F.log(total) - hit).alias("ce"),
+                        F.when(F.col("rising"), F.lit(rise_weight)).otherwise(F.lit(1.0)).alias("w"))
+    per = per.where(F.col("ce").isNotNull())
+
+    def head_stats(head: str, name: str) -> list:
+        on = F.col("head") == head
+        ce = F.when(on, F.col("ce"))
+        w = F.when(on, F.col("w"))
+        return [F.avg(ce).alias(f"ce_{name}"),
+                (F.sum(w * F.col("ce")) / (F.sum(w) + F.lit(WEIGHT_EPS))).alias(f"weighted_{name}")]
+
+    out = per.agg(F.countDistinct("context_id").alias("contexts"), *head_stats("s1", "coarse"), *head_stats("s2", "fine"))
+    return out.select("contexts", "ce_coarse", "ce_fine", ((F.col("ce_coarse") + F.col("ce_fine")) / 2).alias("loss"),
+                      "weighted_coarse", "weighted_fine",
+                      ((F.col("weighted_coarse") + F.col("weighted_fine")) / 2).alias("weighted_loss"))

@@ -54,3 +54,12 @@ def sample_candidates(spark: SparkSession, data_dir: str, top_p: float = TOP_P,
     best = ranked.where(F.col("token_rank") == 1).select("context_id", "head", F.col("token").alias("best_token"))
     drawn = tk.draw_tokens(tk.keep_top_p(ranked, top_p), seed)
     return best.join(drawn, on=["context_id", "head"], how="inner")
+
+
+def token_cross_entropy(logits: DataFrame, targets: DataFrame, rise_weight: float = tk.RISE_WEIGHT) -> DataFrame:
+    """Mean coarse and fine next-token cross-entropy of scored contexts against the tokens that came next.
+
+    ``logits`` is a table shaped like ``token_logits``; ``targets`` pairs each
+    (context_id, head) with its actual next token and whether the close rose.
+    """
+    return tk.cross_entropy(logits, targets, rise_weight)
