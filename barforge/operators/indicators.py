@@ -128,13 +128,14 @@ def regime_features(window_rows: DataFrame, group: Sequence[str], pos: str = "po
         F.sum(F.col("close") * weight(cap(TREND_SPAN))).alias("_ema_short"),
         F.sum(F.col("close") * weight(cap(MACRO_SPAN))).alias("_ema_macro"),
         F.sum(F.col("volume") * weight(cap(VOLUME_SPAN))).alias("_ema_vol"),
-        F.max(F.when(at_last, F.struct("close", "open", "high", "low", "volume", "taker_buy_volume"))).alias("_last"),
+        *[F.max(F.when(at_last, F.col(f))).alias(f"_last_{f}")
+          for f in ("close", "open", "high", "low", "volume", "taker_buy_volume")],
         F.max(F.when(F.col(pos) == j60, F.col("close"))).alias("_c60"),
         F.max(F.when(F.col(pos) == j240, F.col("close"))).alias("_c240"),
     )
-    c = F.col("_last.close")
-    o, h, lo, v = F.col("_last.open"), F.col("_last.high"), F.col("_last.low"), F.col("_last.volume")
-    taker = F.col("_last.taker_buy_volume")
+    c = F.col("_last_close")
+    o, h, lo, v = F.col("_last_open"), F.col("_last_high"), F.col("_last_low"), F.col("_last_volume")
+    taker = F.col("_last_taker_buy_volume")
     eps = F.lit(1e-8)
     return agg.select(
         *group, F.col(length).cast("long").alias(length),

@@ -10,13 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, shuffle_partitions: int | None = None,
-                  app_name: str = "barforge") -> SparkSession:
+                  app_name: str = "barforge", driver_memory: str | None = None) -> SparkSession:
     """Create (or reuse) a session configured for the candle jobs.
 
     All candle times are UTC, so the session time zone is pinned.  Adaptive
     query execution is on so that joins against small derived tables (file
     verdicts, block carries, segment lengths) become broadcasts only when their
     measured size allows it, and skewed join partitions are split at run time.
+    ``driver_memory`` only takes effect when this call starts the JVM; in
+    local mode the driver heap is also the executors' memory.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -31,6 +33,8 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     spark = builder.getOrCreate()
     ensure_utc(spark)
     return spark
@@ -81,9 +85,12 @@ def expanding(df: DataFrame, keys: list[str]) -> DataFrame:
     Used before steps whose output is many times larger than their input
     (window arrays, window tables): adaptive execution would otherwise size
     partitions from the small input and put the large output in a few tasks.
+    The size estimate of an exploded table is that of its small input, so the
+    result also carries a sort-merge join hint: it must never be chosen as the
+    broadcast side of a join.
     """
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(n, *keys)
+    return df.repartition(n, *keys).hint("merge")
 
 
 _SHARED: dict[tuple, DataFrame] = {}
