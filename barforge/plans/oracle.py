@@ -187,6 +187,63 @@ SELECT symbol, ts, rn,
        CASE WHEN rn < floor(n * 0.7::DOUBLE) THEN 'train' WHEN rn < floor(n * (0.7::DOUBLE + 0.15::DOUBLE)) THEN 'val' ELSE 'test' END AS split
 FROM numbered"""
 
+_PROFILE_COLUMNS = ("open", "high", "low", "close", "volume", "amount", "taker_buy_volume")
+
+PROFILE_CANDLES_SQL = "WITH " + CANDLE_BARS_CTE + """,
+cells AS (
+""" + "\n  UNION ALL ".join(f"SELECT symbol, ts, '{c}' AS column_name, {c} AS v FROM candle_bars"
+                            for c in _PROFILE_COLUMNS) + """
+)
+SELECT symbol, column_name, count(v)::BIGINT AS n, count(*) FILTER (WHERE v IS NULL)::BIGINT AS missing,
+       avg(v) AS mean, CASE WHEN count(v) >= 2 THEN stddev_samp(v) END AS std, min(v) AS min,
+       quantile_cont(v, 0.25) AS p25, quantile_cont(v, 0.5) AS p50, quantile_cont(v, 0.75) AS p75, max(v) AS max,
+       min(ts) AS first_ts, max(ts) AS last_ts
+FROM cells GROUP BY symbol, column_name"""
+
+VALIDATE_SERIES_SQL = "WITH " + CSV_ROWS_CTE + """
+SELECT file_path, count(*)::BIGINT AS n_bars,
+       sum((open IS NULL)::INT + (high IS NULL)::INT + (low IS NULL)::INT + (close IS NULL)::INT
+           + (volume IS NULL)::INT)::BIGINT AS null_cells,
+       count(*) FILTER (WHERE ts IS NULL)::BIGINT AS null_times,
+       sum((open IS NULL)::INT + (high IS NULL)::INT + (low IS NULL)::INT + (close IS NULL)::INT
+           + (volume IS NULL)::INT) = 0 AND count(*) FILTER (WHERE ts IS NULL) = 0 AND count(*) >= 400 AS can_score,
+       sum((open IS NULL)::INT + (high IS NULL)::INT + (low IS NULL)::INT + (close IS NULL)::INT
+           + (volume IS NULL)::INT) = 0 AND count(*) FILTER (WHERE ts IS NULL) = 0 AND count(*) >= 30 AS can_forecast
+FROM csv_rows GROUP BY file_path"""
+
+CALENDAR_FEATURES_SQL = "WITH " + CANDLE_BARS_CTE + """
+SELECT symbol, ts, minute(ts)::INT AS minute, hour(ts)::INT AS hour, (isodow(ts) - 1)::INT AS weekday,
+       day(ts)::INT AS day, month(ts)::INT AS month
+FROM candle_bars"""
+
+FILTER_TIME_RANGE_SQL = "WITH " + CANDLE_BARS_CTE + """
+SELECT symbol, ts, open, high, low, close, volume, amount, taker_buy_volume FROM candle_bars
+WHERE ts >= TIMESTAMP '2026-02-01 00:00:00' AND ts < TIMESTAMP '2026-03-01 00:00:00'"""
+
+LOCAL_PEAKS_SQL = "WITH " + CANDLE_BARS_CTE + _numbered("candle_bars") + """,
+framed AS (
+  SELECT *, max(high) OVER (PARTITION BY symbol ORDER BY rn ROWS BETWEEN 12 PRECEDING AND 12 FOLLOWING) AS around,
+         min(close) OVER (PARTITION BY symbol ORDER BY rn ROWS BETWEEN 1 FOLLOWING AND 12 FOLLOWING) AS low_close,
+         max(high) OVER (PARTITION BY symbol ORDER BY rn ROWS BETWEEN 1 FOLLOWING AND 12 FOLLOWING) AS next_high
+  FROM numbered
+)
+SELECT symbol, ts, high,
+       CASE WHEN high <> 0 THEN (high - low_close) / high * 100 END AS drop_pct,
+       CASE WHEN high <> 0 THEN (next_high - high) / high * 100 END AS upside_pct
+FROM framed WHERE rn >= 12 AND rn + 12 <= n - 1 AND high = around"""
+
+SPLIT_HOLDOUT_SQL = "WITH " + CANDLE_BARS_CTE + _numbered("candle_bars") + """
+SELECT symbol, ts, rn, CASE WHEN rn < floor(n * 0.8::DOUBLE) THEN 'train' ELSE 'test' END AS split
+FROM numbered"""
+
+TOKENIZE_TABLE_SQL = """
+SELECT vec_id,
+       """ + " + ".join(f"(CASE WHEN embedding[{i + 1}] > 0 AND NOT isnan(embedding[{i + 1}]) THEN {1 << i} ELSE 0 END)"
+                          for i in range(10)) + """ AS s1,
+       """ + " + ".join(f"(CASE WHEN embedding[{i + 11}] > 0 AND NOT isnan(embedding[{i + 11}]) THEN {1 << i} ELSE 0 END)"
+                          for i in range(10)) + """ AS s2
+FROM embeddings WHERE embedding IS NOT NULL AND len(embedding) >= 20"""
+
 ORACLE_SQL = {
     "candle_bars": CANDLE_BARS_SQL,
     "scan_candle_tree": SCAN_CANDLE_TREE_SQL,
@@ -199,4 +256,11 @@ ORACLE_SQL = {
     "flag_price_jumps": FLAG_PRICE_JUMPS_SQL,
     "label_reversals": LABEL_REVERSALS_SQL,
     "split_chronological": SPLIT_CHRONOLOGICAL_SQL,
+    "profile_candles": PROFILE_CANDLES_SQL,
+    "validate_series": VALIDATE_SERIES_SQL,
+    "calendar_features": CALENDAR_FEATURES_SQL,
+    "filter_time_range": FILTER_TIME_RANGE_SQL,
+    "local_peaks": LOCAL_PEAKS_SQL,
+    "split_holdout": SPLIT_HOLDOUT_SQL,
+    "tokenize_table": TOKENIZE_TABLE_SQL,
 }

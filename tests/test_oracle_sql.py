@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from barforge.plans import bars, features
+from barforge.plans import bars, features, tokens
 from barforge.plans.oracle import ORACLE_SQL
 from frames import compare, duck_frame
 
@@ -20,6 +20,13 @@ JOBS = {
     "flag_price_jumps": (features.flag_price_jumps, ["symbol", "ts"]),
     "label_reversals": (features.label_reversals, ["symbol", "ts"]),
     "split_chronological": (features.split_chronological, ["symbol", "ts"]),
+    "profile_candles": (bars.profile_candles, ["symbol", "column_name"]),
+    "validate_series": (bars.validate_series, ["file_path"]),
+    "calendar_features": (features.calendar_features, ["symbol", "ts"]),
+    "filter_time_range": (bars.filter_time_range, ["symbol", "ts"]),
+    "local_peaks": (features.local_peaks, ["symbol", "ts"]),
+    "split_holdout": (features.split_holdout, ["symbol", "ts"]),
+    "tokenize_table": (tokens.tokenize_table, ["vec_id"]),
 }
 
 
