@@ -244,6 +244,134 @@ SELECT vec_id,
                           for i in range(10)) + """ AS s2
 FROM embeddings WHERE embedding IS NOT NULL AND len(embedding) >= 20"""
 
+# Reversal labels of every bar (as label_reversals) and the latest non-NULL score per bar and run.
+LABELS_CTE = CANDLE_BARS_CTE + _numbered("candle_bars") + """,
+lw AS (
+  SELECT *, max(high) OVER (PARTITION BY symbol ORDER BY rn ROWS BETWEEN 12 PRECEDING AND 12 FOLLOWING) AS around,
+         min(close) OVER (PARTITION BY symbol ORDER BY rn ROWS BETWEEN 1 FOLLOWING AND 12 FOLLOWING) AS flow,
+         max(high) OVER (PARTITION BY symbol ORDER BY rn ROWS BETWEEN 1 FOLLOWING AND 12 FOLLOWING) AS fhigh
+  FROM numbered
+),
+labels AS (
+  SELECT symbol, ts, (CASE WHEN rn >= 12 AND rn <= n - 13 AND high = around AND high <> 0
+                                AND (high - flow) / high * 100 >= 3.0 AND (fhigh - high) / high * 100 <= 0.8
+                           THEN 1 ELSE 0 END)::BIGINT AS label
+  FROM lw
+),
+scores AS (
+  SELECT run_id, symbol, bar_time, prob
+  FROM (SELECT *, row_number() OVER (PARTITION BY run_id, symbol, bar_time
+                                     ORDER BY scored_at DESC, prob DESC NULLS LAST) AS k
+        FROM signal_scores)
+  WHERE k = 1 AND prob IS NOT NULL
+),
+joined AS (
+  SELECT s.run_id, s.prob, l.label FROM scores s JOIN labels l ON l.symbol = s.symbol AND l.ts = s.bar_time
+)"""
+
+CLASSIFICATION_METRICS_SQL = "WITH " + LABELS_CTE + """,
+counts AS (
+  SELECT r.run_id, count(j.prob)::BIGINT AS n,
+         count(*) FILTER (WHERE j.prob >= 0.5 AND j.label = 1)::BIGINT AS tp,
+         count(*) FILTER (WHERE j.prob >= 0.5 AND j.label = 0)::BIGINT AS fp,
+         count(*) FILTER (WHERE j.prob < 0.5 AND j.label = 1)::BIGINT AS fn
+  FROM (SELECT DISTINCT run_id FROM signal_scores) r LEFT JOIN joined j ON j.run_id = r.run_id
+  GROUP BY r.run_id
+),
+rates AS (
+  SELECT *, CASE WHEN tp + fp > 0 THEN tp / (tp + fp) ELSE 0 END AS precision,
+            CASE WHEN tp + fn > 0 THEN tp / (tp + fn) ELSE 0 END AS recall
+  FROM counts
+)
+SELECT run_id, n, tp, fp, fn, precision, recall,
+       CASE WHEN precision + recall > 0 THEN 2 * precision * recall / (precision + recall) ELSE 0 END AS f1
+FROM rates"""
+
+FOCAL_LOSS_SQL = "WITH " + LABELS_CTE + """,
+per AS (
+  SELECT run_id, label, greatest(least(prob, 1 - 1e-7), 1e-7) AS p FROM joined
+),
+loss AS (
+  SELECT run_id, CASE WHEN label = 1 THEN -0.25 * pow(1 - p, 2) * ln(p)
+                      ELSE -0.75 * pow(p, 2) * ln(1 - p) END AS l
+  FROM per
+)
+SELECT run_id, count(*)::BIGINT AS n, avg(l) AS mean_loss, sum(l) AS sum_loss FROM loss GROUP BY run_id"""
+
+ROC_AUC_SQL = "WITH " + LABELS_CTE + """,
+ranked AS (
+  SELECT run_id, label,
+         rank() OVER (PARTITION BY run_id ORDER BY prob) + (count(*) OVER (PARTITION BY run_id, prob) - 1) / 2.0 AS r
+  FROM joined
+),
+sums AS (
+  SELECT run_id, count(*) FILTER (WHERE label = 1)::BIGINT AS positives,
+         count(*) FILTER (WHERE label = 0)::BIGINT AS negatives,
+         sum(r) FILTER (WHERE label = 1) AS rank_sum
+  FROM ranked GROUP BY run_id
+)
+SELECT run_id, positives, negatives,
+       CASE WHEN positives = 0 OR negatives = 0 THEN 0.5
+            ELSE (rank_sum - positives * (positives + 1) / 2.0) / (positives * negatives) END AS auc
+FROM sums"""
+
+CODEBOOK_USAGE_SQL = "WITH tokens AS (" + TOKENIZE_TABLE_SQL + """),
+codes AS (
+  SELECT 's1' AS head, s1 AS code FROM tokens UNION ALL SELECT 's2', s2 FROM tokens
+),
+heads AS (
+  SELECT head, count(*)::BIGINT AS n, count(DISTINCT code)::BIGINT AS distinct_codes FROM codes GROUP BY head
+),
+usage AS (
+  SELECT h.head, g.code, count(c.code) AS cnt
+  FROM heads h CROSS JOIN generate_series(0, 1023) g(code)
+  LEFT JOIN codes c ON c.head = h.head AND c.code = g.code
+  GROUP BY h.head, g.code
+),
+entropy AS (
+  SELECT head, -sum(((cnt + 1e-4) / total) * ln((cnt + 1e-4) / total)) AS code_entropy
+  FROM (SELECT *, sum(cnt + 1e-4) OVER (PARTITION BY head) AS total FROM usage) GROUP BY head
+),
+bits AS (
+  SELECT head, b, avg(((code >> b) & 1)::DOUBLE) AS q
+  FROM codes CROSS JOIN generate_series(0, 9) t(b) GROUP BY head, b
+),
+bit_entropy AS (
+  SELECT head, avg(-(CASE WHEN q > 0 THEN q * ln(q) ELSE 0 END)
+                   - (CASE WHEN q < 1 THEN (1 - q) * ln(1 - q) ELSE 0 END)) AS bit_entropy_mean
+  FROM bits GROUP BY head
+)
+SELECT head, n, distinct_codes, code_entropy, bit_entropy_mean
+FROM heads JOIN entropy USING (head) JOIN bit_entropy USING (head)"""
+
+FUTURE_TIMESTAMPS_SQL = """
+SELECT forecast_id, step::INT AS step,
+       context_end + (step + 1) * CASE timeframe WHEN '1min' THEN INTERVAL 1 MINUTE WHEN '3min' THEN INTERVAL 3 MINUTE
+                                                 WHEN '5min' THEN INTERVAL 5 MINUTE WHEN '15min' THEN INTERVAL 15 MINUTE
+                                                 WHEN '1h' THEN INTERVAL 60 MINUTE END AS ts
+FROM forecast_jobs, LATERAL (SELECT unnest(range(pred_len)) AS step)"""
+
+SIGNAL_OUTCOMES_SQL = "WITH " + LABELS_CTE + """,
+signals AS (
+  SELECT s.run_id, s.symbol, s.bar_time, s.prob, b.rn AS e, b.n
+  FROM scores s JOIN numbered b ON b.symbol = s.symbol AND b.ts = s.bar_time
+  WHERE s.prob >= 0.80 AND b.rn + 13 <= b.n - 1
+),
+paths AS (
+  SELECT g.run_id, g.symbol, g.bar_time, g.prob,
+         max(CASE WHEN b.rn = g.e + 1 THEN b.ts END) AS entry_ts,
+         max(CASE WHEN b.rn = g.e + 1 THEN b.close END) AS entry_close,
+         min(CASE WHEN b.rn > g.e + 1 THEN b.close END) AS low_close,
+         max(CASE WHEN b.rn > g.e + 1 THEN b.high END) AS top_high
+  FROM signals g JOIN numbered b ON b.symbol = g.symbol AND b.rn BETWEEN g.e + 1 AND g.e + 13
+  GROUP BY g.run_id, g.symbol, g.bar_time, g.prob
+)
+SELECT run_id, symbol, bar_time, entry_ts, prob, entry_close,
+       (entry_close - low_close) / entry_close * 100 AS drop_pct,
+       (top_high - entry_close) / entry_close * 100 AS risk_pct,
+       (entry_close - low_close) / entry_close * 100 >= 2.5 AND (top_high - entry_close) / entry_close * 100 <= 1.0 AS win
+FROM paths"""
+
 ORACLE_SQL = {
     "candle_bars": CANDLE_BARS_SQL,
     "scan_candle_tree": SCAN_CANDLE_TREE_SQL,
@@ -263,4 +391,10 @@ ORACLE_SQL = {
     "local_peaks": LOCAL_PEAKS_SQL,
     "split_holdout": SPLIT_HOLDOUT_SQL,
     "tokenize_table": TOKENIZE_TABLE_SQL,
+    "classification_metrics": CLASSIFICATION_METRICS_SQL,
+    "focal_loss": FOCAL_LOSS_SQL,
+    "roc_auc": ROC_AUC_SQL,
+    "codebook_usage": CODEBOOK_USAGE_SQL,
+    "future_timestamps": FUTURE_TIMESTAMPS_SQL,
+    "signal_outcomes": SIGNAL_OUTCOMES_SQL,
 }

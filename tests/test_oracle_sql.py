@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
-from barforge.plans import bars, features, tokens
+from barforge.plans import bars, features, forecasts, signals, tokens
 from barforge.plans.oracle import ORACLE_SQL
 from frames import compare, duck_frame
 
@@ -27,6 +29,12 @@ JOBS = {
     "local_peaks": (features.local_peaks, ["symbol", "ts"]),
     "split_holdout": (features.split_holdout, ["symbol", "ts"]),
     "tokenize_table": (tokens.tokenize_table, ["vec_id"]),
+    "classification_metrics": (signals.classification_metrics, ["run_id"]),
+    "focal_loss": (signals.focal_loss, ["run_id"]),
+    "roc_auc": (signals.roc_auc, ["run_id"]),
+    "codebook_usage": (tokens.codebook_usage, ["head"]),
+    "future_timestamps": (forecasts.future_timestamps, ["forecast_id", "step"]),
+    "signal_outcomes": (signals.signal_outcomes, ["run_id", "symbol", "bar_time"]),
 }
 
 
@@ -36,3 +44,15 @@ def test_job_matches_reference_sql(spark, sf001, name):
     expected = duck_frame(sf001, ORACLE_SQL[name])
     problems = compare(job(spark, sf001), expected, keys, rel=1e-9, abs_tol=1e-12)
     assert not problems, problems[:10]
+
+
+@pytest.mark.parametrize("name", sorted(JOBS))
+def test_job_matches_reference_sql_on_odd_rows(spark, data_root, name):
+    """The same agreement on the small tables with NULLs, repeated rows and repeated keys."""
+    odd = os.path.join(data_root, "odd")
+    if not os.path.isdir(odd):
+        pytest.skip("no odd-row tables beside the scale folders")
+    job, keys = JOBS[name]
+    expected = duck_frame(odd, ORACLE_SQL[name])
+    problems = compare(job(spark, odd), expected, keys, rel=1e-9, abs_tol=1e-12)
+    assert not problems, problems[:10]
