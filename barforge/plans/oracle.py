@@ -372,6 +372,58 @@ SELECT run_id, symbol, bar_time, entry_ts, prob, entry_close,
        (entry_close - low_close) / entry_close * 100 >= 2.5 AND (top_high - entry_close) / entry_close * 100 <= 1.0 AS win
 FROM paths"""
 
+THRESHOLD_SWEEP_SQL = "WITH " + LABELS_CTE + """,
+thresholds AS (SELECT * FROM (VALUES (0.50), (0.65), (0.75), (0.80), (0.85), (0.90)) t(threshold)),
+signals AS (
+  SELECT t.threshold, s.run_id, s.symbol, s.bar_time, b.rn AS e
+  FROM scores s JOIN numbered b ON b.symbol = s.symbol AND b.ts = s.bar_time
+  JOIN thresholds t ON s.prob >= t.threshold
+  WHERE b.rn + 13 <= b.n - 1
+),
+paths AS (
+  SELECT g.threshold, g.run_id, g.symbol, g.bar_time,
+         max(CASE WHEN b.rn = g.e + 1 THEN b.close END) AS entry_close,
+         min(CASE WHEN b.rn > g.e + 1 THEN b.close END) AS low_close,
+         max(CASE WHEN b.rn > g.e + 1 THEN b.high END) AS top_high
+  FROM signals g JOIN numbered b ON b.symbol = g.symbol AND b.rn BETWEEN g.e + 1 AND g.e + 13
+  GROUP BY g.threshold, g.run_id, g.symbol, g.bar_time
+),
+outcomes AS (
+  SELECT threshold, run_id, (entry_close - low_close) / entry_close * 100 AS drop_pct,
+         (top_high - entry_close) / entry_close * 100 AS risk_pct
+  FROM paths
+)
+SELECT r.run_id, t.threshold::DOUBLE AS threshold, count(o.run_id)::BIGINT AS signals,
+       coalesce(avg(CASE WHEN o.drop_pct >= 2.5 AND o.risk_pct <= 1.0 THEN 100.0 ELSE 0.0 END), 0) AS win_rate_pct,
+       coalesce(avg(o.drop_pct), 0) AS mean_drop_pct, coalesce(avg(o.risk_pct), 0) AS mean_risk_pct
+FROM (SELECT DISTINCT run_id FROM scores) r CROSS JOIN thresholds t
+LEFT JOIN outcomes o ON o.run_id = r.run_id AND o.threshold = t.threshold
+GROUP BY r.run_id, t.threshold"""
+
+LATEST_CONTEXT_SQL = "WITH " + CANDLE_BARS_CTE + """
+SELECT symbol, ts, back::INT AS back, open, high, low, close, volume
+FROM (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY ts DESC) - 1 AS back FROM candle_bars)
+WHERE back < 400"""
+
+SELECT_BEST_MODEL_SQL = """
+WITH latest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY run_id, epoch ORDER BY logged_at DESC, val_loss ASC) AS k
+                 FROM training_metrics)
+  WHERE k = 1
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY
+             CASE WHEN model_kind = 'classifier' THEN f1 END DESC NULLS LAST,
+             CASE WHEN model_kind = 'classifier' THEN epoch END DESC,
+             CASE WHEN model_kind <> 'classifier' THEN val_loss END ASC NULLS LAST,
+             CASE WHEN model_kind <> 'classifier' THEN epoch END ASC) AS pick,
+         count(*) OVER (PARTITION BY run_id) AS epochs
+  FROM latest
+)
+SELECT run_id, model_kind, symbol, epoch::INT AS best_epoch, val_loss,
+       CASE WHEN model_kind = 'classifier' THEN f1 END AS f1, epochs::BIGINT AS epochs
+FROM ranked WHERE pick = 1"""
+
 ORACLE_SQL = {
     "candle_bars": CANDLE_BARS_SQL,
     "scan_candle_tree": SCAN_CANDLE_TREE_SQL,
@@ -397,4 +449,7 @@ ORACLE_SQL = {
     "codebook_usage": CODEBOOK_USAGE_SQL,
     "future_timestamps": FUTURE_TIMESTAMPS_SQL,
     "signal_outcomes": SIGNAL_OUTCOMES_SQL,
+    "threshold_sweep": THRESHOLD_SWEEP_SQL,
+    "latest_context": LATEST_CONTEXT_SQL,
+    "select_best_model": SELECT_BEST_MODEL_SQL,
 }
