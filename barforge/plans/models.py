@@ -348,17 +348,22 @@ def embed_windows(spark: SparkSession, data_dir: str, model=None) -> DataFrame:
     ship_package(spark)
     fn = model or frozen_projection()
 
+    channels = 6
+
     def embed(batches):
         for pdf in batches:
             if len(pdf) == 0:
                 continue
-            x = np.stack([np.stack([np.asarray(step, dtype=float) for step in win]) for win in pdf["x"]])
+            flat = np.stack(pdf["x"].to_numpy()).astype(float)
+            x = flat.reshape(len(pdf), -1, channels)
             out = pdf[["symbol", "end_ts", "split", "label"]].copy()
-            out["embedding"] = [row.tolist() for row in np.asarray(fn(x), dtype=float)]
+            out["embedding"] = list(np.asarray(fn(x), dtype=float))
             yield out
 
     schema = "symbol string, end_ts timestamp, split string, label bigint, embedding array<double>"
-    return materialize(classifier_examples(spark, data_dir).mapInPandas(embed, schema))
+    # Windows cross to Python as one flat array each (time-major), reshaped in numpy per batch.
+    examples = classifier_examples(spark, data_dir).withColumn("x", F.flatten("x"))
+    return materialize(examples.mapInPandas(embed, schema))
 
 
 def train_forecaster(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
