@@ -424,6 +424,33 @@ SELECT run_id, model_kind, symbol, epoch::INT AS best_epoch, val_loss,
        CASE WHEN model_kind = 'classifier' THEN f1 END AS f1, epochs::BIGINT AS epochs
 FROM ranked WHERE pick = 1"""
 
+FILTER_CANDIDATES_SQL = """
+WITH scored AS (
+  SELECT context_id, head, token, logit::DOUBLE AS x,
+         exp(logit::DOUBLE - max(logit::DOUBLE) OVER (PARTITION BY context_id, head)) AS e
+  FROM token_logits
+),
+ranked AS (
+  SELECT *, e / sum(e) OVER (PARTITION BY context_id, head) AS prob,
+         row_number() OVER (PARTITION BY context_id, head ORDER BY x DESC, token ASC)::INT AS token_rank
+  FROM scored
+),
+massed AS (
+  SELECT *, coalesce(sum(prob) OVER (PARTITION BY context_id, head ORDER BY x DESC, token ASC
+                                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS before,
+         max(CASE WHEN token_rank = 5 THEN x END) OVER (PARTITION BY context_id, head) AS kth
+  FROM ranked
+)
+SELECT context_id, head, 'top_k_5' AS setting, token, token_rank, prob FROM massed WHERE kth IS NULL OR x >= kth
+UNION ALL
+SELECT context_id, head, 'top_p_0.9', token, token_rank, prob FROM massed WHERE token_rank = 1 OR before <= 0.9"""
+
+NEXT_TOKEN_PAIRS_SQL = "WITH tokens AS (" + TOKENIZE_TABLE_SQL + """),
+numbered AS (SELECT s1, s2, row_number() OVER (ORDER BY vec_id) - 1 AS r FROM tokens),
+staged AS (SELECT s1, s2, r // 32 AS window_no, (r % 32)::INT AS pos FROM numbered)
+SELECT a.window_no, a.pos, a.s1 AS in_s1, a.s2 AS in_s2, b.s1 AS next_s1, b.s2 AS next_s2
+FROM staged a JOIN staged b ON b.window_no = a.window_no AND b.pos = a.pos + 1"""
+
 ORACLE_SQL = {
     "candle_bars": CANDLE_BARS_SQL,
     "scan_candle_tree": SCAN_CANDLE_TREE_SQL,
@@ -452,4 +479,6 @@ ORACLE_SQL = {
     "threshold_sweep": THRESHOLD_SWEEP_SQL,
     "latest_context": LATEST_CONTEXT_SQL,
     "select_best_model": SELECT_BEST_MODEL_SQL,
+    "filter_candidates": FILTER_CANDIDATES_SQL,
+    "next_token_pairs": NEXT_TOKEN_PAIRS_SQL,
 }

@@ -38,6 +38,8 @@ JOBS = {
     "threshold_sweep": (signals.threshold_sweep, ["run_id", "threshold"]),
     "latest_context": (features.latest_context, ["symbol", "ts"]),
     "select_best_model": (signals.select_best_model, ["run_id"]),
+    "filter_candidates": (tokens.filter_candidates, ["context_id", "head", "setting", "token"]),
+    "next_token_pairs": (tokens.next_token_pairs, ["window_no", "pos"]),
 }
 
 
