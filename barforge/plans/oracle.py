@@ -122,6 +122,24 @@ rec AS (
 )
 SELECT symbol, ts, e14 AS ema_14, e50 AS ema_50, e200 AS ema_200 FROM rec"""
 
+# True range and its exponential average per numbered bar, by plain recursion.
+ATR_BARS_CTE = CANDLE_BARS_CTE + _numbered("candle_bars") + """,
+tr AS (
+  SELECT symbol, rn, n, ts, high, low, close,
+         CASE WHEN rn > 0 THEN greatest(high - low, abs(high - lag(close) OVER w), abs(low - lag(close) OVER w)) END AS tr
+  FROM numbered WINDOW w AS (PARTITION BY symbol ORDER BY rn)
+),
+rec AS (
+  SELECT symbol, rn, tr AS atr FROM tr WHERE rn = 1
+  UNION ALL
+  SELECT b.symbol, b.rn, (2.0/15) * b.tr + (1 - 2.0/15) * r.atr
+  FROM rec r JOIN tr b ON b.symbol = r.symbol AND b.rn = r.rn + 1
+),
+atr_bars AS (
+  SELECT t.*, r.atr, r.atr / (abs(t.close) + 1e-8) * 100 AS atr_pct
+  FROM tr t LEFT JOIN rec r ON r.symbol = t.symbol AND r.rn = t.rn
+)"""
+
 ATR_SQL = "WITH RECURSIVE " + CANDLE_BARS_CTE + _numbered("candle_bars") + """,
 tr AS (
   SELECT symbol, rn, ts, close,
@@ -451,6 +469,58 @@ staged AS (SELECT s1, s2, r // 32 AS window_no, (r % 32)::INT AS pos FROM number
 SELECT a.window_no, a.pos, a.s1 AS in_s1, a.s2 AS in_s2, b.s1 AS next_s1, b.s2 AS next_s2
 FROM staged a JOIN staged b ON b.window_no = a.window_no AND b.pos = a.pos + 1"""
 
+LABEL_REVERSALS_ATR_SQL = "WITH RECURSIVE " + ATR_BARS_CTE + """,
+w AS (
+  SELECT *, max(high) OVER (PARTITION BY symbol ORDER BY rn ROWS BETWEEN 12 PRECEDING AND 12 FOLLOWING) AS around,
+         min(close) OVER (PARTITION BY symbol ORDER BY rn ROWS BETWEEN 1 FOLLOWING AND 12 FOLLOWING) AS flow,
+         max(high) OVER (PARTITION BY symbol ORDER BY rn ROWS BETWEEN 1 FOLLOWING AND 12 FOLLOWING) AS fhigh
+  FROM atr_bars
+),
+p AS (
+  SELECT *, (rn >= 12 AND rn <= n - 13 AND high = around) AS is_peak,
+         CASE WHEN high <> 0 THEN (high - flow) / high * 100 END AS d,
+         CASE WHEN high <> 0 THEN (fhigh - high) / high * 100 END AS u,
+         greatest(atr_pct, 1e-5) AS m
+  FROM w
+)
+SELECT symbol, ts, atr_pct,
+       (CASE WHEN is_peak AND d >= 1.5 * m AND u <= 0.4 * m THEN 1 ELSE 0 END)::BIGINT AS label,
+       CASE WHEN is_peak THEN coalesce(d, 0) ELSE 0 END AS future_max_drop_pct
+FROM p"""
+
+SIGNAL_OUTCOMES_ATR_SQL = "WITH RECURSIVE " + ATR_BARS_CTE + """,
+scores AS (
+  SELECT run_id, symbol, bar_time, prob
+  FROM (SELECT *, row_number() OVER (PARTITION BY run_id, symbol, bar_time
+                                     ORDER BY scored_at DESC, prob DESC NULLS LAST) AS k
+        FROM signal_scores)
+  WHERE k = 1 AND prob IS NOT NULL
+),
+signals AS (
+  SELECT s.run_id, s.symbol, s.bar_time, s.prob, b.rn AS e
+  FROM scores s JOIN atr_bars b ON b.symbol = s.symbol AND b.ts = s.bar_time
+  WHERE s.prob >= 0.80 AND b.rn + 13 <= b.n - 1
+),
+paths AS (
+  SELECT g.run_id, g.symbol, g.bar_time, g.prob,
+         max(CASE WHEN b.rn = g.e + 1 THEN b.close END) AS entry_close,
+         max(CASE WHEN b.rn = g.e + 1 THEN b.atr_pct END) AS atr_pct,
+         min(CASE WHEN b.rn > g.e + 1 THEN b.close END) AS low_close,
+         max(CASE WHEN b.rn > g.e + 1 THEN b.high END) AS top_high
+  FROM signals g JOIN atr_bars b ON b.symbol = g.symbol AND b.rn BETWEEN g.e + 1 AND g.e + 13
+  GROUP BY g.run_id, g.symbol, g.bar_time, g.prob
+),
+outcomes AS (
+  SELECT *, (entry_close - low_close) / entry_close * 100 AS drop_pct,
+         (top_high - entry_close) / entry_close * 100 AS risk_pct,
+         CASE WHEN atr_pct IS NULL THEN 1.0 ELSE greatest(atr_pct, 1e-5) END AS m
+  FROM paths
+)
+SELECT run_id, symbol, bar_time, prob, atr_pct, drop_pct, risk_pct,
+       drop_pct >= 2.0 * m AND risk_pct <= 0.8 * m AS win
+FROM outcomes"""
+
+
 ORACLE_SQL = {
     "candle_bars": CANDLE_BARS_SQL,
     "scan_candle_tree": SCAN_CANDLE_TREE_SQL,
@@ -481,4 +551,6 @@ ORACLE_SQL = {
     "select_best_model": SELECT_BEST_MODEL_SQL,
     "filter_candidates": FILTER_CANDIDATES_SQL,
     "next_token_pairs": NEXT_TOKEN_PAIRS_SQL,
+    "label_reversals_atr": LABEL_REVERSALS_ATR_SQL,
+    "signal_outcomes_atr": SIGNAL_OUTCOMES_ATR_SQL,
 }

@@ -40,6 +40,8 @@ JOBS = {
     "select_best_model": (signals.select_best_model, ["run_id"]),
     "filter_candidates": (tokens.filter_candidates, ["context_id", "head", "setting", "token"]),
     "next_token_pairs": (tokens.next_token_pairs, ["window_no", "pos"]),
+    "label_reversals_atr": (features.label_reversals_atr, ["symbol", "ts"]),
+    "signal_outcomes_atr": (signals.signal_outcomes_atr, ["run_id", "symbol", "bar_time"]),
 }
 
 
