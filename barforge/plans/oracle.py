@@ -521,6 +521,42 @@ SELECT run_id, symbol, bar_time, prob, atr_pct, drop_pct, risk_pct,
 FROM outcomes"""
 
 
+# Run lengths of idle bars (no volume) and of equal closes, per numbered bar.
+RUNS_CTE = CANDLE_BARS_CTE + _numbered("candle_bars") + """,
+marks AS (
+  SELECT *, volume <= 1e-8 AS idle,
+         CASE WHEN rn = 0 OR close <> lag(close) OVER w THEN rn END AS start_rn,
+         CASE WHEN rn > 0 THEN lag(close) OVER w END AS prev_close
+  FROM numbered WINDOW w AS (PARTITION BY symbol ORDER BY rn)
+),
+runs AS (
+  SELECT *,
+         CASE WHEN idle THEN rn - coalesce(max(CASE WHEN NOT idle THEN rn END) OVER w, -1) ELSE 0 END::BIGINT AS idle_len,
+         (rn - max(start_rn) OVER w + 1)::BIGINT AS flat_len
+  FROM marks WINDOW w AS (PARTITION BY symbol ORDER BY rn ROWS UNBOUNDED PRECEDING)
+)"""
+
+FLAG_ILLIQUID_RUNS_SQL = "WITH " + RUNS_CTE + """
+SELECT symbol, ts, idle_len AS run_len, idle_len >= 10 AS illiquid FROM runs"""
+
+FLAG_STAGNANT_RUNS_SQL = "WITH " + RUNS_CTE + """
+SELECT symbol, ts, flat_len AS run_len, flat_len >= 10 AS stagnant FROM runs"""
+
+SPLIT_SEGMENTS_SQL = "WITH " + RUNS_CTE + """,
+breaks AS (
+  SELECT *, (CASE WHEN prev_close IS NULL THEN false WHEN prev_close = 0 THEN open <> 0
+                  ELSE abs(open / prev_close - 1) > 0.10 END
+             OR idle_len >= 10 OR flat_len >= 10) AS is_break
+  FROM runs
+),
+segs AS (
+  SELECT *, sum(CASE WHEN is_break THEN 1 ELSE 0 END) OVER (PARTITION BY symbol ORDER BY rn ROWS UNBOUNDED PRECEDING)::BIGINT AS segment_id
+  FROM breaks
+),
+sized AS (SELECT *, count(*) OVER (PARTITION BY symbol, segment_id)::BIGINT AS segment_len FROM segs)
+SELECT symbol, ts, segment_id, segment_len FROM sized WHERE segment_len >= 512"""
+
+
 ORACLE_SQL = {
     "candle_bars": CANDLE_BARS_SQL,
     "scan_candle_tree": SCAN_CANDLE_TREE_SQL,
@@ -553,4 +589,7 @@ ORACLE_SQL = {
     "next_token_pairs": NEXT_TOKEN_PAIRS_SQL,
     "label_reversals_atr": LABEL_REVERSALS_ATR_SQL,
     "signal_outcomes_atr": SIGNAL_OUTCOMES_ATR_SQL,
+    "flag_illiquid_runs": FLAG_ILLIQUID_RUNS_SQL,
+    "flag_stagnant_runs": FLAG_STAGNANT_RUNS_SQL,
+    "split_segments": SPLIT_SEGMENTS_SQL,
 }

@@ -42,6 +42,9 @@ JOBS = {
     "next_token_pairs": (tokens.next_token_pairs, ["window_no", "pos"]),
     "label_reversals_atr": (features.label_reversals_atr, ["symbol", "ts"]),
     "signal_outcomes_atr": (signals.signal_outcomes_atr, ["run_id", "symbol", "bar_time"]),
+    "flag_illiquid_runs": (features.flag_illiquid_runs, ["symbol", "ts"]),
+    "flag_stagnant_runs": (features.flag_stagnant_runs, ["symbol", "ts"]),
+    "split_segments": (features.split_segments, ["symbol", "ts"]),
 }
 
 
