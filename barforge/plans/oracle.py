@@ -557,6 +557,92 @@ sized AS (SELECT *, count(*) OVER (PARTITION BY symbol, segment_id)::BIGINT AS s
 SELECT symbol, ts, segment_id, segment_len FROM sized WHERE segment_len >= 512"""
 
 
+CONTEXT_ASOF_SQL = "WITH " + CANDLE_BARS_CTE + """,
+asof_rows AS (
+  SELECT j.forecast_id, j.symbol, b.ts, b.close,
+         row_number() OVER (PARTITION BY j.forecast_id ORDER BY b.ts DESC) - 1 AS back
+  FROM forecast_jobs j JOIN candle_bars b ON b.symbol = j.symbol AND b.ts <= j.created_at
+)
+SELECT forecast_id, back::INT AS back, symbol, ts, close FROM asof_rows WHERE back < 400"""
+
+# Context and future bars of backtest jobs around the first bar after the context end.
+WINDOWS_CTE = CANDLE_BARS_CTE + _numbered("candle_bars") + """,
+anchors AS (
+  SELECT j.forecast_id, j.symbol, j.context_len, j.pred_len,
+         (SELECT count(*) FROM numbered b WHERE b.symbol = j.symbol AND b.ts <= j.context_end) AS a
+  FROM forecast_jobs j WHERE j.request_id IS NULL
+),
+windows AS (
+  SELECT x.forecast_id, 'context' AS part, (b.rn - greatest(x.a - x.context_len, 0))::INT AS pos,
+         b.ts, b.open, b.high, b.low, b.close, b.volume, b.amount
+  FROM anchors x JOIN numbered b ON b.symbol = x.symbol AND b.rn >= x.a - x.context_len AND b.rn < x.a
+  UNION ALL
+  SELECT x.forecast_id, 'future', (b.rn - x.a)::INT, b.ts, b.open, b.high, b.low, b.close, b.volume, b.amount
+  FROM anchors x JOIN numbered b ON b.symbol = x.symbol AND b.rn >= x.a AND b.rn < x.a + x.pred_len
+),
+ctx AS (SELECT * FROM windows WHERE part = 'context')"""
+
+GATHER_WINDOWS_SQL = "WITH " + WINDOWS_CTE + """
+SELECT forecast_id, part, pos, ts, open, high, low, close, volume, amount FROM windows"""
+
+SCALE_ZSCORE_SQL = "WITH " + WINDOWS_CTE + """,
+stats AS (
+  SELECT *, """ + ", ".join(
+    f"avg({c}) OVER f AS m_{c}, stddev_pop({c}) OVER f AS s_{c}"
+    for c in ("open", "high", "low", "close", "volume", "amount")) + """
+  FROM ctx WINDOW f AS (PARTITION BY forecast_id)
+)
+SELECT forecast_id, pos, """ + ", ".join(
+    f"least(greatest(({c} - m_{c}) / (s_{c} + 1e-5), -5), 5) AS z_{c}"
+    for c in ("open", "high", "low", "close", "volume", "amount")) + """,
+       m_close AS mean_close, s_close AS std_close, m_volume AS mean_volume, s_volume AS std_volume
+FROM stats"""
+
+SCALE_LOGRETURN_SQL = "WITH " + WINDOWS_CTE + """,
+rets AS (
+  SELECT forecast_id, pos, """ + ", ".join(
+    f"CASE WHEN pos = 0 THEN 0.0 ELSE ln(greatest({c}, 1e-8) / greatest(lag({c}) OVER w, 1e-8)) END AS r_{c}"
+    for c in ("open", "high", "low", "close", "volume", "amount")) + """
+  FROM ctx WINDOW w AS (PARTITION BY forecast_id ORDER BY pos)
+),
+stats AS (
+  SELECT *, """ + ", ".join(
+    f"avg(r_{c}) OVER f AS m_{c}, stddev_pop(r_{c}) OVER f AS s_{c}"
+    for c in ("open", "high", "low", "close", "volume", "amount")) + """
+  FROM rets WINDOW f AS (PARTITION BY forecast_id)
+)
+SELECT forecast_id, pos, """ + ", ".join(
+    f"5 * tanh((r_{c} - m_{c}) / (s_{c} + 1e-8) / 5) AS y_{c}"
+    for c in ("open", "high", "low", "close", "volume", "amount")) + """,
+       m_close AS ret_mean_close, s_close AS ret_std_close, m_volume AS ret_mean_volume, s_volume AS ret_std_volume
+FROM stats"""
+
+SCALE_ROBUST_SQL = "WITH " + WINDOWS_CTE + """,
+med AS (
+  SELECT *, """ + ", ".join(
+    f"quantile_cont({c}, 0.5) OVER f AS md_{c}"
+    for c in ("open", "high", "low", "close", "volume", "amount")) + """
+  FROM ctx WINDOW f AS (PARTITION BY forecast_id)
+),
+mad AS (
+  SELECT *, """ + ", ".join(
+    f"quantile_cont(abs({c} - md_{c}), 0.5) OVER f AS mad_{c}"
+    for c in ("open", "high", "low", "close", "volume", "amount")) + """
+  FROM med WINDOW f AS (PARTITION BY forecast_id)
+)
+SELECT forecast_id, pos, """ + ", ".join(
+    f"5 * tanh(({c} - md_{c}) / (1.4826 * mad_{c} + 1e-8) / 5) AS y_{c}"
+    for c in ("open", "high", "low", "close", "volume", "amount")) + """,
+       md_close AS median_close, mad_close
+FROM mad"""
+
+CLIP_SCALED_SQL = """
+SELECT forecast_id, sample_id, step, 5 * tanh(z / 5) AS soft, least(greatest(z, -5), 5) AS hard,
+       5 * atanh(least(greatest(z / 5, -0.999999), 0.999999)) AS unsoft
+FROM (SELECT DISTINCT forecast_id, sample_id, step, z_close::DOUBLE AS z, z_open, z_high, z_low, z_volume, z_amount
+      FROM forecast_draws)"""
+
+
 ORACLE_SQL = {
     "candle_bars": CANDLE_BARS_SQL,
     "scan_candle_tree": SCAN_CANDLE_TREE_SQL,
@@ -592,4 +678,10 @@ ORACLE_SQL = {
     "flag_illiquid_runs": FLAG_ILLIQUID_RUNS_SQL,
     "flag_stagnant_runs": FLAG_STAGNANT_RUNS_SQL,
     "split_segments": SPLIT_SEGMENTS_SQL,
+    "context_asof": CONTEXT_ASOF_SQL,
+    "gather_windows": GATHER_WINDOWS_SQL,
+    "scale_zscore": SCALE_ZSCORE_SQL,
+    "scale_logreturn": SCALE_LOGRETURN_SQL,
+    "scale_robust": SCALE_ROBUST_SQL,
+    "clip_scaled": CLIP_SCALED_SQL,
 }

@@ -45,6 +45,12 @@ JOBS = {
     "flag_illiquid_runs": (features.flag_illiquid_runs, ["symbol", "ts"]),
     "flag_stagnant_runs": (features.flag_stagnant_runs, ["symbol", "ts"]),
     "split_segments": (features.split_segments, ["symbol", "ts"]),
+    "context_asof": (forecasts.context_asof, ["forecast_id", "back"]),
+    "gather_windows": (forecasts.gather_windows, ["forecast_id", "part", "pos"]),
+    "scale_zscore": (forecasts.scale_zscore, ["forecast_id", "pos"]),
+    "scale_logreturn": (forecasts.scale_logreturn, ["forecast_id", "pos"]),
+    "scale_robust": (forecasts.scale_robust, ["forecast_id", "pos"]),
+    "clip_scaled": (forecasts.clip_scaled, ["forecast_id", "sample_id", "step"]),
 }
 
 
