@@ -643,6 +643,45 @@ FROM (SELECT DISTINCT forecast_id, sample_id, step, z_close::DOUBLE AS z, z_open
       FROM forecast_draws)"""
 
 
+CHUNK_WINDOWS_SQL = "WITH " + CANDLE_BARS_CTE + _numbered("candle_bars") + """,
+starts AS (SELECT symbol, rn AS window_start FROM numbered WHERE rn % 48 = 0 AND rn + 64 <= n)
+SELECT s.symbol, s.window_start::BIGINT AS window_start, (b.rn - s.window_start)::INT AS pos, b.ts, b.close
+FROM starts s JOIN numbered b ON b.symbol = s.symbol AND b.rn BETWEEN s.window_start AND s.window_start + 63"""
+
+# Candles of request bodies that are JSON objects with a candles array.
+REQUEST_CANDLES_CTE = """
+bodies AS (
+  SELECT request_id, endpoint, body FROM candle_requests
+  WHERE json_valid(body) AND json_type(body) = 'OBJECT' AND json_type(body, '$.candles') = 'ARRAY'
+),
+elems AS (
+  SELECT request_id, endpoint, body ->> '$.symbol' AS symbol,
+         unnest(range(json_array_length(body, '$.candles')::BIGINT)) AS idx, body
+  FROM bodies
+),
+cands AS (
+  SELECT request_id, endpoint, symbol, idx, json_extract(body, '$.candles[' || idx::VARCHAR || ']') AS c FROM elems
+),
+typed AS (
+  SELECT request_id, endpoint, symbol, idx::INT AS idx,
+         TRY_CAST(c ->> '$.openTime' AS BIGINT) AS open_time, c ->> '$.timestamps' AS ts_text,
+         TRY_CAST(c ->> '$.open' AS DOUBLE) AS open, TRY_CAST(c ->> '$.high' AS DOUBLE) AS high,
+         TRY_CAST(c ->> '$.low' AS DOUBLE) AS low, TRY_CAST(c ->> '$.close' AS DOUBLE) AS close,
+         TRY_CAST(c ->> '$.volume' AS DOUBLE) AS volume,
+         coalesce(TRY_CAST(c ->> '$.takerBuyBaseAssetVolume' AS DOUBLE), 0.0) AS taker_buy_volume
+  FROM cands
+),
+request_candles AS (
+  SELECT request_id, endpoint, symbol, idx,
+         CASE WHEN bool_or(open_time IS NOT NULL) OVER (PARTITION BY request_id) THEN epoch_ms(open_time)
+              ELSE try_strptime(replace(replace(ts_text, 'T', ' '), 'Z', ''), '%Y-%m-%d %H:%M:%S') END AS ts,
+         open, high, low, close, volume, taker_buy_volume
+  FROM typed
+)"""
+
+UNNEST_CANDLE_REQUESTS_SQL = "WITH " + REQUEST_CANDLES_CTE + "\nSELECT * FROM request_candles"
+
+
 ORACLE_SQL = {
     "candle_bars": CANDLE_BARS_SQL,
     "scan_candle_tree": SCAN_CANDLE_TREE_SQL,
@@ -684,4 +723,6 @@ ORACLE_SQL = {
     "scale_logreturn": SCALE_LOGRETURN_SQL,
     "scale_robust": SCALE_ROBUST_SQL,
     "clip_scaled": CLIP_SCALED_SQL,
+    "chunk_windows": CHUNK_WINDOWS_SQL,
+    "unnest_candle_requests": UNNEST_CANDLE_REQUESTS_SQL,
 }

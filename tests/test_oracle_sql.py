@@ -51,6 +51,8 @@ JOBS = {
     "scale_logreturn": (forecasts.scale_logreturn, ["forecast_id", "pos"]),
     "scale_robust": (forecasts.scale_robust, ["forecast_id", "pos"]),
     "clip_scaled": (forecasts.clip_scaled, ["forecast_id", "sample_id", "step"]),
+    "chunk_windows": (features.chunk_windows, ["symbol", "window_start", "pos"]),
+    "unnest_candle_requests": (forecasts.unnest_candle_requests, ["request_id", "idx"]),
 }
 
 
