@@ -682,6 +682,55 @@ request_candles AS (
 UNNEST_CANDLE_REQUESTS_SQL = "WITH " + REQUEST_CANDLES_CTE + "\nSELECT * FROM request_candles"
 
 
+_NUMBER = "('BIGINT', 'UBIGINT', 'DOUBLE')"
+
+VALIDATE_REQUESTS_SQL = f"""
+WITH docs AS (
+  SELECT request_id, endpoint, body FROM candle_requests WHERE json_valid(body) AND json_type(body) = 'OBJECT'
+),
+parts AS (
+  SELECT *, coalesce(json_type(body, '$.symbol') = 'VARCHAR', false) AS has_symbol,
+         coalesce(json_type(body, '$.candles') = 'ARRAY', false) AS has_candles
+  FROM docs
+),
+items AS (
+  SELECT request_id, json_extract(body, '$.candles[' || i::VARCHAR || ']') AS c
+  FROM (SELECT request_id, body, unnest(range(json_array_length(body, '$.candles')::BIGINT)) AS i
+        FROM parts WHERE has_candles)
+),
+bad_items AS (
+  SELECT request_id, bool_or(
+           coalesce(json_type(c, '$.open') NOT IN {_NUMBER}, true) OR coalesce(json_type(c, '$.high') NOT IN {_NUMBER}, true)
+        OR coalesce(json_type(c, '$.low') NOT IN {_NUMBER}, true) OR coalesce(json_type(c, '$.close') NOT IN {_NUMBER}, true)
+        OR coalesce(json_type(c, '$.volume') NOT IN {_NUMBER}, true)
+        OR (coalesce(json_type(c, '$.openTime'), 'NULL') = 'NULL' AND coalesce(json_type(c, '$.timestamps'), 'NULL') = 'NULL')
+         ) AS bad
+  FROM items GROUP BY request_id
+),
+checked AS (
+  SELECT p.request_id, p.endpoint,
+         CASE WHEN p.has_symbol THEN p.body ->> '$.symbol' END AS symbol,
+         CASE WHEN p.has_candles THEN json_array_length(p.body, '$.candles')::BIGINT END AS n_candles,
+         CASE WHEN NOT p.has_symbol THEN 'no_symbol'
+              WHEN NOT p.has_candles THEN 'no_candles'
+              WHEN coalesce(b.bad, false) THEN 'bad_candle'
+              WHEN p.endpoint = '/api/v1/signals/short' AND json_array_length(p.body, '$.candles') < 400 THEN 'too_few_candles'
+              WHEN p.endpoint = '/api/v1/signals/short'
+                   AND coalesce(TRY_CAST(p.body ->> '$.threshold' AS DOUBLE), 0.8) NOT BETWEEN 0.5 AND 0.99 THEN 'bad_threshold'
+              WHEN p.endpoint = '/api/v1/forecast/timeseries' AND json_array_length(p.body, '$.candles') < 30 THEN 'too_few_candles'
+              WHEN p.endpoint = '/api/v1/forecast/timeseries'
+                   AND coalesce(TRY_CAST(p.body ->> '$.pred_len' AS BIGINT), 10) NOT BETWEEN 1 AND 60 THEN 'bad_pred_len'
+              WHEN p.endpoint = '/api/v1/forecast/timeseries'
+                   AND coalesce(TRY_CAST(p.body ->> '$.sample_count' AS BIGINT), 20) NOT BETWEEN 1 AND 50 THEN 'bad_sample_count'
+         END AS reason
+  FROM parts p LEFT JOIN bad_items b ON b.request_id = p.request_id
+)
+SELECT request_id, endpoint, symbol, n_candles, reason IS NULL AS valid, reason FROM checked
+UNION ALL
+SELECT request_id, endpoint, NULL, NULL, false, 'bad_json' FROM candle_requests
+WHERE request_id NOT IN (SELECT request_id FROM docs)"""
+
+
 ORACLE_SQL = {
     "candle_bars": CANDLE_BARS_SQL,
     "scan_candle_tree": SCAN_CANDLE_TREE_SQL,
@@ -725,4 +774,5 @@ ORACLE_SQL = {
     "clip_scaled": CLIP_SCALED_SQL,
     "chunk_windows": CHUNK_WINDOWS_SQL,
     "unnest_candle_requests": UNNEST_CANDLE_REQUESTS_SQL,
+    "validate_requests": VALIDATE_REQUESTS_SQL,
 }

@@ -53,6 +53,7 @@ JOBS = {
     "clip_scaled": (forecasts.clip_scaled, ["forecast_id", "sample_id", "step"]),
     "chunk_windows": (features.chunk_windows, ["symbol", "window_start", "pos"]),
     "unnest_candle_requests": (forecasts.unnest_candle_requests, ["request_id", "idx"]),
+    "validate_requests": (forecasts.validate_requests, ["request_id"]),
 }
 
 
