@@ -731,6 +731,51 @@ SELECT request_id, endpoint, NULL, NULL, false, 'bad_json' FROM candle_requests
 WHERE request_id NOT IN (SELECT request_id FROM docs)"""
 
 
+
+# Forward fill in (ts, line_no) order within a file, then backward fill for the leading gap.
+FILL_GAPS_SQL = "WITH " + CSV_ROWS_CTE + """
+SELECT file_path, line_no, ts, """ + ", ".join(
+    f"coalesce(last_value({c} IGNORE NULLS) OVER fwd, first_value({c} IGNORE NULLS) OVER bwd) AS {c}"
+    for c in ("open", "high", "low", "close", "volume", "amount")) + """,
+       """ + " OR ".join(
+    f"({c} IS NULL AND coalesce(last_value({c} IGNORE NULLS) OVER fwd, first_value({c} IGNORE NULLS) OVER bwd) IS NOT NULL)"
+    for c in ("open", "high", "low", "close", "volume", "amount")) + """ AS filled
+FROM csv_rows WHERE ts IS NOT NULL
+WINDOW fwd AS (PARTITION BY file_path ORDER BY ts, line_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+       bwd AS (PARTITION BY file_path ORDER BY ts, line_no ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)"""
+
+# Window starts every 5 bars from 512 whose close rises more than 1.5% within 15 bars, train part only.
+FIND_BREAKOUTS_SQL = "WITH " + CANDLE_BARS_CTE + _numbered("candle_bars") + """,
+fwd AS (
+  SELECT symbol, rn, n, ts, close, lead(close, 15) OVER w AS c15, lag(ts, 511) OVER w AS start_ts
+  FROM numbered WINDOW w AS (PARTITION BY symbol ORDER BY rn)
+)
+SELECT symbol, (rn - 511)::BIGINT AS start_rn, start_ts, ts AS anchor_ts
+FROM fwd
+WHERE rn >= 512 AND (rn - 512) % 5 = 0 AND rn < floor(n * 0.8) - 60
+  AND (c15 - close) / (close + 1e-8) > 0.015"""
+
+# Labeller features: exponential averages and ATR by plain recursion over row numbers.
+CANDLE_INDICATORS_SQL = "WITH RECURSIVE " + ATR_BARS_CTE + """,
+bars AS (
+  SELECT n.*, sum(volume) OVER (PARTITION BY symbol) AS total_volume FROM numbered n
+),
+ema_rec AS (
+  SELECT symbol, rn, volume AS ev20, close AS ec50 FROM bars WHERE rn = 0
+  UNION ALL
+  SELECT b.symbol, b.rn, (2.0/21) * b.volume + (1 - 2.0/21) * r.ev20, (2.0/51) * b.close + (1 - 2.0/51) * r.ec50
+  FROM ema_rec r JOIN bars b ON b.symbol = r.symbol AND b.rn = r.rn + 1
+)
+SELECT b.symbol, b.ts,
+       CASE WHEN b.taker_buy_volume IS NULL OR NOT (b.total_volume > 0) THEN 0.5
+            ELSE least(greatest(b.taker_buy_volume / (b.volume + 1e-8), 0), 1) END AS taker_ratio,
+       ln(1 + b.volume / (e.ev20 + 1e-5)) AS vol_ratio,
+       (b.high - greatest(b.open, b.close)) / (b.high - b.low + 1e-5) AS upper_wick_ratio,
+       a.atr, a.atr_pct,
+       CASE WHEN b.rn > 0 THEN (b.close - e.ec50) / (a.atr + 1e-5) END AS overextension
+FROM bars b JOIN ema_rec e ON e.symbol = b.symbol AND e.rn = b.rn
+JOIN atr_bars a ON a.symbol = b.symbol AND a.rn = b.rn"""
+
 ORACLE_SQL = {
     "candle_bars": CANDLE_BARS_SQL,
     "scan_candle_tree": SCAN_CANDLE_TREE_SQL,
@@ -775,4 +820,7 @@ ORACLE_SQL = {
     "chunk_windows": CHUNK_WINDOWS_SQL,
     "unnest_candle_requests": UNNEST_CANDLE_REQUESTS_SQL,
     "validate_requests": VALIDATE_REQUESTS_SQL,
+    "fill_gaps": FILL_GAPS_SQL,
+    "find_breakouts": FIND_BREAKOUTS_SQL,
+    "candle_indicators": CANDLE_INDICATORS_SQL,
 }

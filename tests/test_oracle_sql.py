@@ -54,6 +54,9 @@ JOBS = {
     "chunk_windows": (features.chunk_windows, ["symbol", "window_start", "pos"]),
     "unnest_candle_requests": (forecasts.unnest_candle_requests, ["request_id", "idx"]),
     "validate_requests": (forecasts.validate_requests, ["request_id"]),
+    "fill_gaps": (bars.fill_gaps, ["file_path", "line_no"]),
+    "find_breakouts": (features.find_breakouts, ["symbol", "start_rn"]),
+    "candle_indicators": (features.candle_indicators, ["symbol", "ts"]),
 }
 
 
