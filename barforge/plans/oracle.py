@@ -776,6 +776,58 @@ SELECT b.symbol, b.ts,
 FROM bars b JOIN ema_rec e ON e.symbol = b.symbol AND e.rn = b.rn
 JOIN atr_bars a ON a.symbol = b.symbol AND a.rn = b.rn"""
 
+# Context bars of every job: backtests from the bar table, request jobs from their request's last candles.
+JOB_CONTEXTS_CTE = WINDOWS_CTE + "," + REQUEST_CANDLES_CTE + """,
+req_sizes AS (SELECT request_id, max(idx) + 1 AS n FROM request_candles GROUP BY request_id),
+job_ctx AS (
+  SELECT forecast_id, pos, open, high, low, close, volume, amount FROM ctx
+  UNION ALL
+  SELECT j.forecast_id, (c.idx - greatest(s.n - j.context_len, 0))::INT, c.open, c.high, c.low, c.close, c.volume,
+         c.volume * (c.open + c.high + c.low + c.close) / 4.0
+  FROM forecast_jobs j JOIN req_sizes s ON s.request_id = j.request_id
+  JOIN request_candles c ON c.request_id = j.request_id
+  WHERE j.request_id IS NOT NULL AND c.idx >= greatest(s.n - j.context_len, 0)
+),
+draws AS (SELECT DISTINCT * FROM forecast_draws)"""
+
+_CH = ("open", "high", "low", "close", "volume", "amount")
+
+# Samples averaged per step, then mapped back by the context mean and population deviation.
+UNSCALE_ZSCORE_SQL = "WITH " + JOB_CONTEXTS_CTE + """,
+stats AS (
+  SELECT forecast_id, """ + ", ".join(f"avg({c}) AS m_{c}, stddev_pop({c}) AS s_{c}" for c in _CH) + """
+  FROM job_ctx GROUP BY forecast_id
+),
+zbar AS (
+  SELECT d.forecast_id, d.step, """ + ", ".join(f"avg(d.z_{c}::DOUBLE) AS z_{c}" for c in _CH) + """
+  FROM draws d JOIN forecast_jobs j ON j.forecast_id = d.forecast_id AND j.scaling = 'zscore'
+  GROUP BY d.forecast_id, d.step
+)
+SELECT z.forecast_id, z.step, """ + ", ".join(f"z.z_{c} * (s.s_{c} + 1e-5) + s.m_{c} AS {c}" for c in _CH) + """
+FROM zbar z JOIN stats s ON s.forecast_id = z.forecast_id"""
+
+# Draws soft-unclipped and mapped back by median and MAD, then candle geometry repaired.
+UNSCALE_ROBUST_SQL = "WITH " + JOB_CONTEXTS_CTE + """,
+med AS (
+  SELECT forecast_id, """ + ", ".join(f"quantile_cont({c}, 0.5) AS md_{c}" for c in _CH) + """
+  FROM job_ctx GROUP BY forecast_id
+),
+mad AS (
+  SELECT m.forecast_id, """ + ", ".join(f"any_value(m.md_{c}) AS md_{c}, quantile_cont(abs(x.{c} - m.md_{c}), 0.5) AS mad_{c}"
+                                      for c in _CH) + """
+  FROM med m JOIN job_ctx x ON x.forecast_id = m.forecast_id GROUP BY m.forecast_id
+),
+xs AS (
+  SELECT d.forecast_id, d.sample_id, d.step, """ + ", ".join(
+    f"5 * atanh(least(greatest(d.z_{c}::DOUBLE / 5, -0.999999), 0.999999)) * (1.4826 * m.mad_{c} + 1e-8) + m.md_{c} AS {c}"
+    for c in _CH) + """
+  FROM draws d JOIN forecast_jobs j ON j.forecast_id = d.forecast_id AND j.scaling = 'robust'
+  JOIN mad m ON m.forecast_id = d.forecast_id
+)
+SELECT forecast_id, sample_id, step, open, greatest(high, open, close) AS high, least(low, open, close) AS low,
+       close, greatest(volume, 0) AS volume, greatest(amount, 0) AS amount
+FROM xs"""
+
 ORACLE_SQL = {
     "candle_bars": CANDLE_BARS_SQL,
     "scan_candle_tree": SCAN_CANDLE_TREE_SQL,
@@ -823,4 +875,6 @@ ORACLE_SQL = {
     "fill_gaps": FILL_GAPS_SQL,
     "find_breakouts": FIND_BREAKOUTS_SQL,
     "candle_indicators": CANDLE_INDICATORS_SQL,
+    "unscale_zscore": UNSCALE_ZSCORE_SQL,
+    "unscale_robust": UNSCALE_ROBUST_SQL,
 }

@@ -57,6 +57,8 @@ JOBS = {
     "fill_gaps": (bars.fill_gaps, ["file_path", "line_no"]),
     "find_breakouts": (features.find_breakouts, ["symbol", "start_rn"]),
     "candle_indicators": (features.candle_indicators, ["symbol", "ts"]),
+    "unscale_zscore": (forecasts.unscale_zscore, ["forecast_id", "step"]),
+    "unscale_robust": (forecasts.unscale_robust, ["forecast_id", "sample_id", "step"]),
 }
 
 
