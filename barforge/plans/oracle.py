@@ -793,8 +793,8 @@ draws AS (SELECT DISTINCT * FROM forecast_draws)"""
 _CH = ("open", "high", "low", "close", "volume", "amount")
 
 # Samples averaged per step, then mapped back by the context mean and population deviation.
-UNSCALE_ZSCORE_SQL = "WITH " + JOB_CONTEXTS_CTE + """,
-stats AS (
+ZSCORE_PATHS_CTE = """
+zstats AS (
   SELECT forecast_id, """ + ", ".join(f"avg({c}) AS m_{c}, stddev_pop({c}) AS s_{c}" for c in _CH) + """
   FROM job_ctx GROUP BY forecast_id
 ),
@@ -802,12 +802,16 @@ zbar AS (
   SELECT d.forecast_id, d.step, """ + ", ".join(f"avg(d.z_{c}::DOUBLE) AS z_{c}" for c in _CH) + """
   FROM draws d JOIN forecast_jobs j ON j.forecast_id = d.forecast_id AND j.scaling = 'zscore'
   GROUP BY d.forecast_id, d.step
-)
-SELECT z.forecast_id, z.step, """ + ", ".join(f"z.z_{c} * (s.s_{c} + 1e-5) + s.m_{c} AS {c}" for c in _CH) + """
-FROM zbar z JOIN stats s ON s.forecast_id = z.forecast_id"""
+),
+zscore_paths AS (
+  SELECT z.forecast_id, z.step, """ + ", ".join(f"z.z_{c} * (s.s_{c} + 1e-5) + s.m_{c} AS {c}" for c in _CH) + """
+  FROM zbar z JOIN zstats s ON s.forecast_id = z.forecast_id
+)"""
+
+UNSCALE_ZSCORE_SQL = "WITH " + JOB_CONTEXTS_CTE + "," + ZSCORE_PATHS_CTE + "\nSELECT * FROM zscore_paths"
 
 # Draws soft-unclipped and mapped back by median and MAD, then candle geometry repaired.
-UNSCALE_ROBUST_SQL = "WITH " + JOB_CONTEXTS_CTE + """,
+ROBUST_PATHS_CTE = """
 med AS (
   SELECT forecast_id, """ + ", ".join(f"quantile_cont({c}, 0.5) AS md_{c}" for c in _CH) + """
   FROM job_ctx GROUP BY forecast_id
@@ -823,10 +827,89 @@ xs AS (
     for c in _CH) + """
   FROM draws d JOIN forecast_jobs j ON j.forecast_id = d.forecast_id AND j.scaling = 'robust'
   JOIN mad m ON m.forecast_id = d.forecast_id
-)
-SELECT forecast_id, sample_id, step, open, greatest(high, open, close) AS high, least(low, open, close) AS low,
-       close, greatest(volume, 0) AS volume, greatest(amount, 0) AS amount
-FROM xs"""
+),
+robust_paths AS (
+  SELECT forecast_id, sample_id, step, open, greatest(high, open, close) AS high, least(low, open, close) AS low,
+         close, greatest(volume, 0) AS volume, greatest(amount, 0) AS amount
+  FROM xs
+)"""
+
+UNSCALE_ROBUST_SQL = "WITH " + JOB_CONTEXTS_CTE + "," + ROBUST_PATHS_CTE + "\nSELECT * FROM robust_paths"
+
+# Log-return draws rebuilt step by step: the first open within 5% of the last close, each later open the previous
+# close, highs and lows pushed outside the body, volume and amount compounded from the last context value.
+LOGRETURN_PATHS_CTE = """
+rets AS (
+  SELECT forecast_id, pos, """ + ", ".join(
+    f"CASE WHEN pos = 0 THEN 0.0 ELSE ln(greatest({c}, 1e-8) / greatest(lag({c}) OVER w, 1e-8)) END AS r_{c}"
+    for c in _CH) + """
+  FROM job_ctx WINDOW w AS (PARTITION BY forecast_id ORDER BY pos)
+),
+rstats AS (
+  SELECT forecast_id, """ + ", ".join(f"avg(r_{c}) AS rm_{c}, stddev_pop(r_{c}) AS rs_{c}" for c in _CH) + """
+  FROM rets GROUP BY forecast_id
+),
+last_bar AS (
+  SELECT forecast_id, close AS last_close, volume AS last_volume, amount AS last_amount
+  FROM job_ctx QUALIFY pos = max(pos) OVER (PARTITION BY forecast_id)
+),
+lr AS (
+  SELECT d.forecast_id, d.sample_id, d.step, l.last_close, l.last_volume, l.last_amount, """ + ", ".join(
+    f"5 * atanh(least(greatest(d.z_{c}::DOUBLE / 5, -0.999999), 0.999999)) * (s.rs_{c} + 1e-8) + s.rm_{c} AS r_{c}"
+    for c in _CH) + """
+  FROM draws d JOIN forecast_jobs j ON j.forecast_id = d.forecast_id AND j.scaling = 'logreturn'
+  JOIN rstats s ON s.forecast_id = d.forecast_id JOIN last_bar l ON l.forecast_id = d.forecast_id
+),
+lr_closes AS (
+  SELECT *,
+         greatest(last_close, 1e-8) * exp(least(greatest(first_value(r_open) OVER p, -0.05), 0.05)) AS open0,
+         greatest(last_close, 1e-8) * exp(least(greatest(first_value(r_open) OVER p, -0.05), 0.05))
+           * exp(sum(r_close) OVER p) AS close,
+         greatest(last_volume, 1e-8) * exp(sum(r_volume) OVER p) AS volume,
+         greatest(last_amount, 1e-8) * exp(sum(r_amount) OVER p) AS amount
+  FROM lr
+  WINDOW p AS (PARTITION BY forecast_id, sample_id ORDER BY step ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+),
+lr_opens AS (
+  SELECT *, coalesce(lag(close) OVER (PARTITION BY forecast_id, sample_id ORDER BY step), open0) AS open
+  FROM lr_closes
+),
+logreturn_paths AS (
+  SELECT forecast_id, sample_id, step, open, greatest(open, close) * exp(abs(r_high)) AS high,
+         least(open, close) * exp(-abs(r_low)) AS low, close, volume, amount
+  FROM lr_opens
+)"""
+
+UNSCALE_LOGRETURN_SQL = "WITH " + JOB_CONTEXTS_CTE + "," + LOGRETURN_PATHS_CTE + "\nSELECT * FROM logreturn_paths"
+
+SAMPLE_PATHS_CTE = JOB_CONTEXTS_CTE + "," + ROBUST_PATHS_CTE + "," + LOGRETURN_PATHS_CTE + """,
+sample_paths AS (
+  SELECT p.*, j.aggregation FROM (SELECT * FROM robust_paths UNION ALL SELECT * FROM logreturn_paths) p
+  JOIN forecast_jobs j ON j.forecast_id = p.forecast_id
+)"""
+
+# p10 / p50 / p90 per step and channel, interpolated at q * (n - 1) of the sorted sample values.
+ENSEMBLE_QUANTILES_SQL = "WITH " + SAMPLE_PATHS_CTE + "\n" + " UNION ALL ".join(
+    f"SELECT forecast_id, '{label}' AS quantile, step, "
+    + ", ".join(f"quantile_cont({c}, {q}) AS {c}" for c in _CH)
+    + " FROM sample_paths WHERE aggregation = 'quantiles' GROUP BY forecast_id, step"
+    for label, q in (("p10", 0.1), ("p50", 0.5), ("p90", 0.9)))
+
+# Mean or median per step of the sample paths; z-score jobs take their averaged-then-unscaled path.
+ENSEMBLE_CENTER_SQL = "WITH " + SAMPLE_PATHS_CTE + "," + ZSCORE_PATHS_CTE + """,
+centers AS (
+  SELECT forecast_id, step, """ + ", ".join(f"avg({c}) AS {c}" for c in _CH) + """
+  FROM sample_paths WHERE aggregation = 'mean' GROUP BY forecast_id, step
+  UNION ALL
+  SELECT forecast_id, step, """ + ", ".join(f"quantile_cont({c}, 0.5) AS {c}" for c in _CH) + """
+  FROM sample_paths WHERE aggregation = 'median' GROUP BY forecast_id, step
+  UNION ALL
+  SELECT z.* FROM zscore_paths z JOIN forecast_jobs j ON j.forecast_id = z.forecast_id
+  WHERE j.aggregation IN ('mean', 'median')
+),
+future AS (""" + FUTURE_TIMESTAMPS_SQL + """)
+SELECT c.forecast_id, c.step, f.ts, """ + ", ".join(f"c.{c}" for c in _CH) + """
+FROM centers c LEFT JOIN future f ON f.forecast_id = c.forecast_id AND f.step = c.step"""
 
 ORACLE_SQL = {
     "candle_bars": CANDLE_BARS_SQL,
@@ -877,4 +960,7 @@ ORACLE_SQL = {
     "candle_indicators": CANDLE_INDICATORS_SQL,
     "unscale_zscore": UNSCALE_ZSCORE_SQL,
     "unscale_robust": UNSCALE_ROBUST_SQL,
+    "unscale_logreturn": UNSCALE_LOGRETURN_SQL,
+    "ensemble_quantiles": ENSEMBLE_QUANTILES_SQL,
+    "ensemble_center": ENSEMBLE_CENTER_SQL,
 }

@@ -59,6 +59,9 @@ JOBS = {
     "candle_indicators": (features.candle_indicators, ["symbol", "ts"]),
     "unscale_zscore": (forecasts.unscale_zscore, ["forecast_id", "step"]),
     "unscale_robust": (forecasts.unscale_robust, ["forecast_id", "sample_id", "step"]),
+    "unscale_logreturn": (forecasts.unscale_logreturn, ["forecast_id", "sample_id", "step"]),
+    "ensemble_quantiles": (forecasts.ensemble_quantiles, ["forecast_id", "quantile", "step"]),
+    "ensemble_center": (forecasts.ensemble_center, ["forecast_id", "step"]),
 }
 
 
