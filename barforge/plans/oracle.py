@@ -911,6 +911,147 @@ future AS (""" + FUTURE_TIMESTAMPS_SQL + """)
 SELECT c.forecast_id, c.step, f.ts, """ + ", ".join(f"c.{c}" for c in _CH) + """
 FROM centers c LEFT JOIN future f ON f.forecast_id = c.forecast_id AND f.step = c.step"""
 
+# Eight regime features at the last bar of each context in ``regime_ctx``; averages are restarted inside the
+# context and run bar by bar: the ATR with span 14, the close averages with spans 50 and 200 and the volume average
+# with span 20, each span capped at the context length.
+REGIME_CTE = """
+rg_bars AS (
+  SELECT forecast_id, pos, open, high, low, close, volume, taker_buy_volume,
+         count(*) OVER (PARTITION BY forecast_id) AS n,
+         greatest(high - low, abs(high - CASE WHEN pos = 0 THEN close ELSE lag(close) OVER w END),
+                  abs(low - CASE WHEN pos = 0 THEN close ELSE lag(close) OVER w END)) AS tr
+  FROM regime_ctx WINDOW w AS (PARTITION BY forecast_id ORDER BY pos)
+),
+rg_rec AS (
+  SELECT forecast_id, pos, n, tr AS atr, close AS ema_short, close AS ema_macro, volume AS ema_vol
+  FROM rg_bars WHERE pos = 0
+  UNION ALL
+  SELECT b.forecast_id, b.pos, b.n,
+         (2.0 / 15) * b.tr + (1 - 2.0 / 15) * r.atr,
+         (2.0 / (least(50, b.n) + 1)) * b.close + (1 - 2.0 / (least(50, b.n) + 1)) * r.ema_short,
+         (2.0 / (least(200, b.n) + 1)) * b.close + (1 - 2.0 / (least(200, b.n) + 1)) * r.ema_macro,
+         (2.0 / (least(20, b.n) + 1)) * b.volume + (1 - 2.0 / (least(20, b.n) + 1)) * r.ema_vol
+  FROM rg_rec r JOIN rg_bars b ON b.forecast_id = r.forecast_id AND b.pos = r.pos + 1
+),
+rg_last AS (
+  SELECT b.forecast_id, b.n, b.open AS o, b.high AS h, b.low AS l, b.close AS c, b.volume AS v,
+         b.taker_buy_volume AS tb, r.atr, r.ema_short, r.ema_macro, r.ema_vol,
+         (SELECT close FROM rg_bars x WHERE x.forecast_id = b.forecast_id AND x.pos = greatest(b.n - 60, 0)) AS c60,
+         (SELECT close FROM rg_bars x WHERE x.forecast_id = b.forecast_id AND x.pos = greatest(b.n - 240, 0)) AS c240
+  FROM rg_bars b JOIN rg_rec r ON r.forecast_id = b.forecast_id AND r.pos = b.pos
+  WHERE b.pos = b.n - 1
+),
+regimes AS (
+  SELECT forecast_id, n AS n_bars, atr / (c + 1e-8) AS atr_pct,
+         (c - ema_short) / (atr + 1e-8) AS overextension_short, (c - ema_macro) / (atr + 1e-8) AS overextension_macro,
+         (c - c60) / (c60 + 1e-8) AS ret_60m, (c - c240) / (c240 + 1e-8) AS ret_240m,
+         ln(1 + v / (ema_vol + 1e-8)) AS vol_ratio,
+         CASE WHEN tb IS NULL THEN 0.5 ELSE least(greatest(tb / (v + 1e-8), 0), 1) END AS taker_ratio,
+         least(greatest((least(o, c) - l) / (h - l + 1e-8), 0), 1) AS lower_wick_ratio
+  FROM rg_last
+)"""
+
+REGIME_VECTOR_SQL = "WITH RECURSIVE " + WINDOWS_CTE + """,
+regime_ctx AS (
+  SELECT x.forecast_id, (b.rn - greatest(x.a - x.context_len, 0))::INT AS pos,
+         b.open, b.high, b.low, b.close, b.volume, b.taker_buy_volume
+  FROM anchors x JOIN numbered b ON b.symbol = x.symbol AND b.rn >= x.a - x.context_len AND b.rn < x.a
+),""" + REGIME_CTE + "\nSELECT * FROM regimes"
+
+# Regime flag per job on its own context (request candles carry no taker volume), then the 0.6 quantile per step
+# in bullish regimes and the mean otherwise.
+REGIME_PATHS_CTE = """
+regime_ctx AS (
+  SELECT forecast_id, pos, open, high, low, close, volume, NULL::DOUBLE AS taker_buy_volume FROM job_ctx
+),""" + REGIME_CTE + """,
+regime_paths AS (
+  SELECT p.forecast_id, p.step, r.ret_240m > 0.05 OR r.overextension_macro > -0.2 AS bullish, """ + ", ".join(
+    f"CASE WHEN r.ret_240m > 0.05 OR r.overextension_macro > -0.2 THEN quantile_cont(p.{c}, 0.6) ELSE avg(p.{c}) END AS {c}"
+    for c in _CH) + """
+  FROM sample_paths p JOIN regimes r ON r.forecast_id = p.forecast_id
+  WHERE p.aggregation = 'regime_aligned'
+  GROUP BY p.forecast_id, p.step, r.ret_240m, r.overextension_macro
+)"""
+
+ENSEMBLE_REGIME_ALIGNED_SQL = "WITH RECURSIVE " + SAMPLE_PATHS_CTE + "," + REGIME_PATHS_CTE + """
+SELECT * FROM regime_paths"""
+
+# The one path each job ends with: its mean/median center, its regime-aligned path or its p50 band.
+FINAL_PATHS_CTE = SAMPLE_PATHS_CTE + "," + ZSCORE_PATHS_CTE + "," + REGIME_PATHS_CTE + """,
+final_paths AS (
+  SELECT forecast_id, step, """ + ", ".join(f"avg({c}) AS {c}" for c in _CH) + """
+  FROM sample_paths WHERE aggregation = 'mean' GROUP BY forecast_id, step
+  UNION ALL
+  SELECT forecast_id, step, """ + ", ".join(f"quantile_cont({c}, 0.5) AS {c}" for c in _CH) + """
+  FROM sample_paths WHERE aggregation IN ('median', 'quantiles') GROUP BY forecast_id, step
+  UNION ALL
+  SELECT z.* FROM zscore_paths z JOIN forecast_jobs j ON j.forecast_id = z.forecast_id
+  WHERE j.aggregation IN ('mean', 'median')
+  UNION ALL
+  SELECT forecast_id, step, """ + ", ".join(_CH) + """ FROM regime_paths
+)"""
+
+FORECAST_SUMMARY_SQL = "WITH RECURSIVE " + FINAL_PATHS_CTE + """,
+ends AS (
+  SELECT forecast_id, max(open) FILTER (WHERE step = 0) AS first_open,
+         max(close) FILTER (WHERE step = last_step) AS forecasted_close
+  FROM (SELECT *, max(step) OVER (PARTITION BY forecast_id) AS last_step FROM final_paths)
+  GROUP BY forecast_id
+),
+changes AS (
+  SELECT e.forecast_id, l.last_close AS latest_close, e.first_open, e.forecasted_close,
+         (e.first_open - l.last_close) / l.last_close * 100 AS gap_pct,
+         (e.forecasted_close - l.last_close) / l.last_close * 100 AS variance_pct
+  FROM ends e JOIN last_bar l ON l.forecast_id = e.forecast_id
+)
+SELECT *, CASE WHEN variance_pct > 0.5 THEN 'BULLISH' WHEN variance_pct < -0.5 THEN 'BEARISH' ELSE 'NEUTRAL' END
+          AS trend_direction
+FROM changes"""
+
+# Squared and relative errors of the final path against the bars that followed each backtest.
+FORECAST_ERROR_SQL = "WITH RECURSIVE " + FINAL_PATHS_CTE + """,
+future_bars AS (SELECT * FROM windows WHERE part = 'future'),
+complete AS (
+  SELECT j.forecast_id FROM forecast_jobs j JOIN future_bars f ON f.forecast_id = j.forecast_id
+  WHERE j.request_id IS NULL GROUP BY j.forecast_id, j.pred_len HAVING count(*) = j.pred_len
+),
+cells AS (
+  SELECT p.forecast_id, p.step, u.d, u.a
+  FROM final_paths p JOIN complete k ON k.forecast_id = p.forecast_id
+  JOIN future_bars f ON f.forecast_id = p.forecast_id AND f.pos = p.step,
+  LATERAL (VALUES (p.open - f.open, f.open), (p.high - f.high, f.high), (p.low - f.low, f.low),
+                  (p.close - f.close, f.close)) u(d, a)
+),
+per_job AS (
+  SELECT forecast_id, count(DISTINCT step)::INT AS steps, avg(d * d) AS mse, max(abs(d)) AS max_abs_err,
+         max(abs(d) / (abs(a) + 1e-9)) AS max_rel_err
+  FROM cells GROUP BY forecast_id
+)
+SELECT * FROM per_job
+UNION ALL
+SELECT NULL, sum(steps)::INT, avg(mse), max(max_abs_err), max(max_rel_err) FROM per_job"""
+
+# Geometry, open continuity and the first gap of each final path.
+AUDIT_CANDLES_SQL = "WITH RECURSIVE " + FINAL_PATHS_CTE + """,
+marked AS (
+  SELECT *, lag(close) OVER (PARTITION BY forecast_id ORDER BY step) AS prev_close FROM final_paths
+),
+per AS (
+  SELECT forecast_id, count(*)::INT AS steps,
+         count(*) FILTER (WHERE high < greatest(open, close) - 1e-7)::INT AS bad_high,
+         count(*) FILTER (WHERE low > least(open, close) + 1e-7)::INT AS bad_low,
+         count(*) FILTER (WHERE prev_close IS NOT NULL AND abs(open - prev_close) > 1e-7)::INT AS bad_open,
+         max(open) FILTER (WHERE step = 0) AS open0
+  FROM marked GROUP BY forecast_id
+),
+gaps AS (
+  SELECT p.*, abs(p.open0 / l.last_close - 1) * 100 AS first_gap_pct
+  FROM per p JOIN last_bar l ON l.forecast_id = p.forecast_id
+)
+SELECT forecast_id, steps, bad_high, bad_low, bad_open, first_gap_pct,
+       bad_high = 0 AND bad_low = 0 AND bad_open = 0 AND first_gap_pct < 1 AS passed
+FROM gaps"""
+
 ORACLE_SQL = {
     "candle_bars": CANDLE_BARS_SQL,
     "scan_candle_tree": SCAN_CANDLE_TREE_SQL,
@@ -963,4 +1104,9 @@ ORACLE_SQL = {
     "unscale_logreturn": UNSCALE_LOGRETURN_SQL,
     "ensemble_quantiles": ENSEMBLE_QUANTILES_SQL,
     "ensemble_center": ENSEMBLE_CENTER_SQL,
+    "regime_vector": REGIME_VECTOR_SQL,
+    "ensemble_regime_aligned": ENSEMBLE_REGIME_ALIGNED_SQL,
+    "forecast_summary": FORECAST_SUMMARY_SQL,
+    "forecast_error": FORECAST_ERROR_SQL,
+    "audit_candles": AUDIT_CANDLES_SQL,
 }

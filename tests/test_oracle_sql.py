@@ -62,6 +62,11 @@ JOBS = {
     "unscale_logreturn": (forecasts.unscale_logreturn, ["forecast_id", "sample_id", "step"]),
     "ensemble_quantiles": (forecasts.ensemble_quantiles, ["forecast_id", "quantile", "step"]),
     "ensemble_center": (forecasts.ensemble_center, ["forecast_id", "step"]),
+    "regime_vector": (forecasts.regime_vector, ["forecast_id"]),
+    "ensemble_regime_aligned": (forecasts.ensemble_regime_aligned, ["forecast_id", "step"]),
+    "forecast_summary": (forecasts.forecast_summary, ["forecast_id"]),
+    "forecast_error": (forecasts.forecast_error, ["forecast_id"]),
+    "audit_candles": (forecasts.audit_candles, ["forecast_id"]),
 }
 
 
