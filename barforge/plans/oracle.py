@@ -1052,7 +1052,90 @@ SELECT forecast_id, steps, bad_high, bad_low, bad_open, first_gap_pct,
        bad_high = 0 AND bad_low = 0 AND bad_open = 0 AND first_gap_pct < 1 AS passed
 FROM gaps"""
 
+# Cleaning job: deduplicated bars of both file sets, cut at price jumps only, segments of 512 bars or more.
+BUILD_CLEAN_DATASET_SQL = "WITH " + KLINE_ROWS_CTE + "," + CSV_ROWS_CTE + """,
+merged AS (
+  SELECT symbol, ts, 0 AS fmt, file_path AS source_path, rec_no AS source_row,
+         open, high, low, close, volume, quote_volume AS amount, taker_buy_volume FROM kline_valid
+  UNION ALL
+  SELECT symbol, ts, 1, file_path, line_no, open, high, low, close, volume, amount, NULL
+  FROM csv_rows WHERE file_path NOT IN (SELECT file_path FROM csv_rows WHERE bad)
+),
+deduped AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY symbol, ts ORDER BY fmt DESC, source_path DESC, source_row DESC) AS k
+                 FROM merged)
+  WHERE k = 1
+),
+flagged AS (
+  SELECT *, CASE WHEN prev_close IS NULL THEN 0 WHEN prev_close = 0 THEN (open <> 0)::INT
+                 ELSE (abs(open / prev_close - 1) > 0.10)::INT END AS flag
+  FROM (SELECT *, lag(close) OVER (PARTITION BY symbol ORDER BY ts) AS prev_close FROM deduped)
+),
+segs AS (
+  SELECT *, sum(flag) OVER (PARTITION BY symbol ORDER BY ts ROWS UNBOUNDED PRECEDING)::BIGINT AS segment_id FROM flagged
+),
+sized AS (SELECT *, count(*) OVER (PARTITION BY symbol, segment_id) AS segment_len FROM segs)
+SELECT symbol, ts, open, high, low, close, volume, amount, taker_buy_volume, segment_id FROM sized WHERE segment_len >= 512"""
+
+# Labelling job: every valid file is one series ordered by (ts, row); labeller features and top-reversal labels
+# inside the file, averages by plain recursion over row numbers.
+LABELED_FILES_CTE = KLINE_ROWS_CTE + "," + CSV_ROWS_CTE + """,
+file_series AS (
+  SELECT file_path, rec_no AS row_no, symbol, ts, open, high, low, close, volume, taker_buy_volume FROM kline_valid
+  UNION ALL
+  SELECT file_path, line_no, symbol, ts, open, high, low, close, volume, NULL
+  FROM csv_rows WHERE file_path NOT IN (SELECT file_path FROM csv_rows WHERE bad)
+),
+fnum AS (
+  SELECT *, row_number() OVER (PARTITION BY file_path ORDER BY ts, row_no) - 1 AS rn,
+         count(*) OVER (PARTITION BY file_path) AS n,
+         sum(volume) OVER (PARTITION BY file_path) AS total_volume
+  FROM file_series
+),
+ftr AS (
+  SELECT *, CASE WHEN rn > 0 THEN greatest(high - low, abs(high - lag(close) OVER w), abs(low - lag(close) OVER w)) END AS tr,
+         max(high) OVER (PARTITION BY file_path ORDER BY rn ROWS BETWEEN 12 PRECEDING AND 12 FOLLOWING) AS around,
+         min(close) OVER (PARTITION BY file_path ORDER BY rn ROWS BETWEEN 1 FOLLOWING AND 12 FOLLOWING) AS flow,
+         max(high) OVER (PARTITION BY file_path ORDER BY rn ROWS BETWEEN 1 FOLLOWING AND 12 FOLLOWING) AS fhigh
+  FROM fnum WINDOW w AS (PARTITION BY file_path ORDER BY rn)
+),
+frec AS (
+  SELECT file_path, rn, volume AS ev20, close AS ec50, CAST(NULL AS DOUBLE) AS atr FROM ftr WHERE rn = 0
+  UNION ALL
+  SELECT b.file_path, b.rn, (2.0/21) * b.volume + (1 - 2.0/21) * r.ev20, (2.0/51) * b.close + (1 - 2.0/51) * r.ec50,
+         CASE WHEN b.rn = 1 THEN b.tr ELSE (2.0/15) * b.tr + (1 - 2.0/15) * r.atr END
+  FROM frec r JOIN ftr b ON b.file_path = r.file_path AND b.rn = r.rn + 1
+),
+labelled_files AS (
+  SELECT b.file_path, b.row_no, b.symbol, b.ts, b.open, b.high, b.low, b.close, b.volume,
+         CASE WHEN b.taker_buy_volume IS NULL OR NOT (b.total_volume > 0) THEN 0.5
+              ELSE least(greatest(b.taker_buy_volume / (b.volume + 1e-8), 0), 1) END AS taker_ratio,
+         ln(1 + b.volume / (e.ev20 + 1e-5)) AS vol_ratio,
+         (b.high - greatest(b.open, b.close)) / (b.high - b.low + 1e-5) AS upper_wick_ratio,
+         CASE WHEN b.rn > 0 THEN (b.close - e.ec50) / (e.atr + 1e-5) END AS overextension,
+         (b.rn >= 12 AND b.rn <= b.n - 13 AND b.high = b.around) AS is_peak,
+         CASE WHEN b.high <> 0 THEN (b.high - b.flow) / b.high * 100 END AS d,
+         CASE WHEN b.high <> 0 THEN (b.fhigh - b.high) / b.high * 100 END AS u
+  FROM ftr b JOIN frec e ON e.file_path = b.file_path AND e.rn = b.rn
+)"""
+
+BUILD_LABELED_DATASET_SQL = "WITH RECURSIVE " + LABELED_FILES_CTE + """
+SELECT file_path, row_no, symbol, ts, open, high, low, close, volume, taker_ratio, vol_ratio, upper_wick_ratio,
+       overextension, (CASE WHEN is_peak AND d >= 3.0 AND u <= 0.8 THEN 1 ELSE 0 END)::BIGINT AS label,
+       CASE WHEN is_peak THEN coalesce(d, 0) ELSE 0 END AS future_max_drop_pct
+FROM labelled_files"""
+
+LABEL_SUMMARY_SQL = "WITH RECURSIVE " + LABELED_FILES_CTE + """,
+labels AS (SELECT file_path, CASE WHEN is_peak AND d >= 3.0 AND u <= 0.8 THEN 1 ELSE 0 END AS label FROM labelled_files)
+SELECT file_path, count(*)::BIGINT AS n_rows, coalesce(sum(label), 0)::BIGINT AS signals,
+       CASE WHEN count(*) > 0 THEN sum(label) / count(*) * 100 END AS signal_pct
+FROM labels GROUP BY ROLLUP (file_path)"""
+
+
 ORACLE_SQL = {
+    "build_clean_dataset": BUILD_CLEAN_DATASET_SQL,
+    "build_labeled_dataset": BUILD_LABELED_DATASET_SQL,
+    "label_summary": LABEL_SUMMARY_SQL,
     "candle_bars": CANDLE_BARS_SQL,
     "scan_candle_tree": SCAN_CANDLE_TREE_SQL,
     "read_candle_csv": READ_CANDLE_CSV_SQL,

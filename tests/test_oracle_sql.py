@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from barforge.plans import bars, features, forecasts, signals, tokens
+from barforge.plans import bars, features, forecasts, signals, tokens, training
 from barforge.plans.oracle import ORACLE_SQL
 from frames import compare, duck_frame
 
@@ -67,6 +67,9 @@ JOBS = {
     "forecast_summary": (forecasts.forecast_summary, ["forecast_id"]),
     "forecast_error": (forecasts.forecast_error, ["forecast_id"]),
     "audit_candles": (forecasts.audit_candles, ["forecast_id"]),
+    "build_clean_dataset": (bars.build_clean_dataset, ["symbol", "ts"]),
+    "build_labeled_dataset": (training.build_labeled_dataset, ["file_path", "row_no"]),
+    "label_summary": (training.label_summary, ["file_path"]),
 }
 
 
