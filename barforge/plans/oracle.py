@@ -1053,7 +1053,7 @@ SELECT forecast_id, steps, bad_high, bad_low, bad_open, first_gap_pct,
 FROM gaps"""
 
 # Cleaning job: deduplicated bars of both file sets, cut at price jumps only, segments of 512 bars or more.
-BUILD_CLEAN_DATASET_SQL = "WITH " + KLINE_ROWS_CTE + "," + CSV_ROWS_CTE + """,
+CLEAN_SEGMENTS_CTE = KLINE_ROWS_CTE + "," + CSV_ROWS_CTE + """,
 merged AS (
   SELECT symbol, ts, 0 AS fmt, file_path AS source_path, rec_no AS source_row,
          open, high, low, close, volume, quote_volume AS amount, taker_buy_volume FROM kline_valid
@@ -1074,9 +1074,22 @@ flagged AS (
 segs AS (
   SELECT *, sum(flag) OVER (PARTITION BY symbol ORDER BY ts ROWS UNBOUNDED PRECEDING)::BIGINT AS segment_id FROM flagged
 ),
-sized AS (SELECT *, count(*) OVER (PARTITION BY symbol, segment_id) AS segment_len FROM segs)
+sized AS (SELECT *, count(*) OVER (PARTITION BY symbol, segment_id) AS segment_len FROM segs)"""
+
+BUILD_CLEAN_DATASET_SQL = "WITH " + CLEAN_SEGMENTS_CTE + """
 SELECT symbol, ts, open, high, low, close, volume, amount, taker_buy_volume, segment_id FROM sized WHERE segment_len >= 512"""
 
+# Per symbol account of the cleaning job.
+CLEAN_DATASET_REPORT_SQL = "WITH " + CLEAN_SEGMENTS_CTE + """,
+rows_in AS (SELECT symbol, count(*) AS rows_in FROM merged GROUP BY symbol),
+per_segment AS (SELECT symbol, segment_id, count(*) AS len FROM sized GROUP BY symbol, segment_id)
+SELECT p.symbol, r.rows_in::BIGINT AS rows_in, (r.rows_in - sum(p.len))::BIGINT AS duplicates_removed,
+       sum(p.len)::BIGINT AS bars, count(*)::BIGINT AS segments,
+       count(*) FILTER (WHERE p.len >= 512)::BIGINT AS segments_kept,
+       coalesce(sum(p.len) FILTER (WHERE p.len >= 512), 0)::BIGINT AS rows_kept
+FROM per_segment p JOIN rows_in r ON r.symbol = p.symbol
+GROUP BY p.symbol, r.rows_in"""
+
 # Labelling job: every valid file is one series ordered by (ts, row); labeller features and top-reversal labels
 # inside the file, averages by plain recursion over row numbers.
 LABELED_FILES_CTE = KLINE_ROWS_CTE + "," + CSV_ROWS_CTE + """,
@@ -1113,6 +1126,7 @@ labelled_files AS (
          ln(1 + b.volume / (e.ev20 + 1e-5)) AS vol_ratio,
          (b.high - greatest(b.open, b.close)) / (b.high - b.low + 1e-5) AS upper_wick_ratio,
          CASE WHEN b.rn > 0 THEN (b.close - e.ec50) / (e.atr + 1e-5) END AS overextension,
+         e.atr / (abs(b.close) + 1e-8) * 100 AS atr_pct,
          (b.rn >= 12 AND b.rn <= b.n - 13 AND b.high = b.around) AS is_peak,
          CASE WHEN b.high <> 0 THEN (b.high - b.flow) / b.high * 100 END AS d,
          CASE WHEN b.high <> 0 THEN (b.fhigh - b.high) / b.high * 100 END AS u
@@ -1125,6 +1139,14 @@ SELECT file_path, row_no, symbol, ts, open, high, low, close, volume, taker_rati
        CASE WHEN is_peak THEN coalesce(d, 0) ELSE 0 END AS future_max_drop_pct
 FROM labelled_files"""
 
+BUILD_LABELED_DATASET_ATR_SQL = "WITH RECURSIVE " + LABELED_FILES_CTE + """
+SELECT file_path, row_no, symbol, ts, open, high, low, close, volume, taker_ratio, vol_ratio, upper_wick_ratio,
+       overextension, atr_pct,
+       (CASE WHEN is_peak AND d >= 1.5 * greatest(atr_pct, 1e-5) AND u <= 0.4 * greatest(atr_pct, 1e-5)
+             THEN 1 ELSE 0 END)::BIGINT AS label,
+       CASE WHEN is_peak THEN coalesce(d, 0) ELSE 0 END AS future_max_drop_pct
+FROM labelled_files"""
+
 LABEL_SUMMARY_SQL = "WITH RECURSIVE " + LABELED_FILES_CTE + """,
 labels AS (SELECT file_path, CASE WHEN is_peak AND d >= 3.0 AND u <= 0.8 THEN 1 ELSE 0 END AS label FROM labelled_files)
 SELECT file_path, count(*)::BIGINT AS n_rows, coalesce(sum(label), 0)::BIGINT AS signals,
@@ -1133,6 +1155,8 @@ FROM labels GROUP BY ROLLUP (file_path)"""
 
 
 ORACLE_SQL = {
+    "clean_dataset_report": CLEAN_DATASET_REPORT_SQL,
+    "build_labeled_dataset_atr": BUILD_LABELED_DATASET_ATR_SQL,
     "build_clean_dataset": BUILD_CLEAN_DATASET_SQL,
     "build_labeled_dataset": BUILD_LABELED_DATASET_SQL,
     "label_summary": LABEL_SUMMARY_SQL,

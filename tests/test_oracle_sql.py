@@ -70,6 +70,8 @@ JOBS = {
     "build_clean_dataset": (bars.build_clean_dataset, ["symbol", "ts"]),
     "build_labeled_dataset": (training.build_labeled_dataset, ["file_path", "row_no"]),
     "label_summary": (training.label_summary, ["file_path"]),
+    "clean_dataset_report": (bars.clean_dataset_report, ["symbol"]),
+    "build_labeled_dataset_atr": (training.build_labeled_dataset_atr, ["file_path", "row_no"]),
 }
 
 
