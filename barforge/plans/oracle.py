@@ -1154,7 +1154,34 @@ SELECT file_path, count(*)::BIGINT AS n_rows, coalesce(sum(label), 0)::BIGINT AS
 FROM labels GROUP BY ROLLUP (file_path)"""
 
 
+# Training table per source (kline folder or CSV file): rows with a time, each column filled forward along
+# (ts, file, row) and then backward; a still missing amount comes from volume and the mean price.
+LOAD_DATASET_SQL = "WITH " + KLINE_ROWS_CTE + "," + CSV_ROWS_CTE + """,
+sources AS (
+  SELECT regexp_extract(file_path, '^(.*)/[^/]*$', 1) AS source, file_path, rec_no AS row_no, ts,
+         open, high, low, close, volume, quote_volume AS amount FROM kline_typed
+  UNION ALL
+  SELECT file_path, file_path, line_no, ts, open, high, low, close, volume, amount FROM csv_typed
+),
+filled AS (
+  SELECT source, ts,
+         coalesce(last_value(open IGNORE NULLS) OVER f, first_value(open IGNORE NULLS) OVER b) AS open,
+         coalesce(last_value(high IGNORE NULLS) OVER f, first_value(high IGNORE NULLS) OVER b) AS high,
+         coalesce(last_value(low IGNORE NULLS) OVER f, first_value(low IGNORE NULLS) OVER b) AS low,
+         coalesce(last_value(close IGNORE NULLS) OVER f, first_value(close IGNORE NULLS) OVER b) AS close,
+         coalesce(last_value(volume IGNORE NULLS) OVER f, first_value(volume IGNORE NULLS) OVER b) AS volume,
+         coalesce(last_value(amount IGNORE NULLS) OVER f, first_value(amount IGNORE NULLS) OVER b) AS amount
+  FROM sources WHERE ts IS NOT NULL
+  WINDOW f AS (PARTITION BY source ORDER BY ts, file_path, row_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+         b AS (PARTITION BY source ORDER BY ts, file_path, row_no ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)
+)
+SELECT source, ts AS timestamps, open, high, low, close, volume,
+       coalesce(amount, volume * (open + high + low + close) / 4) AS amount
+FROM filled"""
+
+
 ORACLE_SQL = {
+    "load_dataset": LOAD_DATASET_SQL,
     "clean_dataset_report": CLEAN_DATASET_REPORT_SQL,
     "build_labeled_dataset_atr": BUILD_LABELED_DATASET_ATR_SQL,
     "build_clean_dataset": BUILD_CLEAN_DATASET_SQL,

@@ -72,6 +72,7 @@ JOBS = {
     "label_summary": (training.label_summary, ["file_path"]),
     "clean_dataset_report": (bars.clean_dataset_report, ["symbol"]),
     "build_labeled_dataset_atr": (training.build_labeled_dataset_atr, ["file_path", "row_no"]),
+    "load_dataset": (bars.load_dataset, ["source", "timestamps", "open", "high", "low", "close", "volume"]),
 }
 
 
