@@ -138,7 +138,7 @@ def run_clean_job(spark: SparkSession, data_dir: str, output_dir: str, **params)
     """Write the clean table partitioned by symbol (replacing earlier output) and report rows read back."""
     clean = build_clean_dataset(spark, data_dir, **params)
     clean.write.mode("overwrite").partitionBy("symbol").parquet(output_dir)
-    back = spark.read.parquet(output_dir)
+    back = spark.read.schema(clean.schema).parquet(output_dir)
     return back.groupBy("symbol").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
@@ -184,8 +184,9 @@ def write_candles(spark: SparkSession, data_dir: str, output_dir: str | None = N
     Without ``output_dir`` the table goes under the session's shared checkpoint folder.
     """
     target = output_dir or os.path.join(checkpoint_dir(spark), "candle_bars")
-    candle_bars(spark, data_dir).write.mode("overwrite").partitionBy("symbol").parquet(target)
-    back = spark.read.parquet(target)
+    table = candle_bars(spark, data_dir)
+    table.write.mode("overwrite").partitionBy("symbol").parquet(target)
+    back = spark.read.schema(table.schema).parquet(target)
     return back.groupBy("symbol").agg(
         F.count(F.lit(1)).cast("long").alias("n_rows"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
 

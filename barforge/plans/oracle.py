@@ -1180,7 +1180,14 @@ SELECT source, ts AS timestamps, open, high, low, close, volume,
 FROM filled"""
 
 
+# Report of the written bar table: rows and first and last bar per symbol.
+WRITE_CANDLES_SQL = "WITH " + CANDLE_BARS_CTE + """
+SELECT symbol, count(*)::BIGINT AS n_rows, min(ts) AS first_ts, max(ts) AS last_ts FROM candle_bars GROUP BY symbol"""
+
+
 ORACLE_SQL = {
+    "write_candles": WRITE_CANDLES_SQL,
+    "stream_resample_ohlcv": RESAMPLE_OHLCV_SQL,
     "load_dataset": LOAD_DATASET_SQL,
     "clean_dataset_report": CLEAN_DATASET_REPORT_SQL,
     "build_labeled_dataset_atr": BUILD_LABELED_DATASET_ATR_SQL,

@@ -8,6 +8,7 @@ import pytest
 
 from barforge.plans import bars, features, forecasts, signals, tokens, training
 from barforge.plans.oracle import ORACLE_SQL
+from barforge.streaming import klines
 from frames import compare, duck_frame
 
 JOBS = {
@@ -73,6 +74,8 @@ JOBS = {
     "clean_dataset_report": (bars.clean_dataset_report, ["symbol"]),
     "build_labeled_dataset_atr": (training.build_labeled_dataset_atr, ["file_path", "row_no"]),
     "load_dataset": (bars.load_dataset, ["source", "timestamps", "open", "high", "low", "close", "volume"]),
+    "write_candles": (bars.write_candles, ["symbol"]),
+    "stream_resample_ohlcv": (klines.stream_resample_ohlcv, ["symbol", "ts"]),
 }
 
 
