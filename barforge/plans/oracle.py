@@ -1185,7 +1185,31 @@ WRITE_CANDLES_SQL = "WITH " + CANDLE_BARS_CTE + """
 SELECT symbol, count(*)::BIGINT AS n_rows, min(ts) AS first_ts, max(ts) AS last_ts FROM candle_bars GROUP BY symbol"""
 
 
+# Strided window starts, 1000 per symbol and split, over each split renumbered from 0; windows of 461 bars.
+SAMPLE_WINDOWS_STRIDED_SQL = "WITH " + CANDLE_BARS_CTE + _numbered("candle_bars") + """,
+splits AS (
+  SELECT symbol, ts,
+         CASE WHEN rn < floor(n * 0.7::DOUBLE) THEN 'train' WHEN rn < floor(n * (0.7::DOUBLE + 0.15::DOUBLE)) THEN 'val'
+              ELSE 'test' END AS split
+  FROM numbered
+),
+parts AS (
+  SELECT symbol, split, ts, row_number() OVER (PARTITION BY symbol, split ORDER BY ts) - 1 AS prn,
+         count(*) OVER (PARTITION BY symbol, split) AS pn
+  FROM splits WHERE split IN ('train', 'val')
+),
+sizes AS (SELECT DISTINCT symbol, split, pn - 461 + 1 AS m FROM parts WHERE pn - 461 + 1 > 0),
+starts AS (
+  SELECT symbol, split, idx,
+         CASE WHEN split = 'train' THEN (idx * 9973 + 104729) % m ELSE idx % m END AS start_rn
+  FROM sizes, range(0, 1000) t(idx)
+)
+SELECT s.symbol, s.split, s.idx::INT AS idx, s.start_rn::BIGINT AS start_rn, p.ts AS start_ts
+FROM starts s JOIN parts p ON p.symbol = s.symbol AND p.split = s.split AND p.prn = s.start_rn"""
+
+
 ORACLE_SQL = {
+    "sample_windows_strided": SAMPLE_WINDOWS_STRIDED_SQL,
     "write_candles": WRITE_CANDLES_SQL,
     "stream_resample_ohlcv": RESAMPLE_OHLCV_SQL,
     "load_dataset": LOAD_DATASET_SQL,

@@ -76,6 +76,7 @@ JOBS = {
     "load_dataset": (bars.load_dataset, ["source", "timestamps", "open", "high", "low", "close", "volume"]),
     "write_candles": (bars.write_candles, ["symbol"]),
     "stream_resample_ohlcv": (klines.stream_resample_ohlcv, ["symbol", "ts"]),
+    "sample_windows_strided": (training.sample_windows_strided, ["symbol", "split", "idx"]),
 }
 
 
