@@ -263,6 +263,16 @@ SELECT vec_id,
 FROM embeddings WHERE embedding IS NOT NULL AND len(embedding) >= 20"""
 
 # Reversal labels of every bar (as label_reversals) and the latest non-NULL score per bar and run.
+# One score per (run, symbol, bar): the latest scored copy, the higher probability on equal times.
+SCORES_CTE = """
+scores AS (
+  SELECT run_id, symbol, bar_time, prob
+  FROM (SELECT *, row_number() OVER (PARTITION BY run_id, symbol, bar_time
+                                     ORDER BY scored_at DESC, prob DESC NULLS LAST) AS k
+        FROM signal_scores)
+  WHERE k = 1 AND prob IS NOT NULL
+)"""
+
 LABELS_CTE = CANDLE_BARS_CTE + _numbered("candle_bars") + """,
 lw AS (
   SELECT *, max(high) OVER (PARTITION BY symbol ORDER BY rn ROWS BETWEEN 12 PRECEDING AND 12 FOLLOWING) AS around,
@@ -276,13 +286,7 @@ labels AS (
                            THEN 1 ELSE 0 END)::BIGINT AS label
   FROM lw
 ),
-scores AS (
-  SELECT run_id, symbol, bar_time, prob
-  FROM (SELECT *, row_number() OVER (PARTITION BY run_id, symbol, bar_time
-                                     ORDER BY scored_at DESC, prob DESC NULLS LAST) AS k
-        FROM signal_scores)
-  WHERE k = 1 AND prob IS NOT NULL
-),
+""" + SCORES_CTE + """,
 joined AS (
   SELECT s.run_id, s.prob, l.label FROM scores s JOIN labels l ON l.symbol = s.symbol AND l.ts = s.bar_time
 )"""
@@ -1208,7 +1212,23 @@ SELECT s.symbol, s.split, s.idx::INT AS idx, s.start_rn::BIGINT AS start_rn, p.t
 FROM starts s JOIN parts p ON p.symbol = s.symbol AND p.split = s.split AND p.prn = s.start_rn"""
 
 
+# Latest score per run and symbol on an existing bar, as a short decision at threshold 0.80 with order texts.
+SIGNAL_DECISIONS_SQL = "WITH " + CANDLE_BARS_CTE + "," + SCORES_CTE + """,
+latest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY run_id, symbol ORDER BY bar_time DESC) AS k FROM scores)
+  WHERE k = 1
+)
+SELECT l.run_id, l.symbol, l.bar_time, round_even(l.prob, 4) AS short_probability,
+       printf('%.1f%%', l.prob * 100) AS short_probability_pct, l.prob >= 0.80 AS is_short_signal,
+       CASE WHEN l.prob >= 0.80 THEN 'OPEN_SHORT_POSITION' ELSE 'NO_SIGNAL' END AS signal_action,
+       b.close AS latest_close, b.high AS latest_high,
+       printf('%.4f (-3.5%%)', b.close * 0.965) AS suggested_take_profit,
+       printf('%.4f (+0.8%%)', b.high * 1.008) AS suggested_stop_loss
+FROM latest l JOIN candle_bars b ON b.symbol = l.symbol AND b.ts = l.bar_time"""
+
+
 ORACLE_SQL = {
+    "signal_decisions": SIGNAL_DECISIONS_SQL,
     "sample_windows_strided": SAMPLE_WINDOWS_STRIDED_SQL,
     "write_candles": WRITE_CANDLES_SQL,
     "stream_resample_ohlcv": RESAMPLE_OHLCV_SQL,

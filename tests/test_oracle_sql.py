@@ -77,6 +77,7 @@ JOBS = {
     "write_candles": (bars.write_candles, ["symbol"]),
     "stream_resample_ohlcv": (klines.stream_resample_ohlcv, ["symbol", "ts"]),
     "sample_windows_strided": (training.sample_windows_strided, ["symbol", "split", "idx"]),
+    "signal_decisions": (signals.signal_decisions, ["run_id", "symbol"]),
 }
 
 
