@@ -995,7 +995,7 @@ final_paths AS (
   SELECT forecast_id, step, """ + ", ".join(_CH) + """ FROM regime_paths
 )"""
 
-FORECAST_SUMMARY_SQL = "WITH RECURSIVE " + FINAL_PATHS_CTE + """,
+SUMMARY_CTE = FINAL_PATHS_CTE + """,
 ends AS (
   SELECT forecast_id, max(open) FILTER (WHERE step = 0) AS first_open,
          max(close) FILTER (WHERE step = last_step) AS forecasted_close
@@ -1007,10 +1007,14 @@ changes AS (
          (e.first_open - l.last_close) / l.last_close * 100 AS gap_pct,
          (e.forecasted_close - l.last_close) / l.last_close * 100 AS variance_pct
   FROM ends e JOIN last_bar l ON l.forecast_id = e.forecast_id
-)
-SELECT *, CASE WHEN variance_pct > 0.5 THEN 'BULLISH' WHEN variance_pct < -0.5 THEN 'BEARISH' ELSE 'NEUTRAL' END
-          AS trend_direction
-FROM changes"""
+),
+summary AS (
+  SELECT *, CASE WHEN variance_pct > 0.5 THEN 'BULLISH' WHEN variance_pct < -0.5 THEN 'BEARISH' ELSE 'NEUTRAL' END
+            AS trend_direction
+  FROM changes
+)"""
+
+FORECAST_SUMMARY_SQL = "WITH RECURSIVE " + SUMMARY_CTE + "\nSELECT * FROM summary"
 
 # Squared and relative errors of the final path against the bars that followed each backtest.
 FORECAST_ERROR_SQL = "WITH RECURSIVE " + FINAL_PATHS_CTE + """,
@@ -1227,7 +1231,27 @@ SELECT l.run_id, l.symbol, l.bar_time, round_even(l.prob, 4) AS short_probabilit
 FROM latest l JOIN candle_bars b ON b.symbol = l.symbol AND b.ts = l.bar_time"""
 
 
+# Response records of answered requests: rounded summary fields and the final path as ordered candles.
+NEST_FORECASTS_SQL = "WITH RECURSIVE " + SUMMARY_CTE + """,
+future AS (""" + FUTURE_TIMESTAMPS_SQL + """),
+candles AS (
+  SELECT p.forecast_id,
+         list({'openTime': epoch_ms(f.ts), 'datetime': strftime(f.ts, '%Y-%m-%d %H:%M:%S') || '+00:00',
+               'open': round_even(p.open, 8), 'high': round_even(p.high, 8), 'low': round_even(p.low, 8),
+               'close': round_even(p.close, 8), 'volume': round_even(p.volume, 2)} ORDER BY p.step) AS forecasted_candles
+  FROM final_paths p JOIN future f ON f.forecast_id = p.forecast_id AND f.step = p.step
+  GROUP BY p.forecast_id
+)
+SELECT j.request_id, j.forecast_id, j.symbol, j.timeframe, s.latest_close, s.forecasted_close,
+       round_even(s.variance_pct, 2) AS variance_pct, printf('%+.2f%%', round_even(s.variance_pct, 2)) AS variance_display,
+       s.trend_direction, round_even(s.gap_pct, 2) AS gap_pct, c.forecasted_candles
+FROM forecast_jobs j JOIN summary s ON s.forecast_id = j.forecast_id
+LEFT JOIN candles c ON c.forecast_id = j.forecast_id
+WHERE j.request_id IS NOT NULL"""
+
+
 ORACLE_SQL = {
+    "nest_forecasts": NEST_FORECASTS_SQL,
     "signal_decisions": SIGNAL_DECISIONS_SQL,
     "sample_windows_strided": SAMPLE_WINDOWS_STRIDED_SQL,
     "write_candles": WRITE_CANDLES_SQL,
