@@ -20,6 +20,13 @@ Layout:
 * ``streaming``  Structured Streaming versions of the ingest jobs.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 from barforge.session import build_session, ensure_utc
 
+# Functions of this package that run in tasks travel with their code, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["build_session", "ensure_utc"]

@@ -343,9 +343,6 @@ def embed_windows(spark: SparkSession, data_dir: str, model=None) -> DataFrame:
 
     from barforge.plans.training import classifier_examples
 
-    from barforge.session import ship_package
-
-    ship_package(spark)
     fn = model or frozen_projection()
 
     channels = 6

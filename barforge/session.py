@@ -49,18 +49,19 @@ def ensure_utc(spark: SparkSession) -> None:
 def checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder of the cluster.
 
-    The folder comes from ``spark.checkpoint.dir``.  Only when the setting is
-    absent (a local session, as in tests) is a fresh local folder created and
-    registered.
+    The folder comes from ``spark.checkpoint.dir``.  A local session without
+    the setting (as in tests) gets a fresh local folder, registered with the
+    context so that later calls find it; a cluster must name a shared one.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
-        spark.sparkContext.setCheckpointDir(configured)
         return configured
-    local = tempfile.mkdtemp(prefix="barforge-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", local)
-    spark.sparkContext.setCheckpointDir(local)
-    return local
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="barforge-ckpt-"))
+    return context.getCheckpointDir()
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -74,7 +75,7 @@ def materialize(df: DataFrame) -> DataFrame:
     would compute it twice, once to count and once to save).
     """
     spark = df.sparkSession
-    target = os.path.join(checkpoint_dir(spark), "tables", uuid.uuid4().hex)
+    target = f"{checkpoint_dir(spark).rstrip('/')}/tables/{uuid.uuid4().hex}"
     df.write.parquet(target)
     return spark.read.parquet(target)
 
@@ -122,31 +123,3 @@ def shared_table(spark: SparkSession, name: str, inputs: list[str], build) -> Da
         cached = materialize(build())
         _SHARED[key] = cached
     return cached
-
-
-_SHIPPED: set[int] = set()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in Python workers (as ``--py-files`` would), once per context.
-
-    Jobs whose tasks run Python (Arrow-batched pandas functions, stateful
-    stream functions) call this before building their plans.
-    """
-    import zipfile
-
-    ctx = spark.sparkContext
-    if id(ctx._jsc) in _SHIPPED:
-        return
-    package = os.path.dirname(os.path.abspath(__file__))
-    folder = os.path.join(checkpoint_dir(spark), "code", uuid.uuid4().hex)
-    os.makedirs(folder, exist_ok=True)
-    archive = os.path.join(folder, "barforge.zip")
-    with zipfile.ZipFile(archive, "w") as zf:
-        for folder, _, files in os.walk(package):
-            for name in files:
-                if name.endswith(".py"):
-                    full = os.path.join(folder, name)
-                    zf.write(full, os.path.relpath(full, os.path.dirname(package)))
-    ctx.addPyFile(archive)
-    _SHIPPED.add(id(ctx._jsc))

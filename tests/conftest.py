@@ -2,7 +2,6 @@ from __future__ import annotations
 
 import os
 import sys
-import tempfile
 
 import pytest
 
@@ -16,10 +15,6 @@ def spark():
 
     session = build_session("local[8]", 8, app_name="barforge-tests")
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        scratch = tempfile.mkdtemp(prefix="barforge-test-ckpt-")
-        session.conf.set("spark.checkpoint.dir", scratch)
-        session.sparkContext.setCheckpointDir(scratch)
     yield session
     session.stop()
 
