@@ -93,15 +93,15 @@ class PieceModel:
         return sums, np.cumprod(np.r_[np.uint64(1), np.full(codes.shape[1], FACTOR)], dtype=np.uint64)
 
     def _best_paths(self, codes: np.ndarray) -> np.ndarray:
-        """Viterbi: borders between the pieces of the highest sum of scores."""
+        """Viterbi: borders between the pieces of the highest sum of scores; of equal ones, the longest last piece."""
         (sums, powers), (count, length) = self._prefixes(codes), codes.shape
-        best = np.zeros((count, length + 1), np.float32)
+        best = np.zeros((count, length + 1))
         back = np.zeros((count, length + 1), np.int32)
         for j in range(1, length + 1):
-            sizes = np.arange(1, min(j, self.longest) + 1)
+            sizes = np.arange(min(j, self.longest), 0, -1)
             at = self._probe(sums[:, j, None] - sums[:, j - sizes] * powers[sizes])
-            scores = np.where(at >= 0, self.scores[at], NEVER)
-            scores[:, 0] = np.where(at[:, 0] >= 0, scores[:, 0], self.unknown)
+            scores = np.where(at >= 0, self.scores[at], NEVER).astype(np.float64)
+            scores[:, -1] = np.where(at[:, -1] >= 0, scores[:, -1], self.unknown)
             scores += best[:, j - sizes]
             choice = scores.argmax(axis=1)
             best[:, j], back[:, j] = scores[np.arange(count), choice], j - sizes[choice]

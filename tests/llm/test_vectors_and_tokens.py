@@ -126,10 +126,10 @@ def test_pieces_equal_the_librarys_and_decode_back(spark, rows, folder, unigram)
     docs = spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, ids int")
     got = {r.doc_id: r for r in pieces.decode_ids(pieces.encode_texts(docs, model), model).collect()}
     assert len(got) == len(rows)
-    different = 0
+    score = lambda ids: sum(processor.get_score(i) for i in ids)
     for doc_id, text in rows:
         assert got[doc_id].text == (text or "")
-        different += got[doc_id].ids != processor.encode(text or "")
-    # Paths of equal score may differ in unigram models.
-    assert different <= (len(rows) // 100 if unigram else 0)
+        expected = processor.encode(text or "")
+        # The library adds up unigram scores in single precision, so its path may be a little worse than the best.
+        assert score(got[doc_id].ids) >= score(expected) if unigram else got[doc_id].ids == expected
     assert pieces.encode_texts(docs.limit(0), model).count() == 0
