@@ -15,11 +15,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
-from barforge.session import materialize
+from barforge.session import expanding, materialize
 
 SPACES = r"\x20\x09-\x0D"
 WEIGHTS = (5.0, 2.0, 1.0)
-ROUNDS = 24
+ROUNDS = 12
 
 
 @dataclass(frozen=True)
@@ -91,18 +91,18 @@ def _unit(seed: int, *keys: Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *keys), 11) * F.lit(2.0 ** -53)
 
 
-def _permuted(slot: Column, blocks: Column, *keys: Column) -> Column:
+def permuted(slot: Column, blocks: Column, *keys: Column) -> Column:
     """Place of ``slot`` under a keyed permutation of ``0 .. blocks - 1``.
 
     Swap-or-not shuffle: in each round an element and its mirror around a round
     key trade places if a hash of the pair says so, which is a permutation of
     any number of elements.
     """
-    def round_(x: Column, r: Column) -> Column:
-        mirror = F.pmod(F.pmod(F.xxhash64(F.lit("key"), r, *keys), blocks) - x, blocks)
+    def trade(x: Column, r: Column) -> Column:
+        mirror = F.pmod(F.pmod(F.xxhash64(F.lit("mirror"), r, *keys), blocks) - x, blocks)
         return F.when(F.pmod(F.xxhash64(F.greatest(x, mirror), r, *keys), F.lit(2)) == 0, mirror).otherwise(x)
 
-    return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), slot.cast("long"), round_)
+    return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), slot.cast("long"), trade)
 
 
 def drawn_blocks(spark: SparkSession, sources: DataFrame, mix: Mix) -> DataFrame:
@@ -142,13 +142,13 @@ def drawn_blocks(spark: SparkSession, sources: DataFrame, mix: Mix) -> DataFrame
     before = Window.partitionBy("k").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     per_shard = per_shard.withColumn("first", F.coalesce(F.sum("taken").over(before), F.lit(0)))
     pick = (F.col("k") + 1).cast("int")
-    slot_rows = per_shard.select(
+    slot_rows = expanding(per_shard, ["shard", "k"]).select(
         "shard", F.element_at(F.array(*[F.lit(r.number) for r in known]), pick).alias("number"),
         F.element_at(F.array(*[F.lit(r.blocks) for r in known]), pick).alias("blocks"),
         F.explode(F.sequence(F.col("first"), F.col("first") + F.col("taken") - 1)).alias("slot"))
     slot_rows = slot_rows.withColumn("pass", F.floor(F.col("slot") / F.col("blocks"))).where(F.col("pass") < mix.max_passes)
-    return slot_rows.select("shard", "number", "pass", _permuted(
-        F.pmod("slot", "blocks"), F.col("blocks"), F.lit(mix.seed), F.col("number"), F.col("pass")).alias("block"))
+    block = permuted(F.pmod("slot", "blocks"), F.col("blocks"), F.lit(mix.seed), F.col("number"), F.col("pass"))
+    return slot_rows.select("shard", "number", "pass", block.alias("block")).hint("merge")
 
 
 def _pieces(placed: DataFrame, sources: DataFrame, mix: Mix) -> DataFrame:

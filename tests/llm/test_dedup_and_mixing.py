@@ -113,7 +113,7 @@ def test_permutation_visits_every_block_once(spark):
     from pyspark.sql import functions as F
 
     for n in (1, 2, 97, 1000):
-        got = spark.range(n).select(mixing._permuted(F.col("id"), F.lit(n).cast("long"), F.lit(3)).alias("x")).collect()
+        got = spark.range(n).select(mixing.permuted(F.col("id"), F.lit(n).cast("long"), F.lit(3)).alias("x")).collect()
         order = [r.x for r in got]
         assert sorted(order) == list(range(n)) and (n < 97 or order != sorted(order))
 
