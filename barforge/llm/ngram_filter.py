@@ -26,6 +26,7 @@ from barforge.session import materialize
 END = np.uint64(0x5BD1E9955BD1E995)
 CHUNK_WORDS = 1 << 21
 RANGE_WORDS = 1 << 22
+SLICE_WORDS = 1 << 18
 PAIR = np.uint64(0x2545F4914F6CDD1D)
 LEVEL = np.uint64(0x9FB21C651E98DF25)
 
@@ -267,17 +268,22 @@ def score_texts(docs: DataFrame, training: Column, settings: FilterSettings = Fi
         base = np.log10((exact + 0.1) / (words + 0.1 * (types + 1)))
         levels = counts.value.levels(vocabulary)
         single = np.where(levels > 0, (1 - unseen) * lows[levels] / max(words, 1), unseen)
-        stream = vocabulary[codes]
-        pairs, place = np.unique(_pairs(stream), return_inverse=True)
-        together = lows[counts.value.levels(pairs)][place]
-        together[together < settings.min_pairs] = 0
-        context = np.r_[highs[counts.value.levels(np.array([END]))], highs[levels][codes[:-1]]]
-        weight = np.where(context > 0, settings.pair_weight, 0.0)
-        p = weight * np.minimum(1.0, together / np.maximum(context, 1)) + (1 - weight) * single[codes]
+        scores = np.zeros(len(codes))
+        for a in range(0, len(codes), SLICE_WORDS):
+            some = codes[a:a + SLICE_WORDS]
+            before = codes[a - 1:a + len(some) - 1] if a else codes[:len(some) - 1]
+            first = (vocabulary[before], highs[levels][before]) if a else (
+                np.r_[END, vocabulary[before]], np.r_[highs[counts.value.levels(np.array([END]))], highs[levels][before]])
+            pairs, place = np.unique(mix(first[0] * PAIR + vocabulary[some]), return_inverse=True)
+            together = lows[counts.value.levels(pairs)][place]
+            together[together < settings.min_pairs] = 0
+            weight = np.where(first[1] > 0, settings.pair_weight, 0.0)
+            p = weight * np.minimum(1.0, together / np.maximum(first[1], 1)) + (1 - weight) * single[some]
+            scores[a:a + len(some)] = np.log10(p)
         return pa.table(dict(zip(names, (
             pa.array(row["doc_ids"], pa.int64()), pa.array(row["training"], pa.bool_()), pa.array(lengths, pa.int64()),
-            pa.array(np.add.reduceat((exact > 0)[codes].astype(np.int64), firsts)), pa.array(np.full(len(lengths), words, np.int64)),
-            pa.array(np.add.reduceat(base[codes], firsts)), pa.array(np.add.reduceat(np.log10(p), firsts))))))
+            pa.array(np.add.reduceat((exact > 0)[codes], firsts, dtype=np.int64)), pa.array(np.full(len(lengths), words, np.int64)),
+            pa.array(np.add.reduceat(base[codes], firsts)), pa.array(np.add.reduceat(scores, firsts))))))
 
     own_totals = merged.where("chunk is not null").select("chunk", "part", "totals")
     return chunks.groupBy("chunk").cogroup(own_totals.groupBy("chunk")).applyInArrow(score, schema)
