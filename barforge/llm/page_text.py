@@ -16,6 +16,8 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, functions as F
 
+from barforge.session import materialize
+
 # Elements that end a line of text.
 BLOCKS = frozenset(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 "
@@ -170,7 +172,7 @@ def extract_pages(pages: DataFrame, min_pages: int = 10, min_share: float = 0.2)
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(found, pa.list_(pa.int64()))],
                                              ["page_id", "host", "subtrees"])
 
-    hashed = rows.select("page_id", "host", "html").mapInArrow(subtrees, "page_id long, host string, subtrees array<long>")
+    hashed = materialize(rows.select("page_id", "host", "html").mapInArrow(subtrees, "page_id long, host string, subtrees array<long>"))
     seen = hashed.select("page_id", "host", F.explode("subtrees").alias("subtree"))
     sizes = rows.groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
     template = seen.groupBy("host", "subtree").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_pages).join(
