@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 
 SLICE_CHARS = 1 << 20
+SLICE_ROWS = 512
 REMEMBERED = 1 << 19
 
 
@@ -33,14 +34,15 @@ class WordMemo:
 
 
 def text_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[str]]]:
-    """Ids and texts (null as empty) of two-column batches, about a million characters at a time."""
+    """Ids and texts (null as empty) of two-column batches, at most ``SLICE_ROWS`` rows or about a million characters at a time."""
     for batch in batches:
-        ids, texts = batch.column(0).to_pylist(), [t or "" for t in batch.column(1).to_pylist()]
-        first = size = 0
-        for i, t in enumerate(texts):
-            if size and size + len(t) > SLICE_CHARS:
-                yield ids[first:i], texts[first:i]
-                first, size = i, 0
-            size += len(t) + 1
-        if first < len(texts):
+        for start in range(0, len(batch), SLICE_ROWS):
+            part = batch.slice(start, SLICE_ROWS)
+            ids, texts = part.column(0).to_pylist(), [t or "" for t in part.column(1).to_pylist()]
+            first = size = 0
+            for i, t in enumerate(texts):
+                if size and size + len(t) > SLICE_CHARS:
+                    yield ids[first:i], texts[first:i]
+                    first, size = i, 0
+                size += len(t) + 1
             yield ids[first:], texts[first:]

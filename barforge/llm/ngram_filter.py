@@ -24,7 +24,7 @@ from barforge.llm.words import WordHasher, mix, slices, text_buffers
 from barforge.session import materialize
 
 END = np.uint64(0x5BD1E9955BD1E995)
-CHUNK_WORDS = 1 << 21
+CHUNK_WORDS = 1 << 20
 RANGE_WORDS = 1 << 22
 SLICE_WORDS = 1 << 18
 PAIR = np.uint64(0x2545F4914F6CDD1D)
@@ -68,7 +68,7 @@ def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
 
 
 def word_chunks(docs: DataFrame, training: Column) -> DataFrame:
-    """Texts as chunks of about two million word codes, each text followed by an end.
+    """Texts as chunks of about a million word codes, each text followed by an end.
 
     Columns: ``chunk``, and per text ``doc_ids, training, lengths``; then the
     chunk's sorted ``vocabulary`` of word hashes and the ``codes`` of its words.

@@ -13,13 +13,14 @@ import json
 import re
 import struct
 import zlib
+from array import array
 
 import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from barforge.llm.memo import WordMemo, text_slices
+from barforge.llm.memo import REMEMBERED, text_slices
 
 SECTION_IDS = 1 << 20
 BLOCK_IDS = 8192
@@ -52,10 +53,12 @@ def _slots(frequencies: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 def encode_section(ids: np.ndarray) -> bytes:
-    """Code 32-bit ids into one section; ``decode_section`` gives them back."""
+    """Code ids of a vocabulary into one section; ``decode_section`` gives them back."""
     if not len(ids):
         return struct.pack(HEADER, MAGIC, 0, 0, 0)
-    symbols, coded, counts = np.unique(ids.astype(np.uint32), return_inverse=True, return_counts=True)
+    counts = np.bincount(ids)
+    symbols = np.flatnonzero(counts)
+    coded, counts = (np.cumsum(counts > 0) - 1)[ids], counts[symbols]
     bits = max(14, len(symbols).bit_length() + 2)
     frequencies = _frequencies(counts, bits)
     begins = np.cumsum(frequencies) - frequencies
@@ -121,43 +124,44 @@ def _byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in printable} | {b: chr(0x100 + i) for i, b in enumerate(others)}
 
 
-def _memo(tokenizer_json: str) -> WordMemo:
-    """A tokenizer's ids by word, or by whole text if it may look across white space.
+class _TokenMemo(dict):
+    """Ids of words (as bytes of 32-bit numbers), asked of the tokenizer when first met.
 
-    Latin words are cut into letters, digits and signs here, as the tokenizer
-    would, and only its merges are asked for each different part; this halves
-    the time.  Words with other characters go through the whole tokenizer.
+    Latin words are cut into letters, digits and signs here, as a byte-level
+    tokenizer would, and only its merges are asked for; this halves the time.
+    Words with other characters go through the whole tokenizer, and so do whole
+    texts if the tokenizer may look across white space.
     """
-    from tokenizers import Tokenizer
-
-    tokenizer, settings = Tokenizer.from_str(tokenizer_json), json.loads(tokenizer_json)
-    before, added = settings.get("pre_tokenizer") or {}, [t["content"] for t in settings.get("added_tokens", ())]
-    apart = settings.get("normalizer") is None and before.get("type") == "ByteLevel" and not before.get("add_prefix_space") and before.get("use_regex", True)
-    apart = apart and not any(re.search(f"[{SPACE}]", t) for t in added)
-
-    def whole(words: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-
-    if not apart:
-        return WordMemo(lambda text: [text], whole)
-    letters, special, merges, parts = _byte_letters(), re.compile("|".join(map(re.escape, added)) or r"(?!)"), tokenizer.model, {}
-
-    def encode(words: list[str]) -> list[bytes]:
-        odd = [w for w in words if max(w) >= LATIN_END or special.search(w)]
-        known = dict(zip(odd, whole(odd)))
-        parts.clear()
-        for word in words:
-            if word not in known:
-                ids = b""
-                for part in PARTS.findall(word):
-                    if part not in parts:
-                        found = merges.tokenize("".join(map(letters.__getitem__, part.encode())))
-                        parts[part] = struct.pack(f"<{len(found)}I", *[t.id for t in found])
-                    ids += parts[part]
-                known[word] = ids
-        return list(map(known.__getitem__, words))
-
-    return WordMemo(re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+").findall, encode)
+
+    def __init__(self, tokenizer_json: str):
+        from tokenizers import Tokenizer
+
+        super().__init__()
+        self.tokenizer, settings = Tokenizer.from_str(tokenizer_json), json.loads(tokenizer_json)
+        before, added = settings.get("pre_tokenizer") or {}, [t["content"] for t in settings.get("added_tokens", ())]
+        self.apart = (settings.get("normalizer") is None and before.get("type") == "ByteLevel" and not before.get("add_prefix_space")
+                      and before.get("use_regex", True) and not any(re.search(f"[{SPACE}]", t) for t in added))
+        self.letters, self.merges = _byte_letters(), self.tokenizer.model.tokenize
+        self.special = re.compile("|".join(map(re.escape, added)) or r"(?!)")
+        self.split = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+").findall
+
+    def __missing__(self, word: str) -> bytes:
+        if self.apart and (word[1:].isalpha() and word[0] == " " or not self.special.search(word)) and max(word) < LATIN_END:
+            parts = [word] if word[1:].isalpha() and word[0] == " " else PARTS.findall(word)
+            ids = [t.id for part in parts for t in self.merges(
+                part.replace(" ", self.letters[32]) if part.isascii() and part.isprintable() else "".join(map(self.letters.__getitem__, part.encode())))]
+        else:
+            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+        self[word] = found = array("I", ids).tobytes()
+        return found
+
+    def ids(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text; what is remembered is forgotten at ``REMEMBERED`` words, so memory stays bounded."""
+        if len(self) > REMEMBERED:
+            self.clear()
+        if not self.apart:
+            return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return [b"".join(map(self.__getitem__, self.split(t))) for t in texts]
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: int) -> None:
@@ -176,7 +180,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
     def encode(batches):
         from pyspark import TaskContext
 
-        memo, part, number = _memo(shared.value), TaskContext.get().partitionId(), 0
+        memo, part, number = _TokenMemo(shared.value), TaskContext.get().partitionId(), 0
         held_ids, held = [], []
 
         def section():
