@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 # bare fraction), optional exponent.
 NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
+WHITE_SPACE = " \t\n\r\v\f\u00a0"
+
 # Accepted bar-time text: 'YYYY-MM-DD HH:MM:SS' with a space or a 'T'.
 TIME_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
@@ -25,7 +27,7 @@ def _col(c: Column | str) -> Column:
 
 def parse_number(c: Column | str) -> Column:
     """Text to a finite double, or NULL when the text is not a finite number."""
-    text = F.trim(_col(c))
+    text = F.btrim(_col(c), F.lit(WHITE_SPACE))
     value = text.try_cast("double")
     finite = ~F.isnan(value) & (F.abs(value) < F.lit(float("inf")))
     return F.when(text.rlike(NUMBER_PATTERN) & finite, value)

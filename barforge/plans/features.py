@@ -19,8 +19,7 @@ from barforge.operators.segments import price_jump, run_lengths, split_on_breaks
 from barforge.operators.series import block_window, core_rows, number_rows, with_halo
 from barforge.operators.windows import chunk_rows, split_by_fractions
 from barforge.plans.bars import candle_bars
-from barforge.session import shared_table
-from barforge.sources.tables import table_path
+from barforge.session import materialize
 
 SYMBOL = ["symbol"]
 TRAIN_FRACTION = 0.7
@@ -29,9 +28,8 @@ HOLDOUT_TRAIN = 0.8
 
 
 def numbered_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed bars with ``rn`` and ``n`` per symbol, written once to the checkpoint folder and reused."""
-    return shared_table(spark, "numbered_bars", [table_path(data_dir, "kline_records")],
-                        lambda: number_rows(candle_bars(spark, data_dir), SYMBOL, ["ts"]))
+    """Typed bars with ``rn`` and ``n`` per symbol, written to the checkpoint folder, as jobs read them several times."""
+    return materialize(number_rows(materialize(candle_bars(spark, data_dir)), SYMBOL, ["ts"]))
 
 
 def flag_price_jumps(spark: SparkSession, data_dir: str, threshold: float = 0.10) -> DataFrame:

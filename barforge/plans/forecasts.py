@@ -10,8 +10,7 @@ from barforge.operators import forecast as fc
 from barforge.operators.indicators import regime_features
 from barforge.operators.scaling import CHANNELS, hard_clip, logreturn_scale, robust_scale, soft_clip, soft_unclip, zscore
 from barforge.plans.features import numbered_bars
-from barforge.session import materialize, shared_table
-from barforge.sources.tables import table_path
+from barforge.session import materialize
 from barforge.sources.requests import parse_requests, request_verdicts, unnest_candles
 from barforge.sources.tables import read_table
 
@@ -79,10 +78,6 @@ def all_contexts(spark: SparkSession, data_dir: str, jobs: DataFrame | None = No
     return back.select("forecast_id", "pos", "n_bars", *cols).unionByName(req.select("forecast_id", "pos", "n_bars", *cols))
 
 
-def _inputs(data_dir: str, *names: str) -> list[str]:
-    return [table_path(data_dir, n) for n in names]
-
-
 def _backtest_context_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     jobs = _backtests(spark, data_dir)
     cols = ["ts", "open", "high", "low", "close", "volume", "amount", "taker_buy_volume"]
@@ -138,10 +133,8 @@ class ForecastTables:
         self.spark = spark
         self.data_dir = data_dir
         self.jobs = _jobs(spark, data_dir)
-        inputs = _inputs(data_dir, "kline_records", "forecast_jobs", "candle_requests")
-        self.contexts = shared_table(spark, "forecast_contexts", inputs, lambda: all_contexts(spark, data_dir, self.jobs))
-        self.stats = shared_table(spark, "context_stats", inputs, lambda: fc.context_stats(self.contexts))
-        self.inputs = inputs + _inputs(data_dir, "forecast_draws")
+        self.contexts = materialize(all_contexts(spark, data_dir, self.jobs))
+        self.stats = materialize(fc.context_stats(self.contexts))
         self.draws = fc.distinct_draws(read_table(spark, data_dir, "forecast_draws"))
 
     def draws_for(self, scaling: str, aggregation: tuple[str, ...] | None = None) -> DataFrame:
@@ -184,11 +177,8 @@ class ForecastTables:
             F.when(F.col("bullish"), F.col(f"_q_{c}")).otherwise(F.col(f"_mean_{c}")).alias(c) for c in CHANNELS])
 
     def final_paths(self) -> DataFrame:
-        def build() -> DataFrame:
-            p50 = self.quantiles().where(F.col("quantile") == "p50").drop("quantile")
-            return self.center().unionByName(self.regime_aligned().drop("bullish")).unionByName(p50)
-
-        return shared_table(self.spark, "final_paths", self.inputs, build)
+        p50 = self.quantiles().where(F.col("quantile") == "p50").drop("quantile")
+        return materialize(self.center().unionByName(self.regime_aligned().drop("bullish")).unionByName(p50))
 
     def latest_close(self) -> DataFrame:
         return self.stats.select("forecast_id", F.col("last.close").alias("latest_close"))
@@ -198,8 +188,8 @@ class ForecastTables:
         ends = paths.groupBy("forecast_id").agg(F.min_by("open", "step").alias("first_open"),
                                                 F.max_by("close", "step").alias("forecasted_close"))
         out = ends.join(self.latest_close(), on="forecast_id", how="inner")
-        gap = (F.col("first_open") - F.col("latest_close")) / F.col("latest_close") * 100
-        change = (F.col("forecasted_close") - F.col("latest_close")) / F.col("latest_close") * 100
+        gap = F.try_divide(F.col("first_open") - F.col("latest_close"), F.col("latest_close")) * 100
+        change = F.try_divide(F.col("forecasted_close") - F.col("latest_close"), F.col("latest_close")) * 100
         out = out.select("forecast_id", "latest_close", "first_open", "forecasted_close",
                          gap.alias("gap_pct"), change.alias("variance_pct"))
         trend = (F.when(F.col("variance_pct") > 0.5, F.lit("BULLISH")).when(F.col("variance_pct") < -0.5, F.lit("BEARISH"))
@@ -340,7 +330,7 @@ def audit_candles(spark: SparkSession, data_dir: str, tol: float = 1e-7) -> Data
         .cast("int").alias("bad_open"),
         F.min_by("open", "step").alias("_open0"))
     out = per.join(t.latest_close(), on="forecast_id", how="inner")
-    gap = F.abs(F.col("_open0") / F.col("latest_close") - 1) * 100
+    gap = F.abs(F.try_divide("_open0", "latest_close") - 1) * 100
     out = out.withColumn("first_gap_pct", gap)
-    passed = (F.col("bad_high") == 0) & (F.col("bad_low") == 0) & (F.col("bad_open") == 0) & (F.col("first_gap_pct") < 1)
+    passed = (F.col("bad_high") == 0) & (F.col("bad_low") == 0) & (F.col("bad_open") == 0) & F.coalesce(F.col("first_gap_pct") < 1, F.lit(False))
     return out.select("forecast_id", "steps", "bad_high", "bad_low", "bad_open", "first_gap_pct", passed.alias("passed"))

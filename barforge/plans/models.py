@@ -21,7 +21,7 @@ from barforge.operators.series import BLOCK
 from barforge.operators.windows import md5_u64
 from barforge.plans.features import HOLDOUT_TRAIN, numbered_bars
 from barforge.plans.forecasts import ForecastTables, future_steps
-from barforge.session import materialize, shared_table
+from barforge.session import materialize, path_exists, source_stamp
 from barforge.sources.tables import read_table, table_path
 
 CLASSIFIER_FEATURES = ("taker_ratio", "vol_ratio", "upper_wick_ratio", "overextension", "atr_pct")
@@ -30,14 +30,10 @@ SEED = 42
 
 
 def _tokens(spark: SparkSession, data_dir: str):
-    """Numbered bars and their tokens under a tokenizer fitted on all bars (fitted once per input)."""
+    """Numbered bars and their tokens under a tokenizer fitted on all bars ."""
     bars = numbered_bars(spark, data_dir)
-
-    def build() -> DataFrame:
-        changes = materialize(md.bar_changes(bars))
-        return md.encode_bars(md.fit_tokenizer(changes), changes)
-
-    return bars, shared_table(spark, "bar_tokens", [table_path(data_dir, "kline_records")], build)
+    changes = materialize(md.bar_changes(bars))
+    return bars, materialize(md.encode_bars(md.fit_tokenizer(changes), changes))
 
 
 def fit_tokenizer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,8 +55,7 @@ def _classifier_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     cut = F.floor(F.col("n").cast("double") * F.lit(HOLDOUT_TRAIN))
     rows = labelled.select("symbol", "ts", "rn", "n", *CLASSIFIER_FEATURES, F.col("label").cast("double").alias("label"),
                            F.when(F.col("rn") < cut, F.lit("train")).otherwise(F.lit("test")).alias("split"))
-    return shared_table(spark, "classifier_rows", [table_path(data_dir, "kline_records")],
-                        lambda: rows.dropna(subset=list(CLASSIFIER_FEATURES)))
+    return materialize(rows.dropna(subset=list(CLASSIFIER_FEATURES)))
 
 
 def _fit_epochs(rows: DataFrame):
@@ -220,18 +215,10 @@ def train_reversal_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(out, "epoch int, precision double, recall double, f1 double, auc double, best boolean")
 
 
-_BEST_MODELS: dict[tuple, object] = {}
-
-
 def best_classifier(spark: SparkSession, data_dir: str):
-    """The classifier with the best holdout F1, fitted once per session and input."""
-    from barforge.session import source_stamp
-
-    key = (id(spark.sparkContext._jsc), source_stamp([table_path(data_dir, "kline_records")]))
-    if key not in _BEST_MODELS:
-        _, best = _fit_epochs(_classifier_rows(spark, data_dir))
-        _BEST_MODELS[key] = best[4]
-    return _BEST_MODELS[key]
+    """The classifier with the best holdout F1, fitted on the folder's bars."""
+    _, best = _fit_epochs(_classifier_rows(spark, data_dir))
+    return best[4]
 
 
 def serve_signal_requests(spark: SparkSession, data_dir: str, window: int = 400) -> DataFrame:
@@ -377,9 +364,9 @@ def train_forecaster(spark: SparkSession, data_dir: str, output_dir: str | None
     from barforge.operators.series import number_rows
     from barforge.operators.windows import chunk_rows
     from barforge.plans.bars import build_clean_dataset
-    from barforge.session import checkpoint_dir, source_stamp
+    from barforge.session import checkpoint_dir
 
-    stamp = hashlib.sha1(repr(source_stamp([table_path(data_dir, "kline_records"),
+    stamp = hashlib.sha1(repr(source_stamp(spark, [table_path(data_dir, "kline_records"),
                                             table_path(data_dir, "candle_files")])).encode()).hexdigest()[:12]
     root = output_dir or os.path.join(checkpoint_dir(spark), "forecaster", stamp)
     keys = ["symbol", "segment_id"]
@@ -387,7 +374,7 @@ def train_forecaster(spark: SparkSession, data_dir: str, output_dir: str | None
 
     def step(name: str, build) -> DataFrame:
         path = os.path.join(root, name)
-        resumed = os.path.exists(os.path.join(path, "_SUCCESS"))
+        resumed = path_exists(spark, os.path.join(path, "_SUCCESS"))
         if not resumed:
             build().write.mode("overwrite").parquet(path)
         table = spark.read.parquet(path)

@@ -72,7 +72,7 @@ def _outcomes(spark: SparkSession, data_dir: str, min_prob: float, atr: bool = F
     if atr:
         used = F.when(F.col("entry_atr_pct").isNull(), F.lit(1.0)).otherwise(
             F.greatest(F.col("entry_atr_pct"), F.lit(1e-5)))
-        return joined.select("*", *m.outcome_columns(F.lit(ATR_WIN_DROP) * used, F.lit(ATR_WIN_RISK) * used))
+        return joined.select("*", used.alias("used_atr_pct"), *m.outcome_columns(F.lit(ATR_WIN_DROP) * used, F.lit(ATR_WIN_RISK) * used))
     return joined.select("*", *m.outcome_columns(F.lit(WIN_DROP_PCT), F.lit(WIN_RISK_PCT)))
 
 
@@ -85,7 +85,7 @@ def signal_outcomes(spark: SparkSession, data_dir: str, threshold: float = SIGNA
 def signal_outcomes_atr(spark: SparkSession, data_dir: str, threshold: float = SIGNAL_THRESHOLD) -> DataFrame:
     """Trade outcomes with win thresholds scaled by the entry bar's ATR percent."""
     out = _outcomes(spark, data_dir, threshold, atr=True)
-    return out.select("run_id", "symbol", "bar_time", "prob", F.col("entry_atr_pct").alias("atr_pct"),
+    return out.select("run_id", "symbol", "bar_time", "prob", F.col("used_atr_pct").alias("atr_pct"),
                       "drop_pct", "risk_pct", "win")
 
 

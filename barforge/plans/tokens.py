@@ -63,3 +63,16 @@ def token_cross_entropy(logits: DataFrame, targets: DataFrame, rise_weight: floa
     (context_id, head) with its actual next token and whether the close rose.
     """
     return tk.cross_entropy(logits, targets, rise_weight)
+
+
+def next_token_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross-entropy of the logged next-token scores against the tokens that really came next.
+
+    A step is rising when its scaled close lies above that of the bar before.
+    Contexts whose next bar is not known yet are left out.
+    """
+    came = read_table(spark, data_dir, "token_targets")
+    rising = (F.col("next_z_close") > F.col("z_close")).alias("rising")
+    targets = came.select("context_id", F.lit("s1").alias("head"), F.col("next_s1").alias("target"), rising).unionByName(
+        came.select("context_id", F.lit("s2").alias("head"), F.col("next_s2").alias("target"), rising))
+    return token_cross_entropy(read_table(spark, data_dir, "token_logits"), targets)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -94,32 +93,25 @@ def expanding(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.repartition(n, *keys).hint("merge")
 
 
-_SHARED: dict[tuple, DataFrame] = {}
+def _file_system(spark: SparkSession, path: str):
+    """Hadoop's file system of a path, and the path as it takes it."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
 
 
-def source_stamp(paths: list[str]) -> tuple:
-    """Identity of input files or folders: path, size and modification time of each."""
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any store that Spark can read."""
+    store, target = _file_system(spark, path)
+    return store.exists(target)
+
+
+def source_stamp(spark: SparkSession, paths: list[str]) -> tuple:
+    """Identity of the files under input paths: path, size and modification time of each, at any depth."""
     stamp = []
-    for p in paths:
-        try:
-            st = os.stat(p)
-            stamp.append((os.path.abspath(p), st.st_size, st.st_mtime_ns))
-        except OSError:
-            stamp.append((p, None, None))
-    return tuple(stamp)
-
-
-def shared_table(spark: SparkSession, name: str, inputs: list[str], build) -> DataFrame:
-    """A derived table written once to the checkpoint folder and reused within this session.
-
-    The key is the table name, the session and the identity of the input
-    files, so a changed input rebuilds the table.  Jobs over the same inputs
-    (many series jobs start from the numbered bar table) then read the written
-    copy instead of recomputing it.
-    """
-    key = (id(spark.sparkContext._jsc), name, source_stamp(inputs))
-    cached = _SHARED.get(key)
-    if cached is None:
-        cached = materialize(build())
-        _SHARED[key] = cached
-    return cached
+    for path in paths:
+        store, target = _file_system(spark, path)
+        files = store.listFiles(target, True)
+        while files.hasNext():
+            f = files.next()
+            stamp.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return tuple(sorted(stamp))

@@ -50,7 +50,7 @@ def read_kline_json(spark: SparkSession, path: str, recursive: bool = True) -> D
 
 
 def parse_kline_records(raw: DataFrame) -> DataFrame:
-    """Type kline records; ``bad`` marks a record with an unreadable price or no time."""
+    """Type kline records; ``bad_value`` marks an unreadable price or volume, ``bad`` also a missing time."""
     parsed = raw.select(
         "file_path", "rec_no",
         file_stem(F.col("file_path"), ("json",)).alias("symbol"),
@@ -59,20 +59,20 @@ def parse_kline_records(raw: DataFrame) -> DataFrame:
         parse_number("quote_volume").alias("quote_volume"),
         parse_number("taker_buy_base_volume").alias("taker_buy_volume"),
     )
-    bad = F.col("ts").isNull()
+    bad_value = F.lit(False)
     for c in PRICE_COLUMNS:
-        bad = bad | F.col(c).isNull()
-    return parsed.withColumn("bad", bad)
+        bad_value = bad_value | F.col(c).isNull()
+    return parsed.withColumn("bad_value", bad_value).withColumn("bad", F.col("bad_value") | F.col("ts").isNull())
 
 
-def valid_rows(parsed: DataFrame) -> DataFrame:
-    """Rows of files with no bad row.
+def valid_rows(parsed: DataFrame, flag: str = "bad") -> DataFrame:
+    """Rows of files in which no row has ``flag`` set.
 
     The verdict is one small row per file (a partial aggregate), joined back
     as a semi join; adaptive execution broadcasts it when its measured size is
     small and shuffles it otherwise.
     """
-    verdict = parsed.groupBy("file_path").agg(F.max(F.col("bad").cast("int")).alias("_bad"))
+    verdict = parsed.groupBy("file_path").agg(F.max(F.col(flag).cast("int")).alias("_bad"))
     good = verdict.where(F.col("_bad") == 0).select("file_path")
     return parsed.join(good, on="file_path", how="left_semi")
 
@@ -87,9 +87,11 @@ def candle_bars_from_records(raw: DataFrame) -> DataFrame:
     """Typed bars, one per (symbol, ts), from valid kline files, last copy wins.
 
     ``amount`` is the quote volume, or ``volume * mean(o, h, l, c)`` when the
-    record has none; ``taker_buy_volume`` is the taker buy base volume.
+    record has none; ``taker_buy_volume`` is the taker buy base volume.  Only
+    unreadable prices and volumes make a file invalid; a record without a time
+    is no bar and is left out alone.
     """
-    valid = valid_rows(parse_kline_records(raw))
+    valid = valid_rows(parse_kline_records(raw), "bad_value").where("ts is not null")
     amount = F.coalesce(F.col("quote_volume"),
                         F.col("volume") * (F.col("open") + F.col("high") + F.col("low") + F.col("close")) / 4.0)
     staged = valid.withColumn("amount", amount)

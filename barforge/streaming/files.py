@@ -15,7 +15,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barforge.session import ensure_utc
+from barforge.session import ensure_utc, path_exists
 from barforge.sources.tables import read_table
 from barforge.streaming.klines import stream_root
 
@@ -49,42 +49,44 @@ def earliest_per_version(events: DataFrame) -> DataFrame:
         "object_name", "generation", "_f.event_id", "_f.event_time", "_f.symbol")
 
 
+LOG_SCHEMA = "object_name string, generation bigint, event_id bigint, event_time timestamp, symbol string, n_rows bigint"
+
+
 class TriggerLog:
-    """Trigger log and ingested line counts of one file-trigger stream."""
+    """Append-only log of one file-trigger stream: each batch writes the notifications it accepted to a folder of its own.
+
+    A batch that is repeated after a stop replaces only its own folder, so no
+    trigger is lost and none counts twice.
+    """
 
     def __init__(self, root: str, lines: DataFrame):
         self.log = os.path.join(root, "triggers")
         self.checkpoint = os.path.join(root, "checkpoint")
         self.lines = lines
 
-    def _existing(self, spark: SparkSession) -> DataFrame | None:
-        if os.path.exists(os.path.join(self.log, "_SUCCESS")):
-            return spark.read.parquet(self.log)
-        return None
+    def _rows(self, spark: SparkSession) -> DataFrame:
+        if not path_exists(spark, self.log):
+            return spark.createDataFrame([], f"{LOG_SCHEMA}, batch bigint")
+        return spark.read.schema(f"{LOG_SCHEMA}, batch bigint").parquet(self.log)
 
     def merge_batch(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
+        """Log the batch's earliest notification of each object version; count the lines of versions not seen before."""
+        keys = ["object_name", "generation"]
         fresh = earliest_per_version(accepted_events(batch))
-        existing = self._existing(spark)
-        if existing is not None:
-            new_versions = fresh.join(existing, on=["object_name", "generation"], how="left_anti")
-        else:
-            new_versions = fresh
-        counts = self.lines.groupBy("file_path").agg(F.count(F.lit(1)).cast("long").alias("n_rows"))
-        ingested = (new_versions.join(counts, new_versions.object_name == counts.file_path, "left")
-                    .select("object_name", "generation", "event_id", "event_time", "symbol",
-                            F.coalesce(F.col("n_rows"), F.lit(0)).cast("long").alias("n_rows")))
-        if existing is None:
-            merged = ingested
-        else:
-            earlier = fresh.join(existing.select("object_name", "generation", "n_rows"),
-                                 on=["object_name", "generation"], how="inner")
-            merged = (existing.unionByName(ingested).unionByName(earlier.select(*existing.columns))
-                      .groupBy("object_name", "generation")
-                      .agg(F.min(F.struct("event_time", "event_id", "symbol", "n_rows")).alias("_m"))
-                      .select("object_name", "generation", "_m.event_id", "_m.event_time", "_m.symbol", "_m.n_rows"))
-        merged = merged.checkpoint(eager=True)
-        merged.write.mode("overwrite").parquet(self.log)
+        earlier = self._rows(batch.sparkSession).where(F.col("batch") != batch_id).select(*keys).distinct().withColumn("seen", F.lit(True))
+        fresh = fresh.join(earlier, keys, "left")
+        new = fresh.where("seen is null").select(F.col("object_name").alias("file_path")).distinct()
+        counts = self.lines.join(new, "file_path", "left_semi").groupBy("file_path").agg(F.count(F.lit(1)).alias("n_rows"))
+        logged = fresh.join(counts, fresh.object_name == counts.file_path, "left").select(
+            *keys, "event_id", "event_time", "symbol",
+            F.when(F.col("seen").isNull(), F.coalesce("n_rows", F.lit(0))).cast("long").alias("n_rows"))
+        logged.write.mode("overwrite").parquet(os.path.join(self.log, f"batch={batch_id}"))
+
+    def triggers(self, spark: SparkSession) -> DataFrame:
+        """One row per object version, from its earliest notification, with its line count."""
+        first = F.min(F.struct("event_time", "event_id", "symbol")).alias("first")
+        rows = self._rows(spark).groupBy("object_name", "generation").agg(first, F.max("n_rows").alias("n_rows"))
+        return rows.select("object_name", "generation", "first.event_id", "first.event_time", "first.symbol", "n_rows")
 
 
 def run_file_trigger(spark: SparkSession, data_dir: str, root: str) -> TriggerLog:
@@ -103,8 +105,4 @@ def run_file_trigger(spark: SparkSession, data_dir: str, root: str) -> TriggerLo
 
 def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per accepted candle CSV object version, from its earliest notification, with its line count."""
-    log = run_file_trigger(spark, data_dir, stream_root(spark, data_dir, "file_trigger"))
-    if not os.path.exists(os.path.join(log.log, "_SUCCESS")):
-        schema = "object_name string, generation bigint, event_id bigint, event_time timestamp, symbol string, n_rows bigint"
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(log.log)
+    return run_file_trigger(spark, data_dir, stream_root(spark, data_dir, "file_triggers")).triggers(spark)

@@ -197,3 +197,56 @@ def test_sign_bit_tokens(spark):
     got = {r.vec_id: (r.s1, r.s2) for r in tk.encode(df, coarse_bits=2, fine_bits=2).collect()}
     assert got[1] == (1, 2)
     assert got[2] == (2, 2)
+
+
+def kline(path, rec_no, open_time, price, volume="1"):
+    """A made-up kline record with one price for the whole bar."""
+    return (path, rec_no, open_time, None, None, price, price, price, price, volume, None, None, None, 1)
+
+
+KLINES = ("file_path string, rec_no long, open_time long, alt_time_ms long, close_time long, open string, high string, low string, "
+          "close string, volume string, quote_volume string, taker_buy_base_volume string, taker_buy_quote_volume string, trade_count long")
+
+
+def test_white_space_and_missing_times_do_not_reject_a_file(spark):
+    from barforge.sources.klines import candle_bars_from_records
+
+    raw = spark.createDataFrame([kline("a/X.json", 0, 60_000, "1.5\t"), kline("a/X.json", 1, None, "2"), kline("a/X.json", 2, 120_000, "\n3 "),
+                                 kline("a/Y.json", 0, 60_000, "1 2")], KLINES)
+    assert [(r.symbol, r.close) for r in candle_bars_from_records(raw).orderBy("ts").collect()] == [("X", 1.5), ("X", 3.0)]
+
+
+def test_zero_prices_end_no_job(spark):
+    from pyspark.sql import functions as F
+
+    from barforge.operators.metrics import outcome_columns
+
+    trade = spark.createDataFrame([(0.0, 0.0, 1.0), (100.0, 97.0, 100.5)], "entry_close double, _fmin_close double, _fmax_high double")
+    got = [tuple(r) for r in trade.select(*outcome_columns(F.lit(2.5), F.lit(1.0))).collect()]
+    assert got == [(None, None, False), (3.0, 0.5, True)]
+
+
+def test_appended_files_are_seen(spark, tmp_path):
+    """A file added inside a partition folder changes the next result in the same session."""
+    from barforge.plans.bars import candle_bars
+    from barforge.plans.features import numbered_bars
+
+    table = str(tmp_path / "kline_records.parquet")
+    for day in range(2):
+        rows = [kline("a/X.json", 10 * day + i, 86_400_000 * day + 60_000 * i, "1") for i in range(10)]
+        spark.createDataFrame(rows, KLINES).coalesce(1).write.mode("append").parquet(f"{table}/part=1")
+        assert candle_bars(spark, str(tmp_path)).count() == numbered_bars(spark, str(tmp_path)).count() == 10 * (day + 1)
+
+
+def test_a_session_without_a_checkpoint_folder_gets_one(spark):
+    from barforge.session import checkpoint_dir, path_exists
+
+    class Unset:
+        """The session's settings without a checkpoint folder."""
+
+        sparkContext, _jvm, _jsc = spark.sparkContext, spark._jvm, spark._jsc
+
+        class conf:
+            get = staticmethod(lambda key, default=None: default)
+
+    assert checkpoint_dir(Unset) == checkpoint_dir(Unset) and path_exists(spark, checkpoint_dir(Unset))

@@ -53,8 +53,8 @@ def test_bar_stream_equals_batch_after_restart(spark, data_root):
 def test_file_trigger_fires_once_per_version(spark, data_root):
     source = os.path.join(data_root, "sf0.01")
     root = tempfile.mkdtemp(prefix="trigger-root-")
-    first = spark.read.parquet(run_file_trigger(spark, source, root).log).collect()
-    second = spark.read.parquet(run_file_trigger(spark, source, root).log).collect()
+    first = run_file_trigger(spark, source, root).triggers(spark).collect()
+    second = run_file_trigger(spark, source, root).triggers(spark).collect()
     assert sorted(map(tuple, first)) == sorted(map(tuple, second))
     names = [r.object_name for r in first]
     assert len(names) == len(set((r.object_name, r.generation) for r in first))

@@ -54,3 +54,26 @@ def test_cross_entropy_matches_brute_force(spark):
     for name, value in zip(["ce_coarse", "ce_fine", "loss", "weighted_coarse", "weighted_fine", "weighted_loss"], want):
         assert got[name] == pytest.approx(value, rel=1e-9, abs=1e-12)
     assert math.isfinite(got["ce_fine"])
+
+
+def test_logged_scores_against_the_tokens_that_came(spark, data_root):
+    import os
+
+    from barforge.plans.tokens import next_token_loss
+    from barforge.sources.tables import read_table
+
+    folder = os.path.join(data_root, "sf0.001")
+    scores, came = {}, {}
+    for r in read_table(spark, folder, "token_logits").collect():
+        scores.setdefault((r.context_id, r.head), {})[r.token] = float(r.logit)
+    for r in read_table(spark, folder, "token_targets").collect():
+        came[r.context_id, "s1"] = (r.next_s1, r.next_z_close > r.z_close)
+        came[r.context_id, "s2"] = (r.next_s2, r.next_z_close > r.z_close)
+    coarse, fine = [], []
+    for key, (target, _) in came.items():
+        if key in scores:
+            xs = np.array(list(scores[key].values()))
+            (coarse if key[1] == "s1" else fine).append(np.log(np.exp(xs - xs.max()).sum()) + xs.max() - scores[key][target])
+    got = next_token_loss(spark, folder).first()
+    assert got.contexts == len(coarse) > 0
+    assert got.ce_coarse == pytest.approx(np.mean(coarse)) and got.ce_fine == pytest.approx(np.mean(fine))
