@@ -520,8 +520,8 @@ outcomes AS (
          CASE WHEN atr_pct IS NULL THEN 1.0 ELSE greatest(atr_pct, 1e-5) END AS m
   FROM paths
 )
-SELECT run_id, symbol, bar_time, prob, atr_pct, drop_pct, risk_pct,
-       drop_pct >= 2.0 * m AND risk_pct <= 0.8 * m AS win
+SELECT run_id, symbol, bar_time, prob, m AS atr_pct, drop_pct, risk_pct,
+       coalesce(drop_pct >= 2.0 * m AND risk_pct <= 0.8 * m, false) AS win
 FROM outcomes"""
 
 
