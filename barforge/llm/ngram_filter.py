@@ -25,7 +25,7 @@ from barforge.session import materialize
 
 END = np.uint64(0x5BD1E9955BD1E995)
 CHUNK_WORDS = 1 << 20
-RANGE_WORDS = 1 << 22
+RANGE_WORDS = 1 << 21
 SLICE_WORDS = 1 << 18
 PAIR = np.uint64(0x2545F4914F6CDD1D)
 LEVEL = np.uint64(0x9FB21C651E98DF25)
