@@ -289,18 +289,49 @@ def serve_forecast_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("request_id", "status", "forecast_id", *NEST_COLUMNS[2:])
 
 
-def forecast_error(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backtest accuracy over open, high, low and close against the bars that followed, plus an overall row."""
-    t = ForecastTables(spark, data_dir)
+def _backtest_pairs(t: ForecastTables) -> DataFrame:
+    """Final path of each backtest beside the real bars (``a_`` columns), for jobs whose bars all came."""
     backtests = t.jobs.where(F.col("request_id").isNull())
-    actual = fc.future_bars(backtests, numbered_bars(spark, data_dir), ["open", "high", "low", "close"])
+    actual = fc.future_bars(backtests, numbered_bars(t.spark, t.data_dir), ["open", "high", "low", "close"])
     complete = (actual.groupBy("forecast_id").agg(F.count(F.lit(1)).alias("_n"))
                 .join(backtests.select("forecast_id", "pred_len"), "forecast_id")
                 .where(F.col("_n") == F.col("pred_len")).select("forecast_id"))
     paths = t.final_paths().join(complete, "forecast_id", "left_semi")
     act = actual.select("forecast_id", F.col("pos").alias("step"),
                         *[F.col(c).alias(f"a_{c}") for c in ("open", "high", "low", "close")])
-    pairs = paths.join(act, on=["forecast_id", "step"], how="inner")
+    return paths.join(act, on=["forecast_id", "step"], how="inner")
+
+
+def compare_models(pairs: DataFrame, jobs: DataFrame) -> DataFrame:
+    """Error and direction per model, scaling and aggregation, beside a forecast that repeats the last close.
+
+    ``pairs`` has ``forecast_id, step, close, a_close``; ``jobs`` has
+    ``forecast_id, latest_close`` and the three settings.  Each job counts once
+    whatever its length; jobs whose last close is 0 are left out.
+    """
+    last = F.col("latest_close")
+    rows = pairs.join(jobs.where("latest_close <> 0"), "forecast_id")
+    settings = ["model", "scaling", "aggregation"]
+    per_job = rows.groupBy("forecast_id", *settings).agg(
+        F.avg(F.abs(F.col("close") - F.col("a_close")) / last * 100).alias("error_pct"),
+        F.avg(F.abs(last - F.col("a_close")) / last * 100).alias("naive_pct"),
+        F.max_by(F.signum(F.col("close") - last) == F.signum(F.col("a_close") - last), "step").alias("right"))
+    return per_job.groupBy(*settings).agg(
+        F.count(F.lit(1)).alias("jobs"), F.avg("error_pct").alias("mean_error_pct"), F.avg("naive_pct").alias("mean_naive_pct"),
+        (F.avg((F.col("error_pct") < F.col("naive_pct")).cast("int")) * 100).alias("wins_pct"),
+        (F.avg(F.col("right").cast("int")) * 100).alias("direction_pct"))
+
+
+def compare_forecast_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backtest comparison of all forecast models and settings against the real bars."""
+    t = ForecastTables(spark, data_dir)
+    jobs = t.jobs.select("forecast_id", "model", "scaling", "aggregation").join(t.latest_close(), "forecast_id")
+    return compare_models(_backtest_pairs(t), jobs)
+
+
+def forecast_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backtest accuracy over open, high, low and close against the bars that followed, plus an overall row."""
+    pairs = _backtest_pairs(ForecastTables(spark, data_dir))
     diffs = F.explode(F.array(*[F.struct((F.col(c) - F.col(f"a_{c}")).alias("d"), F.col(f"a_{c}").alias("a"))
                                 for c in ("open", "high", "low", "close")]))
     cells = pairs.select("forecast_id", "step", diffs.alias("e"))

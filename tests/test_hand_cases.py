@@ -250,3 +250,15 @@ def test_a_session_without_a_checkpoint_folder_gets_one(spark):
             get = staticmethod(lambda key, default=None: default)
 
     assert checkpoint_dir(Unset) == checkpoint_dir(Unset) and path_exists(spark, checkpoint_dir(Unset))
+
+
+def test_models_are_compared_job_by_job(spark):
+    """Two made-up jobs of one model: a long one that wins with the right direction, a short one that does neither."""
+    from barforge.plans.forecasts import compare_models
+
+    pairs = [(1, 0, 101.0, 102.0), (1, 1, 104.0, 104.0), (2, 0, 210.0, 190.0), (3, 0, 1.0, 1.0)]
+    jobs = [(1, 100.0, "hv", "logreturn", "mean"), (2, 200.0, "hv", "logreturn", "mean"), (3, 0.0, "hv", "robust", "mean")]
+    got = compare_models(spark.createDataFrame(pairs, "forecast_id long, step int, close double, a_close double"),
+                         spark.createDataFrame(jobs, "forecast_id long, latest_close double, model string, scaling string, aggregation string"))
+    rows = [tuple(r) for r in got.collect()]
+    assert rows == [("hv", "logreturn", "mean", 2, pytest.approx((0.5 + 10) / 2), pytest.approx((3 + 5) / 2), 50.0, 50.0)]
