@@ -394,6 +394,42 @@ SELECT run_id, symbol, bar_time, entry_ts, prob, entry_close,
        (entry_close - low_close) / entry_close * 100 >= 2.5 AND (top_high - entry_close) / entry_close * 100 <= 1.0 AS win
 FROM paths"""
 
+BACKTEST_SHORT_TRADES_SQL = "WITH RECURSIVE " + LABELS_CTE + """,
+signals AS (
+  SELECT s.run_id, s.symbol, s.bar_time, e.rn AS entry_rn, e.ts AS entry_ts, e.close AS entry_close
+  FROM scores s JOIN numbered b ON b.symbol = s.symbol AND b.ts = s.bar_time
+  JOIN numbered e ON e.symbol = b.symbol AND e.rn = b.rn + 1
+  WHERE s.prob >= 0.80 AND b.rn + 13 <= b.n - 1 AND e.close > 0
+),
+ends AS (
+  SELECT g.*, b.rn AS exit_rn, b.ts AS exit_ts, b.close AS exit_close,
+         CASE WHEN (b.high - entry_close) / entry_close * 100 > 1.0 THEN 'stop'
+              WHEN (entry_close - b.close) / entry_close * 100 >= 2.5 THEN 'target'
+              WHEN b.rn = entry_rn + 12 THEN 'time' END AS exit_reason
+  FROM signals g JOIN numbered b ON b.symbol = g.symbol AND b.rn BETWEEN g.entry_rn + 1 AND g.entry_rn + 12
+),
+exits AS (
+  SELECT * FROM ends WHERE exit_reason IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY run_id, symbol, entry_rn ORDER BY exit_rn) = 1
+),
+following AS (
+  SELECT a.run_id, a.symbol, a.entry_rn, min(b.entry_rn) AS next_rn
+  FROM exits a JOIN exits b ON b.run_id = a.run_id AND b.symbol = a.symbol AND b.entry_rn > a.exit_rn
+  GROUP BY ALL
+),
+taken AS (
+  SELECT run_id, symbol, min(entry_rn) AS entry_rn FROM exits GROUP BY run_id, symbol
+  UNION ALL
+  SELECT t.run_id, t.symbol, f.next_rn FROM taken t JOIN following f USING (run_id, symbol, entry_rn)
+),
+priced AS (
+  SELECT e.*, CASE WHEN exit_reason = 'stop' THEN entry_close * 1.01 ELSE exit_close END AS exit_price
+  FROM exits e JOIN taken USING (run_id, symbol, entry_rn)
+)
+SELECT run_id, symbol, bar_time, entry_ts, exit_ts, exit_reason, entry_close, exit_price,
+       (entry_close - exit_price) / entry_close * 100 AS return_pct
+FROM priced"""
+
 THRESHOLD_SWEEP_SQL = "WITH " + LABELS_CTE + """,
 thresholds AS (SELECT * FROM (VALUES (0.50), (0.65), (0.75), (0.80), (0.85), (0.90)) t(threshold)),
 signals AS (
@@ -1286,6 +1322,7 @@ ORACLE_SQL = {
     "codebook_usage": CODEBOOK_USAGE_SQL,
     "future_timestamps": FUTURE_TIMESTAMPS_SQL,
     "signal_outcomes": SIGNAL_OUTCOMES_SQL,
+    "backtest_short_trades": BACKTEST_SHORT_TRADES_SQL,
     "threshold_sweep": THRESHOLD_SWEEP_SQL,
     "latest_context": LATEST_CONTEXT_SQL,
     "select_best_model": SELECT_BEST_MODEL_SQL,

@@ -10,8 +10,9 @@ from barforge.operators.indicators import with_atr
 from barforge.operators.labels import label_reversals as apply_labels
 from barforge.operators.labels import with_peaks
 from barforge.operators.series import BLOCK
+from barforge.operators.trades import one_at_a_time, short_exits, trade_report
 from barforge.plans.features import numbered_bars
-from barforge.session import materialize
+from barforge.session import job_folder, materialize, write_table
 from barforge.sources.tables import read_table
 
 SIGNAL_THRESHOLD = 0.80
@@ -89,6 +90,23 @@ def signal_outcomes_atr(spark: SparkSession, data_dir: str, threshold: float = S
                       "drop_pct", "risk_pct", "win")
 
 
+def backtest_short_trades(spark: SparkSession, data_dir: str, threshold: float = SIGNAL_THRESHOLD,
+                          output_dir: str | None = None) -> DataFrame:
+    """Trade ledger of a backtest: a short at each confident signal, one open trade per run and symbol.
+
+    Writes the ledger (``trades``) and its account per run (``report``) and returns the ledger.
+    """
+    folder = job_folder(spark, "backtest_short_trades", output_dir)
+    exits = short_exits(numbered_bars(spark, data_dir), ["symbol"]).withColumnRenamed("ts", "bar_time")
+    signals = _scores(spark, data_dir).where(F.col("prob") >= threshold).join(exits, ["symbol", "bar_time"])
+    trades = one_at_a_time(signals.drop("prob"), ["run_id", "symbol"])
+    returned = (F.col("entry_close") - F.col("exit_price")) / F.col("entry_close") * 100
+    ledger = write_table(trades.select("run_id", "symbol", "bar_time", "entry_ts", "exit_ts", "exit_reason",
+                                       "entry_close", "exit_price", returned.alias("return_pct")), f"{folder}/trades")
+    write_table(trade_report(ledger), f"{folder}/report")
+    return ledger
+
+
 def _sweep(spark: SparkSession, data_dir: str, thresholds: tuple[float, ...]) -> DataFrame:
     outcomes = materialize(_outcomes(spark, data_dir, min(thresholds)).select(
         "run_id", "prob", "drop_pct", "risk_pct", "win"))

@@ -63,6 +63,21 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    """Write ``df`` as a new Parquet table at ``path`` (which must not exist) and return the written copy.
+
+    It is read with the written schema, as an empty partitioned table holds no file to take one from.
+    """
+    writer = df.write.partitionBy(partition_by) if partition_by else df.write
+    writer.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*[f"`{c}`" for c in df.columns])
+
+
+def job_folder(spark: SparkSession, job: str, output_dir: str | None = None) -> str:
+    """Where a job writes its tables: ``output_dir``, or a new folder under the shared checkpoint folder."""
+    return (output_dir or f"{checkpoint_dir(spark).rstrip('/')}/{job}/{uuid.uuid4().hex}").rstrip("/")
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` as a Parquet table in the shared checkpoint folder and continue from the written copy.
 

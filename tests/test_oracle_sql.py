@@ -36,6 +36,7 @@ JOBS = {
     "codebook_usage": (tokens.codebook_usage, ["head"]),
     "future_timestamps": (forecasts.future_timestamps, ["forecast_id", "step"]),
     "signal_outcomes": (signals.signal_outcomes, ["run_id", "symbol", "bar_time"]),
+    "backtest_short_trades": (signals.backtest_short_trades, ["run_id", "symbol", "bar_time"]),
     "threshold_sweep": (signals.threshold_sweep, ["run_id", "threshold"]),
     "latest_context": (features.latest_context, ["symbol", "ts"]),
     "select_best_model": (signals.select_best_model, ["run_id"]),
