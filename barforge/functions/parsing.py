@@ -8,6 +8,8 @@ must be finite; anything else (blank, ``NaN``, words, ``-``, grouped digits,
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -59,3 +61,11 @@ def file_stem(path: Column | str, extensions: tuple[str, ...] = ("json", "csv"))
 def parent_folder(path: Column | str) -> Column:
     """The path up to (not including) its last '/'."""
     return F.regexp_extract(_col(path), r"^(.*)/[^/]*$", 1)
+
+
+def path_below(folder: str) -> Column:
+    """Path below ``folder`` of the file that a row was read from (file readers only)."""
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    # A path may or may not repeat the scheme and host of the folder it was found under.
+    below = F.split(path, F.lit(re.escape(re.sub(r"^[a-zA-Z0-9]+:/*", "/", folder).rstrip("/")) + "/"), 2)
+    return F.element_at(below, -1)

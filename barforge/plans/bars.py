@@ -16,9 +16,9 @@ from barforge.operators.cleaning import BAR_VALUES, dedup_last, fill_forward_bac
 from barforge.operators.labels import label_reversals, with_peaks
 from barforge.operators.segments import split_on_breaks
 from barforge.operators.series import number_rows
-from barforge.session import checkpoint_dir, materialize
-from barforge.sources.candle_csv import parse_candle_lines
-from barforge.sources.klines import candle_bars_from_records, parse_kline_records, valid_rows
+from barforge.session import checkpoint_dir, job_folder, materialize, write_table
+from barforge.sources.candle_csv import parse_candle_lines, read_candle_csv_files
+from barforge.sources.klines import candle_bars_from_records, parse_kline_records, read_kline_json, valid_rows
 from barforge.sources.tables import read_table
 
 HOUR_MS = 3_600_000
@@ -62,34 +62,42 @@ def read_candle_csv(spark: SparkSession, data_dir: str) -> DataFrame:
         "file_path", "line_no", "symbol", "ts", "open", "high", "low", "close", "volume", "amount")
 
 
-def merged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_valid(klines: DataFrame, lines: DataFrame) -> DataFrame:
     """Rows of valid JSON and CSV files in one layout, with their precedence key."""
-    js = valid_rows(kline_rows(spark, data_dir)).select(
+    js = valid_rows(klines).select(
         "symbol", "ts", F.lit(0).alias("fmt"), F.col("file_path").alias("source_path"),
         F.col("rec_no").alias("source_row"), *BAR_VALUES[:5],
         F.col("quote_volume").alias("amount"), "taker_buy_volume")
-    cs = valid_rows(csv_rows(spark, data_dir)).select(
+    cs = valid_rows(lines).select(
         "symbol", "ts", F.lit(1).alias("fmt"), F.col("file_path").alias("source_path"),
         F.col("line_no").alias("source_row"), *BAR_VALUES, F.lit(None).cast("double").alias("taker_buy_volume"))
     return js.unionByName(cs)
 
 
-def deduped_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merged bars of valid files, one per (symbol, ts), with the kept row's source and copy count."""
-    return dedup_last(merged_rows(spark, data_dir), ["symbol", "ts"], ["fmt", "source_path", "source_row"],
+def merged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the valid files of both tables."""
+    return merge_valid(kline_rows(spark, data_dir), csv_rows(spark, data_dir))
+
+
+def last_copies(rows: DataFrame) -> DataFrame:
+    """One merged row per (symbol, ts), the last by format, path and position, with its source and copy count."""
+    return dedup_last(rows, ["symbol", "ts"], ["fmt", "source_path", "source_row"],
                       list(BAR_VALUES) + ["taker_buy_volume"])
 
 
+def deduped_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    return last_copies(merged_rows(spark, data_dir))
+
+
 def dedup_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge JSON and CSV bars; per (symbol, ts) keep the last by format, path and position."""
     return deduped_bars(spark, data_dir).select(
         "symbol", "ts", *BAR_VALUES, "source_path", "source_row", F.col("copies").cast("long"))
 
 
-def segmented_bars(spark: SparkSession, data_dir: str, price_jump_threshold: float = 0.10,
-                   min_segment_len: int = 512, illiquid_threshold: int | None = None,
+def segmented_bars(bars: DataFrame, price_jump_threshold: float = 0.10, illiquid_threshold: int | None = None,
                    stagnant_threshold: int | None = None) -> DataFrame:
-    bars = materialize(deduped_bars(spark, data_dir).drop("copies", "fmt", "source_path", "source_row"))
+    """Deduplicated bars with the number and length of the segment that each belongs to."""
     return materialize(split_on_breaks(
         number_rows(bars, ["symbol"], ["ts"]), ["symbol"], jump_threshold=price_jump_threshold,
         illiquid_k=illiquid_threshold, stagnant_k=stagnant_threshold, min_segment_len=1))
@@ -97,19 +105,29 @@ def segmented_bars(spark: SparkSession, data_dir: str, price_jump_threshold: flo
 
 def build_clean_dataset(spark: SparkSession, data_dir: str, price_jump_threshold: float = 0.10,
                         min_segment_len: int = 512, illiquid_threshold: int | None = None,
-                        stagnant_threshold: int | None = None) -> DataFrame:
-    """The whole cleaning job as one plan: merged, deduplicated bars of segments long enough to keep."""
-    seg = segmented_bars(spark, data_dir, price_jump_threshold, min_segment_len, illiquid_threshold,
-                         stagnant_threshold)
-    return seg.where(F.col("segment_len") >= min_segment_len).select(
-        "symbol", "ts", *BAR_VALUES, "taker_buy_volume", "segment_id")
+                        stagnant_threshold: int | None = None, output_dir: str | None = None) -> DataFrame:
+    """The whole cleaning job: merged, deduplicated bars of segments long enough to keep.
+
+    Writes three tables and returns the first as read back: ``bars`` partitioned by symbol, ``files`` with the
+    verdict on every input file, and ``totals`` with the copies removed and the rows written.
+    """
+    folder = job_folder(spark, "clean_dataset", output_dir)
+    write_table(scan_candle_tree(spark, data_dir), f"{folder}/files")
+    merged = materialize(deduped_bars(spark, data_dir).drop("fmt", "source_path", "source_row"))
+    seg = segmented_bars(merged.drop("copies"), price_jump_threshold, illiquid_threshold, stagnant_threshold)
+    bars = write_table(seg.where(F.col("segment_len") >= min_segment_len).select(
+        "symbol", "ts", *BAR_VALUES, "taker_buy_volume", "segment_id"), f"{folder}/bars", partition_by="symbol")
+    write_table(merged.agg(F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).alias("duplicates_removed"),
+                           F.lit(bars.count()).alias("rows_written")), f"{folder}/totals")
+    return bars
 
 
 def clean_dataset_report(spark: SparkSession, data_dir: str, price_jump_threshold: float = 0.10,
                          min_segment_len: int = 512) -> DataFrame:
     """Per symbol: rows read, duplicates removed, bars, segments found and kept, rows kept."""
     rows_in = merged_rows(spark, data_dir).groupBy("symbol").agg(F.count(F.lit(1)).alias("rows_in"))
-    seg = segmented_bars(spark, data_dir, price_jump_threshold, min_segment_len)
+    bars = materialize(deduped_bars(spark, data_dir).drop("copies", "fmt", "source_path", "source_row"))
+    seg = segmented_bars(bars, price_jump_threshold)
     per_segment = seg.groupBy("symbol", "segment_id").agg(F.count(F.lit(1)).alias("len"))
     per_symbol = per_segment.groupBy("symbol").agg(
         F.sum("len").alias("bars"),
@@ -124,12 +142,25 @@ def clean_dataset_report(spark: SparkSession, data_dir: str, price_jump_threshol
         F.col("rows_kept").cast("long"))
 
 
-def run_clean_job(spark: SparkSession, data_dir: str, output_dir: str, **params) -> DataFrame:
-    """Write the clean table partitioned by symbol (replacing earlier output) and report rows read back."""
-    clean = build_clean_dataset(spark, data_dir, **params)
-    clean.write.mode("overwrite").partitionBy("symbol").parquet(output_dir)
-    back = spark.read.schema(clean.schema).parquet(output_dir)
-    return back.groupBy("symbol").agg(F.count(F.lit(1)).alias("n_rows"))
+def import_candle_files(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
+    """Read every kline dump (``.json``) and candle export (``.csv``) below a folder into one bar table.
+
+    Writes ``bars``, one row per symbol and time by the rules of :func:`dedup_candles`, and ``skipped``, the files
+    left out whole, each with a reason.  Returns the bars as read back.
+    """
+    target = job_folder(spark, "import_candle_files", output_dir)
+    klines = materialize(parse_kline_records(read_kline_json(spark, folder)))
+    lines = materialize(parse_candle_lines(read_candle_csv_files(spark, folder)))
+    rows = klines.select("file_path", "ts", *BAR_VALUES[:5], "bad").unionByName(
+        lines.select("file_path", "ts", *BAR_VALUES[:5], "bad"))
+    no_price = F.greatest(*[F.col(c).isNull() for c in BAR_VALUES[:5]])
+    unread = F.col("ts").isNull() & F.coalesce(*[F.col(c) for c in BAR_VALUES[:5]]).isNull()
+    reason = (F.when(F.max(unread), "holds records that cannot be read").when(F.max(no_price), "unreadable price or volume")
+              .otherwise("record without a time"))
+    write_table(rows.where("bad").groupBy("file_path").agg(F.count(F.lit(1)).alias("bad_rows"), reason.alias("reason")),
+                f"{target}/skipped")
+    return write_table(last_copies(merge_valid(klines, lines)).select(
+        "symbol", "ts", *BAR_VALUES, "source_path", F.col("copies").cast("long")), f"{target}/bars")
 
 
 def fill_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

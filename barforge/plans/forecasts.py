@@ -286,7 +286,7 @@ def serve_forecast_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     out = out.withColumn("status", status).withColumn(
         "forecast_id", F.when(F.col("status") == "ok", F.col("forecast_id")))
     out = out.join(responses, on="forecast_id", how="left")
-    return out.select("request_id", "status", "forecast_id", *NEST_COLUMNS[2:])
+    return materialize(out.select("request_id", "status", "forecast_id", *NEST_COLUMNS[2:]))
 
 
 def _backtest_pairs(t: ForecastTables) -> DataFrame:

@@ -7,10 +7,10 @@ may use exponent notation.  Cells that do not parse become NULL.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barforge.functions.parsing import file_stem, parse_number, parse_time_text
+from barforge.functions.parsing import file_stem, parse_number, parse_time_text, path_below
 
 NUMBER_COLUMNS = ("open", "high", "low", "close", "volume", "amount")
 TIME_TEXT_COLUMNS = ("timestamps_text", "timestamp_text", "date_text")
@@ -18,27 +18,26 @@ TIME_TEXT_COLUMNS = ("timestamps_text", "timestamp_text", "date_text")
 TIME_HEADERS = ("timestamps", "timestamp", "date")
 
 
-def read_candle_csv_files(spark: SparkSession, path: str, recursive: bool = True) -> DataFrame:
-    """Read headed candle CSV files into the line layout of ``candle_files``.
+def read_candle_csv_files(spark: SparkSession, folder: str, max_columns: int = 32) -> DataFrame:
+    """Read the headed candle exports below a folder, at any depth, into the line layout of ``candle_files``.
 
-    Every cell is read as text (no inference).  A file is read whole, so
-    ``line_no`` is the exact 0-based data line within its file and columns are
-    matched by the file's own header, whatever their order.
+    Every cell is read as text and columns are matched by each file's own header, whatever their order, among its
+    first ``max_columns`` columns.  ``file_path`` is the path below the folder; a file is read by one task from
+    front to back, so ``line_no`` grows along its lines.
     """
-    files = (spark.read.option("wholetext", True).option("recursiveFileLookup", recursive)
-             .option("pathGlobFilter", "*.csv").text(path)
-             .select(F.col("_metadata.file_path").alias("file_path"),
-                     F.split(F.regexp_replace("value", "\r", ""), "\n").alias("lines")))
-    files = files.select("file_path", F.split(F.element_at("lines", 1), ",").alias("header"),
-                         F.slice("lines", 2, 1 << 30).alias("lines"))
-    lines = (files.select("file_path", "header", F.posexplode("lines").alias("line_no", "line"))
-             .where(F.length("line") > 0))
-    cells = F.map_from_arrays(F.col("header"), F.split("line", ",", -1))
-    return lines.select(
-        "file_path", F.col("line_no").cast("long"),
-        *[F.try_element_at(cells, F.lit(h)).alias(t) for h, t in zip(TIME_HEADERS, TIME_TEXT_COLUMNS)],
-        *[F.try_element_at(cells, F.lit(c)).alias(c) for c in NUMBER_COLUMNS],
-    )
+    cells = [f"c{i}" for i in range(max_columns)]
+    lines = (spark.read.schema(", ".join(f"{c} string" for c in cells)).option("multiLine", True)
+             .option("escape", '"').option("recursiveFileLookup", True).option("pathGlobFilter", "*.csv").csv(folder)
+             .select(path_below(folder).alias("file_path"), F.monotonically_increasing_id().alias("line_no"),
+                     F.array(*cells).alias("cells")))
+    headers = lines.groupBy("file_path").agg(F.min(F.struct("line_no", "cells")).alias("_h"))
+    lines = lines.join(headers, "file_path").where(F.col("line_no") > F.col("_h.line_no"))
+
+    def cell(name: str) -> Column:
+        return F.get("cells", F.array_position("_h.cells", F.lit(name)).cast("int") - 1)
+
+    return lines.select("file_path", "line_no", *[cell(h).alias(t) for h, t in zip(TIME_HEADERS, TIME_TEXT_COLUMNS)],
+                        *[cell(c).alias(c) for c in NUMBER_COLUMNS])
 
 
 def parse_candle_lines(raw: DataFrame) -> DataFrame:

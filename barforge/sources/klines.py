@@ -11,9 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from barforge.functions.parsing import epoch_millis_to_ts, file_stem, parse_number
+from barforge.functions.parsing import epoch_millis_to_ts, file_stem, parse_number, path_below
 
 PRICE_COLUMNS = ("open", "high", "low", "close", "volume")
 
@@ -22,30 +22,27 @@ KLINE_JSON_FIELDS = (
     "openTime", "timestamp", "closeTime", "open", "high", "low", "close", "volume",
     "quoteAssetVolume", "takerBuyBaseAssetVolume", "takerBuyQuoteAssetVolume", "numberOfTrades",
 )
-KLINE_JSON_SCHEMA = ArrayType(StructType([StructField(f, StringType()) for f in KLINE_JSON_FIELDS]))
+KLINE_JSON_SCHEMA = StructType([StructField(f, StringType()) for f in KLINE_JSON_FIELDS])
 
 
-def read_kline_json(spark: SparkSession, path: str, recursive: bool = True) -> DataFrame:
-    """Read kline JSON array files into the record layout of ``kline_records``.
+def read_kline_json(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the kline dumps below a folder, at any depth, into the record layout of ``kline_records``.
 
-    Each file is read whole as text, parsed with an explicit all-text schema and
-    exploded with its array position, so ``rec_no`` is the record's place in its
-    file.  Files that are not a JSON array yield no records.
+    ``file_path`` is the path below the folder.  A dump is read by one task from front to back, so ``rec_no``
+    grows along its records.  A file that is no JSON array of records gives one record of NULLs.
     """
-    text = (spark.read.option("wholetext", True).option("recursiveFileLookup", recursive)
-            .option("pathGlobFilter", "*.json").text(path)
-            .select(F.col("_metadata.file_path").alias("file_path"), F.col("value")))
-    records = text.select("file_path", F.posexplode(F.from_json("value", KLINE_JSON_SCHEMA)).alias("rec_no", "r"))
+    records = (spark.read.schema(KLINE_JSON_SCHEMA).option("multiLine", True).option("recursiveFileLookup", True)
+               .option("pathGlobFilter", "*.json").json(folder))
     return records.select(
-        "file_path", F.col("rec_no").cast("long"),
-        F.col("r.openTime").try_cast("long").alias("open_time"),
-        F.col("r.timestamp").try_cast("long").alias("alt_time_ms"),
-        F.col("r.closeTime").try_cast("long").alias("close_time"),
-        *[F.col(f"r.{c}").alias(c) for c in PRICE_COLUMNS],
-        F.col("r.quoteAssetVolume").alias("quote_volume"),
-        F.col("r.takerBuyBaseAssetVolume").alias("taker_buy_base_volume"),
-        F.col("r.takerBuyQuoteAssetVolume").alias("taker_buy_quote_volume"),
-        F.col("r.numberOfTrades").try_cast("long").alias("trade_count"),
+        path_below(folder).alias("file_path"), F.monotonically_increasing_id().alias("rec_no"),
+        F.col("openTime").try_cast("long").alias("open_time"),
+        F.col("timestamp").try_cast("long").alias("alt_time_ms"),
+        F.col("closeTime").try_cast("long").alias("close_time"),
+        *PRICE_COLUMNS,
+        F.col("quoteAssetVolume").alias("quote_volume"),
+        F.col("takerBuyBaseAssetVolume").alias("taker_buy_base_volume"),
+        F.col("takerBuyQuoteAssetVolume").alias("taker_buy_quote_volume"),
+        F.col("numberOfTrades").try_cast("long").alias("trade_count"),
     )
 
 
