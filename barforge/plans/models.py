@@ -8,16 +8,17 @@ driver, never bars or windows.
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barforge.operators import models as md
-from barforge.operators.forecast import bars_up_to
 from barforge.operators.indicators import candle_features
 from barforge.operators.labels import label_reversals as apply_labels
 from barforge.operators.labels import with_peaks
 from barforge.operators.metrics import roc_auc
-from barforge.operators.series import BLOCK
+from barforge.operators.series import BLOCK, block_window, core_rows, with_halo
 from barforge.operators.windows import md5_u64
 from barforge.plans.features import HOLDOUT_TRAIN, numbered_bars
 from barforge.plans.forecasts import ForecastTables, future_steps
@@ -27,10 +28,12 @@ from barforge.sources.tables import read_table, table_path
 CLASSIFIER_FEATURES = ("taker_ratio", "vol_ratio", "upper_wick_ratio", "overextension", "atr_pct")
 EPOCHS = (1, 2, 5, 10, 20)
 SEED = 42
+MIN_CONTEXT = 30
+REGIME_BARS = 60
 
 
 def _tokens(spark: SparkSession, data_dir: str):
-    """Numbered bars and their tokens under a tokenizer fitted on all bars ."""
+    """Numbered bars and their tokens under a tokenizer fitted on all bars."""
     bars = numbered_bars(spark, data_dir)
     changes = materialize(md.bar_changes(bars))
     return bars, materialize(md.encode_bars(md.fit_tokenizer(changes), changes))
@@ -48,6 +51,41 @@ def fit_token_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return md.transition_model(tokens)
 
 
+def evaluate_token_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out loss of next-token predictions per head: plain frequencies, history, and history with regime.
+
+    The first 80 % of each symbol's bars train tokenizer and counts, the rest is scored (mean negative natural log
+    of the probability given to the token that came).  The regime of a bar is the direction of the close over the
+    last 60 bars and whether its moves were larger than the training mean.  Counts are smoothed by one.
+    """
+    changes = materialize(md.bar_changes(numbered_bars(spark, data_dir)))
+    sizes = changes.groupBy("symbol").agg(F.floor((F.max("rn") + 1) * F.lit(HOLDOUT_TRAIN)).alias("_cut"))
+    changes = changes.join(sizes, "symbol").withColumn("train", F.col("rn") < F.col("_cut"))
+    model = md.fit_tokenizer(changes.where("train"))
+    size = float(changes.where("train").agg(F.avg(F.abs("d_close"))).first()[0] or 0.0)
+    w = block_window(["symbol"])
+    past = w.rowsBetween(-REGIME_BARS, -1)
+    regime = ((F.sum("d_close").over(past) > 0).cast("int") * 2 + (F.avg(F.abs("d_close")).over(past) > size).cast("int"))
+    pairs = core_rows(with_halo(md.encode_bars(model, changes), before=REGIME_BARS, after=0).select(
+        "*", F.lag("s1").over(w).alias("prev"), regime.alias("regime"))).where(F.col("prev").isNotNull())
+
+    def case(name: str, head: str, token: str, *context: str):
+        return F.struct(F.lit(name).alias("model"), F.lit(head).alias("head"), F.col(token).alias("token"),
+                        F.array(*[F.col(c) for c in context]).cast("array<int>").alias("context"))
+
+    cases = F.explode(F.array(
+        case("frequencies", "s1", "s1"), case("frequencies", "s2", "s2"),
+        case("history", "s1", "s1", "prev"), case("history", "s2", "s2", "prev", "s1"),
+        case("history_regime", "s1", "s1", "prev", "regime"), case("history_regime", "s2", "s2", "prev", "s1", "regime")))
+    counts = pairs.select("train", cases.alias("c")).groupBy("c.model", "c.head", "c.context", "c.token").agg(
+        F.count_if("train").alias("seen"), F.count_if(~F.col("train")).alias("held_out"))
+    total = F.sum("seen").over(Window.partitionBy("model", "head", "context"))
+    codes = F.when(F.col("head") == "s1", 1 << md.COARSE_BITS).otherwise(1 << md.FINE_BITS)
+    scored = counts.withColumn("loss", -F.log((F.col("seen") + 1) / (total + codes)) * F.col("held_out"))
+    return scored.groupBy("model", "head").agg(
+        F.sum("held_out").alias("n_tokens"), F.try_divide(F.sum("loss"), F.sum("held_out")).alias("mean_loss"))
+
+
 def _classifier_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     bars = numbered_bars(spark, data_dir)
     feats = candle_features(bars, ["symbol"]).drop(BLOCK)
@@ -99,62 +137,93 @@ def score_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return md.positive_probability(best[4], latest).select("symbol", F.col("ts").alias("bar_time"), "prob")
 
 
-def forecast_paths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sample token paths for every forecast job from the token model and decode them to scaled bars.
+def cumulative(probs: list[float], temperature: float = 1.0, top_k: int = 0, top_p: float = 1.0) -> list[float]:
+    """Running totals of next-token probabilities after temperature, top-k and nucleus filtering.
 
-    Each (job, sample, step) draws its coarse then fine token from the
-    transition table with a uniform number hashed from (seed, job, sample,
-    step, head), so paths repeat exactly whatever the partitioning.  The model
-    table (at most 576 rows) is inlined as map literals.
+    Tokens outside the ``top_k`` likeliest (0: all), or outside the likeliest that together first reach ``top_p``,
+    get no share.  A temperature under 1 favours likely tokens.
+    """
+    weights = [p ** (1.0 / temperature) for p in probs]
+    total, mass = sum(weights), 0.0
+    kept = [0.0] * len(weights)
+    for rank, i in enumerate(sorted(range(len(weights)), key=lambda i: (-weights[i], i))):
+        if rank and (mass >= top_p or (top_k and rank >= top_k)):
+            break
+        kept[i] = weights[i] / total
+        mass += kept[i]
+    return [min(x / mass, 1.0) for x in accumulate(kept)]
+
+
+class _PathSampler:
+    """Token paths of every forecast job, drawn from a model that saw no bar after any backtest's context.
+
+    Tokenizer, token model and code means are fitted on bars up to the earliest context end of a backtest.  Every
+    path starts from the last bar of its own context, for request jobs the request's own candles.  Jobs with fewer
+    than ``MIN_CONTEXT`` context bars get no path.
     """
-    bars, tokens = _tokens(spark, data_dir)
-    table = md.transition_model(tokens).orderBy("head", "context", "token").collect()
-    cdfs: dict[tuple[str, int], list[float]] = {}
-    for r in table:
-        cdfs.setdefault((r.head, r.context), []).append(r.prob)
-    for key, probs in cdfs.items():
-        running, acc = [], 0.0
-        for p in probs:
-            acc += p
-            running.append(acc)
-        cdfs[key] = running
-
-    def cdf_map(head: str):
-        items = [x for (h, c), v in sorted(cdfs.items()) if h == head
-                 for x in (F.lit(c), F.array(*[F.lit(p) for p in v]))]
-        return F.create_map(*items)
-
-    coarse, fine = cdf_map("s1"), cdf_map("s2")
-    n1 = 1 << md.COARSE_BITS
-    jobs = read_table(spark, data_dir, "forecast_jobs").select("forecast_id", "symbol", "context_end", "pred_len",
-                                                               "sample_count")
-    probed = bars_up_to(bars, jobs, "forecast_id", "context_end")
-    last_tok = tokens.select("symbol", F.col("rn").alias("_last_rn"), F.col("s1").alias("start_s1"))
-    starts = (probed.withColumn("_last_rn", F.col("bars_upto") - 1).join(last_tok, on=["symbol", "_last_rn"], how="left")
-              .fillna(0, ["start_s1"]))
-    samples = starts.withColumn("sample_id", F.explode(F.sequence(F.lit(0), F.col("sample_count") - 1)))
-
-    def draw(cdf, context, step, head):
-        u = md5_u64(F.lit(SEED), F.col("forecast_id"), F.col("sample_id"), step, F.lit(head)).cast("double") / F.lit(
-            2.0 ** 64)
-        arr = F.element_at(cdf, context)
-        return F.coalesce(F.array_position(F.transform(arr, lambda c: c >= u), True) - 1, F.size(arr) - 1).cast("int")
-
-    def advance(acc, step):
-        s1 = draw(coarse, acc["prev"], step, "s1")
-        s2 = draw(fine, acc["prev"] * n1 + s1, step, "s2")
-        return F.struct(s1.alias("prev"), F.array_append(acc["path"], F.struct(s1.alias("s1"), s2.alias("s2"))).alias("path"))
-
-    start = F.struct(F.col("start_s1").alias("prev"),
-                     F.array().cast("array<struct<s1:int,s2:int>>").alias("path"))
-    paths = samples.withColumn("_p", F.aggregate(F.sequence(F.lit(0), F.col("pred_len") - 1), start, advance))
-    out = paths.select("forecast_id", "sample_id", F.posexplode("_p.path").alias("step", "t"))
-    book = md.codebook(tokens).select(F.col("s1").alias("_s1"), F.col("s2").alias("_s2"), "mean_bar")
-    decoded = out.join(book, (out["t.s1"] == book["_s1"]) & (out["t.s2"] == book["_s2"]), "left")
-    return decoded.select("forecast_id", F.col("sample_id").cast("int"), F.col("step").cast("int"),
-                          F.col("t.s1").alias("s1"), F.col("t.s2").alias("s2"),
-                          *[F.coalesce(F.col("mean_bar")[i], F.lit(0.0)).alias(f"z_{c}")
-                            for i, c in enumerate(md.TOKEN_CHANNELS)])
+
+    def __init__(self, spark: SparkSession, data_dir: str):
+        self.tables = ForecastTables(spark, data_dir)
+        contexts = self.tables.contexts.where(F.col("n_bars") >= MIN_CONTEXT)
+        backtests = self.tables.jobs.where(F.col("request_id").isNull()).select("forecast_id")
+        ends = contexts.join(backtests, "forecast_id", "left_semi").groupBy("forecast_id").agg(F.max("ts").alias("end"))
+        first_end = ends.agg(F.min("end").alias("end"))
+        changes = materialize(md.bar_changes(numbered_bars(spark, data_dir)))
+        limit = first_end.first()["end"]
+        if limit is not None:
+            changes = changes.where(F.col("ts") <= F.lit(limit))
+        model = md.fit_tokenizer(changes)
+        self.tokens = materialize(md.encode_bars(model, changes))
+        last_two = contexts.where(F.col("pos") >= F.col("n_bars") - 2).withColumn("rn", F.col("pos").cast("long"))
+        self.starts = md.encode_bars(model, md.bar_changes(last_two, ["forecast_id"])).select(
+            "forecast_id", F.col("s1").alias("start_s1"))
+
+    def paths(self, temperature: float, top_k: int, top_p: float) -> DataFrame:
+        """Draw coarse then fine tokens step by step and decode them to scaled bars.
+
+        Every draw hashes (seed, job, sample, step, head) to a uniform number, so paths repeat exactly whatever the
+        partitioning.  The model table (at most 576 rows) is inlined as map literals.
+        """
+        probs: dict[tuple[str, int], list[float]] = {}
+        for r in md.transition_model(self.tokens).orderBy("head", "context", "token").collect():
+            probs.setdefault((r.head, r.context), []).append(r.prob)
+
+        def cdf_map(head: str):
+            return F.create_map(*[x for (h, c), v in sorted(probs.items()) if h == head for x in (
+                F.lit(c), F.array(*[F.lit(p) for p in cumulative(v, temperature, top_k, top_p)]))])
+
+        coarse, fine = cdf_map("s1"), cdf_map("s2")
+        n1 = 1 << md.COARSE_BITS
+        jobs = self.tables.jobs.select("forecast_id", "pred_len", "sample_count")
+        samples = jobs.join(self.starts, "forecast_id").withColumn(
+            "sample_id", F.explode(F.sequence(F.lit(0), F.col("sample_count") - 1)))
+
+        def draw(cdf, context, step, head):
+            u = md5_u64(F.lit(SEED), F.col("forecast_id"), F.col("sample_id"), step, F.lit(head)).cast("double") / F.lit(
+                2.0 ** 64)
+            arr = F.element_at(cdf, context)
+            return F.coalesce(F.nullif(F.array_position(F.transform(arr, lambda c: c > u), True), F.lit(0)) - 1,
+                              F.size(arr) - 1).cast("int")
+
+        def advance(acc, step):
+            s1 = draw(coarse, acc["prev"], step, "s1")
+            s2 = draw(fine, acc["prev"] * n1 + s1, step, "s2")
+            return F.struct(s1.alias("prev"),
+                            F.array_append(acc["path"], F.struct(s1.alias("s1"), s2.alias("s2"))).alias("path"))
+
+        start = F.struct(F.col("start_s1").alias("prev"), F.array().cast("array<struct<s1:int,s2:int>>").alias("path"))
+        drawn = samples.withColumn("_p", F.aggregate(F.sequence(F.lit(0), F.col("pred_len") - 1), start, advance))
+        out = drawn.select("forecast_id", "sample_id", F.posexplode("_p.path").alias("step", "t")).select(
+            "forecast_id", F.col("sample_id").cast("int"), F.col("step").cast("int"), "t.s1", "t.s2")
+        decoded = out.join(md.codebook(self.tokens).select("s1", "s2", "mean_bar"), ["s1", "s2"], "left")
+        return decoded.select("forecast_id", "sample_id", "step", "s1", "s2", *[
+            F.coalesce(F.col("mean_bar")[i], F.lit(0.0)).alias(f"z_{c}") for i, c in enumerate(md.TOKEN_CHANNELS)])
+
+
+def forecast_paths(spark: SparkSession, data_dir: str, temperature: float = 1.0, top_k: int = 0,
+                   top_p: float = 0.9) -> DataFrame:
+    """Sampled token paths of every forecast job, decoded to scaled bars."""
+    return _PathSampler(spark, data_dir).paths(temperature, top_k, top_p)
 
 
 def _scaler_stats(tokens: DataFrame) -> dict[str, tuple[float, float]]:
@@ -164,7 +233,8 @@ def _scaler_stats(tokens: DataFrame) -> dict[str, tuple[float, float]]:
     return {c: (float(row[f"m_{c}"] or 0.0), float(row[f"s_{c}"] or 1.0)) for c in md.TOKEN_CHANNELS}
 
 
-def forecast_candles(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_candles(spark: SparkSession, data_dir: str, temperature: float = 1.0, top_k: int = 0,
+                     top_p: float = 0.9) -> DataFrame:
     """Whole forecasting job with the token model in the loop, reduced to one candle path per job.
 
     Sampled token paths are decoded to standardised log changes, mapped back
@@ -172,14 +242,12 @@ def forecast_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     close into candles (highs and lows repaired to contain open and close) and
     averaged over samples per step.
     """
-    bars, tokens = _tokens(spark, data_dir)
-    scale = _scaler_stats(tokens)
-    paths = forecast_paths(spark, data_dir)
-    d = paths.select("forecast_id", "sample_id", "step", *[
+    sampler = _PathSampler(spark, data_dir)
+    scale = _scaler_stats(sampler.tokens)
+    d = sampler.paths(temperature, top_k, top_p).select("forecast_id", "sample_id", "step", *[
         (F.col(f"z_{c}") * F.lit(scale[c][1]) + F.lit(scale[c][0])).alias(f"d_{c}") for c in md.TOKEN_CHANNELS])
-    jobs = read_table(spark, data_dir, "forecast_jobs").select("forecast_id", "symbol", "context_end", "pred_len",
-                                                               "timeframe")
-    last = ForecastTables(spark, data_dir).stats.select(
+    jobs = sampler.tables.jobs.select("forecast_id", "symbol", "context_end", "pred_len", "timeframe")
+    last = sampler.tables.stats.select(
         "forecast_id", F.col("last.close").alias("last_close"), F.col("last.volume").alias("last_volume"))
     d = d.join(last, on="forecast_id", how="inner")
     upto = Window.partitionBy("forecast_id", "sample_id").orderBy("step").rowsBetween(Window.unboundedPreceding, 0)

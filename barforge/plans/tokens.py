@@ -5,12 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from barforge.operators import candle_codes as codes
 from barforge.operators import tokens as tk
+from barforge.operators.scaling import hard_clip
 from barforge.operators.series import number_rows
+from barforge.operators.windows import split_by_fractions
+from barforge.plans.features import HOLDOUT_TRAIN, numbered_bars
+from barforge.session import job_folder, materialize, write_table
 from barforge.sources.tables import read_table
 
 TOKEN_WINDOW = 32
 ID_BUCKET = 4096
+CANDLE_WINDOW = 512
+CHANNELS = ("open", "high", "low", "close", "volume", "amount")
 TOP_K = 5
 TOP_P = 0.9
 SEED = 42
@@ -76,3 +83,29 @@ def next_token_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     targets = came.select("context_id", F.lit("s1").alias("head"), F.col("next_s1").alias("target"), rising).unionByName(
         came.select("context_id", F.lit("s2").alias("head"), F.col("next_s2").alias("target"), rising))
     return token_cross_entropy(read_table(spark, data_dir, "token_logits"), targets)
+
+
+def scaled_parts(spark: SparkSession, data_dir: str, window: int = CANDLE_WINDOW, clip: float = 5.0) -> DataFrame:
+    """Bars with their holdout part and ``z``, the six channels scaled within windows of that part.
+
+    Windows follow each other from the start of a part; the last may be shorter.
+    """
+    bars = split_by_fractions(numbered_bars(spark, data_dir), [("train", HOLDOUT_TRAIN)], "test")
+    cut = F.floor(F.col("n").cast("double") * F.lit(HOLDOUT_TRAIN))
+    at = F.when(F.col("split") == "train", F.col("rn")).otherwise(F.col("rn") - cut)
+    w = Window.partitionBy("symbol", "split", "_window")
+    z = [hard_clip((F.col(c) - F.avg(c).over(w)) / (F.stddev_pop(c).over(w) + F.lit(1e-5)), clip) for c in CHANNELS]
+    return bars.withColumn("_window", F.floor(at / window)).select("symbol", "ts", "split", F.array(*z).alias("z"))
+
+
+def tokenize_candles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Learn one candle tokenizer on all training parts, save and load it, and tokenize the held-out bars.
+
+    Writes ``encoder``, ``decoder`` and ``tokens``, and returns the last: two tokens a bar and the scaled bars that
+    the first one and both decode to.
+    """
+    folder = job_folder(spark, "tokenize_candles", output_dir)
+    scaled = materialize(scaled_parts(spark, data_dir))
+    codes.save_codes(spark, codes.fit_codes(scaled.where(F.col("split") == "train")), folder)
+    held_out = scaled.where(F.col("split") == "test").drop("split")
+    return write_table(codes.tokenize(held_out, codes.load_codes(spark, folder)), f"{folder}/tokens")
