@@ -19,8 +19,8 @@ from barforge.operators.labels import label_reversals as apply_labels
 from barforge.operators.labels import with_peaks
 from barforge.operators.metrics import roc_auc
 from barforge.operators.series import BLOCK, block_window, core_rows, with_halo
-from barforge.operators.windows import md5_u64
-from barforge.plans.features import HOLDOUT_TRAIN, numbered_bars
+from barforge.operators.windows import md5_u64, split_by_fractions
+from barforge.plans.features import HOLDOUT_TRAIN, TRAIN_FRACTION, VAL_FRACTION, numbered_bars
 from barforge.plans.forecasts import ForecastTables, future_steps
 from barforge.session import materialize, path_exists, source_stamp
 from barforge.sources.tables import read_table, table_path
@@ -29,6 +29,7 @@ CLASSIFIER_FEATURES = ("taker_ratio", "vol_ratio", "upper_wick_ratio", "overexte
 EPOCHS = (1, 2, 5, 10, 20)
 SEED = 42
 MIN_CONTEXT = 30
+SCORE_BARS = 400
 REGIME_BARS = 60
 
 
@@ -90,30 +91,33 @@ def _classifier_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     bars = numbered_bars(spark, data_dir)
     feats = candle_features(bars, ["symbol"]).drop(BLOCK)
     labelled = apply_labels(with_peaks(feats, ["symbol"])).drop(BLOCK)
-    cut = F.floor(F.col("n").cast("double") * F.lit(HOLDOUT_TRAIN))
-    rows = labelled.select("symbol", "ts", "rn", "n", *CLASSIFIER_FEATURES, F.col("label").cast("double").alias("label"),
-                           F.when(F.col("rn") < cut, F.lit("train")).otherwise(F.lit("test")).alias("split"))
+    parts = split_by_fractions(labelled, [("train", TRAIN_FRACTION), ("val", TRAIN_FRACTION + VAL_FRACTION)], "test")
+    rows = parts.select("symbol", "ts", *CLASSIFIER_FEATURES, F.col("label").cast("double").alias("label"), "split")
     return materialize(rows.dropna(subset=list(CLASSIFIER_FEATURES)))
 
 
+def _quality(model, rows: DataFrame) -> tuple[float, float, float]:
+    """Precision, recall and F1 of a fitted classifier at probability 0.5."""
+    hit, true = F.col("prob") >= 0.5, F.col("label") == 1
+    n = md.positive_probability(model, rows).agg(F.count_if(hit & true).alias("tp"), F.count_if(hit & ~true).alias("fp"),
+                                                 F.count_if(~hit & true).alias("fn")).first()
+    precision = n.tp / (n.tp + n.fp) if n.tp + n.fp else 0.0
+    recall = n.tp / (n.tp + n.fn) if n.tp + n.fn else 0.0
+    return precision, recall, 2 * precision * recall / (precision + recall) if precision + recall else 0.0
+
+
 def _fit_epochs(rows: DataFrame):
+    """Fit one classifier per epoch budget; the best has the highest F1 on the validation part.
+
+    Returns ``(epochs, precision, recall, f1, model)`` per budget, measured on the test part, which plays no role in
+    the choice, and the best of them.
+    """
     train = md.class_weights(rows.where(F.col("split") == "train"))
-    test = rows.where(F.col("split") == "test")
-    results = []
-    for epochs in EPOCHS:
-        model = md.fit_classifier(train, CLASSIFIER_FEATURES, epochs)
-        scored = md.positive_probability(model, test)
-        stats = scored.agg(
-            F.count_if((F.col("prob") >= 0.5) & (F.col("label") == 1)).alias("tp"),
-            F.count_if((F.col("prob") >= 0.5) & (F.col("label") != 1)).alias("fp"),
-            F.count_if((F.col("prob") < 0.5) & (F.col("label") == 1)).alias("fn")).first()
-        tp, fp, fn = stats["tp"], stats["fp"], stats["fn"]
-        precision = tp / (tp + fp) if tp + fp else 0.0
-        recall = tp / (tp + fn) if tp + fn else 0.0
-        f1 = 2 * precision * recall / (precision + recall) if precision + recall else 0.0
-        results.append((epochs, precision, recall, f1, model))
-    best = max(results, key=lambda r: (r[3], r[0]))
-    return results, best
+    val, test = rows.where(F.col("split") == "val"), rows.where(F.col("split") == "test")
+    fitted = [(epochs, md.fit_classifier(train, CLASSIFIER_FEATURES, epochs)) for epochs in EPOCHS]
+    best = max(fitted, key=lambda f: (_quality(f[1], val)[2], f[0]))[0]
+    results = [(epochs, *_quality(model, test), model) for epochs, model in fitted]
+    return results, next(r for r in results if r[0] == best)
 
 
 def fit_reversal_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,12 +133,19 @@ def fit_reversal_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
-def score_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Probability of a top reversal at the latest bar of every symbol, from the best fitted classifier."""
-    rows = _classifier_rows(spark, data_dir)
-    _, best = _fit_epochs(rows)
-    latest = rows.where(F.col("rn") == F.col("n") - 1)
-    return md.positive_probability(best[4], latest).select("symbol", F.col("ts").alias("bar_time"), "prob")
+def score_windows(spark: SparkSession, data_dir: str, window: int = SCORE_BARS) -> DataFrame:
+    """Probability of a top reversal at the last bar of every symbol, from exactly its last ``window`` bars.
+
+    A symbol with fewer bars gets a ``reason`` and no probability.
+    """
+    bars = numbered_bars(spark, data_dir)
+    last = bars.where((F.col("n") >= window) & (F.col("rn") >= F.col("n") - window)).withColumns(
+        {"rn": F.col("rn") - (F.col("n") - window), "n": F.lit(window).cast("long")})
+    latest = candle_features(last, ["symbol"]).where(F.col("rn") == window - 1)
+    scored = md.positive_probability(best_classifier(spark, data_dir), latest).select("symbol", "prob")
+    ends = bars.where(F.col("rn") == F.col("n") - 1).select("symbol", F.col("ts").alias("bar_time"), "n")
+    return ends.join(scored, "symbol", "left").select(
+        "symbol", "bar_time", "prob", F.when(F.col("n") < window, F.lit(f"fewer than {window} bars")).alias("reason"))
 
 
 def cumulative(probs: list[float], temperature: float = 1.0, top_k: int = 0, top_p: float = 1.0) -> list[float]:
@@ -265,9 +276,9 @@ def forecast_candles(spark: SparkSession, data_dir: str, temperature: float = 1.
 
 
 def train_reversal_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whole classifier job: label, build examples once, fit per epoch budget, pick the best by F1, evaluate.
+    """Whole classifier job: label, build examples once, fit per epoch budget, pick the best by validation F1, evaluate.
 
-    One row per epoch budget with holdout precision, recall, F1 and exact AUC,
+    One row per epoch budget with test precision, recall, F1 and exact AUC,
     the chosen budget marked ``best``.
     """
     rows = _classifier_rows(spark, data_dir)
@@ -284,12 +295,12 @@ def train_reversal_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def best_classifier(spark: SparkSession, data_dir: str):
-    """The classifier with the best holdout F1, fitted on the folder's bars."""
+    """The classifier with the best validation F1, fitted on the folder's bars."""
     _, best = _fit_epochs(_classifier_rows(spark, data_dir))
     return best[4]
 
 
-def serve_signal_requests(spark: SparkSession, data_dir: str, window: int = 400) -> DataFrame:
+def serve_signal_requests(spark: SparkSession, data_dir: str, window: int = SCORE_BARS) -> DataFrame:
     """Signal service over the request log: validate, take the last ``window`` candles, score, decide.
 
     Each valid request's candles form their own series; the labeller features

@@ -43,3 +43,28 @@ def test_forecast_candles_are_whole(spark, sf001):
     bad = out.where((F.col("high") < F.greatest("open", "close")) | (F.col("low") > F.least("open", "close"))
                     | (F.col("volume") < 0) | F.col("ts").isNull())
     assert out.count() > 0 and bad.count() == 0
+
+
+def test_scores_use_the_last_bars_only(spark, sf001):
+    rows = {r.symbol: r for r in models.score_windows(spark, sf001).collect()}
+    sizes = {r.symbol: r["count"] for r in split_holdout(spark, sf001).groupBy("symbol").count().collect()}
+    assert set(rows) == set(sizes)
+    for symbol, n in sizes.items():
+        assert (rows[symbol].prob is None) == (n < 400) == (rows[symbol].reason is not None)
+
+
+def test_later_bars_change_no_forecast(spark, sf001, tmp_path):
+    """Prices after the earliest backtest's context are made up; its forecast must stay."""
+    jobs = spark.read.parquet(f"{sf001}/forecast_jobs.parquet").where("request_id IS NULL")
+    before = models.forecast_candles(spark, sf001)
+    first = before.join(jobs, "forecast_id", "left_semi").join(
+        jobs.select("forecast_id", "context_end"), "forecast_id").orderBy("context_end", "forecast_id").first()
+    later = F.timestamp_millis(F.coalesce("open_time", "alt_time_ms")) > F.lit(first.context_end).cast("timestamp")
+    klines = spark.read.parquet(f"{sf001}/kline_records.parquet")
+    klines.withColumns({c: F.when(later, F.lit("7.5")).otherwise(F.col(c)) for c in ("open", "high", "low", "close")}
+                       ).write.parquet(str(tmp_path / "kline_records.parquet"))
+    for name in ("forecast_jobs", "forecast_draws", "candle_requests"):
+        (tmp_path / f"{name}.parquet").symlink_to(f"{sf001}/{name}.parquet")
+    after = models.forecast_candles(spark, str(tmp_path))
+    mine = [sorted(tuple(r) for r in t.where(F.col("forecast_id") == first.forecast_id).collect()) for t in (before, after)]
+    assert mine[0] and mine[0] == mine[1]
