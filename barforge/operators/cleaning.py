@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barforge.operators.series import running_totals
@@ -78,11 +78,41 @@ def resample(bars: DataFrame, size_ms: int, keys: Sequence[str] = ("symbol",), o
     )
 
 
+QUARTILES = (0.25, 0.5, 0.75)
+VALUE_BUCKETS = 4096  # per doubling of a value
+
+
+def exact_quartiles(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Interpolated quartiles ``_q`` of ``value`` per key, by rank, so that no task holds all values of a key.
+
+    Equal values are counted first and ranked within narrow ranges of values; only the table of ranges is ordered
+    per key.  Keys without a value give no row.
+    """
+    keys = list(keys)
+    v = F.col("value")
+    bucket = F.signum(v) * F.floor((F.log2(F.abs(v)) + 1100) * VALUE_BUCKETS)
+    counted = (values.where(v.isNotNull()).groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("_c"))
+               .withColumn("_b", F.when(v == 0, F.lit(0.0)).otherwise(bucket).cast("long")))
+    of_key = Window.partitionBy(*keys)
+    buckets = counted.groupBy(*keys, "_b").agg(F.sum("_c").alias("_n")).select(
+        *keys, "_b", F.sum("_n").over(of_key).alias("_all"),
+        (F.sum("_n").over(of_key.orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)) - F.col("_n")).alias("_before"))
+    inside = Window.partitionBy(*keys, "_b").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = counted.join(buckets, [*keys, "_b"]).withColumn("_upto", F.col("_before") + F.sum("_c").over(inside))
+    picks = []
+    for q in QUARTILES:
+        at = (F.col("_all") - 1) * F.lit(q)
+        low, high = (F.min(F.when(F.col("_upto") > rank, v)) for rank in (F.floor(at), F.ceil(at)))
+        share = F.max(at - F.floor(at))
+        picks.append(low * (1 - share) + high * share)
+    return ranked.groupBy(*keys).agg(F.array(*picks).alias("_q"))
+
+
 def profile(bars: DataFrame, columns: Sequence[str], keys: Sequence[str] = ("symbol",),
             exact: bool = True, accuracy: int = 100_000) -> DataFrame:
     """Per key and column: n, missing, mean, sample std, min, quartiles, max, time range.
 
-    ``exact`` quartiles interpolate between order statistics; otherwise a
+    ``exact`` quartiles interpolate between order statistics found by rank; otherwise a
     bounded-memory sketch (relative rank error ``1/accuracy``) returns column
     values, which keeps a very long series from being held in one buffer.
     """
@@ -90,21 +120,20 @@ def profile(bars: DataFrame, columns: Sequence[str], keys: Sequence[str] = ("sym
     long = bars.select(*keys, "ts", F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in columns])).alias("_c"))
     long = long.select(*keys, "ts", "_c.column_name", "_c.value")
-    if exact:
-        quart = F.percentile("value", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    else:
-        quart = F.percentile_approx("value", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.lit(accuracy))
+    sketch = F.percentile_approx("value", F.array(*[F.lit(q) for q in QUARTILES]), F.lit(accuracy)).alias("_q")
     stats = long.groupBy(*keys, "column_name").agg(
         F.count("value").alias("n"),
         F.count_if(F.col("value").isNull()).alias("missing"),
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"),
         F.min("value").alias("min"),
-        quart.alias("_q"),
+        *([] if exact else [sketch]),
         F.max("value").alias("max"),
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
     )
+    if exact:
+        stats = stats.join(exact_quartiles(long, [*keys, "column_name"]), [*keys, "column_name"], "left")
     return stats.select(
         *keys, "column_name", F.col("n").cast("long"), F.col("missing").cast("long"), "mean",
         F.when(F.col("n") >= 2, F.col("std")).alias("std"), "min",

@@ -46,19 +46,6 @@ def chunk_rows(numbered: DataFrame, length: int, step: int | None = None, rn: st
         "pos", (r - F.col("window_start")).cast("int"))
 
 
-def expand_windows(anchors: DataFrame, keys: Sequence[str], start: Column, length: Column,
-                   offset_name: str = "pos") -> DataFrame:
-    """One row per anchor and offset ``0 .. length-1`` with ``rn = start + offset``."""
-    return (anchors.withColumn(offset_name, F.explode(F.sequence(F.lit(0), length - 1)))
-            .withColumn("rn", (start + F.col(offset_name)).cast("long")))
-
-
-def gather_rows(expanded: DataFrame, numbered: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Attach bar columns to expanded window rows by an equi-join on ``(keys, rn)``."""
-    bars = numbered.select(*keys, "rn", *columns)
-    return expanded.join(bars, on=list(keys) + ["rn"], how="inner")
-
-
 def md5_u64(*parts: Column) -> Column:
     """The first 16 hex digits of the MD5 of ``'|'``-joined text, as an unsigned 64-bit value.
 

@@ -13,7 +13,7 @@ from barforge.functions.parsing import parse_number, parse_time_text
 from barforge.operators import forecast as fc
 from barforge.operators import metrics as m
 from barforge.operators import tokens as tk
-from barforge.operators.cleaning import fill_forward_backward
+from barforge.operators.cleaning import exact_quartiles, fill_forward_backward
 from barforge.operators.indicators import with_atr
 from barforge.operators.labels import label_reversals, with_peaks
 from barforge.operators.segments import run_lengths, split_on_breaks, with_previous_close
@@ -262,3 +262,14 @@ def test_models_are_compared_job_by_job(spark):
                          spark.createDataFrame(jobs, "forecast_id long, latest_close double, model string, scaling string, aggregation string"))
     rows = [tuple(r) for r in got.collect()]
     assert rows == [("hv", "logreturn", "mean", 2, pytest.approx((0.5 + 10) / 2), pytest.approx((3 + 5) / 2), 50.0, 50.0)]
+
+
+def test_exact_quartiles_by_rank(spark):
+    import numpy as np
+
+    values = {"mixed": [-3.5, 0.0, 0.0, 1e-9, 2.0, 2.0, 2.0, 5.0, 1e12], "one": [4.0], "close": [1 + i / 1e7 for i in range(50)]}
+    rows = [(k, v) for k, vs in values.items() for v in vs] + [("mixed", None), ("none", None)]
+    got = {r.k: r["_q"] for r in exact_quartiles(spark.createDataFrame(rows, "k string, value double"), ["k"]).collect()}
+    assert set(got) == set(values)
+    for k, vs in values.items():
+        assert got[k] == pytest.approx(np.quantile(vs, [0.25, 0.5, 0.75]), rel=1e-12)
