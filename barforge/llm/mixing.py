@@ -9,7 +9,6 @@ permutation per pass, and slots and blocks are joined by index.
 
 from __future__ import annotations
 
-from bisect import bisect
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
