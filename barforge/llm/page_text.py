@@ -4,6 +4,9 @@ Every element's subtree is hashed; Spark counts on how many pages of a host
 each hash occurs, and subtrees that recur on many of them are deleted as
 template.  Elements that say what they are (menus, adverts, forms and so on)
 go in any case, and an article, where a page marks one, is its main text.
+Within articles a subtree counts once per different article text, so a box
+that a site repeats in its articles goes and the paragraphs of an article that
+is published many times stay.
 """
 
 from __future__ import annotations
@@ -36,6 +39,9 @@ DROPPED_NAMES = frozenset(
     "cookies disqus menu modal nav navbar navigation newsletter notice popup promo search share sidebar social sponsor "
     "sponsored subscribe".split())
 MAIN = ("article", "main")
+INSIDE = 0x9E3779B97F4A7C15
+# Elements that mean something only within their list or table, which is compared as a whole.
+ITEMS = frozenset("caption dd dt li tbody td tfoot th thead tr".split())
 
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*+)>|<[!?/][^>]*>""", re.S)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -130,10 +136,39 @@ def parse(html: str) -> Page:
     return Page(elements, pieces)
 
 
-def template_candidates(page: Page) -> set[int]:
-    """Hashes of subtrees that could be template: outside marked main text, with text, and less than half of the page's."""
-    return {e.digest.intdigest() - (1 << 63) for e in page.elements[1:]
-            if not e.dropped and not e.main and 0 < 2 * e.chars < page.elements[0].chars}
+def _key(e: Element) -> int:
+    """Hash of a subtree as a signed long; the same subtree has another one within marked main text."""
+    return (e.digest.intdigest() ^ (INSIDE if e.main else 0)) - (1 << 63)
+
+
+def template_candidates(page: Page) -> tuple[list[int], list[int | None], list[int]]:
+    """Hashes of subtrees that could be template, the article text that each is part of, and all article texts.
+
+    Outside marked main text (no article) these are subtrees with text, but less than half of the page's.  Within it
+    they are whole blocks; words set off within a sentence and single items of lists and tables are not compared.
+    """
+    elements, texts = page.elements, {}
+    article = [0] * len(elements)
+    for i, e in enumerate(elements):
+        article[i] = i if e.main and e.tag in MAIN else article[e.parent] if i else 0
+    for i, text in page.pieces:
+        a = article[i]
+        if text and a and not elements[i].dropped:
+            words = "".join(text.split())
+            while a:
+                texts.setdefault(a, xxhash.xxh64()).update(words)
+                a = article[elements[a].parent]
+    names = {a: t.intdigest() - (1 << 63) for a, t in texts.items()}
+    found = {}
+    for i, e in enumerate(elements[1:], 1):
+        if e.dropped or not e.chars:
+            continue
+        if not e.main:
+            if 2 * e.chars < elements[0].chars:
+                found[_key(e), None] = True
+        elif (around := article[e.parent]) in names and e.tag in BLOCKS and e.tag not in ITEMS:
+            found[_key(e), names[around]] = True
+    return [k for k, _ in found], [a for _, a in found], sorted(set(names.values()))
 
 
 def main_text(page: Page, template: set[int]) -> str:
@@ -141,7 +176,7 @@ def main_text(page: Page, template: set[int]) -> str:
     elements = page.elements
     gone = [False] * len(elements)
     for i, e in enumerate(elements):
-        gone[i] = e.dropped or (i > 0 and gone[e.parent]) or (not e.main and bool(template) and e.digest.intdigest() - (1 << 63) in template)
+        gone[i] = e.dropped or (i > 0 and gone[e.parent]) or (bool(template) and _key(e) in template)
     marked = any(e.main for e in elements)
     blocks, block = [], []
     for i, text in [*page.pieces, (0, None)]:
@@ -158,7 +193,8 @@ def extract_pages(pages: DataFrame, min_pages: int = 10, min_share: float = 0.2)
     """``page_id, url, text`` of every page.
 
     A subtree is template when it occurs on at least ``min_pages`` pages of its
-    host and on ``min_share`` of them.  White space within a block becomes one
+    host and on ``min_share`` of them; within marked articles, when it occurs in
+    as many different article texts and that share of them.  White space within a block becomes one
     space.  Null or empty html gives an empty text; pages with a null url count
     as one host; rows that repeat a ``page_id`` are pages of their own with the
     same templates deleted.
@@ -166,18 +202,27 @@ def extract_pages(pages: DataFrame, min_pages: int = 10, min_share: float = 0.2)
     host = F.lower(F.coalesce(F.regexp_extract("url", r"^[a-zA-Z]+://([^/?#]+)", 1), F.lit("")))
     rows = pages.select("page_id", "url", "html", host.alias("host"))
 
+    longs = pa.list_(pa.int64())
+
     def subtrees(batches):
         for batch in batches:
-            found = [sorted(template_candidates(parse(h))) if h else [] for h in batch.column(2).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(found, pa.list_(pa.int64()))],
-                                             ["page_id", "host", "subtrees"])
-
-    hashed = materialize(rows.select("page_id", "host", "html").mapInArrow(subtrees, "page_id long, host string, subtrees array<long>"))
-    seen = hashed.select("page_id", "host", F.explode("subtrees").alias("subtree"))
-    sizes = rows.groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
-    template = seen.groupBy("host", "subtree").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_pages).join(
-        sizes, "host").where(F.col("n") >= min_share * F.col("pages")).select("host", "subtree")
-    per_page = seen.join(template, ["host", "subtree"]).groupBy("page_id").agg(F.collect_set("subtree").alias("template"))
+            found = [template_candidates(parse(h)) if h else ([], [], []) for h in batch.column(2).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *[pa.array([f[i] for f in found], longs) for i in range(3)]],
+                                             ["page_id", "host", "subtrees", "within", "articles"])
+
+    hashed = materialize(rows.select("page_id", "host", "html").mapInArrow(
+        subtrees, "page_id long, host string, subtrees array<long>, within array<long>, articles array<long>"))
+    seen = hashed.select("host", F.explode(F.arrays_zip("subtrees", "within")).alias("s")).groupBy(
+        "host", F.col("s.subtrees").alias("subtree"), F.col("s.within").alias("article")).agg(F.count(F.lit(1)).alias("n"))
+    # Copies of an article count once, pages one by one.
+    counts = seen.groupBy("host", "subtree", F.col("article").isNotNull().alias("inside")).agg(
+        F.sum(F.when(F.col("article").isNull(), F.col("n")).otherwise(1)).alias("n")).where(F.col("n") >= min_pages)
+    sizes = rows.groupBy("host").agg(F.count(F.lit(1)).alias("total")).withColumn("inside", F.lit(False)).unionByName(
+        hashed.select("host", F.explode("articles").alias("article")).distinct().groupBy("host").agg(
+            F.count(F.lit(1)).alias("total")).withColumn("inside", F.lit(True)))
+    template = materialize(counts.join(sizes, ["host", "inside"]).where(F.col("n") >= min_share * F.col("total")).select("host", "subtree"))
+    per_page = hashed.select("page_id", "host", F.explode("subtrees").alias("subtree")).join(template, ["host", "subtree"]).groupBy(
+        "page_id").agg(F.collect_set("subtree").alias("template"))
 
     def extract(batches):
         for batch in batches:

@@ -169,6 +169,17 @@ def test_recurring_subtrees_go_unless_they_are_the_content(spark):
     assert got[103] == "The same story on every page of this host."
 
 
+def test_boxes_repeated_in_articles_go_and_copied_articles_stay(spark):
+    """Made-up hosts: one puts the same box into every article, one publishes a single article on many pages."""
+    page = "<body><div>Top</div><article><h1>%s</h1><p>It is <b>new</b>.</p>%s</article></body>"
+    box = "<div><p>Read more of our stories every day</p><ul><li>Join us</li></ul></div>"
+    pages = [(i, "http://site.example/%d" % i, page % (f"Story {i}", f"<p>Words of {i}</p><ul><li>Yes</li><li>{i}</li></ul>{box}")) for i in range(30)]
+    pages += [(100 + i, "http://copies.example/%d" % i, page % ("Same", f"<p>One story</p>{box}") + f"<p>Page {i}</p>") for i in range(30)]
+    got = {r.page_id: r.text for r in page_text.extract_pages(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert got[3] == "Story 3\nWords of 3\nYes\n3"
+    assert got[103] == "Same\nIt is new.\nOne story\nRead more of our stories every day\nJoin us"
+
+
 def test_pages_keep_their_articles(spark, sf001):
     pages = read_table(spark, sf001, "pages")
     got = {r.page_id: r.text for r in page_text.extract_pages(pages).collect()}
