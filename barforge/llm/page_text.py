@@ -51,12 +51,19 @@ GAP = re.compile(r"\s+")
 
 @dataclass
 class Element:
+    """``named``: its names mark it as no main text; ``chars``, ``shown``, ``wrapped``: length of all its text, of
+    that outside ``DROPPED`` elements, and of the part of this that lies in blocks within it."""
+
     tag: str
     parent: int
-    dropped: bool
-    main: bool
+    dropped: bool = False
+    main: bool = False
+    named: bool = False
+    holds_main: bool = False
     digest: xxhash.xxh64 = field(default_factory=xxhash.xxh64)
     chars: int = 0
+    shown: int = 0
+    wrapped: int = 0
 
 
 @dataclass
@@ -72,9 +79,14 @@ def _says_dropped(attributes: str) -> bool:
                for part in re.split(r"[\s_-]+", (m[1] or m[2] or m[3] or "").lower()))
 
 
+def _wraps_main_text(e: Element, page: Element) -> bool:
+    """Whether an element is a frame around the main text, as in ``class="has-sidebar"``, whatever its names say."""
+    return e.holds_main or 2 * e.wrapped > page.shown
+
+
 def parse(html: str) -> Page:
     """Elements and texts of a page; unclosed and misplaced tags are borne as browsers do."""
-    elements, pieces, stack, at = [Element("", -1, False, False)], [], [0], 0
+    elements, pieces, stack, at = [Element("", -1)], [], [0], 0
 
     def close(depth: int) -> None:
         while len(stack) > depth:
@@ -84,12 +96,17 @@ def parse(html: str) -> Page:
             parent = elements[child.parent]
             parent.digest.update(child.digest.digest())
             parent.chars += child.chars
+            if child.tag not in DROPPED:
+                parent.shown += child.shown
+                parent.wrapped += child.shown if child.tag in BLOCKS else child.wrapped
+                parent.holds_main |= child.holds_main or child.tag in MAIN and not child.named
 
     def add(text: str) -> None:
         if text:
             own = elements[stack[-1]]
             own.digest.update(text)
             own.chars += len(text)
+            own.shown += len(text)
             pieces.append((stack[-1], text))
 
     end = len(html)
@@ -124,15 +141,18 @@ def parse(html: str) -> Page:
             pieces.append((stack[-1], " "))
         if tag in VOID:
             continue
-        above = elements[stack[-1]]
-        dropped = above.dropped or tag in DROPPED or tag == "header" and not above.main or _says_dropped(m[3]) and tag not in ("html", "body", *MAIN)
-        elements.append(Element(tag, stack[-1], dropped, above.main or tag in MAIN and not dropped))
+        elements.append(Element(tag, stack[-1], named=_says_dropped(m[3])))
         elements[-1].digest.update(tag)
         stack.append(len(elements) - 1)
         if tag in RAW:
             stop = re.compile(rf"</{tag}\b", re.I).search(html, at)
             at = stop.start() if stop else end
     close(1)
+    for e in elements[1:]:
+        above = elements[e.parent]
+        e.dropped = (above.dropped or e.tag in DROPPED or e.tag == "header" and not above.main
+                     or e.named and e.tag not in ("html", "body", *MAIN) and not _wraps_main_text(e, elements[0]))
+        e.main = above.main or e.tag in MAIN and not e.dropped
     return Page(elements, pieces)
 
 

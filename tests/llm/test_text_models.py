@@ -180,6 +180,15 @@ def test_boxes_repeated_in_articles_go_and_copied_articles_stay(spark):
     assert got[103] == "Same\nIt is new.\nOne story\nRead more of our stories every day\nJoin us"
 
 
+def test_frames_named_after_a_part_keep_the_main_text():
+    """Made-up pages whose outer element is named after the menu or sidebar that it holds."""
+    side, story = '<div class="sidebar"><p>Menu</p></div>', "<h1>Head</h1><p>The story is longer than the menu.</p>"
+    comments = '<div id="comments"><article class="comment"><p>Nice!</p></article></div>'
+    for page in (f'<div class="content-sidebar-wrap"><article>{story}{comments}</article>{side}</div>',
+                 f'<div class="has-sidebar"><main>{story}</main>{side}</div>', f'<div class="has-sidebar">{side}{story}</div>'):
+        assert page_text.main_text(page_text.parse(f"<body>{page}</body>"), set()) == "Head\nThe story is longer than the menu."
+
+
 def test_pages_keep_their_articles(spark, sf001):
     pages = read_table(spark, sf001, "pages")
     got = {r.page_id: r.text for r in page_text.extract_pages(pages).collect()}
