@@ -82,6 +82,13 @@ def codebook(tokens: DataFrame) -> DataFrame:
     return agg.select("s1", "s2", F.col("n").cast("long"), F.array(*[F.col(f"m{i}") for i in range(dims)]).alias("mean_bar"))
 
 
+def token_pairs(tokens: DataFrame, keys: Sequence[str] = ("symbol",)) -> DataFrame:
+    """Every bar with ``prev_s1``, the coarse token of the bar right before it, null where there is none."""
+    w = block_window(keys)
+    before = F.when(F.lag("rn").over(w) == F.col("rn") - 1, F.lag("s1").over(w))
+    return core_rows(with_halo(tokens, before=1, after=0).select("*", before.alias("prev_s1")))
+
+
 def transition_model(tokens: DataFrame, keys: Sequence[str] = ("symbol",), coarse_bits: int = COARSE_BITS,
                      fine_bits: int = FINE_BITS) -> DataFrame:
     """Add-one smoothed next-token probabilities within each series.
@@ -90,13 +97,10 @@ def transition_model(tokens: DataFrame, keys: Sequence[str] = ("symbol",), coars
     previous s1 * 2^coarse_bits + s1.  Every context and token of the code
     space appears, so unseen transitions keep a non-zero probability.
     """
-    halo = with_halo(tokens, before=1, after=0)
-    w = block_window(keys)
-    pairs = core_rows(halo.select("*", F.lag("s1").over(w).alias("_p1"), F.lag("rn").over(w).alias("_prn")))
-    pairs = pairs.where(F.col("_p1").isNotNull() & (F.col("_prn") == F.col("rn") - 1))
+    pairs = token_pairs(tokens, keys).where(F.col("prev_s1").isNotNull())
     n1, n2 = 1 << coarse_bits, 1 << fine_bits
-    coarse = pairs.groupBy(F.col("_p1").alias("context"), F.col("s1").alias("token")).count()
-    fine = pairs.groupBy((F.col("_p1") * n1 + F.col("s1")).alias("context"), F.col("s2").alias("token")).count()
+    coarse = pairs.groupBy(F.col("prev_s1").alias("context"), F.col("s1").alias("token")).count()
+    fine = pairs.groupBy((F.col("prev_s1") * n1 + F.col("s1")).alias("context"), F.col("s2").alias("token")).count()
     spark = tokens.sparkSession
     space1 = (spark.range(n1 * n1).select((F.col("id") / n1).cast("int").alias("context"),
                                            (F.col("id") % n1).cast("int").alias("token")))

@@ -8,8 +8,11 @@ driver, never bars or windows.
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import accumulate
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -31,6 +34,8 @@ SEED = 42
 MIN_CONTEXT = 30
 SCORE_BARS = 400
 REGIME_BARS = 60
+TOKENIZERS = 4
+LATEST = (1 << 63) - 2
 
 
 def _tokens(spark: SparkSession, data_dir: str):
@@ -166,69 +171,103 @@ def cumulative(probs: list[float], temperature: float = 1.0, top_k: int = 0, top
 
 
 class _PathSampler:
-    """Token paths of every forecast job, drawn from a model that saw no bar after any backtest's context.
+    """Token paths of every forecast job, each drawn from a model of all bars up to the end of the job's own context.
 
-    Tokenizer, token model and code means are fitted on bars up to the earliest context end of a backtest.  Every
-    path starts from the last bar of its own context, for request jobs the request's own candles.  Jobs with fewer
-    than ``MIN_CONTEXT`` context bars get no path.
+    Signs and scales of the tokenizer come from a few cut-off dates, each job taking the last one at or before its
+    end.  Transitions and code means are counted per time range between the jobs' ends and added up to each end.
+    Every path starts from the last bar of its own context, for request jobs the request's own candles.  Jobs with
+    fewer than ``MIN_CONTEXT`` context bars, or fewer bars than that before their end, get no path.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.tables = ForecastTables(spark, data_dir)
         contexts = self.tables.contexts.where(F.col("n_bars") >= MIN_CONTEXT)
-        backtests = self.tables.jobs.where(F.col("request_id").isNull()).select("forecast_id")
-        ends = contexts.join(backtests, "forecast_id", "left_semi").groupBy("forecast_id").agg(F.max("ts").alias("end"))
-        first_end = ends.agg(F.min("end").alias("end"))
-        changes = materialize(md.bar_changes(numbered_bars(spark, data_dir)))
-        limit = first_end.first()["end"]
-        if limit is not None:
-            changes = changes.where(F.col("ts") <= F.lit(limit))
-        model = md.fit_tokenizer(changes)
-        self.tokens = materialize(md.encode_bars(model, changes))
+        changes = materialize(md.bar_changes(numbered_bars(spark, data_dir)).withColumn("at", F.unix_micros("ts")))
+        enough = changes.select("at").orderBy("at").limit(MIN_CONTEXT).agg(F.max("at")).first()[0] or 0
+        ends = materialize(contexts.groupBy("forecast_id").agg(F.unix_micros(F.max("ts")).alias("end")).where(F.col("end") >= enough))
+        self.ends = np.array([r.end for r in ends.select("end").distinct().orderBy("end").toLocalIterator()], np.int64)
+        cuts = sorted({int(self.ends[i * len(self.ends) // TOKENIZERS]) for i in range(TOKENIZERS)}) if len(self.ends) else [LATEST]
+        self.bounds = [*cuts, LATEST + 1]
         last_two = contexts.where(F.col("pos") >= F.col("n_bars") - 2).withColumn("rn", F.col("pos").cast("long"))
-        self.starts = md.encode_bars(model, md.bar_changes(last_two, ["forecast_id"])).select(
-            "forecast_id", F.col("s1").alias("start_s1"))
+        last = materialize(md.bar_changes(last_two, ["forecast_id"]).join(ends, "forecast_id"))
+        tokens, starts = [], []
+        for cut, (begin, until) in enumerate(zip(self.bounds, self.bounds[1:])):
+            model = md.fit_tokenizer(changes.where(F.col("at") <= begin))
+            tokens.append(md.encode_bars(model, changes.where(F.col("at") < until)).withColumn("cut", F.lit(cut)))
+            scale = {name: F.array(*[F.lit(float(x)) for x in values])
+                     for name, values in (("center", model.stages[1].mean), ("spread", model.stages[1].std))}
+            starts.append(md.encode_bars(model, last.where((F.col("end") >= begin) & (F.col("end") < until))).select(
+                "forecast_id", "end", F.col("s1").alias("start_s1"), *[v.alias(k) for k, v in scale.items()]))
+        self.tokens = materialize(reduce(DataFrame.unionByName, tokens))
+        self.starts = materialize(reduce(DataFrame.unionByName, starts))
+
+    def _models(self, temperature: float, top_k: int, top_p: float) -> DataFrame:
+        """Per job end: running totals of next-token probabilities per context, and the mean bar of every code."""
+        ends, bounds, n1, n2 = self.ends, self.bounds, 1 << md.COARSE_BITS, 1 << md.FINE_BITS
+        dims = len(md.TOKEN_CHANNELS)
+
+        def next_end(at: pd.Series) -> pd.Series:
+            return pd.Series(np.append(ends, LATEST)[np.searchsorted(ends, at)])
+
+        counts = md.token_pairs(self.tokens, ["cut", "symbol"]).groupBy(
+            "cut", F.pandas_udf(next_end, "long")("at").alias("end"), "prev_s1", "s1", "s2").agg(
+            F.count(F.lit(1)).alias("n"), F.array(*[F.sum(F.col("z")[i]) for i in range(dims)]).alias("z"))
+
+        def add_up(rows: pd.DataFrame) -> pd.DataFrame:
+            cut = int(rows["cut"].iloc[0])
+            pairs, codes, sums, out = np.zeros((n1, n1, n2)), np.zeros((n1, n2)), np.zeros((n1, n2, dims)), []
+            ranges = dict(list(rows.groupby("end")))
+            for end in sorted({*ends[(ends >= bounds[cut]) & (ends < bounds[cut + 1])].tolist(), *ranges}):
+                if end in ranges:
+                    own = ranges[end]
+                    s1, s2, n = own["s1"].to_numpy(), own["s2"].to_numpy(), own["n"].to_numpy()
+                    np.add.at(codes, (s1, s2), n)
+                    np.add.at(sums, (s1, s2), np.stack(own["z"]))
+                    known = own["prev_s1"].notna().to_numpy()
+                    np.add.at(pairs, (own["prev_s1"][known].astype(int), s1[known], s2[known]), n[known])
+                if not bounds[cut] <= end < bounds[cut + 1]:
+                    continue
+                coarse, fine = pairs.sum(axis=2) + 1, pairs.reshape(n1 * n1, n2) + 1
+                totals = [[cumulative(p, temperature, top_k, top_p) for p in (c / c.sum(axis=1, keepdims=True)).tolist()]
+                          for c in (coarse, fine)]
+                means = (sums / np.maximum(codes, 1)[..., None]).reshape(-1, dims)
+                out.append((end, *totals, means.tolist()))
+            return pd.DataFrame(out, columns=["end", "coarse", "fine", "means"])
+
+        return counts.groupBy("cut").applyInPandas(
+            add_up, "end long, coarse array<array<double>>, fine array<array<double>>, means array<array<double>>")
 
     def paths(self, temperature: float, top_k: int, top_p: float) -> DataFrame:
         """Draw coarse then fine tokens step by step and decode them to scaled bars.
 
         Every draw hashes (seed, job, sample, step, head) to a uniform number, so paths repeat exactly whatever the
-        partitioning.  The model table (at most 576 rows) is inlined as map literals.
+        partitioning.
         """
-        probs: dict[tuple[str, int], list[float]] = {}
-        for r in md.transition_model(self.tokens).orderBy("head", "context", "token").collect():
-            probs.setdefault((r.head, r.context), []).append(r.prob)
-
-        def cdf_map(head: str):
-            return F.create_map(*[x for (h, c), v in sorted(probs.items()) if h == head for x in (
-                F.lit(c), F.array(*[F.lit(p) for p in cumulative(v, temperature, top_k, top_p)]))])
-
-        coarse, fine = cdf_map("s1"), cdf_map("s2")
-        n1 = 1 << md.COARSE_BITS
+        n1, n2 = 1 << md.COARSE_BITS, 1 << md.FINE_BITS
         jobs = self.tables.jobs.select("forecast_id", "pred_len", "sample_count")
-        samples = jobs.join(self.starts, "forecast_id").withColumn(
+        models = materialize(self._models(temperature, top_k, top_p))
+        samples = jobs.join(self.starts, "forecast_id").join(models, "end").withColumn(
             "sample_id", F.explode(F.sequence(F.lit(0), F.col("sample_count") - 1)))
 
         def draw(cdf, context, step, head):
             u = md5_u64(F.lit(SEED), F.col("forecast_id"), F.col("sample_id"), step, F.lit(head)).cast("double") / F.lit(
                 2.0 ** 64)
-            arr = F.element_at(cdf, context)
+            arr = F.get(cdf, context)
             return F.coalesce(F.nullif(F.array_position(F.transform(arr, lambda c: c > u), True), F.lit(0)) - 1,
                               F.size(arr) - 1).cast("int")
 
         def advance(acc, step):
-            s1 = draw(coarse, acc["prev"], step, "s1")
-            s2 = draw(fine, acc["prev"] * n1 + s1, step, "s2")
+            s1 = draw(F.col("coarse"), acc["prev"], step, "s1")
+            s2 = draw(F.col("fine"), acc["prev"] * n1 + s1, step, "s2")
             return F.struct(s1.alias("prev"),
                             F.array_append(acc["path"], F.struct(s1.alias("s1"), s2.alias("s2"))).alias("path"))
 
         start = F.struct(F.col("start_s1").alias("prev"), F.array().cast("array<struct<s1:int,s2:int>>").alias("path"))
         drawn = samples.withColumn("_p", F.aggregate(F.sequence(F.lit(0), F.col("pred_len") - 1), start, advance))
-        out = drawn.select("forecast_id", "sample_id", F.posexplode("_p.path").alias("step", "t")).select(
-            "forecast_id", F.col("sample_id").cast("int"), F.col("step").cast("int"), "t.s1", "t.s2")
-        decoded = out.join(md.codebook(self.tokens).select("s1", "s2", "mean_bar"), ["s1", "s2"], "left")
-        return decoded.select("forecast_id", "sample_id", "step", "s1", "s2", *[
-            F.coalesce(F.col("mean_bar")[i], F.lit(0.0)).alias(f"z_{c}") for i, c in enumerate(md.TOKEN_CHANNELS)])
+        out = drawn.select("forecast_id", "sample_id", "means", F.posexplode("_p.path").alias("step", "t"))
+        bar = F.get("means", F.col("t.s1") * n2 + F.col("t.s2"))
+        return out.select("forecast_id", F.col("sample_id").cast("int"), F.col("step").cast("int"), "t.s1", "t.s2", *[
+            bar[i].alias(f"z_{c}") for i, c in enumerate(md.TOKEN_CHANNELS)])
 
 
 def forecast_paths(spark: SparkSession, data_dir: str, temperature: float = 1.0, top_k: int = 0,
@@ -237,13 +276,6 @@ def forecast_paths(spark: SparkSession, data_dir: str, temperature: float = 1.0,
     return _PathSampler(spark, data_dir).paths(temperature, top_k, top_p)
 
 
-def _scaler_stats(tokens: DataFrame) -> dict[str, tuple[float, float]]:
-    """Mean and sample deviation of each log-change channel (the tokenizer's standardisation)."""
-    row = tokens.agg(*[F.avg(f"d_{c}").alias(f"m_{c}") for c in md.TOKEN_CHANNELS],
-                     *[F.stddev_samp(f"d_{c}").alias(f"s_{c}") for c in md.TOKEN_CHANNELS]).first()
-    return {c: (float(row[f"m_{c}"] or 0.0), float(row[f"s_{c}"] or 1.0)) for c in md.TOKEN_CHANNELS}
-
-
 def forecast_candles(spark: SparkSession, data_dir: str, temperature: float = 1.0, top_k: int = 0,
                      top_p: float = 0.9) -> DataFrame:
     """Whole forecasting job with the token model in the loop, reduced to one candle path per job.
@@ -254,9 +286,8 @@ def forecast_candles(spark: SparkSession, data_dir: str, temperature: float = 1.
     averaged over samples per step.
     """
     sampler = _PathSampler(spark, data_dir)
-    scale = _scaler_stats(sampler.tokens)
-    d = sampler.paths(temperature, top_k, top_p).select("forecast_id", "sample_id", "step", *[
-        (F.col(f"z_{c}") * F.lit(scale[c][1]) + F.lit(scale[c][0])).alias(f"d_{c}") for c in md.TOKEN_CHANNELS])
+    d = sampler.paths(temperature, top_k, top_p).join(sampler.starts, "forecast_id").select("forecast_id", "sample_id", "step", *[
+        (F.col(f"z_{c}") * F.col("spread")[i] + F.col("center")[i]).alias(f"d_{c}") for i, c in enumerate(md.TOKEN_CHANNELS)])
     jobs = sampler.tables.jobs.select("forecast_id", "symbol", "context_end", "pred_len", "timeframe")
     last = sampler.tables.stats.select(
         "forecast_id", F.col("last.close").alias("last_close"), F.col("last.volume").alias("last_volume"))

@@ -68,3 +68,16 @@ def test_later_bars_change_no_forecast(spark, sf001, tmp_path):
     after = models.forecast_candles(spark, str(tmp_path))
     mine = [sorted(tuple(r) for r in t.where(F.col("forecast_id") == first.forecast_id).collect()) for t in (before, after)]
     assert mine[0] and mine[0] == mine[1]
+
+
+def test_every_forecast_learns_from_all_bars_before_it(spark, sf001):
+    """Code means and transitions of each job's model add up to the bars at or before the job's end."""
+    sampler = models._PathSampler(spark, sf001)
+    ends = [r.end for r in sampler.starts.select("end").distinct().orderBy("end").collect()]
+    at = np.sort([r["at"] for r in sampler.tokens.where(F.col("cut") == len(sampler.bounds) - 2).select("at").collect()])
+    last = sampler._models(1.0, 0, 1.0).where(F.col("end") == ends[-1]).first()
+    own = sampler.tokens.where((F.col("cut") == len(sampler.bounds) - 2) & (F.col("at") <= ends[-1]))
+    assert own.count() == np.searchsorted(at, ends[-1], "right") > 2 * np.searchsorted(at, ends[0], "right")
+    n2 = 1 << models.md.FINE_BITS
+    for r in own.groupBy("s1", "s2").agg(F.avg(F.col("z")[3]).alias("close")).collect():
+        assert last.means[r.s1 * n2 + r.s2][3] == pytest.approx(r.close, abs=1e-9)
