@@ -1,10 +1,11 @@
 """Language-model scores from a log-frequency Bloom filter.
 
-Counts of words and word pairs are quantised to logarithmic levels.  An n-gram
-of level ``q`` is put into a Bloom filter ``q`` times, once with each level up
-to its own; its count is read back by probing level after level until a probe
-fails.  The filter has a fixed largest size and is broadcast; counting runs
-over all training texts on the cluster.
+Counts of words and word pairs are quantised to logarithmic levels.  A pair of
+level ``q`` is put into a Bloom filter ``q`` times, once with each level up to
+its own; its count is read back by probing level after level until a probe
+fails.  The filter holds every pair seen twice, in one segment per range of hashes.  Texts
+are scored in passes over these ranges: each broadcasts segments of a bounded
+total size and scores the words whose pairs lie in them, and the passes add up.
 
 Texts are turned into chunks once: a sorted vocabulary of word hashes and a
 code per word.  Counts are merged in ranges of hashes, and the totals of a
@@ -15,6 +16,7 @@ nor a frequent word meets in one place.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +35,7 @@ LEVEL = np.uint64(0x9FB21C651E98DF25)
 
 @dataclass(frozen=True)
 class FilterSettings:
-    """Quantisation and size of the filter, and how much a word pair weighs in the smoothing."""
+    """Quantisation and density of the filter, bytes broadcast per pass, and how much a word pair weighs in the smoothing."""
 
     base: float = 1.5
     bits_per_entry: int = 8
@@ -144,12 +146,11 @@ def merged_counts(chunks: DataFrame, settings: FilterSettings, bits: int) -> Dat
     """Totals over the corpus, one row per range of hashes and one per chunk and range.
 
     Rows with a ``chunk`` hold the ``totals`` of that chunk's vocabulary within
-    the range.  The others hold the range's n-grams for the filter (``keys,
-    totals``), ``types`` and ``once`` (training words seen at all and once),
-    ``words`` (all of them) and ``by_level`` (n-grams per level).
+    the range.  The others hold the range's ``segment`` of the filter, ``types``
+    and ``once`` (training words seen at all and once) and ``words`` (all of them).
     """
-    names = ("part", "chunk", "keys", "totals", "types", "once", "words", "by_level")
-    types = (pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()))
+    names = ("part", "chunk", "totals", "segment", "types", "once", "words")
+    types = (pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.int64(), pa.int64(), pa.int64())
     schema = pa.schema(list(zip(names, types)))
 
     def merge(table: pa.Table) -> pa.Table:
@@ -159,24 +160,23 @@ def merged_counts(chunks: DataFrame, settings: FilterSettings, bits: int) -> Dat
         unpacked = [_unpack(r["keys"], np.uint64) for r in words]
         keys, totals, place = _merge(unpacked, [_unpack(r["counts"], np.uint32) for r in words])
         pair_keys, pair_totals, _ = _merge([_unpack(r["keys"], np.uint64) for r in pairs], [_unpack(r["counts"], np.uint32) for r in pairs])
-        often, seen = pair_totals >= settings.min_pairs, totals > 0
-        all_keys, all_totals = np.r_[keys[seen], pair_keys[often]], np.r_[totals[seen], pair_totals[often]]
+        often = pair_totals >= settings.min_pairs
         part, at, out = rows[0]["part"], 0, []
         for r, k in zip(words, unpacked):
-            out.append((part, r["chunk"], None, _pack(totals[place[at:at + len(k)]]), None, None, None, None))
+            out.append((part, r["chunk"], _pack(totals[place[at:at + len(k)]]), None, None, None, None))
             at += len(k)
-        out.append((part, None, all_keys.tobytes(), all_totals.tobytes(), int(seen.sum()), int((totals == 1).sum()),
-                    int(totals.sum()), np.bincount(settings.levels(all_totals)).tolist()))
+        out.append((part, None, None, filter_segment(pair_keys[often], settings.levels(pair_totals[often]), settings),
+                    int((totals > 0).sum()), int((totals == 1).sum()), int(totals.sum())))
         return pa.Table.from_batches([_batch(out, schema)])
 
     return _counted_ranges(chunks, bits).groupBy("part").applyInArrow(
-        merge, "part long, chunk long, keys binary, totals binary, types long, once long, words long, by_level array<long>")
+        merge, "part long, chunk long, totals binary, segment binary, types long, once long, words long")
 
 
 class CountFilter:
-    """The filter: one segment of bits per range of hashes."""
+    """The filter, or part of it: one segment of bits per range of hashes, with levels from ``lowest`` on."""
 
-    def __init__(self, segments: dict[int, bytes], bits: int, settings: FilterSettings, lowest: int):
+    def __init__(self, segments: dict[int, bytes], bits: int, settings: FilterSettings, lowest: int = 1):
         self.data = np.frombuffer(b"".join(segments.get(i, b"") for i in range(1 << bits)) + b"\0", np.uint8)
         self.sizes = np.array([8 * len(segments.get(i, b"")) for i in range(1 << bits)], np.uint64)
         self.starts = np.r_[np.uint64(0), np.cumsum(self.sizes)[:-1]]
@@ -202,35 +202,27 @@ def positions(keys: np.ndarray, level: int, probe: int, size) -> np.ndarray:
     return ((h & np.uint64(0xFFFFFFFF)) + np.uint64(probe) * ((h >> np.uint64(32)) | np.uint64(1))) % size
 
 
-def build_filter(merged: DataFrame, settings: FilterSettings, bits: int) -> CountFilter:
-    """Fill the filter from merged counts.
+def filter_segment(keys: np.ndarray, levels: np.ndarray, settings: FilterSettings) -> bytes:
+    """Bits of a range's n-grams: ``bits_per_entry`` for every level of each of them."""
+    size = -(-int(levels.sum()) * settings.bits_per_entry // 8) * 8
+    segment = np.zeros(size, bool)
+    for level in range(1, int(levels.max(initial=0)) + 1):
+        own = keys[levels >= level]
+        for i in range(settings.probes):
+            segment[positions(own, level, i, np.uint64(size)).astype(np.int64)] = True
+    return np.packbits(segment, bitorder="little").tobytes()
 
-    It takes ``bits_per_entry`` bits for every level of every n-gram.  Should
-    that exceed ``max_bytes``, the lowest levels stay out (n-grams below them
-    count as unseen), so what is broadcast never outgrows its bound.
-    """
-    ranges = merged.where("chunk is null")
-    by_level = {r.level: r.n for r in ranges.select(F.posexplode("by_level").alias("level", "n")).groupBy("level").agg(F.sum("n").alias("n")).collect()}
-    top = max(by_level, default=1)
-    lowest = 1
-    entries = lambda low: sum(n * (level - low + 1) for level, n in by_level.items() if level >= low)
-    while lowest < top and entries(lowest) * settings.bits_per_entry > 8 * settings.max_bytes:
-        lowest += 1
-
-    def fill(batches):
-        for batch in batches:
-            for row in batch.to_pylist():
-                keys, levels = np.frombuffer(row["keys"], np.uint64), settings.levels(np.frombuffer(row["totals"], np.int64))
-                size = -(-int(np.maximum(levels - lowest + 1, 0).sum()) * settings.bits_per_entry // 8) * 8
-                segment = np.zeros(size, bool)
-                for level in range(lowest, int(levels.max(initial=0)) + 1):
-                    own = keys[levels >= level]
-                    for i in range(settings.probes):
-                        segment[positions(own, level, i, np.uint64(size)).astype(np.int64)] = True
-                yield pa.RecordBatch.from_arrays([pa.array([row["part"]], pa.int64()), pa.array([np.packbits(segment, bitorder="little").tobytes()], pa.binary())], ["part", "segment"])
 
-    segments = ranges.select("part", "keys", "totals").mapInArrow(fill, "part long, segment binary")
-    return CountFilter({r.part: bytes(r.segment) for r in segments.toLocalIterator()}, bits, settings, lowest)
+def filter_passes(sizes: dict[int, int], max_bytes: int) -> list[list[int]]:
+    """All ranges in order, cut into passes whose segments have ``max_bytes`` together (or are a single one)."""
+    passes, held = [[]], 0
+    for part, size in sorted(sizes.items()):
+        if passes[-1] and held + size > max_bytes:
+            passes.append([])
+            held = 0
+        passes[-1].append(part)
+        held += size
+    return passes
 
 
 def score_texts(docs: DataFrame, training: Column, settings: FilterSettings = FilterSettings()) -> DataFrame:
@@ -239,8 +231,8 @@ def score_texts(docs: DataFrame, training: Column, settings: FilterSettings = Fi
     Returns ``doc_id, training, n_tokens, n_known, train_tokens, base_score,
     score``.  Words are lower-cased and followed by one end per text.
     ``base_score`` is the unigram log10 probability with 0.1 added to every
-    exact count.  ``score`` interpolates the shares of pairs and words as read
-    from the filter; the share of training words seen once stands for any
+    exact count.  ``score`` interpolates the shares of pairs, as read from the
+    filter, and of words, whose exact counts are rounded alike; the share of training words seen once stands for any
     unknown word.  Counts of n-grams are rounded down and those of contexts up,
     so the probabilities of all words after a context sum to at most one but
     for the filter's false positives.  Null and empty texts consist of the end
@@ -253,37 +245,64 @@ def score_texts(docs: DataFrame, training: Column, settings: FilterSettings = Fi
     bits = max(4, (total // RANGE_WORDS).bit_length())
     merged = materialize(merged_counts(chunks, settings, bits))
     types, once, words = (v or 0 for v in merged.agg(F.sum("types"), F.sum("once"), F.sum("words")).first())
-    counts = spark.sparkContext.broadcast(build_filter(merged, settings, bits))
     lows, highs = settings.bounds()
     unseen = max(once, 1) / max(words, 1) if words > once else 0.5
-    names = ("doc_id", "training", "n_tokens", "n_known", "train_tokens", "base_score", "score")
-    schema = "doc_id long, training boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+    own = ("doc_ids", "training", "lengths", "known", "base")
+    kinds = (pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.list_(pa.float64()))
+    counted = pa.schema([("chunk", pa.int64()), *zip(own, kinds), ("vocabulary", pa.binary()), ("codes", pa.binary()), ("levels", pa.binary())])
 
-    def score(own: pa.Table, totals: pa.Table) -> pa.Table:
-        row = own.to_pylist()[0]
-        vocabulary, codes = _unpack(row["vocabulary"], np.uint64), _unpack(row["codes"], np.uint32)
+    def count_words(texts: pa.Table, totals: pa.Table) -> pa.Table:
+        row = texts.to_pylist()[0]
+        codes = _unpack(row["codes"], np.uint32)
         exact = np.concatenate([_unpack(r["totals"], np.int64) for r in sorted(totals.to_pylist(), key=lambda r: r["part"])])
         lengths = np.array(row["lengths"])
         firsts = np.cumsum(lengths) - lengths
         base = np.log10((exact + 0.1) / (words + 0.1 * (types + 1)))
-        levels = counts.value.levels(vocabulary)
-        single = np.where(levels > 0, (1 - unseen) * lows[levels] / max(words, 1), unseen)
-        scores = np.zeros(len(codes))
-        for a in range(0, len(codes), SLICE_WORDS):
-            some = codes[a:a + SLICE_WORDS]
-            before = codes[a - 1:a + len(some) - 1] if a else codes[:len(some) - 1]
-            first = (vocabulary[before], highs[levels][before]) if a else (
-                np.r_[END, vocabulary[before]], np.r_[highs[counts.value.levels(np.array([END]))], highs[levels][before]])
-            pairs, place = np.unique(mix(first[0] * PAIR + vocabulary[some]), return_inverse=True)
-            together = lows[counts.value.levels(pairs)][place]
-            together[together < settings.min_pairs] = 0
-            weight = np.where(first[1] > 0, settings.pair_weight, 0.0)
-            p = weight * np.minimum(1.0, together / np.maximum(first[1], 1)) + (1 - weight) * single[some]
-            scores[a:a + len(some)] = np.log10(p)
-        return pa.table(dict(zip(names, (
-            pa.array(row["doc_ids"], pa.int64()), pa.array(row["training"], pa.bool_()), pa.array(lengths, pa.int64()),
-            pa.array(np.add.reduceat((exact > 0)[codes], firsts, dtype=np.int64)), pa.array(np.full(len(lengths), words, np.int64)),
-            pa.array(np.add.reduceat(base[codes], firsts)), pa.array(np.add.reduceat(scores, firsts))))))
+        return pa.Table.from_batches([_batch([(
+            row["chunk"], row["doc_ids"], row["training"], lengths, np.add.reduceat((exact > 0)[codes], firsts, dtype=np.int64),
+            np.add.reduceat(base[codes], firsts), row["vocabulary"], row["codes"], settings.levels(exact).astype(np.uint8).tobytes())], counted)])
 
     own_totals = merged.where("chunk is not null").select("chunk", "part", "totals")
-    return chunks.groupBy("chunk").cogroup(own_totals.groupBy("chunk")).applyInArrow(score, schema)
+    ready = materialize(chunks.groupBy("chunk").cogroup(own_totals.groupBy("chunk")).applyInArrow(
+        count_words, "chunk long, doc_ids array<long>, training array<boolean>, lengths array<long>, known array<long>, "
+                     "base array<double>, vocabulary binary, codes binary, levels binary"))
+
+    def score_pass(parts: list[int]) -> DataFrame:
+        """Per chunk the log-probabilities, summed by text, of the words whose pairs lie in some ranges."""
+        rows = merged.where(F.col("chunk").isNull() & F.col("part").between(parts[0], parts[-1])).select("part", "segment")
+        shared = spark.sparkContext.broadcast(CountFilter({r.part: bytes(r.segment) for r in rows.toLocalIterator()}, bits, settings))
+        first, last = np.uint64(parts[0]), np.uint64(parts[-1])
+
+        def score(batches):
+            for batch in batches:
+                for i in range(batch.num_rows):
+                    row = batch.slice(i, 1).to_pylist()[0]
+                    vocabulary, codes = _unpack(row["vocabulary"], np.uint64), _unpack(row["codes"], np.uint32)
+                    levels, lengths = np.frombuffer(row["levels"], np.uint8), np.array(row["lengths"])
+                    single = np.where(levels > 0, (1 - unseen) * lows[levels] / max(words, 1), unseen)
+                    before = np.r_[np.searchsorted(vocabulary, END).astype(np.uint32), codes[:-1]]
+                    scores = np.zeros(len(codes))
+                    for a in range(0, len(codes), SLICE_WORDS):
+                        keys = mix(vocabulary[before[a:a + SLICE_WORDS]] * PAIR + vocabulary[codes[a:a + SLICE_WORDS]])
+                        part = keys >> np.uint64(64 - bits)
+                        at = np.flatnonzero((part >= first) & (part <= last))
+                        pairs, place = np.unique(keys[at], return_inverse=True)
+                        together, context = lows[shared.value.levels(pairs)][place], highs[levels[before[a + at]]]
+                        together[together < settings.min_pairs] = 0
+                        weight = np.where(context > 0, settings.pair_weight, 0.0)
+                        scores[a + at] = np.log10(weight * np.minimum(1.0, together / np.maximum(context, 1)) + (1 - weight) * single[codes[a + at]])
+                    yield pa.RecordBatch.from_arrays([pa.array([row["chunk"]], pa.int64()), pa.array(
+                        [np.add.reduceat(scores, np.cumsum(lengths) - lengths)], pa.list_(pa.float64()))], ["chunk", "found"])
+
+        found = materialize(ready.select("chunk", "lengths", "vocabulary", "codes", "levels").mapInArrow(score, "chunk long, found array<double>"))
+        shared.destroy()
+        return found.select("chunk", F.posexplode("found").alias("at", "found"))
+
+    sizes = {r.part: r.size for r in merged.where("chunk is null").select("part", F.length("segment").alias("size")).toLocalIterator()}
+    # Ranges without n-grams belong to a pass as well: texts that are only scored may have pairs in them.
+    passes = filter_passes({part: sizes.get(part, 0) for part in range(1 << bits)}, settings.max_bytes)
+    scores = reduce(DataFrame.unionByName, map(score_pass, passes)).groupBy("chunk", "at").agg(F.sum("found").alias("score"))
+    texts = ready.select("chunk", F.posexplode(F.arrays_zip(*own)).alias("at", "t"))
+    return texts.join(scores, ["chunk", "at"]).select(
+        F.col("t.doc_ids").alias("doc_id"), "t.training", F.col("t.lengths").alias("n_tokens"), F.col("t.known").alias("n_known"),
+        F.lit(words).cast("long").alias("train_tokens"), F.col("t.base").alias("base_score"), "score")
