@@ -3,7 +3,7 @@
 Counts of words and word pairs are quantised to logarithmic levels.  A pair of
 level ``q`` is put into a Bloom filter ``q`` times, once with each level up to
 its own; its count is read back by probing level after level until a probe
-fails.  The filter holds every pair seen twice, in one segment per range of hashes.  Texts
+fails.  The filter holds every pair, in one segment per range of hashes.  Texts
 are scored in passes over these ranges: each broadcasts segments of a bounded
 total size and scores the words whose pairs lie in them, and the passes add up.
 
@@ -38,10 +38,9 @@ class FilterSettings:
     """Quantisation and density of the filter, bytes broadcast per pass, and how much a word pair weighs in the smoothing."""
 
     base: float = 1.5
-    bits_per_entry: int = 8
+    bits_per_entry: int = 12
     probes: int = 5
     max_bytes: int = 64 << 20
-    min_pairs: int = 2
     pair_weight: float = 0.3
 
     def levels(self, counts: np.ndarray) -> np.ndarray:
@@ -160,12 +159,11 @@ def merged_counts(chunks: DataFrame, settings: FilterSettings, bits: int) -> Dat
         unpacked = [_unpack(r["keys"], np.uint64) for r in words]
         keys, totals, place = _merge(unpacked, [_unpack(r["counts"], np.uint32) for r in words])
         pair_keys, pair_totals, _ = _merge([_unpack(r["keys"], np.uint64) for r in pairs], [_unpack(r["counts"], np.uint32) for r in pairs])
-        often = pair_totals >= settings.min_pairs
         part, at, out = rows[0]["part"], 0, []
         for r, k in zip(words, unpacked):
             out.append((part, r["chunk"], _pack(totals[place[at:at + len(k)]]), None, None, None, None))
             at += len(k)
-        out.append((part, None, None, filter_segment(pair_keys[often], settings.levels(pair_totals[often]), settings),
+        out.append((part, None, None, filter_segment(pair_keys, settings.levels(pair_totals), settings),
                     int((totals > 0).sum()), int((totals == 1).sum()), int(totals.sum())))
         return pa.Table.from_batches([_batch(out, schema)])
 
@@ -288,7 +286,6 @@ def score_texts(docs: DataFrame, training: Column, settings: FilterSettings = Fi
                         at = np.flatnonzero((part >= first) & (part <= last))
                         pairs, place = np.unique(keys[at], return_inverse=True)
                         together, context = lows[shared.value.levels(pairs)][place], highs[levels[before[a + at]]]
-                        together[together < settings.min_pairs] = 0
                         weight = np.where(context > 0, settings.pair_weight, 0.0)
                         scores[a + at] = np.log10(weight * np.minimum(1.0, together / np.maximum(context, 1)) + (1 - weight) * single[codes[a + at]])
                     yield pa.RecordBatch.from_arrays([pa.array([row["chunk"]], pa.int64()), pa.array(

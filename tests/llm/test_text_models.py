@@ -115,12 +115,13 @@ def test_filter_returns_levels_of_what_it_holds():
     assert (low[levels] <= counts).all() and (counts <= high[levels]).all()
 
 
-def test_passes_add_up(spark):
-    """Made-up texts of which half are scored only."""
+def test_pairs_seen_once_count_and_passes_add_up(spark):
+    """Made-up texts: each phrase occurs once, and its words in another order are less likely."""
     texts = [f"alpha{i} beta{i} gamma{i} delta{i}" for i in range(200)] + [f"delta{i} beta{i} alpha{i} gamma{i}" for i in range(200)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     whole, cut = ({r.doc_id: r.score for r in ngram_filter.score_texts(docs, F.col("doc_id") < 200, settings).collect()}
                   for settings in (ngram_filter.FilterSettings(), ngram_filter.FilterSettings(max_bytes=300)))
+    assert sum(whole[i] > whole[200 + i] + 1 for i in range(200)) > 190
     assert whole == pytest.approx(cut) and len(cut) == 400
     assert ngram_filter.filter_passes({0: 2, 1: 2, 2: 9, 3: 0}, 4) == [[0, 1], [2], [3]]
 
