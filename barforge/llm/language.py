@@ -69,13 +69,17 @@ def fit_languages(labelled: DataFrame, per_language: int = 500, max_chars: int =
                   switch_penalty: float = 12.0) -> LanguageModel:
     """Learn a model from ``text, lang`` rows.
 
-    Fitting needs little text: it uses ``per_language`` rows of every language,
-    drawn by a hash of the text from rows of 1 to ``max_chars`` characters, so
-    the sample's size is bounded.  Rows without text or language are ignored.
+    Fitting needs little text: it uses ``per_language`` different texts of every
+    language, drawn by their hash, so copies count once.  Of texts longer than
+    ``max_chars`` the beginning is taken, and only where a language has too few
+    shorter ones.  Rows without text or language are ignored.
     """
-    usable = labelled.where("lang is not null and length(text) > 0").where(F.length("text") <= max_chars)
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
-    sample = usable.select("lang", "text").withColumn("n", F.row_number().over(order)).where(F.col("n") <= per_language)
+    usable = labelled.where("lang is not null and length(text) > 0").select(
+        "lang", F.substring("text", 1, max_chars).alias("text"), (F.length("text") > max_chars).alias("long")).withColumn("hash", F.xxhash64("text"))
+    order = Window.partitionBy("lang").orderBy("long", "hash")
+    drawn = usable.groupBy("lang", "hash").agg(F.min("long").alias("long")).withColumn("n", F.row_number().over(order)).where(
+        F.col("n") <= per_language).select("lang", "hash")
+    sample = usable.join(F.broadcast(drawn), ["lang", "hash"]).groupBy("lang", "hash").agg(F.min("text").alias("text"))
     texts: dict[str, list[str]] = {}
     for row in sample.select("lang", "text").toLocalIterator():
         texts.setdefault(row.lang, []).append(row.text)

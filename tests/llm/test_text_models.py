@@ -79,6 +79,17 @@ def test_mixed_and_odd_texts_get_spans(spark):
     assert language.fit_languages(train.limit(0)).languages == []
 
 
+def test_copies_and_long_texts_leave_no_language_unlearned(spark):
+    """Made-up texts: one English text many times beside others, and German in a single long text."""
+    english = [f"the cat number {i} sat with them" for i in range(20)]
+    rows = [(t, "en") for t in english for _ in range(50)] + [("der Hund und die Katze sind nicht auf dem Dach " * 600, "de")]
+    train = spark.createDataFrame(rows, "text string, lang string")
+    model = language.fit_languages(train, per_language=20)
+    once = language.fit_languages(train.distinct(), per_language=20)
+    assert model.languages == ["de", "en"] and np.array_equal(model.windows, once.windows)
+    assert [r[0] for r in language.label_texts(["die Katze und der Hund", "the cat sat"], model)] == ["de", "en"]
+
+
 def test_scores_beat_single_words_on_held_out_texts(spark, sf001):
     docs = read_table(spark, sf001, "documents")
     rows = [(r.doc_id, r.text) for r in docs.select("doc_id", "text").collect()] + [(10_000 + i, t) for i, t in enumerate(ODD)]
