@@ -18,10 +18,14 @@ from barforge.sources.tables import read_table
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in which no language is found; ``lang`` becomes the language found in the others.
 
-    The model learns from the labelled documents themselves.
+    The model learns from the labelled documents themselves.  Where none has a label and text, all documents with
+    letters stay as they are.
     """
+    model = language.fit_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in ("text", "lang")]).alias("others")
-    found = language.identify_languages(docs.select("text", others), language.fit_languages(docs), keep=True)
+    found = language.identify_languages(docs.select("text", others), model, keep=True)
     own = {"text": F.col("text"), "lang": F.col("lang_pred").alias("lang")}
     return found.where(F.col("lang_pred") != language.UNDETERMINED).select(
         *[own.get(c, F.col("others").getField(c).alias(c)) for c in docs.columns])
