@@ -19,6 +19,7 @@ from barforge.session import expanding, materialize
 SPACES = r"\x20\x09-\x0D"
 WEIGHTS = (5.0, 2.0, 1.0)
 ROUNDS = 12
+ROW = "_row_number"
 
 
 @dataclass(frozen=True)
@@ -50,22 +51,22 @@ def targets(sizes: list[int], weights: list[float], max_passes: int) -> list[flo
     return out
 
 
-def _laid_out(docs: DataFrame, mix: Mix) -> DataFrame:
+def _laid_out(docs: DataFrame, mix: Mix, key: str) -> DataFrame:
     """Documents with the place of their first word in their source (``begin``).
 
     Running sums go over ranges of ``doc_id`` first and over the few rows per
     range after, so that no task holds a source.
     """
-    sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))
-    part = F.pmod(F.xxhash64("doc_id"), F.lit(4096)).alias("part")
+    sized = docs.select("doc_id", F.col(key).alias("key"), "source", word_count(F.col("text")).alias("size"))
+    part = F.pmod(F.xxhash64(F.coalesce("doc_id", "key")), F.lit(4096)).alias("part")
     sized = materialize(sized.select("*", part))
     parts = sized.groupBy("source", "part").agg(F.sum("size").alias("words"))
     before = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = parts.select("source", "part", F.coalesce(F.sum("words").over(before), F.lit(0)).alias("part_begin"))
-    inside = Window.partitionBy("source", "part").orderBy("doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy("source", "part").orderBy("doc_id", "size", "key").rowsBetween(Window.unboundedPreceding, -1)
     placed = sized.withColumn("offset", F.coalesce(F.sum("size").over(inside), F.lit(0)))
     return placed.alias("d").join(parts.alias("p"), F.col("d.source").eqNullSafe(F.col("p.source")) & (F.col("d.part") == F.col("p.part"))).select(
-        "doc_id", "d.source", "size", (F.col("part_begin") + F.col("offset")).alias("begin"))
+        F.col("key").alias(key), "d.source", "size", (F.col("part_begin") + F.col("offset")).alias("begin"))
 
 
 def source_targets(spark: SparkSession, sized: DataFrame, mix: Mix) -> DataFrame:
@@ -150,27 +151,28 @@ def drawn_blocks(spark: SparkSession, sources: DataFrame, mix: Mix) -> DataFrame
     return slot_rows.select("shard", "number", "pass", block.alias("block")).hint("merge")
 
 
-def _pieces(placed: DataFrame, sources: DataFrame, mix: Mix) -> DataFrame:
-    """Documents cut at block borders: ``doc_id, number, block, from_word, words`` (1-based first word)."""
+def _pieces(placed: DataFrame, mix: Mix, key: str) -> DataFrame:
+    """Documents cut at block borders: their ``key`` and ``number, block, from_word, words`` (1-based first word)."""
     b, begin, end = mix.block_words, F.col("begin"), F.col("begin") + F.col("size")
     cut = placed.where("size > 0").withColumn("block", F.explode(F.sequence(F.floor(begin / b), F.floor((end - 1) / b))))
     lo, hi = F.greatest(begin, F.col("block") * b), F.least(end, (F.col("block") + 1) * b)
-    return cut.select("doc_id", "number", "block", (lo - begin + 1).alias("from_word"), (hi - lo).alias("words"))
+    return cut.select(key, "number", "block", (lo - begin + 1).alias("from_word"), (hi - lo).alias("words"))
 
 
-def plan_mix(docs: DataFrame, mix: Mix = Mix()) -> tuple[DataFrame, DataFrame]:
+def plan_mix(docs: DataFrame, mix: Mix = Mix(), key: str = "doc_id") -> tuple[DataFrame, DataFrame]:
     """Lay out a mix: all documents with their source's numbers, and the pieces that the mix takes.
 
     The first table has ``doc_id, size, source, number, source_size, target``;
     the second ``shard, pass, number, block, doc_id, from_word, words``, one row
     per drawn block and document in it.  Documents without words have no piece.
+    Another column may stand for ``doc_id`` as the ``key`` of both tables.
     """
     spark = docs.sparkSession
-    placed = materialize(_laid_out(docs, mix))
+    placed = materialize(_laid_out(docs, mix, key))
     sources = source_targets(spark, placed, mix)
     placed = placed.alias("d").join(sources.alias("s"), F.col("d.source").eqNullSafe(F.col("s.source"))).select(
-        "doc_id", "size", "begin", "d.source", "number", "source_size", "target")
-    taken = _pieces(placed, sources, mix).join(drawn_blocks(spark, sources, mix), ["number", "block"])
+        key, "size", "begin", "d.source", "number", "source_size", "target")
+    taken = _pieces(placed, mix, key).join(drawn_blocks(spark, sources, mix), ["number", "block"])
     return placed.drop("begin"), taken
 
 
@@ -193,15 +195,16 @@ def mixed_texts(docs: DataFrame, mix: Mix = Mix()) -> DataFrame:
 
     White space between the words of a part is kept as it was, that before a
     later part's first word goes.  A block's parts carry the ``doc_id`` and
-    other columns of their documents.  Documents without words or without a
-    ``doc_id`` have no part in the mix.
+    other columns of their documents.  Documents without words have no
+    part in the mix; ids may repeat or be null.
     """
-    _, taken = plan_mix(docs, mix)
-    parts = taken.groupBy("doc_id").agg(F.collect_list(F.struct("from_word", "words")).alias("parts"))
+    numbered = materialize(docs.withColumn(ROW, F.monotonically_increasing_id()))
+    _, taken = plan_mix(numbered, mix, ROW)
+    parts = taken.groupBy(ROW).agg(F.collect_list(F.struct("from_word", "words")).alias("parts"))
     others = [c for c in docs.columns if c not in ("doc_id", "text")]
     words = F.split("text", f"(?<![{SPACES}])(?=[{SPACES}]+[^{SPACES}])").alias("cut")
-    rows = docs.select("doc_id", words, F.struct(F.lit(0), *[F.col(f"`{c}`") for c in others]).alias("others"))
-    cut = rows.join(parts, "doc_id").withColumn("part", F.explode("parts"))
+    rows = numbered.select(ROW, "doc_id", words, F.struct(F.lit(0), *[F.col(f"`{c}`") for c in others]).alias("others"))
+    cut = rows.join(parts, ROW).withColumn("part", F.explode("parts"))
     text = F.array_join(F.slice("cut", F.col("part.from_word").cast("int"), F.col("part.words").cast("int")), "")
     text = F.when(F.col("part.from_word") > 1, F.regexp_replace(text, f"^[{SPACES}]+", "")).otherwise(text)
     own = {"doc_id": F.col("doc_id"), "text": text.alias("text")}

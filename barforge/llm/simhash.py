@@ -22,6 +22,8 @@ from barforge.llm.components import connected_components
 from barforge.session import materialize
 
 HASH_SEED = 42
+NO_ID = (1 << 63) - 1
+ROW = "_row_number"
 
 
 def fingerprint(text: str | None, shingle_words: int) -> int:
@@ -35,14 +37,16 @@ def fingerprint(text: str | None, shingle_words: int) -> int:
     return int.from_bytes(np.packbits(2 * set_bits > len(hashes)).tobytes(), "big")
 
 
-def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """``doc_id`` and its ``bits`` (the fingerprint as a signed long) for every document."""
+def fingerprints(docs: DataFrame, shingle_words: int, *keys: str) -> DataFrame:
+    """``doc_id``, further ``keys`` (longs) and ``bits`` (the fingerprint as a signed long) for every document."""
+    names = ["doc_id", *keys]
+
     def batches(rows):
         for batch in rows:
-            bits = [fingerprint(t.as_py(), shingle_words) for t in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.array(bits, np.uint64).view(np.int64))], ["doc_id", "bits"])
+            bits = [fingerprint(t.as_py(), shingle_words) for t in batch.column("text")]
+            yield pa.RecordBatch.from_arrays([*map(batch.column, names), pa.array(np.array(bits, np.uint64).view(np.int64))], [*names, "bits"])
 
-    return docs.select("doc_id", "text").mapInArrow(batches, "doc_id long, bits long")
+    return docs.select(*names, "text").mapInArrow(batches, ", ".join(f"{n} long" for n in [*names, "bits"]))
 
 
 def _shared_bytes(a: Column, b: Column) -> Column:
@@ -70,29 +74,40 @@ def near_links(prints: DataFrame, max_bits: int) -> DataFrame:
     return left.join(right, ["positions", "key"]).where(near).select("a", "b").distinct()
 
 
+def _components(prints: DataFrame, max_bits: int) -> DataFrame:
+    """``bits`` of every fingerprint and its ``component``: the smallest ``(id, bits)`` that links lead to.
+
+    The ``id`` is a fingerprint's smallest ``doc_id``, or ``NO_ID``.
+    """
+    nodes = materialize(prints.groupBy("bits").agg(F.min("doc_id").alias("id")).select(
+        "bits", F.struct(F.coalesce("id", F.lit(NO_ID)).alias("id"), "bits").alias("node")))
+    components = connected_components(near_links(nodes, max_bits))
+    return nodes.join(components, "node", "left").select("bits", F.coalesce("component", "node").alias("component"))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
     """Every document with its ``fingerprint`` (16 hex digits) and ``component_id``.
 
     Documents are linked when their fingerprints differ in at most ``max_bits``
     bits; ``component_id`` is the smallest ``doc_id`` reachable over links.
     Texts that are null, empty or without words have fingerprint zero and are
-    linked like any other.  Rows with a null ``doc_id`` keep their own
-    fingerprint and take the component of equal or near ones, null if only
-    null ids are near.  Repeated rows are returned as often as they came.
+    linked like any other, as are rows with a null ``doc_id``; the component is
+    null if it has null ids only.  Different texts under one ``doc_id`` are not
+    linked by it.  Repeated rows are returned as often as they came.
     """
     prints = materialize(fingerprints(docs, shingle_words))
-    nodes = prints.groupBy("bits").agg(F.min("doc_id").alias("node"))
-    components = connected_components(near_links(nodes.where("node is not null"), max_bits))
-    named = nodes.join(components, "node", "left").select("bits", F.coalesce("component", "node").alias("component_id"))
+    named = _components(prints, max_bits).select("bits", F.nullif("component.id", F.lit(NO_ID)).alias("component_id"))
     return prints.join(named, "bits").select(
         "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
-    """``docs`` with the document of smallest ``doc_id`` of every group of near duplicates.
+    """``docs`` with one row of every group of near duplicates: the one of smallest ``doc_id``, null ids last.
 
-    Rows whose ``doc_id`` is null stay, as nothing tells them apart.
+    Rows are told apart by a number of their own, so ids may repeat or be null.
     """
-    marked = near_duplicates(docs, shingle_words, max_bits)
-    dropped = marked.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    rows = materialize(docs.withColumn(ROW, F.monotonically_increasing_id()))
+    prints = materialize(fingerprints(rows, shingle_words, ROW))
+    firsts = prints.groupBy("bits").agg(F.min(F.struct(F.coalesce("doc_id", F.lit(NO_ID)), ROW)).alias("first"))
+    heads = _components(prints, max_bits).where(F.col("component.bits") == F.col("bits"))
+    return rows.join(firsts.join(heads, "bits").select(f"first.{ROW}"), ROW, "left_semi").select(*[f"`{c}`" for c in docs.columns])

@@ -79,6 +79,21 @@ def test_near_duplicates_keep_one_document_each(spark, texts):
     assert {r.doc_id for r in kept.collect()} == set(labels.values())
 
 
+def test_repeated_and_null_ids_keep_their_texts(spark):
+    """Made-up texts: one id has two different ones, one of which another document repeats; two have no id."""
+    same, own, third, fourth = ("the same words in two documents here", "a text of its own under a used id",
+                                "nobody gave this long line any id", "and this other one has none either")
+    rows = [(1, same), (2, same), (2, own), (None, third), (None, fourth), (None, third)]
+    docs = spark.createDataFrame([(i, t, "web") for i, t in rows], "doc_id long, text string, source string")
+    got = {(r.doc_id, r.fingerprint): r.component_id for r in simhash.near_duplicates(docs).collect()}
+    assert sorted(got.values(), key=str) == [1, 1, 2, None, None]
+    kept = simhash.drop_near_duplicates(docs)
+    texts = [(1, same), (2, own), (None, fourth), (None, third)]
+    assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == sorted(texts, key=str)
+    mixed = mixing.mixed_texts(kept, mixing.Mix(weights=(1.0,), block_words=1000))
+    assert sorted(((r.doc_id, r.text) for r in mixed.collect()), key=str) == sorted(texts, key=str)
+
+
 def test_components_of_chains_and_hubs(spark):
     chain = [(i, i + 1) for i in range(100, 160)]
     hub = [(500, i) for i in range(1000, 1200)]
