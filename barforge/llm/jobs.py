@@ -7,7 +7,7 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from barforge.llm import code_search, exact_dedup, language, mixing, ngram_filter, page_text, pieces, simhash, token_files
+from barforge.llm import code_search, exact_dedup, language, mixing, ngram_filter, page_text, pieces, repeated_lines, simhash, token_files
 from barforge.session import checkpoint_dir
 from barforge.sources.tables import read_table
 
@@ -79,3 +79,9 @@ def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every web page and its length in characters."""
     return page_text.extract_pages(read_table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def drop_repeated_document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of every document before and after deleting those that documents share, with a digest of the text left."""
+    left = repeated_lines.drop_repeated_lines(read_table(spark, data_dir, "documents"))
+    return left.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
