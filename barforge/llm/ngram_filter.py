@@ -3,20 +3,20 @@
 Counts of words and word pairs are quantised to logarithmic levels.  A pair of
 level ``q`` is put into a Bloom filter ``q`` times, once with each level up to
 its own; its count is read back by probing level after level until a probe
-fails.  The filter holds every pair, in one segment per range of hashes.  Texts
-are scored in passes over these ranges: each broadcasts segments of a bounded
-total size and scores the words whose pairs lie in them, and the passes add up.
+fails.
 
 Texts are turned into chunks once: a sorted vocabulary of word hashes and a
-code per word.  Counts are merged in ranges of hashes, and the totals of a
-chunk's own vocabulary return to it, so neither the vocabulary of the corpus
-nor a frequent word meets in one place.
+code per word.  The different words and pairs of every chunk are cut into
+ranges of hashes.  One task per range merges their counts, builds the range's
+segment of the filter and probes it for all pairs of the range, whichever text
+they are from.  Only what was found returns to the chunks, so the filter may
+grow with the corpus while no task holds more than a segment of it, and
+neither the vocabulary nor a frequent word meets in one place.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,29 +28,26 @@ from barforge.session import materialize
 END = np.uint64(0x5BD1E9955BD1E995)
 CHUNK_WORDS = 1 << 20
 RANGE_WORDS = 1 << 21
-SLICE_WORDS = 1 << 18
 PAIR = np.uint64(0x2545F4914F6CDD1D)
 LEVEL = np.uint64(0x9FB21C651E98DF25)
 
 
 @dataclass(frozen=True)
 class FilterSettings:
-    """Quantisation and density of the filter, bytes broadcast per pass, and how much a word pair weighs in the smoothing."""
+    """Quantisation and density of the filter, and how much a word pair weighs in the smoothing."""
 
     base: float = 1.5
     bits_per_entry: int = 12
     probes: int = 5
-    max_bytes: int = 64 << 20
     pair_weight: float = 0.3
 
     def levels(self, counts: np.ndarray) -> np.ndarray:
         """Level of each count: 0 for none, 1 for one, then one more for every factor ``base``."""
         return np.where(counts > 0, 1 + np.floor(np.log(np.maximum(counts, 1)) / np.log(self.base) + 1e-9), 0).astype(np.int64)
 
-    def bounds(self) -> tuple[np.ndarray, np.ndarray]:
-        """Smallest and largest count of each level up to 2**62."""
-        edges = np.ceil(self.base ** np.arange(int(62 / np.log2(self.base))) - 1e-9)
-        return np.r_[0.0, edges[:-1]], np.r_[0.0, np.maximum(edges[1:] - 1, edges[:-1])]
+    def smallest(self) -> np.ndarray:
+        """Smallest count of each level up to 2**62."""
+        return np.r_[0.0, np.ceil(self.base ** np.arange(int(62 / np.log2(self.base))) - 1e-9)]
 
 
 def _pack(values: np.ndarray) -> bytes:
@@ -115,8 +112,8 @@ def _pairs(words: np.ndarray) -> np.ndarray:
 
 
 def _counted_ranges(chunks: DataFrame, bits: int) -> DataFrame:
-    """Training counts of every chunk's words and pairs, cut into ``2**bits`` ranges of hashes."""
-    schema = pa.schema([("part", pa.int64()), ("chunk", pa.int64()), ("keys", pa.binary()), ("counts", pa.binary())])
+    """Different words and pairs of every chunk with their training counts, cut into ``2**bits`` ranges of hashes."""
+    schema = pa.schema([("part", pa.int64()), ("chunk", pa.int64()), ("pairs", pa.bool_()), ("keys", pa.binary()), ("counts", pa.binary())])
     edges = np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(64 - bits)
 
     def count(batches):
@@ -124,103 +121,81 @@ def _counted_ranges(chunks: DataFrame, bits: int) -> DataFrame:
             for row in batch.to_pylist():
                 vocabulary, codes = _unpack(row["vocabulary"], np.uint64), _unpack(row["codes"], np.uint32)
                 known = np.repeat(np.array(row["training"], bool), row["lengths"])
-                pairs, pair_counts = np.unique(_pairs(vocabulary[codes])[known], return_counts=True)
-                for chunk, keys, counts in ((row["chunk"], vocabulary, np.bincount(codes[known], minlength=len(vocabulary))),
-                                            (None, pairs, pair_counts)):
+                pairs, place = np.unique(_pairs(vocabulary[codes]), return_inverse=True)
+                for of_pairs, keys, codes in ((False, vocabulary, codes), (True, pairs, place)):
+                    counts = np.bincount(codes[known], minlength=len(keys)).astype(np.uint32)
                     cuts = np.r_[0, np.searchsorted(keys, edges), len(keys)]
-                    yield _batch([(part, chunk, _pack(keys[a:b]), _pack(counts[a:b].astype(np.uint32)))
+                    yield _batch([(part, row["chunk"], of_pairs, _pack(keys[a:b]), _pack(counts[a:b]))
                                   for part, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a], schema)
 
-    return chunks.mapInArrow(count, "part long, chunk long, keys binary, counts binary")
+    return chunks.mapInArrow(count, "part long, chunk long, pairs boolean, keys binary, counts binary")
 
 
-def _merge(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    if not keys:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+def positions(keys: np.ndarray, level: int, probe: int, size: int) -> np.ndarray:
+    """Bit of the ``probe``-th hash of n-grams at a level."""
+    h = mix(keys + np.uint64(level * int(LEVEL) & (1 << 64) - 1))
+    return (((h & np.uint64(0xFFFFFFFF)) + np.uint64(probe) * ((h >> np.uint64(32)) | np.uint64(1))) % np.uint64(size)).astype(np.int64)
+
+
+def filter_segment(keys: np.ndarray, levels: np.ndarray, settings: FilterSettings) -> np.ndarray:
+    """Bits of a range's n-grams, packed: ``bits_per_entry`` for every level of each of them."""
+    size = -(-int(levels.sum()) * settings.bits_per_entry // 8) * 8
+    segment = np.zeros(size, bool)
+    for level in range(1, int(levels.max(initial=0)) + 1):
+        own = keys[levels >= level]
+        for i in range(settings.probes):
+            segment[positions(own, level, i, size)] = True
+    return np.packbits(segment, bitorder="little")
+
+
+def probe_levels(segment: np.ndarray, keys: np.ndarray, settings: FilterSettings) -> np.ndarray:
+    """Level of each n-gram, found by probing upwards until a probe fails."""
+    found, level = np.zeros(len(keys), np.uint8), 1
+    alive = np.arange(len(keys)) if len(segment) else np.zeros(0, np.int64)
+    while len(alive):
+        for i in range(settings.probes):
+            at = positions(keys[alive], level, i, 8 * len(segment))
+            alive = alive[(segment[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1]
+        found[alive] = level
+        level += 1
+    return found
+
+
+def _merged(rows: list[dict]) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """All keys of some rows, their total counts, and each row's keys as places among them."""
+    if not rows:
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64), []
+    keys = [_unpack(r["keys"], np.uint64) for r in rows]
     merged, place = np.unique(np.concatenate(keys), return_inverse=True)
-    return merged, np.bincount(place, weights=np.concatenate(counts)).astype(np.int64), place
+    totals = np.bincount(place, weights=np.concatenate([_unpack(r["counts"], np.uint32) for r in rows])).astype(np.int64)
+    return merged, totals, np.split(place, np.cumsum([len(k) for k in keys])[:-1])
 
 
 def merged_counts(chunks: DataFrame, settings: FilterSettings, bits: int) -> DataFrame:
-    """Totals over the corpus, one row per range of hashes and one per chunk and range.
+    """What the corpus holds of every chunk's words and pairs, range by range.
 
-    Rows with a ``chunk`` hold the ``totals`` of that chunk's vocabulary within
-    the range.  The others hold the range's ``segment`` of the filter, ``types``
-    and ``once`` (training words seen at all and once) and ``words`` (all of them).
+    Rows with a ``chunk`` hold the exact ``totals`` of its words or the
+    ``levels`` that the filter gives for its pairs, in order of hashes.  One
+    more row per range counts the training words: ``types``, those seen
+    ``once`` and ``twice``, and all ``words``.
     """
-    names = ("part", "chunk", "totals", "segment", "types", "once", "words")
-    types = (pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.int64(), pa.int64(), pa.int64())
+    names = ("part", "chunk", "totals", "levels", "types", "once", "twice", "words")
+    types = (pa.int64(), pa.int64(), pa.binary(), pa.binary(), *[pa.int64()] * 4)
     schema = pa.schema(list(zip(names, types)))
 
     def merge(table: pa.Table) -> pa.Table:
         rows = table.to_pylist()
-        words = [r for r in rows if r["chunk"] is not None]
-        pairs = [r for r in rows if r["chunk"] is None]
-        unpacked = [_unpack(r["keys"], np.uint64) for r in words]
-        keys, totals, place = _merge(unpacked, [_unpack(r["counts"], np.uint32) for r in words])
-        pair_keys, pair_totals, _ = _merge([_unpack(r["keys"], np.uint64) for r in pairs], [_unpack(r["counts"], np.uint32) for r in pairs])
-        part, at, out = rows[0]["part"], 0, []
-        for r, k in zip(words, unpacked):
-            out.append((part, r["chunk"], _pack(totals[place[at:at + len(k)]]), None, None, None, None))
-            at += len(k)
-        out.append((part, None, None, filter_segment(pair_keys, settings.levels(pair_totals), settings),
-                    int((totals > 0).sum()), int((totals == 1).sum()), int(totals.sum())))
+        part, words, pairs = rows[0]["part"], [r for r in rows if not r["pairs"]], [r for r in rows if r["pairs"]]
+        _, totals, places = _merged(words)
+        out = [(part, r["chunk"], _pack(totals[p]), *[None] * 5) for r, p in zip(words, places)]
+        out.append((part, None, None, None, *[int(n) for n in ((totals > 0).sum(), (totals == 1).sum(), (totals == 2).sum(), totals.sum())]))
+        keys, totals, places = _merged(pairs)
+        levels = probe_levels(filter_segment(keys, settings.levels(totals), settings), keys, settings)
+        out += [(part, r["chunk"], None, levels[p].tobytes(), *[None] * 4) for r, p in zip(pairs, places)]
         return pa.Table.from_batches([_batch(out, schema)])
 
     return _counted_ranges(chunks, bits).groupBy("part").applyInArrow(
-        merge, "part long, chunk long, totals binary, segment binary, types long, once long, words long")
-
-
-class CountFilter:
-    """The filter, or part of it: one segment of bits per range of hashes, with levels from ``lowest`` on."""
-
-    def __init__(self, segments: dict[int, bytes], bits: int, settings: FilterSettings, lowest: int = 1):
-        self.data = np.frombuffer(b"".join(segments.get(i, b"") for i in range(1 << bits)) + b"\0", np.uint8)
-        self.sizes = np.array([8 * len(segments.get(i, b"")) for i in range(1 << bits)], np.uint64)
-        self.starts = np.r_[np.uint64(0), np.cumsum(self.sizes)[:-1]]
-        self.bits, self.settings, self.lowest = bits, settings, lowest
-
-    def levels(self, keys: np.ndarray) -> np.ndarray:
-        """Level of each n-gram, found by probing upwards until a probe fails."""
-        part = (keys >> np.uint64(64 - self.bits)).astype(np.int64) if self.bits else np.zeros(len(keys), np.int64)
-        found, level = np.zeros(len(keys), np.int64), self.lowest
-        alive = np.flatnonzero(self.sizes[part] > 0)
-        while len(alive):
-            for i in range(self.settings.probes):
-                at = self.starts[part[alive]] + positions(keys[alive], level, i, self.sizes[part[alive]])
-                alive = alive[(self.data[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1]
-            found[alive] = level
-            level += 1
-        return found
-
-
-def positions(keys: np.ndarray, level: int, probe: int, size) -> np.ndarray:
-    """Bit of the ``probe``-th hash of n-grams at a level."""
-    h = mix(keys + np.uint64(level * int(LEVEL) & (1 << 64) - 1))
-    return ((h & np.uint64(0xFFFFFFFF)) + np.uint64(probe) * ((h >> np.uint64(32)) | np.uint64(1))) % size
-
-
-def filter_segment(keys: np.ndarray, levels: np.ndarray, settings: FilterSettings) -> bytes:
-    """Bits of a range's n-grams: ``bits_per_entry`` for every level of each of them."""
-    size = -(-int(levels.sum()) * settings.bits_per_entry // 8) * 8
-    segment = np.zeros(size, bool)
-    for level in range(1, int(levels.max(initial=0)) + 1):
-        own = keys[levels >= level]
-        for i in range(settings.probes):
-            segment[positions(own, level, i, np.uint64(size)).astype(np.int64)] = True
-    return np.packbits(segment, bitorder="little").tobytes()
-
-
-def filter_passes(sizes: dict[int, int], max_bytes: int) -> list[list[int]]:
-    """All ranges in order, cut into passes whose segments have ``max_bytes`` together (or are a single one)."""
-    passes, held = [[]], 0
-    for part, size in sorted(sizes.items()):
-        if passes[-1] and held + size > max_bytes:
-            passes.append([])
-            held = 0
-        passes[-1].append(part)
-        held += size
-    return passes
+        merge, "part long, chunk long, totals binary, levels binary, types long, once long, twice long, words long")
 
 
 def score_texts(docs: DataFrame, training: Column, settings: FilterSettings = FilterSettings()) -> DataFrame:
@@ -229,77 +204,46 @@ def score_texts(docs: DataFrame, training: Column, settings: FilterSettings = Fi
     Returns ``doc_id, training, n_tokens, n_known, train_tokens, base_score,
     score``.  Words are lower-cased and followed by one end per text.
     ``base_score`` is the unigram log10 probability with 0.1 added to every
-    exact count.  ``score`` interpolates the shares of pairs, as read from the
-    filter, and of words, whose exact counts are rounded alike; the share of training words seen once stands for any
-    unknown word.  Counts of n-grams are rounded down and those of contexts up,
-    so the probabilities of all words after a context sum to at most one but
-    for the filter's false positives.  Null and empty texts consist of the end
-    alone; a null ``training`` counts as true; without training texts every
-    word is unknown.
+    exact count.  ``score`` interpolates the share of a word after the one
+    before it, as read from the filter, and its share of all words.  The share
+    of training words seen once is left to unknown words; it is divided by an
+    estimate of how many different ones there are (Chao's, from the words seen
+    once and twice), so made-up words are as unlikely as they should be.
+    Counts of pairs are rounded down, so the probabilities of all words after
+    a context sum to at most one but for the filter's false positives.  Null
+    and empty texts consist of the end alone; a null ``training`` counts as
+    true; without training texts every word is unknown and has probability
+    one half.
     """
-    spark = docs.sparkSession
     chunks = materialize(word_chunks(docs, training))
     total = chunks.select(F.sum(F.aggregate("lengths", F.lit(0).cast("long"), lambda a, x: a + x))).first()[0] or 0
     bits = max(4, (total // RANGE_WORDS).bit_length())
     merged = materialize(merged_counts(chunks, settings, bits))
-    types, once, words = (v or 0 for v in merged.agg(F.sum("types"), F.sum("once"), F.sum("words")).first())
-    lows, highs = settings.bounds()
-    unseen = max(once, 1) / max(words, 1) if words > once else 0.5
-    own = ("doc_ids", "training", "lengths", "known", "base")
-    kinds = (pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.list_(pa.float64()))
-    counted = pa.schema([("chunk", pa.int64()), *zip(own, kinds), ("vocabulary", pa.binary()), ("codes", pa.binary()), ("levels", pa.binary())])
-
-    def count_words(texts: pa.Table, totals: pa.Table) -> pa.Table:
-        row = texts.to_pylist()[0]
-        codes = _unpack(row["codes"], np.uint32)
-        exact = np.concatenate([_unpack(r["totals"], np.int64) for r in sorted(totals.to_pylist(), key=lambda r: r["part"])])
+    types, once, twice, words = (v or 0 for v in merged.agg(*[F.sum(c) for c in ("types", "once", "twice", "words")]).first())
+    unseen = max(once, 1) / words if words > once else 0.5
+    unknown = unseen / max(1.0, once ** 2 / (2 * max(twice, 1)))
+    smallest = settings.smallest()
+    scored = pa.schema([("doc_id", pa.int64()), ("training", pa.bool_()), ("n_tokens", pa.int64()), ("n_known", pa.int64()),
+                        ("base_score", pa.float64()), ("score", pa.float64())])
+
+    def score(texts: pa.Table, found: pa.Table) -> pa.Table:
+        row, found = texts.to_pylist()[0], sorted(found.to_pylist(), key=lambda r: r["part"])
+        vocabulary, codes = _unpack(row["vocabulary"], np.uint64), _unpack(row["codes"], np.uint32)
+        exact = np.concatenate([_unpack(r["totals"], np.int64) for r in found if r["totals"] is not None])
+        levels = np.concatenate([np.frombuffer(r["levels"], np.uint8) for r in found if r["levels"] is not None])
+        together = smallest[levels][np.unique(_pairs(vocabulary[codes]), return_inverse=True)[1]]
+        context = exact[np.r_[np.searchsorted(vocabulary, END), codes[:-1]]]
+        weight = np.where(context > 0, settings.pair_weight, 0.0)
+        single = np.where(exact > 0, (1 - unseen) * exact / max(words, 1), unknown)[codes]
+        scores = np.log10(weight * np.minimum(1.0, together / np.maximum(context, 1)) + (1 - weight) * single)
+        base = np.log10((exact + 0.1) / (words + 0.1 * (types + 1)))
         lengths = np.array(row["lengths"])
         firsts = np.cumsum(lengths) - lengths
-        base = np.log10((exact + 0.1) / (words + 0.1 * (types + 1)))
-        return pa.Table.from_batches([_batch([(
-            row["chunk"], row["doc_ids"], row["training"], lengths, np.add.reduceat((exact > 0)[codes], firsts, dtype=np.int64),
-            np.add.reduceat(base[codes], firsts), row["vocabulary"], row["codes"], settings.levels(exact).astype(np.uint8).tobytes())], counted)])
-
-    own_totals = merged.where("chunk is not null").select("chunk", "part", "totals")
-    ready = materialize(chunks.groupBy("chunk").cogroup(own_totals.groupBy("chunk")).applyInArrow(
-        count_words, "chunk long, doc_ids array<long>, training array<boolean>, lengths array<long>, known array<long>, "
-                     "base array<double>, vocabulary binary, codes binary, levels binary"))
-
-    def score_pass(parts: list[int]) -> DataFrame:
-        """Per chunk the log-probabilities, summed by text, of the words whose pairs lie in some ranges."""
-        rows = merged.where(F.col("chunk").isNull() & F.col("part").between(parts[0], parts[-1])).select("part", "segment")
-        shared = spark.sparkContext.broadcast(CountFilter({r.part: bytes(r.segment) for r in rows.toLocalIterator()}, bits, settings))
-        first, last = np.uint64(parts[0]), np.uint64(parts[-1])
-
-        def score(batches):
-            for batch in batches:
-                for i in range(batch.num_rows):
-                    row = batch.slice(i, 1).to_pylist()[0]
-                    vocabulary, codes = _unpack(row["vocabulary"], np.uint64), _unpack(row["codes"], np.uint32)
-                    levels, lengths = np.frombuffer(row["levels"], np.uint8), np.array(row["lengths"])
-                    single = np.where(levels > 0, (1 - unseen) * lows[levels] / max(words, 1), unseen)
-                    before = np.r_[np.searchsorted(vocabulary, END).astype(np.uint32), codes[:-1]]
-                    scores = np.zeros(len(codes))
-                    for a in range(0, len(codes), SLICE_WORDS):
-                        keys = mix(vocabulary[before[a:a + SLICE_WORDS]] * PAIR + vocabulary[codes[a:a + SLICE_WORDS]])
-                        part = keys >> np.uint64(64 - bits)
-                        at = np.flatnonzero((part >= first) & (part <= last))
-                        pairs, place = np.unique(keys[at], return_inverse=True)
-                        together, context = lows[shared.value.levels(pairs)][place], highs[levels[before[a + at]]]
-                        weight = np.where(context > 0, settings.pair_weight, 0.0)
-                        scores[a + at] = np.log10(weight * np.minimum(1.0, together / np.maximum(context, 1)) + (1 - weight) * single[codes[a + at]])
-                    yield pa.RecordBatch.from_arrays([pa.array([row["chunk"]], pa.int64()), pa.array(
-                        [np.add.reduceat(scores, np.cumsum(lengths) - lengths)], pa.list_(pa.float64()))], ["chunk", "found"])
-
-        found = materialize(ready.select("chunk", "lengths", "vocabulary", "codes", "levels").mapInArrow(score, "chunk long, found array<double>"))
-        shared.destroy()
-        return found.select("chunk", F.posexplode("found").alias("at", "found"))
-
-    sizes = {r.part: r.size for r in merged.where("chunk is null").select("part", F.length("segment").alias("size")).toLocalIterator()}
-    # Ranges without n-grams belong to a pass as well: texts that are only scored may have pairs in them.
-    passes = filter_passes({part: sizes.get(part, 0) for part in range(1 << bits)}, settings.max_bytes)
-    scores = reduce(DataFrame.unionByName, map(score_pass, passes)).groupBy("chunk", "at").agg(F.sum("found").alias("score"))
-    texts = ready.select("chunk", F.posexplode(F.arrays_zip(*own)).alias("at", "t"))
-    return texts.join(scores, ["chunk", "at"]).select(
-        F.col("t.doc_ids").alias("doc_id"), "t.training", F.col("t.lengths").alias("n_tokens"), F.col("t.known").alias("n_known"),
-        F.lit(words).cast("long").alias("train_tokens"), F.col("t.base").alias("base_score"), "score")
+        return pa.Table.from_arrays([pa.array(c, f.type) for f, c in zip(scored, (
+            row["doc_ids"], row["training"], lengths, np.add.reduceat((exact > 0)[codes], firsts, dtype=np.int64),
+            np.add.reduceat(base[codes], firsts), np.add.reduceat(scores, firsts)))], schema=scored)
+
+    own = merged.where("chunk is not null").select("chunk", "part", "totals", "levels")
+    return chunks.groupBy("chunk").cogroup(own.groupBy("chunk")).applyInArrow(
+        score, "doc_id long, training boolean, n_tokens long, n_known long, base_score double, score double").select(
+        "doc_id", "training", "n_tokens", "n_known", F.lit(words).cast("long").alias("train_tokens"), "base_score", "score")

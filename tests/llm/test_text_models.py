@@ -114,27 +114,53 @@ def test_filter_returns_levels_of_what_it_holds():
     rng = np.random.default_rng(1)
     keys, counts = rng.integers(0, 1 << 63, 20_000, np.uint64) * np.uint64(2), rng.zipf(1.5, 20_000) % 10_000 + 1
     levels = settings.levels(counts)
-    segment = np.zeros(-(-int(levels.sum()) * settings.bits_per_entry // 8) * 8, bool)
-    for level in range(1, levels.max() + 1):
-        for i in range(settings.probes):
-            segment[ngram_filter.positions(keys[levels >= level], level, i, np.uint64(len(segment))).astype(np.int64)] = True
-    held = ngram_filter.CountFilter({0: np.packbits(segment, bitorder="little").tobytes()}, 0, settings, 1)
-    found = held.levels(keys)
+    segment = ngram_filter.filter_segment(keys, levels, settings)
+    found = ngram_filter.probe_levels(segment, keys, settings)
     assert (found >= levels).all() and (found == levels).mean() > 0.95
-    assert (held.levels(keys + np.uint64(1)) == 0).mean() > 0.95
-    low, high = settings.bounds()
-    assert (low[levels] <= counts).all() and (counts <= high[levels]).all()
+    assert (ngram_filter.probe_levels(segment, keys + np.uint64(1), settings) == 0).mean() > 0.95
+    assert (settings.smallest()[levels] <= counts).all() and (counts < settings.smallest()[levels + 1]).all()
+    assert not ngram_filter.probe_levels(ngram_filter.filter_segment(keys[:0], levels[:0], settings), keys, settings).any()
 
 
-def test_pairs_seen_once_count_and_passes_add_up(spark):
+def test_pairs_seen_once_count(spark):
     """Made-up texts: each phrase occurs once, and its words in another order are less likely."""
     texts = [f"alpha{i} beta{i} gamma{i} delta{i}" for i in range(200)] + [f"delta{i} beta{i} alpha{i} gamma{i}" for i in range(200)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    whole, cut = ({r.doc_id: r.score for r in ngram_filter.score_texts(docs, F.col("doc_id") < 200, settings).collect()}
-                  for settings in (ngram_filter.FilterSettings(), ngram_filter.FilterSettings(max_bytes=300)))
-    assert sum(whole[i] > whole[200 + i] + 1 for i in range(200)) > 190
-    assert whole == pytest.approx(cut) and len(cut) == 400
-    assert ngram_filter.filter_passes({0: 2, 1: 2, 2: 9, 3: 0}, 4) == [[0, 1], [2], [3]]
+    got = {r.doc_id: r.score for r in ngram_filter.score_texts(docs, F.col("doc_id") < 200).collect()}
+    assert sum(got[i] > got[200 + i] + 1 for i in range(200)) > 190 and len(got) == 400
+
+
+def test_scores_equal_brute_force_and_made_up_words_score_low(spark, sf001):
+    """Scores from a filter so large that it hardly errs, beside the same formula over plain counts; some texts are random letters."""
+    settings, rng = ngram_filter.FilterSettings(bits_per_entry=80), np.random.default_rng(6)
+    real = [r.text for r in read_table(spark, sf001, "documents").where("length(text) > 200").select("text").collect()]
+    made_up = ["".join(rng.choice(list("abcdefghij      "), 2000)) for _ in range(20)]
+    texts = [*real, *ODD, *ODD, *real[:5], *made_up]
+    training = [i % 10 != 0 and i < len(texts) - len(made_up) for i in range(len(texts))]
+    docs = spark.createDataFrame([(i, t, k) for i, (t, k) in enumerate(zip(texts, training))], "doc_id long, text string, known boolean")
+    got = {r.doc_id: r for r in ngram_filter.score_texts(docs, F.col("known"), settings).collect()}
+    words = [["", *(t or "").encode().lower().split(), ""] for t in texts]
+    single = Counter(w for ws, k in zip(words, training) if k for w in ws[1:])
+    pairs = Counter(p for ws, k in zip(words, training) if k for p in zip(ws, ws[1:]))
+    total, seen = sum(single.values()), Counter(single.values())
+    unseen = seen[1] / total
+    unknown = unseen / (seen[1] ** 2 / (2 * seen[2]))
+    smallest = settings.smallest()
+
+    def probability(before, word):
+        weight = settings.pair_weight if single[before] else 0
+        together = smallest[settings.levels(np.array([pairs[before, word]]))[0]]
+        alone = (1 - unseen) * single[word] / total if single[word] else unknown
+        return weight * min(1, together / max(1, single[before])) + (1 - weight) * alone
+
+    for i, ws in enumerate(words):
+        if len(ws) < 5000:
+            assert got[i].score == pytest.approx(sum(math.log10(probability(*p)) for p in zip(ws, ws[1:])), rel=1e-6)
+    mean = {i: r.score / r.n_tokens for i, r in got.items()}
+    best_made_up = max(mean[i] for i in range(len(texts) - len(made_up), len(texts)))
+    held_out = [mean[i] for i in range(0, len(real), 10)]
+    # A few documents are noise themselves.
+    assert sum(m > best_made_up for m in held_out) >= 0.98 * len(held_out) and best_made_up < np.mean(held_out) - 2
 
 
 def test_scores_of_empty_and_untrained_tables(spark):
