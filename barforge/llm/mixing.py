@@ -66,7 +66,7 @@ def _laid_out(docs: DataFrame, mix: Mix, key: str) -> DataFrame:
     inside = Window.partitionBy("source", "part").orderBy("doc_id", "size", "key").rowsBetween(Window.unboundedPreceding, -1)
     placed = sized.withColumn("offset", F.coalesce(F.sum("size").over(inside), F.lit(0)))
     return placed.alias("d").join(parts.alias("p"), F.col("d.source").eqNullSafe(F.col("p.source")) & (F.col("d.part") == F.col("p.part"))).select(
-        F.col("key").alias(key), "d.source", "size", (F.col("part_begin") + F.col("offset")).alias("begin"))
+        F.col("key").alias(key), *(["doc_id"] if key != "doc_id" else []), "d.source", "size", (F.col("part_begin") + F.col("offset")).alias("begin"))
 
 
 def source_targets(spark: SparkSession, sized: DataFrame, mix: Mix) -> DataFrame:
@@ -165,13 +165,13 @@ def plan_mix(docs: DataFrame, mix: Mix = Mix(), key: str = "doc_id") -> tuple[Da
     The first table has ``doc_id, size, source, number, source_size, target``;
     the second ``shard, pass, number, block, doc_id, from_word, words``, one row
     per drawn block and document in it.  Documents without words have no piece.
-    Another column may stand for ``doc_id`` as the ``key`` of both tables.
+    Another column may be the ``key`` of both tables; the first then has it beside ``doc_id``.
     """
     spark = docs.sparkSession
     placed = materialize(_laid_out(docs, mix, key))
     sources = source_targets(spark, placed, mix)
     placed = placed.alias("d").join(sources.alias("s"), F.col("d.source").eqNullSafe(F.col("s.source"))).select(
-        key, "size", "begin", "d.source", "number", "source_size", "target")
+        key, *(["doc_id"] if key != "doc_id" else []), "size", "begin", "d.source", "number", "source_size", "target")
     taken = _pieces(placed, mix, key).join(drawn_blocks(spark, sources, mix), ["number", "block"])
     return placed.drop("begin"), taken
 
@@ -182,11 +182,12 @@ def mix_shares(docs: DataFrame, mix: Mix = Mix()) -> DataFrame:
     Returns ``doc_id, size, source_size, target, taken``.  A source's taken
     words come within a few blocks a shard of its target, and no document is
     taken more than ``max_passes`` times.  Null texts have size 0; null is a
-    source like any other; rows that repeat a ``doc_id`` share their sum.
+    source like any other.  Rows are told apart by a number of their own, so
+    ids may repeat or be null.
     """
-    sized, taken = plan_mix(docs, mix)
-    per_doc = taken.groupBy("doc_id").agg(F.sum("words").alias("taken"))
-    return sized.join(per_doc, "doc_id", "left").select(
+    sized, taken = plan_mix(docs.withColumn(ROW, F.monotonically_increasing_id()), mix, ROW)
+    per_row = taken.groupBy(ROW).agg(F.sum("words").alias("taken"))
+    return sized.join(per_row, ROW, "left").select(
         "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0).cast("long")).alias("taken"))
 
 
@@ -202,9 +203,10 @@ def mixed_texts(docs: DataFrame, mix: Mix = Mix()) -> DataFrame:
     _, taken = plan_mix(numbered, mix, ROW)
     parts = taken.groupBy(ROW).agg(F.collect_list(F.struct("from_word", "words")).alias("parts"))
     others = [c for c in docs.columns if c not in ("doc_id", "text")]
-    words = F.split("text", f"(?<![{SPACES}])(?=[{SPACES}]+[^{SPACES}])").alias("cut")
-    rows = numbered.select(ROW, "doc_id", words, F.struct(F.lit(0), *[F.col(f"`{c}`") for c in others]).alias("others"))
-    cut = rows.join(parts, ROW).withColumn("part", F.explode("parts"))
+    rows = numbered.select(ROW, "doc_id", "text", F.struct(F.lit(0), *[F.col(f"`{c}`") for c in others]).alias("others"))
+    # Cut after the join: arrays of words take twice the room of their text in a shuffle.
+    words = F.split("text", f"(?<![{SPACES}])(?=[{SPACES}]+[^{SPACES}])")
+    cut = rows.join(parts, ROW).select("doc_id", "others", words.alias("cut"), F.explode("parts").alias("part"))
     text = F.array_join(F.slice("cut", F.col("part.from_word").cast("int"), F.col("part.words").cast("int")), "")
     text = F.when(F.col("part.from_word") > 1, F.regexp_replace(text, f"^[{SPACES}]+", "")).otherwise(text)
     own = {"doc_id": F.col("doc_id"), "text": text.alias("text")}

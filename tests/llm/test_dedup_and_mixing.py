@@ -149,6 +149,15 @@ def test_mix_meets_its_targets(spark, texts):
     assert sorted(map(tuple, rows)) == sorted(map(tuple, mixing.mix_shares(docs, mix).collect()))
 
 
+def test_rows_without_or_with_one_id_are_mixed_apart(spark):
+    """Made-up rows without an id or with the same one: each is taken at most three times, and all words taken are reported."""
+    rows = [(None if i % 2 else 7, " ".join(["word"] * (i + 1)), "a" if i < 20 else "b") for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = mixing.mix_shares(docs, mixing.Mix(block_words=4)).collect()
+    assert sorted(r["size"] for r in got) == list(range(1, 41)) and all(r.taken <= 3 * r["size"] for r in got)
+    assert sum(r.taken for r in got) == pytest.approx(820, rel=0.1)
+
+
 def test_mixed_texts_are_parts_of_their_documents(spark, texts):
     mix, docs = mixing.Mix(block_words=50), documents(spark, texts)
     mixed, of_doc = mixing.mixed_texts(docs, mix), dict(texts)
