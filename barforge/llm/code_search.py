@@ -95,57 +95,78 @@ def _matrix(table: pa.Table, column: str) -> np.ndarray:
     return values.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(values), -1)
 
 
-def nearest(vectors: DataFrame, is_query: Column, k: int = 20, sample_rows: int = 8192,
-            block_rows: int = 16384, query_rows: int = 4096) -> DataFrame:
+class _Block:
+    """One block of vectors: candidates are added, then queries stream past their index."""
+
+    def __init__(self, book: Codebook, k: int):
+        self.book, self.k, self.parts, self.index = book, k, [], None
+
+    def add(self, ids: np.ndarray, vectors: np.ndarray) -> None:
+        self.parts.append((ids, vectors))
+
+    def search(self, ids: np.ndarray, vectors: np.ndarray):
+        """``query_id, vec_id, score`` of the nearest ``k`` of the block for each query."""
+        if self.index is None:
+            self.ids, self.x = (np.concatenate(c) for c in zip(*self.parts))
+            self.parts, self.index = [], CodeIndex(self.book.encode(self.x))
+        for query_id, q, code in zip(ids, vectors, self.book.encode(vectors)):
+            near = self.index.within(code, self.book.radius)
+            near = near[self.ids[near] != query_id]
+            if len(near) < self.k:
+                near = np.flatnonzero(self.ids != query_id)
+            scores = (self.x[near] * q).sum(axis=1)
+            best = np.lexsort((self.ids[near], -scores))[:self.k]
+            yield np.full(len(best), query_id), self.ids[near[best]], scores[best]
+
+
+def nearest(vectors: DataFrame, is_query: Column, k: int = 20, sample_rows: int = 8192, block_rows: int = 16384) -> DataFrame:
     """The ``k`` nearest other vectors of every query: ``query_id, rank, vec_id, score``.
 
     ``vectors`` has ``vec_id`` and ``embedding``; ``is_query`` picks queries
     among them.  ``score`` is the inner product in double precision; ties go to
     the smaller ``vec_id``.  The codebook is learned from ``sample_rows``
-    vectors, every vector is indexed, in blocks of about ``block_rows``, and
-    queries visit the blocks in groups of about ``query_rows``.  A block with
+    vectors and every vector is indexed.  Candidates move once, into blocks of
+    about ``block_rows``; queries visit every block and stream past its index,
+    so a task holds one block however many queries there are.  A block with
     fewer than ``k`` codes in the radius is compared whole, so a query far from
     everything still gets its neighbours.  Vectors that are null, zero or hold
-    null or non-finite components take no part, nor do those whose length is
-    not that of the sample's first.  A repeated row is a neighbour of its own
-    but never of rows with its ``vec_id``.
+    null or non-finite components take no part, nor do those of another length
+    than most.  A repeated row is a neighbour of its own but never of rows with
+    its ``vec_id``.
     """
     spark = vectors.sparkSession
-    schema = "query_id long, vec_id long, score double"
     clean = vectors.select("vec_id", "embedding", is_query.alias("is_query")).where(usable(F.col("embedding")) & F.col("vec_id").isNotNull())
-    sample = clean.orderBy(F.xxhash64("vec_id"), "vec_id").select("embedding").limit(sample_rows).collect()
-    if not sample:
+    lengths = clean.groupBy(F.size("embedding").alias("dims")).agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), F.desc("dims")).first()
+    if lengths is None:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    dims = len(sample[0].embedding)
-    book = spark.sparkContext.broadcast(fit_codebook(np.array([r.embedding for r in sample if len(r.embedding) == dims]), k))
-    clean = clean.where(F.size("embedding") == dims)
-    total, asked = clean.agg(F.count(F.lit(1)), F.count_if("is_query")).first()
-    blocks, groups = -(-total // block_rows), max(1, -(-asked // query_rows))
-
-    def spread(own: str, n: int, other: str, m: int) -> list[Column]:
-        return [F.pmod(F.xxhash64("vec_id"), F.lit(n)).alias(own), F.explode(F.sequence(F.lit(0).cast("long"), F.lit(m - 1).cast("long"))).alias(other)]
-
-    rows = clean.select("vec_id", "embedding", *spread("block", blocks, "group", groups))
-    queries = clean.where("is_query").select("vec_id", "embedding", *spread("group", groups, "block", blocks))
-
-    def search(candidates: pa.Table, asked: pa.Table) -> pa.Table:
-        found = [[], [], []]
-        if candidates.num_rows and asked.num_rows:
-            ids, x = candidates["vec_id"].to_numpy(), _matrix(candidates, "embedding")
-            index, own = CodeIndex(book.value.encode(x)), _matrix(asked, "embedding")
-            for query_id, q, code in zip(asked["vec_id"].to_numpy(), own, book.value.encode(own)):
-                near = index.within(code, book.value.radius)
-                near = near[ids[near] != query_id]
-                if len(near) < k:
-                    near = np.flatnonzero(ids != query_id)
-                scores = (x[near] * q).sum(axis=1)
-                best = np.lexsort((ids[near], -scores))[:k]
-                found[0].append(np.full(len(best), query_id))
-                found[1].append(ids[near[best]])
-                found[2].append(scores[best])
-        columns = [np.concatenate(c) if c else np.zeros(0) for c in found]
-        return pa.table({n: pa.array(c.astype(t)) for n, c, t in zip(("query_id", "vec_id", "score"), columns, (np.int64, np.int64, np.float64))})
-
-    found = rows.groupBy("block", "group").cogroup(queries.groupBy("block", "group")).applyInArrow(search, schema)
+    clean = clean.where(F.size("embedding") == lengths.dims)
+    sample = clean.orderBy(F.xxhash64("vec_id"), "vec_id").select("embedding").limit(sample_rows).collect()
+    book = spark.sparkContext.broadcast(fit_codebook(np.array([r.embedding for r in sample]), k))
+    blocks = -(-lengths.n // block_rows)
+    own = F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).alias("block")
+    every = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))).alias("block")
+    rows = clean.select(own, F.lit(False).alias("asks"), "vec_id", "embedding").unionByName(
+        clean.where("is_query").select(every, F.lit(True).alias("asks"), "vec_id", "embedding"))
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def search(batches):
+        number, block = None, None
+        for batch in batches:
+            places, asks, ids = (batch.column(i).to_numpy(zero_copy_only=False) for i in range(3))
+            x, found = _matrix(pa.table({"x": batch.column(3)}), "x"), []
+            cuts = np.flatnonzero((np.diff(places) != 0) | (np.diff(asks.astype(np.int8)) != 0)) + 1
+            for a, b in zip(np.r_[0, cuts], np.r_[cuts, len(ids)]):
+                if a == b:
+                    continue
+                if places[a] != number:
+                    number, block = places[a], _Block(book.value, k)
+                if not asks[a]:
+                    block.add(ids[a:b], x[a:b])
+                elif block.parts or block.index:
+                    found += block.search(ids[a:b], x[a:b])
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], ["query_id", "vec_id", "score"])
+
+    found = rows.repartition(tasks, "block").sortWithinPartitions("block", "asks").mapInArrow(search, "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
