@@ -4,11 +4,14 @@ Different words of one length advance together.  Every substring has a hash
 from prefix sums, which is looked up among the sorted hashes of the pieces.
 Unigram models take the best path by Viterbi with stored backpointers; BPE
 models, whose ids depend on the order of merges and not on a sum of scores,
-merge the best neighbours of all words at once.
+merge the best neighbours of all words at once.  Very long words, as in text
+without spaces, are merged one by one with a heap instead, which takes little
+more than their length in steps.
 """
 
 from __future__ import annotations
 
+import heapq
 import re
 
 import numpy as np
@@ -23,6 +26,7 @@ FACTOR = np.uint64(0x9E3779B97F4A7C15)
 NEVER = np.float32(-np.inf)
 UNKNOWN_PENALTY = 10.0
 BATCH_WORDS = 1 << 15
+LONG_WORD = 256
 
 
 def _fields(data: bytes):
@@ -68,6 +72,7 @@ class PieceModel:
         order = np.argsort(keys)
         self.keys, self.ids = keys[order], np.array(normal)[order]
         self.scores = np.array([sp.get_score(i) for i in normal], np.float32)[order]
+        self.score_of = dict(zip(self.keys.tolist(), self.scores.tolist()))
         self.unknown = np.float32(self.scores.min() - UNKNOWN_PENALTY)
         self.bytes = [b"" if sp.is_control(i) else bytes([int(sp.id_to_piece(i)[3:-1], 16)]) if sp.is_byte(i)
                       else sp.id_to_piece(i).replace(SPACE, " ").encode() for i in ids]
@@ -87,10 +92,14 @@ class PieceModel:
         return np.where(self.keys[at] == hashes, at, -1)
 
     def _prefixes(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Hash of every beginning of every word, and the powers to take a beginning's hash out of a longer one's."""
+        def powers(factor) -> np.ndarray:
+            return np.cumprod(np.r_[np.uint64(1), np.full(codes.shape[1], factor, np.uint64)], dtype=np.uint64)
+
+        up, down = powers(FACTOR), powers(np.uint64(pow(int(FACTOR), -1, 1 << 64)))
         sums = np.zeros((len(codes), codes.shape[1] + 1), np.uint64)
-        for j in range(codes.shape[1]):
-            sums[:, j + 1] = sums[:, j] * FACTOR + codes[:, j] + np.uint64(1)
-        return sums, np.cumprod(np.r_[np.uint64(1), np.full(codes.shape[1], FACTOR)], dtype=np.uint64)
+        np.cumsum((codes + np.uint64(1)) * down[1:], axis=1, dtype=np.uint64, out=sums[:, 1:])
+        return sums * up, up
 
     def _best_paths(self, codes: np.ndarray) -> np.ndarray:
         """Viterbi: borders between the pieces of the highest sum of scores; of equal ones, the longest last piece."""
@@ -144,6 +153,26 @@ class PieceModel:
                 pairs[r, s] = score(rows[r], ends[r, s], ends[r, s + 2])
         return borders
 
+    def _merge_long(self, codes: np.ndarray) -> np.ndarray:
+        """BPE of a single word, as ``_merge``: the best pair comes from a heap, pieces are linked by where they end and begin."""
+        (sums, powers), length = self._prefixes(codes[None, :]), len(codes)
+        first = self._probe(sums[0, 2:] - sums[0, :-2] * powers[2])
+        heap = [(-s, i, i + 1, i + 2) for i, s in zip(np.flatnonzero(first >= 0).tolist(), self.scores[first[first >= 0]].tolist())]
+        heapq.heapify(heap)
+        sums, powers = sums[0].tolist(), powers[:self.longest + 1].tolist()
+        end, begin = list(range(1, length + 2)), list(range(-1, length))
+        while heap:
+            _, a, middle, b = heapq.heappop(heap)
+            if end[a] != middle or end[middle] != b:
+                continue
+            end[a], end[middle], begin[b] = b, -1, a
+            for x, y, z in ((begin[a], a, b), (a, b, end[b])):
+                if x >= 0 and z <= length and z - x <= self.longest:
+                    score = self.score_of.get((sums[z] - sums[x] * powers[z - x]) & (1 << 64) - 1)
+                    if score is not None:
+                        heapq.heappush(heap, (-score, x, y, z))
+        return np.array(end) >= 0
+
     def encode_words(self, words: list[str]) -> list[bytes]:
         """Ids of each word (normalised, see ``split``) as bytes of 32-bit numbers."""
         out: list[bytes] = [b""] * len(words)
@@ -159,7 +188,10 @@ class PieceModel:
 
     def _encode_equal(self, words: list[str], places: np.ndarray, out: list[bytes]) -> None:
         codes = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), "<u4").reshape(len(words), -1).astype(np.uint64)
-        borders = self._merge(codes) if self.kind == BPE else self._best_paths(codes)
+        if self.kind == BPE:
+            borders = self._merge(codes) if codes.shape[1] <= LONG_WORD else np.stack([self._merge_long(c) for c in codes])
+        else:
+            borders = self._best_paths(codes)
         sums, powers = self._prefixes(codes)
         row, end = np.nonzero(borders)
         inner = np.flatnonzero(end > 0)

@@ -32,7 +32,7 @@ def rows(spark, sf001):
 @pytest.mark.parametrize("block_rows", [100, 16384])
 def test_search_recalls_true_neighbours(spark, sf001, block_rows):
     vectors = read_table(spark, sf001, "embeddings")
-    got = code_search.nearest(vectors, F.col("vec_id") % 20 == 0, k=20, block_rows=block_rows, query_rows=10).collect()
+    got = code_search.nearest(vectors, F.col("vec_id") % 20 == 0, k=20, block_rows=block_rows).collect()
     kept = [(r.vec_id, r.embedding) for r in vectors.collect() if r.embedding and any(r.embedding)]
     ids, x = np.array([i for i, _ in kept]), np.array([v for _, v in kept])
     hits = total = 0
@@ -57,6 +57,14 @@ def test_search_of_odd_vectors(spark):
     assert code_search.nearest(frame.limit(0), F.lit(True)).count() == 0
 
 
+@pytest.mark.parametrize("short", [0, 13, 39])
+def test_a_short_vector_removes_no_others(spark, short):
+    """Whichever vector is drawn first for the codebook, those of the usual length are searched."""
+    rows = [(i, [1.0] if i == short else [1.0, float(i)]) for i in range(40)]
+    got = code_search.nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.lit(True), k=3)
+    assert {r.query_id for r in got.collect()} == set(range(40)) - {short}
+
+
 def test_probing_finds_every_code_in_the_radius():
     rng = np.random.default_rng(2)
     codes = rng.integers(0, 256, (2000, 8), np.uint8)
@@ -103,6 +111,22 @@ def test_token_files_of_an_empty_table(spark, folder, tmp_path):
     assert token_files.read_token_files(spark, str(tmp_path / "ids")).count() == 0
 
 
+def test_long_text_without_spaces(folder):
+    """Made-up unspaced text: ids equal the library's, and a million letters take seconds."""
+    import time
+
+    from sentencepiece import SentencePieceProcessor
+
+    model = open(os.path.join(folder, "piece_bpe_32k.model"), "rb").read()
+    own, processor, rng = pieces.PieceModel(model), SentencePieceProcessor(model_proto=model), random.Random(4)
+    for word in ["".join(rng.choices("etaoinshrdlu", k=n)) for n in (257, 300, 5000)] + ["ab" * 2000, "漢字かな" * 300, "a" * 1001]:
+        ids = b"".join(own.encode_words(own.split(word)))
+        assert np.frombuffer(ids, "<i4").tolist() == processor.encode(word)
+    long, begun = "".join(rng.choices("etaoinshrdlu", k=1_000_000)), time.time()
+    assert own.decode(np.frombuffer(b"".join(own.encode_words(own.split(long))), "<i4")) == long
+    assert time.time() - begun < 60
+
+
 def as_unigram(model: bytes) -> bytes:
     """The same pieces and scores as a unigram model: the first model type setting is changed."""
     assert model.count(b"\x18\x02") >= 1
