@@ -14,6 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 from pyspark.sql.types import StructType
 
+from barforge.session import materialize
+
 UNDETERMINED = "und"
 # First code point of each block of scripts, in order of code points.
 SCRIPTS = (
@@ -24,6 +26,8 @@ SCRIPTS = (
     (0x10A0, "Georgian"), (0x1100, "Hangul"), (0x1200, "Ethiopic"), (0x1E00, "Latin"), (0x1F00, "Greek"),
     (0x2000, "Latin"), (0x3040, "Kana"), (0x3100, "Han"), (0xAC00, "Hangul"), (0xF900, "Han"), (0xFB00, "Latin"),
     (0xFB1D, "Hebrew"), (0xFB50, "Arabic"), (0xFF00, "Latin"), (0x20000, "Han"))
+EXCERPTS = 10
+HASH_BITS = 12
 TABLE_BITS = 17
 SLICE_CHARS = 1 << 20
 NEVER = np.float32(-1e6)
@@ -71,14 +75,23 @@ def fit_languages(labelled: DataFrame, per_language: int = 500, max_chars: int =
 
     Fitting needs little text: it uses ``per_language`` different texts of every
     language, drawn by their hash, so copies count once.  Of texts longer than
-    ``max_chars`` the beginning is taken, and only where a language has too few
-    shorter ones.  Rows without text or language are ignored.
+    ``max_chars`` excerpts from all over them are taken, and only where a
+    language has too few shorter ones.  Texts are counted in ranges of hashes
+    first, so only those near the draw are ranked in one place.  Rows without
+    text or language are ignored.
     """
+    step = F.length("text") / F.lit(EXCERPTS)
+    excerpts = F.concat(*[F.substring("text", (step * i).cast("int") + 1, F.lit(max_chars // EXCERPTS)) for i in range(EXCERPTS)])
     usable = labelled.where("lang is not null and length(text) > 0").select(
-        "lang", F.substring("text", 1, max_chars).alias("text"), (F.length("text") > max_chars).alias("long")).withColumn("hash", F.xxhash64("text"))
+        "lang", F.when(F.length("text") > max_chars, excerpts).otherwise(F.col("text")).alias("text"),
+        (F.length("text") > max_chars).alias("long")).withColumn("hash", F.xxhash64("text"))
+    different = materialize(usable.groupBy("lang", "hash").agg(F.min("long").alias("long")).withColumn("range", F.shiftright("hash", 64 - HASH_BITS)))
+    earlier = Window.partitionBy("lang").orderBy("long", "range").rowsBetween(Window.unboundedPreceding, -1)
+    near = different.groupBy("lang", "long", "range").agg(F.count(F.lit(1)).alias("n")).withColumn(
+        "before", F.coalesce(F.sum("n").over(earlier), F.lit(0))).where(F.col("before") < per_language)
     order = Window.partitionBy("lang").orderBy("long", "hash")
-    drawn = usable.groupBy("lang", "hash").agg(F.min("long").alias("long")).withColumn("n", F.row_number().over(order)).where(
-        F.col("n") <= per_language).select("lang", "hash")
+    drawn = different.join(F.broadcast(near.select("lang", "long", "range")), ["lang", "long", "range"]).withColumn(
+        "n", F.row_number().over(order)).where(F.col("n") <= per_language).select("lang", "hash")
     sample = usable.join(F.broadcast(drawn), ["lang", "hash"]).groupBy("lang", "hash").agg(F.min("text").alias("text"))
     texts: dict[str, list[str]] = {}
     for row in sample.select("lang", "text").toLocalIterator():
