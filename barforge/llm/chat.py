@@ -111,7 +111,7 @@ class _Reader:
 def read_back(segments: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """One row per conversation with counts and digests of what its formatted text says.
 
-    ``segments`` comes from ``format_conversations``.  ``turns_sha256`` covers
+    ``segments`` comes from ``format_conversations``, in any order of rows.  ``turns_sha256`` covers
     role and text of each turn (each followed by a line feed), ``loss_sha256``
     all text under the loss flags, both unescaped; ``loss_chars`` and
     ``formatted_chars`` count characters.
@@ -135,4 +135,5 @@ def read_back(segments: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
         if reader:
             yield pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(reader.row(conversation), types)], names)
 
-    return segments.mapInArrow(digest, schema)
+    ordered = segments.select("conv_id", "segment", "text", "loss", "in_order").repartition("conv_id").sortWithinPartitions("conv_id", "segment")
+    return ordered.mapInArrow(digest, schema)

@@ -242,12 +242,13 @@ def extract_pages(pages: DataFrame, min_pages: int = 10, min_share: float = 0.2)
             F.count(F.lit(1)).alias("total")).withColumn("inside", F.lit(True)))
     template = materialize(counts.join(sizes, ["host", "inside"]).where(F.col("n") >= min_share * F.col("total")).select("host", "subtree"))
     per_page = hashed.select("page_id", "host", F.explode("subtrees").alias("subtree")).join(template, ["host", "subtree"]).groupBy(
-        "page_id").agg(F.collect_set("subtree").alias("template"))
+        F.col("page_id").alias("id"), F.col("host").alias("site")).agg(F.collect_set("subtree").alias("template"))
 
     def extract(batches):
         for batch in batches:
             texts = [main_text(parse(h or ""), set(t or ())) for h, t in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
-    return rows.join(per_page, "page_id", "left").select("page_id", "url", "html", "template").mapInArrow(
+    same = F.col("page_id").eqNullSafe(F.col("id")) & F.col("host").eqNullSafe(F.col("site"))
+    return rows.join(per_page, same, "left").select("page_id", "url", "html", "template").mapInArrow(
         extract, "page_id long, url string, text string")

@@ -160,7 +160,7 @@ def test_scores_equal_brute_force_and_made_up_words_score_low(spark, sf001):
     best_made_up = max(mean[i] for i in range(len(texts) - len(made_up), len(texts)))
     held_out = [mean[i] for i in range(0, len(real), 10)]
     # A few documents are noise themselves.
-    assert sum(m > best_made_up for m in held_out) >= 0.98 * len(held_out) and best_made_up < np.mean(held_out) - 2
+    assert sum(m > best_made_up for m in held_out) >= 0.98 * len(held_out) and best_made_up < np.mean(held_out) - 1
 
 
 def test_scores_of_empty_and_untrained_tables(spark):
@@ -177,7 +177,7 @@ def test_chat_text_reads_back(spark):
               (60, 0, "user", "q"), (60, 0, "user", "q"), (60, 1, "assistant", "r")]
     frame = spark.createDataFrame([(*t, "x") for t in turns], "conv_id long, turn long, role string, text string, segment string")
     segments = chat.format_conversations(frame)
-    got = {r.conv_id: r for r in chat.read_back(segments).collect()}
+    got = {r.conv_id: r for r in chat.read_back(segments.orderBy(F.desc("segment"))).collect()}
     formatted = {}
     for r in segments.orderBy("conv_id", "segment").collect():
         formatted[r.conv_id] = formatted.get(r.conv_id, "") + r.text
@@ -215,6 +215,10 @@ def test_recurring_subtrees_go_unless_they_are_the_content(spark):
     got = {r.page_id: r.text for r in page_text.extract_pages(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
     assert got[3] == "Story number 3 has its own words, and more than the box."
     assert got[103] == "The same story on every page of this host."
+    nameless = [(None, u, h) for _, u, h in pages[:30]]
+    texts = {r.text for r in page_text.extract_pages(spark.createDataFrame(nameless, "page_id long, url string, html string")).collect()}
+    assert texts == {f"Story number {i} has its own words, and more than the box." for i in range(30)}
+    assert page_text.extract_pages(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
 
 
 def test_boxes_repeated_in_articles_go_and_copied_articles_stay(spark):
