@@ -1,8 +1,7 @@
-"""Spark-trainable model stand-ins: a sign-bit bar tokenizer, a token transition model and a
-class-weighted reversal classifier.
+"""Spark-trainable model stand-ins: a sign-bit bar tokenizer and a token transition model.
 
-They fill the roles of the neural tokenizer, token predictor and classifier
-head with models MLlib can fit on partitioned data:
+They fill the roles of the neural tokenizer and token predictor with models
+that MLlib and Spark SQL can fit on partitioned data:
 
 * tokenizer: per-bar log changes of six channels, standardised, projected by
   PCA; the signs of the first components are the coarse token bits and the
@@ -10,8 +9,6 @@ head with models MLlib can fit on partitioned data:
   the mean standardised bar of that code.
 * token model: add-one smoothed transition counts, ``P(s1 | previous s1)`` and
   ``P(s2 | previous s1, s1)``; a table of at most ``2^(3*bits)`` rows.
-* classifier: logistic regression on bar features with balanced class
-  weights, the iteration budget (epochs) chosen by F1 on the holdout part.
 """
 
 from __future__ import annotations
@@ -19,7 +16,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import PCA, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -115,26 +111,3 @@ def transition_model(tokens: DataFrame, keys: Sequence[str] = ("symbol",), coars
                           ((F.col("count") + 1) / (F.col("_t") + size)).alias("prob"))
 
     return smooth(space1, coarse, "s1", n1).unionByName(smooth(space2, fine, "s2", n2))
-
-
-def class_weights(labelled: DataFrame, label: str = "label") -> DataFrame:
-    """Add ``weight`` so both classes carry equal total weight (two counts computed by one aggregate)."""
-    counts = labelled.agg(F.count(F.lit(1)).alias("n"), F.sum(label).alias("p")).first()
-    n, p = int(counts["n"] or 0), int(counts["p"] or 0)
-    pos_w = n / (2.0 * max(p, 1))
-    neg_w = n / (2.0 * max(n - p, 1))
-    return labelled.withColumn("weight", F.when(F.col(label) == 1, F.lit(pos_w)).otherwise(F.lit(neg_w)))
-
-
-def fit_classifier(train: DataFrame, features: Sequence[str], max_iter: int) -> PipelineModel:
-    stages = [VectorAssembler(inputCols=list(features), outputCol="_f", handleInvalid="skip"),
-              StandardScaler(inputCol="_f", outputCol="_fs", withMean=True, withStd=True),
-              LogisticRegression(featuresCol="_fs", labelCol="label", weightCol="weight", maxIter=max_iter,
-                                 regParam=1e-3)]
-    return Pipeline(stages=stages).fit(train)
-
-
-def positive_probability(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    scored = model.transform(rows)
-    return scored.withColumn("prob", vector_to_array("probability")[1]).drop(
-        "_f", "_fs", "rawPrediction", "probability", "prediction")

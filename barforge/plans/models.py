@@ -17,22 +17,20 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barforge.operators import models as md
-from barforge.operators.indicators import candle_features
 from barforge.operators.labels import label_reversals as apply_labels
 from barforge.operators.labels import with_peaks
 from barforge.operators.metrics import roc_auc
-from barforge.operators.series import BLOCK, block_window, core_rows, with_halo
+from barforge.operators.series import BLOCK, block_window, core_rows, number_rows, with_halo
+from barforge.operators.window_classifier import WINDOW, WindowClassifier, feature_table, fit_classifier, probabilities
 from barforge.operators.windows import md5_u64, split_by_fractions
+from barforge.plans.bars import deduped_bars
 from barforge.plans.features import HOLDOUT_TRAIN, TRAIN_FRACTION, VAL_FRACTION, numbered_bars
 from barforge.plans.forecasts import ForecastTables, future_steps
 from barforge.session import materialize, path_exists, source_stamp
 from barforge.sources.tables import read_table, table_path
 
-CLASSIFIER_FEATURES = ("taker_ratio", "vol_ratio", "upper_wick_ratio", "overextension", "atr_pct")
-EPOCHS = (1, 2, 5, 10, 20)
 SEED = 42
 MIN_CONTEXT = 30
-SCORE_BARS = 400
 REGIME_BARS = 60
 TOKENIZERS = 4
 LATEST = (1 << 63) - 2
@@ -92,65 +90,40 @@ def evaluate_token_model(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("held_out").alias("n_tokens"), F.try_divide(F.sum("loss"), F.sum("held_out")).alias("mean_loss"))
 
 
-def _classifier_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    bars = numbered_bars(spark, data_dir)
-    feats = candle_features(bars, ["symbol"]).drop(BLOCK)
-    labelled = apply_labels(with_peaks(feats, ["symbol"])).drop(BLOCK)
-    parts = split_by_fractions(labelled, [("train", TRAIN_FRACTION), ("val", TRAIN_FRACTION + VAL_FRACTION)], "test")
-    rows = parts.select("symbol", "ts", *CLASSIFIER_FEATURES, F.col("label").cast("double").alias("label"), "split")
-    return materialize(rows.dropna(subset=list(CLASSIFIER_FEATURES)))
-
+def _window_examples(bars: DataFrame) -> DataFrame:
+    """Features of every whole window with the label of its last bar and a part of the series, stored for all epochs.
 
-def _quality(model, rows: DataFrame) -> tuple[float, float, float]:
-    """Precision, recall and F1 of a fitted classifier at probability 0.5."""
-    hit, true = F.col("prob") >= 0.5, F.col("label") == 1
-    n = md.positive_probability(model, rows).agg(F.count_if(hit & true).alias("tp"), F.count_if(hit & ~true).alias("fp"),
-                                                 F.count_if(~hit & true).alias("fn")).first()
-    precision = n.tp / (n.tp + n.fp) if n.tp + n.fp else 0.0
-    recall = n.tp / (n.tp + n.fn) if n.tp + n.fn else 0.0
-    return precision, recall, 2 * precision * recall / (precision + recall) if precision + recall else 0.0
+    The first 70 % of a series train, the next 15 % choose the epoch, the rest tests it.  A series' last bar is no
+    example, as nothing follows it.
+    """
+    labelled = apply_labels(with_peaks(bars, ["symbol"])).drop(BLOCK).withColumn("label", F.col("label").cast("long"))
+    parts = split_by_fractions(labelled, [("train", TRAIN_FRACTION), ("val", TRAIN_FRACTION + VAL_FRACTION)], "test")
+    keep = ["symbol", "ts", "rn", "n", "label", "split"]
+    return materialize(feature_table(parts, keep).where(F.col("rn") <= F.col("n") - 2))
 
 
-def _fit_epochs(rows: DataFrame):
-    """Fit one classifier per epoch budget; the best has the highest F1 on the validation part.
+def fit_reversal_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reversal classifier on whole windows; one row per epoch that lowered the focal loss, the best by validation F1 marked.
 
-    Returns ``(epochs, precision, recall, f1, model)`` per budget, measured on the test part, which plays no role in
-    the choice, and the best of them.
+    Precision, recall and F1 are those of the test part, which plays no role in fit or choice.
     """
-    train = md.class_weights(rows.where(F.col("split") == "train"))
-    val, test = rows.where(F.col("split") == "val"), rows.where(F.col("split") == "test")
-    fitted = [(epochs, md.fit_classifier(train, CLASSIFIER_FEATURES, epochs)) for epochs in EPOCHS]
-    best = max(fitted, key=lambda f: (_quality(f[1], val)[2], f[0]))[0]
-    results = [(epochs, *_quality(model, test), model) for epochs, model in fitted]
-    return results, next(r for r in results if r[0] == best)
+    epochs, best = fit_classifier(_window_examples(numbered_bars(spark, data_dir)))
+    rows = [(e.number, e.alpha, e.loss, *e.quality("test"), e is best, e.model.weights.tolist(), e.model.bias) for e in epochs]
+    return spark.createDataFrame(rows, "epoch int, alpha double, train_loss double, precision double, recall double, f1 double, "
+                                       "best boolean, coefficients array<double>, intercept double")
 
 
-def fit_reversal_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Class-weighted logistic classifier on bar features; one row per epoch budget, the best by F1 marked."""
-    results, best = _fit_epochs(_classifier_rows(spark, data_dir))
-    rows = []
-    for epochs, precision, recall, f1, model in results:
-        lr = model.stages[-1]
-        rows.append((epochs, float(precision), float(recall), float(f1), epochs == best[0],
-                     [float(x) for x in lr.coefficients], float(lr.intercept)))
-    schema = ("epoch int, precision double, recall double, f1 double, best boolean, "
-              "coefficients array<double>, intercept double")
-    return spark.createDataFrame(rows, schema)
-
-
-def score_windows(spark: SparkSession, data_dir: str, window: int = SCORE_BARS) -> DataFrame:
+def score_windows(spark: SparkSession, data_dir: str, window: int = WINDOW) -> DataFrame:
     """Probability of a top reversal at the last bar of every symbol, from exactly its last ``window`` bars.
 
-    A symbol with fewer bars gets a ``reason`` and no probability.
+    A symbol with fewer bars, or with an unknown price among them, gets a ``reason`` and no probability.
     """
     bars = numbered_bars(spark, data_dir)
-    last = bars.where((F.col("n") >= window) & (F.col("rn") >= F.col("n") - window)).withColumns(
-        {"rn": F.col("rn") - (F.col("n") - window), "n": F.lit(window).cast("long")})
-    latest = candle_features(last, ["symbol"]).where(F.col("rn") == window - 1)
-    scored = md.positive_probability(best_classifier(spark, data_dir), latest).select("symbol", "prob")
+    last = feature_table(bars.where(F.col("rn") >= F.col("n") - window), ["symbol"], length=window)
+    scored = probabilities(last, {0: best_classifier(spark, data_dir)}, ["symbol"]).drop("run_id")
     ends = bars.where(F.col("rn") == F.col("n") - 1).select("symbol", F.col("ts").alias("bar_time"), "n")
-    return ends.join(scored, "symbol", "left").select(
-        "symbol", "bar_time", "prob", F.when(F.col("n") < window, F.lit(f"fewer than {window} bars")).alias("reason"))
+    reason = F.when(F.col("n") < window, F.lit(f"fewer than {window} bars")).when(F.col("prob").isNull(), F.lit("unknown price"))
+    return ends.join(scored, "symbol", "left").select("symbol", "bar_time", "prob", reason.alias("reason"))
 
 
 def cumulative(probs: list[float], temperature: float = 1.0, top_k: int = 0, top_p: float = 1.0) -> list[float]:
@@ -307,38 +280,32 @@ def forecast_candles(spark: SparkSession, data_dir: str, temperature: float = 1.
 
 
 def train_reversal_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whole classifier job: label, build examples once, fit per epoch budget, pick the best by validation F1, evaluate.
+    """Whole classifier job over kline dumps and candle files: label, extract features once, fit, pick the best epoch, evaluate.
 
-    One row per epoch budget with test precision, recall, F1 and exact AUC,
-    the chosen budget marked ``best``.
+    One row per epoch that lowered the loss, with test precision, recall, F1
+    and exact AUC; the epoch chosen by validation F1 is marked ``best``.
     """
-    rows = _classifier_rows(spark, data_dir)
-    results, best = _fit_epochs(rows)
-    test = rows.where(F.col("split") == "test")
-    out = []
-    for epochs, precision, recall, f1, model in results:
-        scored = md.positive_probability(model, test).select(F.lit(epochs).alias("run_id"), "prob",
-                                                             F.col("label").cast("long").alias("label"))
-        auc = roc_auc(scored).first()
-        out.append((epochs, float(precision), float(recall), float(f1), float(auc.auc) if auc else 0.5,
-                    epochs == best[0]))
-    return spark.createDataFrame(out, "epoch int, precision double, recall double, f1 double, auc double, best boolean")
-
-
-def best_classifier(spark: SparkSession, data_dir: str):
+    bars = materialize(number_rows(materialize(deduped_bars(spark, data_dir)), ["symbol"], ["ts"]))
+    examples = _window_examples(bars)
+    epochs, best = fit_classifier(examples)
+    scored = probabilities(examples.where("split = 'test'"), {e.number: e.model for e in epochs}, ["label"])
+    auc = {r.run_id: r.auc for r in roc_auc(scored.where("prob is not null")).collect()}
+    rows = [(e.number, *e.quality("test"), auc.get(e.number, 0.5), e is best) for e in epochs]
+    return spark.createDataFrame(rows, "epoch int, precision double, recall double, f1 double, auc double, best boolean")
+
+
+def best_classifier(spark: SparkSession, data_dir: str) -> WindowClassifier:
     """The classifier with the best validation F1, fitted on the folder's bars."""
-    _, best = _fit_epochs(_classifier_rows(spark, data_dir))
-    return best[4]
+    return fit_classifier(_window_examples(numbered_bars(spark, data_dir)))[1].model
 
 
-def serve_signal_requests(spark: SparkSession, data_dir: str, window: int = SCORE_BARS) -> DataFrame:
+def serve_signal_requests(spark: SparkSession, data_dir: str, window: int = WINDOW) -> DataFrame:
     """Signal service over the request log: validate, take the last ``window`` candles, score, decide.
 
-    Each valid request's candles form their own series; the labeller features
-    at its last candle are scored by the classifier fitted on the bar tables.
+    Each valid request's candles form their own series, scored by the
+    classifier fitted on the bar tables.
     Invalid requests keep their reason in ``status`` and NULL decision fields.
     """
-    from barforge.operators.series import number_rows
     from barforge.sources.requests import (DEFAULT_THRESHOLD, SIGNAL_ENDPOINT, parse_requests, request_verdicts,
                                            unnest_candles)
 
@@ -352,10 +319,9 @@ def serve_signal_requests(spark: SparkSession, data_dir: str, window: int = SCOR
     recent = candles.join(sizes, "request_id").where(F.col("idx") > F.col("_last") - window)
     numbered = number_rows(recent.withColumn("amount", F.lit(0.0)), ["request_id"], ["idx"],
                            bucket=F.floor(F.col("idx") / F.lit(4096)).cast("long"))
-    feats = candle_features(numbered, ["request_id"]).drop(BLOCK)
-    latest = feats.where(F.col("rn") == F.col("n") - 1)
-    scored = md.positive_probability(best_classifier(spark, data_dir), latest).select(
-        "request_id", "prob", F.col("close").alias("latest_close"), F.col("high").alias("latest_high"))
+    latest = feature_table(numbered, ["request_id", F.col("close").alias("latest_close"), F.col("high").alias("latest_high")],
+                           length=window, series="request_id")
+    scored = probabilities(latest, {0: best_classifier(spark, data_dir)}, ["request_id", "latest_close", "latest_high"]).drop("run_id")
     out = verdicts.join(thresholds, "request_id").join(scored, "request_id", "left")
     signal = F.col("prob") >= F.col("threshold_used")
     ok = F.col("valid") & F.col("prob").isNotNull()
@@ -471,7 +437,6 @@ def train_forecaster(spark: SparkSession, data_dir: str, output_dir: str | None
     import hashlib
     import os
 
-    from barforge.operators.series import number_rows
     from barforge.operators.windows import chunk_rows
     from barforge.plans.bars import build_clean_dataset
     from barforge.session import checkpoint_dir
