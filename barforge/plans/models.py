@@ -21,6 +21,7 @@ from barforge.operators.labels import label_reversals as apply_labels
 from barforge.operators.labels import with_peaks
 from barforge.operators.metrics import roc_auc
 from barforge.operators.series import BLOCK, block_window, core_rows, number_rows, with_halo
+from barforge.operators.token_history import beginning_counts, next_token_probabilities
 from barforge.operators.window_classifier import WINDOW, WindowClassifier, feature_table, fit_classifier, probabilities
 from barforge.operators.windows import md5_u64, split_by_fractions
 from barforge.plans.bars import deduped_bars
@@ -32,6 +33,7 @@ from barforge.sources.tables import read_table, table_path
 SEED = 42
 MIN_CONTEXT = 30
 REGIME_BARS = 60
+LONGEST_CONTEXT = 5
 TOKENIZERS = 4
 LATEST = (1 << 63) - 2
 
@@ -49,45 +51,58 @@ def fit_tokenizer(spark: SparkSession, data_dir: str) -> DataFrame:
     return md.codebook(tokens)
 
 
+def _token_cases(tokens: DataFrame, size: float) -> DataFrame:
+    """Every token with what is known before it, one row per model and head: ``model, head, context, token, train``.
+
+    The regime of a bar is the direction of the close over the last 60 bars and whether its moves were larger than
+    ``size``.  Contexts name the most telling part first.
+    """
+    w = block_window(["symbol"])
+    past = w.rowsBetween(-REGIME_BARS, -1)
+    regime = ((F.sum("d_close").over(past) > 0).cast("int") * 2 + (F.avg(F.abs("d_close")).over(past) > size).cast("int"))
+    rows = core_rows(with_halo(tokens, before=REGIME_BARS, after=0).select(
+        "*", *[F.lag(c, k).over(w).alias(f"{c}_{k}") for c in ("s1", "s2") for k in (1, 2)], regime.alias("regime"))).where("s1_2 is not null")
+    contexts = {
+        "frequencies": ((), ()), "history": (("s1_1",), ("s1", "s1_1")), "history_regime": (("s1_1", "regime"), ("s1", "s1_1", "regime")),
+        "long_history": (("s1_1", "s2_1", "s1_2"), ("s1", "s1_1", "s2_1", "s1_2")),
+        "long_history_regime": (("s1_1", "s2_1", "regime", "s1_2"), ("s1", "s1_1", "s2_1", "regime", "s1_2"))}
+    cases = [F.struct(F.lit(name).alias("model"), F.lit(head).alias("head"), F.col(head).alias("token"),
+                      F.array(*[F.col(c) for c in context]).cast("array<int>").alias("context"))
+             for name, both in contexts.items() for head, context in zip(("s1", "s2"), both)]
+    return rows.select("train", F.explode(F.array(*cases)).alias("c")).select("c.*", "train")
+
+
 def fit_token_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Smoothed next-token probabilities of coarse then fine tokens along every symbol's bars."""
-    _, tokens = _tokens(spark, data_dir)
-    return md.transition_model(tokens)
+    """Probabilities of coarse, then fine tokens after the tokens and regime before them.
+
+    ``context`` lists what is known, the most telling first, and appears at every length from none on; ``model``
+    says whether the regime is part of it.  ``n`` counts how often ``token`` came.
+    """
+    changes = materialize(md.bar_changes(numbered_bars(spark, data_dir)))
+    size = float(changes.agg(F.avg(F.abs("d_close"))).first()[0] or 0.0)
+    tokens = md.encode_bars(md.fit_tokenizer(changes), changes).withColumn("train", F.lit(True))
+    cases = _token_cases(tokens, size).where(F.col("model").startswith("long"))
+    counts = materialize(beginning_counts(cases.groupBy("model", "head", "context", "token").agg(F.count(F.lit(1)).alias("n"))))
+    return next_token_probabilities(counts, counts, 1 << md.COARSE_BITS, LONGEST_CONTEXT)
 
 
 def evaluate_token_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Held-out loss of next-token predictions per head: plain frequencies, history, and history with regime.
+    """Held-out loss of next-token predictions per head: frequencies, one token or more of history, each with regime.
 
     The first 80 % of each symbol's bars train tokenizer and counts, the rest is scored (mean negative natural log
-    of the probability given to the token that came).  The regime of a bar is the direction of the close over the
-    last 60 bars and whether its moves were larger than the training mean.  Counts are smoothed by one.
+    of the probability given to the token that came).  Long contexts back off to shorter ones.
     """
     changes = materialize(md.bar_changes(numbered_bars(spark, data_dir)))
     sizes = changes.groupBy("symbol").agg(F.floor((F.max("rn") + 1) * F.lit(HOLDOUT_TRAIN)).alias("_cut"))
-    changes = changes.join(sizes, "symbol").withColumn("train", F.col("rn") < F.col("_cut"))
-    model = md.fit_tokenizer(changes.where("train"))
+    changes = materialize(changes.join(sizes, "symbol").withColumn("train", F.col("rn") < F.col("_cut")))
     size = float(changes.where("train").agg(F.avg(F.abs("d_close"))).first()[0] or 0.0)
-    w = block_window(["symbol"])
-    past = w.rowsBetween(-REGIME_BARS, -1)
-    regime = ((F.sum("d_close").over(past) > 0).cast("int") * 2 + (F.avg(F.abs("d_close")).over(past) > size).cast("int"))
-    pairs = core_rows(with_halo(md.encode_bars(model, changes), before=REGIME_BARS, after=0).select(
-        "*", F.lag("s1").over(w).alias("prev"), regime.alias("regime"))).where(F.col("prev").isNotNull())
-
-    def case(name: str, head: str, token: str, *context: str):
-        return F.struct(F.lit(name).alias("model"), F.lit(head).alias("head"), F.col(token).alias("token"),
-                        F.array(*[F.col(c) for c in context]).cast("array<int>").alias("context"))
-
-    cases = F.explode(F.array(
-        case("frequencies", "s1", "s1"), case("frequencies", "s2", "s2"),
-        case("history", "s1", "s1", "prev"), case("history", "s2", "s2", "prev", "s1"),
-        case("history_regime", "s1", "s1", "prev", "regime"), case("history_regime", "s2", "s2", "prev", "s1", "regime")))
-    counts = pairs.select("train", cases.alias("c")).groupBy("c.model", "c.head", "c.context", "c.token").agg(
-        F.count_if("train").alias("seen"), F.count_if(~F.col("train")).alias("held_out"))
-    total = F.sum("seen").over(Window.partitionBy("model", "head", "context"))
-    codes = F.when(F.col("head") == "s1", 1 << md.COARSE_BITS).otherwise(1 << md.FINE_BITS)
-    scored = counts.withColumn("loss", -F.log((F.col("seen") + 1) / (total + codes)) * F.col("held_out"))
+    tokens = md.encode_bars(md.fit_tokenizer(changes.where("train")), changes)
+    cases = materialize(_token_cases(tokens, size).groupBy("model", "head", "context", "token").agg(
+        F.count_if("train").alias("n"), F.count_if(~F.col("train")).alias("held_out")))
+    counts = materialize(beginning_counts(cases.drop("held_out")))
+    scored = next_token_probabilities(cases.drop("n").where("held_out > 0"), counts, 1 << md.COARSE_BITS, LONGEST_CONTEXT)
     return scored.groupBy("model", "head").agg(
-        F.sum("held_out").alias("n_tokens"), F.try_divide(F.sum("loss"), F.sum("held_out")).alias("mean_loss"))
+        F.sum("held_out").alias("n_tokens"), F.try_divide(F.sum(-F.log("prob") * F.col("held_out")), F.sum("held_out")).alias("mean_loss"))
 
 
 def _window_examples(bars: DataFrame) -> DataFrame:

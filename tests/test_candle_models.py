@@ -34,8 +34,29 @@ def test_cumulative_filters_next_tokens():
 
 def test_history_predicts_better_than_frequencies(spark, sf001):
     rows = {(r.model, r["head"]): r for r in models.evaluate_token_model(spark, sf001).collect()}
-    assert len(rows) == 6 and len({r.n_tokens for r in rows.values()}) == 1
+    assert len(rows) == 10 and len({r.n_tokens for r in rows.values()}) == 1
     assert all(0 < r.mean_loss < np.log(8) * 1.2 for r in rows.values())
+    for head in ("s1", "s2"):
+        loss = {m: r.mean_loss for (m, h), r in rows.items() if h == head}
+        assert min(loss["long_history"], loss["long_history_regime"]) < loss["history"] < loss["frequencies"]
+
+
+def test_token_probabilities_add_up_and_follow_the_formula(spark, sf001):
+    rows = models.fit_token_model(spark, sf001).collect()
+    found = {(r.model, r["head"], tuple(r.context), r.token): r for r in rows}
+    kinds, total = {}, {}
+    for (m, h, c, _), r in found.items():
+        kinds[m, h, c], total[m, h, c] = kinds.get((m, h, c), 0) + 1, total.get((m, h, c), 0) + r.n
+
+    def probability(m, h, c, token):
+        shorter = probability(m, h, c[:-1], token) if c else 1 / 8
+        n = found[m, h, c, token].n if (m, h, c, token) in found else 0
+        return (n + kinds[m, h, c] * shorter) / (total[m, h, c] + kinds[m, h, c])
+
+    assert {len(c) for _, _, c, _ in found} == {0, 1, 2, 3, 4, 5}
+    assert all(r.prob == pytest.approx(probability(*key)) for key, r in found.items())
+    for m, h, c in list(total)[::50]:
+        assert sum(probability(m, h, c, t) for t in range(8)) == pytest.approx(1)
 
 
 def test_forecast_candles_are_whole(spark, sf001):
