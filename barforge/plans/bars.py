@@ -22,6 +22,7 @@ from barforge.sources.klines import candle_bars_from_records, parse_kline_record
 from barforge.sources.tables import read_table
 
 HOUR_MS = 3_600_000
+MIN_SEGMENT = 512
 BAR_COLUMNS = ["symbol", "ts", "open", "high", "low", "close", "volume", "amount", "taker_buy_volume"]
 PROFILE_COLUMNS = ("open", "high", "low", "close", "volume", "amount", "taker_buy_volume")
 
@@ -68,10 +69,14 @@ def merge_valid(klines: DataFrame, lines: DataFrame) -> DataFrame:
         "symbol", "ts", F.lit(0).alias("fmt"), F.col("file_path").alias("source_path"),
         F.col("rec_no").alias("source_row"), *BAR_VALUES[:5],
         F.col("quote_volume").alias("amount"), "taker_buy_volume")
-    cs = valid_rows(lines).select(
+    return js.unionByName(valid_lines(lines))
+
+
+def valid_lines(lines: DataFrame) -> DataFrame:
+    """Rows of valid CSV files with their precedence key."""
+    return valid_rows(lines).select(
         "symbol", "ts", F.lit(1).alias("fmt"), F.col("file_path").alias("source_path"),
         F.col("line_no").alias("source_row"), *BAR_VALUES, F.lit(None).cast("double").alias("taker_buy_volume"))
-    return js.unionByName(cs)
 
 
 def merged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +109,7 @@ def segmented_bars(bars: DataFrame, price_jump_threshold: float = 0.10, illiquid
 
 
 def build_clean_dataset(spark: SparkSession, data_dir: str, price_jump_threshold: float = 0.10,
-                        min_segment_len: int = 512, illiquid_threshold: int | None = None,
+                        min_segment_len: int = MIN_SEGMENT, illiquid_threshold: int | None = None,
                         stagnant_threshold: int | None = None, output_dir: str | None = None) -> DataFrame:
     """The whole cleaning job: merged, deduplicated bars of segments long enough to keep.
 
@@ -123,7 +128,7 @@ def build_clean_dataset(spark: SparkSession, data_dir: str, price_jump_threshold
 
 
 def clean_dataset_report(spark: SparkSession, data_dir: str, price_jump_threshold: float = 0.10,
-                         min_segment_len: int = 512) -> DataFrame:
+                         min_segment_len: int = MIN_SEGMENT) -> DataFrame:
     """Per symbol: rows read, duplicates removed, bars, segments found and kept, rows kept."""
     rows_in = merged_rows(spark, data_dir).groupBy("symbol").agg(F.count(F.lit(1)).alias("rows_in"))
     bars = materialize(deduped_bars(spark, data_dir).drop("copies", "fmt", "source_path", "source_row"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barforge.functions.calendar import add_minutes, timeframe_minutes
@@ -16,6 +16,7 @@ from barforge.sources.tables import read_table
 
 QUANTILES = (("p10", 0.1), ("p50", 0.5), ("p90", 0.9))
 BULLISH_QUANTILE = 0.6
+COVERAGE_BAND = (0.1, 0.9)
 CONTEXT_BARS = 400
 
 
@@ -329,6 +330,35 @@ def compare_forecast_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_models(_backtest_pairs(t), jobs)
 
 
+def band_coverage(bands: DataFrame, actual: DataFrame, jobs: DataFrame) -> DataFrame:
+    """Per model, scaling and step: how often the real close lies inside, under or over the forecast band, and the band's width.
+
+    ``bands`` has ``forecast_id, step, low, high``; ``actual`` has ``forecast_id, step, close``; ``jobs`` has
+    ``forecast_id, latest_close`` and the two settings.  Steps without a real bar don't count, nor do jobs whose last
+    close isn't above 0.
+    """
+    rows = bands.join(actual, ["forecast_id", "step"]).join(jobs.where("latest_close > 0"), "forecast_id")
+
+    def percent(holds: Column) -> Column:
+        return F.count_if(holds) / F.count(F.lit(1)) * 100
+
+    return rows.groupBy("model", "scaling", "step").agg(
+        F.count(F.lit(1)).alias("jobs"), percent(F.col("close").between(F.col("low"), F.col("high"))).alias("inside_pct"),
+        percent(F.col("close") < F.col("low")).alias("below_pct"), percent(F.col("close") > F.col("high")).alias("above_pct"),
+        F.avg((F.col("high") - F.col("low")) / F.col("latest_close") * 100).alias("width_pct"))
+
+
+def forecast_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calibration of sampled backtests: does the real close fall inside the band from the 10 % to the 90 % quantile as often as it should."""
+    t = ForecastTables(spark, data_dir)
+    backtests = t.jobs.where(F.col("request_id").isNull())
+    band = F.percentile("close", F.array(*[F.lit(q) for q in COVERAGE_BAND])).alias("_band")
+    bands = t.sample_paths().join(backtests.select("forecast_id"), "forecast_id", "left_semi").groupBy("forecast_id", "step").agg(band)
+    actual = fc.future_bars(backtests, numbered_bars(spark, data_dir), ["close"]).withColumnRenamed("pos", "step")
+    return band_coverage(bands.select("forecast_id", "step", F.col("_band")[0].alias("low"), F.col("_band")[1].alias("high")), actual,
+                         backtests.select("forecast_id", "model", "scaling").join(t.latest_close(), "forecast_id"))
+
+
 def forecast_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backtest accuracy over open, high, low and close against the bars that followed, plus an overall row."""
     pairs = _backtest_pairs(ForecastTables(spark, data_dir))

@@ -935,6 +935,20 @@ ENSEMBLE_QUANTILES_SQL = "WITH " + SAMPLE_PATHS_CTE + "\n" + " UNION ALL ".join(
     + " FROM sample_paths WHERE aggregation = 'quantiles' GROUP BY forecast_id, step"
     for label, q in (("p10", 0.1), ("p50", 0.5), ("p90", 0.9)))
 
+# Real closes of backtests against the band from the 10 % to the 90 % quantile of the sampled closes.
+FORECAST_COVERAGE_SQL = "WITH " + SAMPLE_PATHS_CTE + """,
+bands AS (
+  SELECT forecast_id, step, quantile_cont(close, 0.1) AS low, quantile_cont(close, 0.9) AS high FROM sample_paths GROUP BY ALL
+),
+ends AS (SELECT forecast_id, arg_max(close, pos) AS last_close FROM ctx GROUP BY forecast_id)
+SELECT j.model, j.scaling, b.step, count(*) AS jobs,
+       avg((w.close BETWEEN b.low AND b.high)::INT) * 100 AS inside_pct, avg((w.close < b.low)::INT) * 100 AS below_pct,
+       avg((w.close > b.high)::INT) * 100 AS above_pct, avg((b.high - b.low) / e.last_close * 100) AS width_pct
+FROM bands b JOIN windows w ON w.part = 'future' AND w.forecast_id = b.forecast_id AND w.pos = b.step
+JOIN ends e ON e.forecast_id = b.forecast_id AND e.last_close > 0
+JOIN forecast_jobs j ON j.forecast_id = b.forecast_id
+GROUP BY ALL"""
+
 # Mean or median per step of the sample paths; z-score jobs take their averaged-then-unscaled path.
 ENSEMBLE_CENTER_SQL = "WITH " + SAMPLE_PATHS_CTE + "," + ZSCORE_PATHS_CTE + """,
 centers AS (
@@ -1097,14 +1111,8 @@ SELECT forecast_id, steps, bad_high, bad_low, bad_open, first_gap_pct,
 FROM gaps"""
 
 # Cleaning job: deduplicated bars of both file sets, cut at price jumps only, segments of 512 bars or more.
-CLEAN_SEGMENTS_CTE = KLINE_ROWS_CTE + "," + CSV_ROWS_CTE + """,
-merged AS (
-  SELECT symbol, ts, 0 AS fmt, file_path AS source_path, rec_no AS source_row,
-         open, high, low, close, volume, quote_volume AS amount, taker_buy_volume FROM kline_valid
-  UNION ALL
-  SELECT symbol, ts, 1, file_path, line_no, open, high, low, close, volume, amount, NULL
-  FROM csv_rows WHERE file_path NOT IN (SELECT file_path FROM csv_rows WHERE bad)
-),
+# One row per bar of "merged", numbered by segment, with the length of its segment.
+SEGMENTS_CTE = """
 deduped AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY symbol, ts ORDER BY fmt DESC, source_path DESC, source_row DESC) AS k
                  FROM merged)
@@ -1120,9 +1128,31 @@ segs AS (
 ),
 sized AS (SELECT *, count(*) OVER (PARTITION BY symbol, segment_id) AS segment_len FROM segs)"""
 
+CLEAN_SEGMENTS_CTE = KLINE_ROWS_CTE + "," + CSV_ROWS_CTE + """,
+merged AS (
+  SELECT symbol, ts, 0 AS fmt, file_path AS source_path, rec_no AS source_row,
+         open, high, low, close, volume, quote_volume AS amount, taker_buy_volume FROM kline_valid
+  UNION ALL
+  SELECT symbol, ts, 1, file_path, line_no, open, high, low, close, volume, amount, NULL
+  FROM csv_rows WHERE file_path NOT IN (SELECT file_path FROM csv_rows WHERE bad)
+),""" + SEGMENTS_CTE
+
 BUILD_CLEAN_DATASET_SQL = "WITH " + CLEAN_SEGMENTS_CTE + """
 SELECT symbol, ts, open, high, low, close, volume, amount, taker_buy_volume, segment_id FROM sized WHERE segment_len >= 512"""
 
+# Clean bars of the uploads that the landing bucket announced under an export name.
+CLEAN_UPLOADS_SQL = "WITH " + CSV_ROWS_CTE + """,
+uploads AS (
+  SELECT DISTINCT object_name FROM object_events
+  WHERE event_type = 'OBJECT_FINALIZE' AND starts_with(object_name, 'training-data-workflow/')
+    AND regexp_matches(split_part(object_name, '/', 2), '^[A-Z0-9]+_[A-Z0-9]+.*[.]csv$')
+),
+merged AS (
+  SELECT symbol, ts, 1 AS fmt, file_path AS source_path, line_no AS source_row, open, high, low, close, volume, amount
+  FROM csv_rows WHERE file_path IN (SELECT object_name FROM uploads) AND file_path NOT IN (SELECT file_path FROM csv_rows WHERE bad)
+),""" + SEGMENTS_CTE + """
+SELECT symbol, ts, open, high, low, close, volume, amount, segment_id FROM sized WHERE segment_len >= 512"""
+
 # Per symbol account of the cleaning job.
 CLEAN_DATASET_REPORT_SQL = "WITH " + CLEAN_SEGMENTS_CTE + """,
 rows_in AS (SELECT symbol, count(*) AS rows_in FROM merged GROUP BY symbol),
@@ -1355,4 +1385,6 @@ ORACLE_SQL = {
     "forecast_summary": FORECAST_SUMMARY_SQL,
     "forecast_error": FORECAST_ERROR_SQL,
     "audit_candles": AUDIT_CANDLES_SQL,
+    "forecast_coverage": FORECAST_COVERAGE_SQL,
+    "stream_clean_uploads": CLEAN_UPLOADS_SQL,
 }

@@ -1,11 +1,14 @@
-"""File trigger as a stream: storage notifications start one ingest per new candle CSV object version.
+"""Candle CSV uploads as a stream: storage notifications keep one clean bar table current.
 
 Accepted notifications are ``OBJECT_FINALIZE`` events under the landing
-prefix whose file name matches the export pattern.  Each micro-batch picks the
-earliest event of every (object, generation), ingests versions not triggered
-before (here: counting and recording the object's candle lines) and merges
-the trigger log so that a re-delivered notification never triggers twice,
-also after a restart from the checkpoint.
+prefix whose file name matches the export pattern.  Each micro-batch finds the
+object versions not seen before, cleans the series they belong to anew from all
+accepted files of those series, and leaves every other series alone, so the
+table equals a batch cleaning whatever the order and size of the batches.
+
+Every batch writes only folders of its own, its log last.  Readers take from
+each series the newest batch in the log, so they never see half a batch, and a
+batch that is repeated after a stop replaces what it wrote before.
 """
 
 from __future__ import annotations
@@ -15,7 +18,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barforge.session import ensure_utc, path_exists
+from barforge.functions.parsing import file_stem
+from barforge.operators.cleaning import BAR_VALUES
+from barforge.plans.bars import MIN_SEGMENT, last_copies, segmented_bars, valid_lines
+from barforge.session import ensure_utc, materialize, path_exists
+from barforge.sources.candle_csv import parse_candle_lines
 from barforge.sources.tables import read_table
 from barforge.streaming.klines import stream_root
 
@@ -35,11 +42,15 @@ def export_symbol(base: Column) -> Column:
     return F.upper(sym)
 
 
+def _is_export() -> Column:
+    base = F.try_element_at(F.split(F.col("object_name"), "/"), F.lit(2))
+    return F.col("object_name").startswith(LANDING_PREFIX) & base.rlike(EXPORT_NAME_PATTERN)
+
+
 def accepted_events(events: DataFrame) -> DataFrame:
     """Finalised objects under the landing prefix with an export file name, with their symbol."""
     base = F.element_at(F.split(F.col("object_name"), "/"), 2)
-    kept = events.where((F.col("event_type") == "OBJECT_FINALIZE") & F.col("object_name").startswith(LANDING_PREFIX)
-                        & base.rlike(EXPORT_NAME_PATTERN))
+    kept = events.where((F.col("event_type") == "OBJECT_FINALIZE") & _is_export())
     return kept.withColumn("symbol", export_symbol(base)).withColumn("event_time", F.col("event_time").cast("timestamp"))
 
 
@@ -50,59 +61,101 @@ def earliest_per_version(events: DataFrame) -> DataFrame:
 
 
 LOG_SCHEMA = "object_name string, generation bigint, event_id bigint, event_time timestamp, symbol string, n_rows bigint"
+BARS_SCHEMA = "symbol string, ts timestamp, " + ", ".join(f"{c} double" for c in BAR_VALUES) + ", segment_id bigint"
+REJECTED_SCHEMA = "object_name string, bad_rows bigint, reason string"
+VERSION = ["object_name", "generation"]
 
 
-class TriggerLog:
-    """Append-only log of one file-trigger stream: each batch writes the notifications it accepted to a folder of its own.
-
-    A batch that is repeated after a stop replaces only its own folder, so no
-    trigger is lost and none counts twice.
-    """
+class UploadTables:
+    """Tables of one upload stream, all written by batch: the trigger log, the clean bars and the rejected files."""
 
     def __init__(self, root: str, lines: DataFrame):
-        self.log = os.path.join(root, "triggers")
+        self.root = root
         self.checkpoint = os.path.join(root, "checkpoint")
         self.lines = lines
 
-    def _rows(self, spark: SparkSession) -> DataFrame:
-        if not path_exists(spark, self.log):
-            return spark.createDataFrame([], f"{LOG_SCHEMA}, batch bigint")
-        return spark.read.schema(f"{LOG_SCHEMA}, batch bigint").parquet(self.log)
+    def _read(self, spark: SparkSession, table: str, schema: str) -> DataFrame:
+        path, schema = os.path.join(self.root, table), f"{schema}, batch bigint"
+        return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
+
+    def _write(self, rows: DataFrame, table: str, batch_id: int) -> None:
+        rows.write.mode("overwrite").parquet(os.path.join(self.root, table, f"batch={batch_id}"))
 
     def merge_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Log the batch's earliest notification of each object version; count the lines of versions not seen before."""
-        keys = ["object_name", "generation"]
-        fresh = earliest_per_version(accepted_events(batch))
-        earlier = self._rows(batch.sparkSession).where(F.col("batch") != batch_id).select(*keys).distinct().withColumn("seen", F.lit(True))
-        fresh = fresh.join(earlier, keys, "left")
-        new = fresh.where("seen is null").select(F.col("object_name").alias("file_path")).distinct()
-        counts = self.lines.join(new, "file_path", "left_semi").groupBy("file_path").agg(F.count(F.lit(1)).alias("n_rows"))
-        logged = fresh.join(counts, fresh.object_name == counts.file_path, "left").select(
-            *keys, "event_id", "event_time", "symbol",
-            F.when(F.col("seen").isNull(), F.coalesce("n_rows", F.lit(0))).cast("long").alias("n_rows"))
-        logged.write.mode("overwrite").parquet(os.path.join(self.log, f"batch={batch_id}"))
+        """Clean the series of the batch's new object versions, report rejected files, and log the notifications.
+
+        A version that was announced before is logged without a row count and triggers nothing.
+        """
+        spark, series = batch.sparkSession, file_stem(F.col("object_name"), ("csv",)).alias("series")
+        known = self._read(spark, "triggers", LOG_SCHEMA).where(F.col("batch") != batch_id).select(*VERSION).distinct()
+        fresh = materialize(earliest_per_version(accepted_events(batch)).join(known.withColumn("seen", F.lit(True)), VERSION, "left"))
+        new = fresh.where("seen is null")
+        names = known.select("object_name", series).join(new.select(series).distinct(), "series", "left_semi").select("object_name")
+        lines = self._lines_of(names.union(new.select("object_name")).distinct())
+        counts = lines.groupBy(F.col("file_path").alias("object_name")).agg(
+            F.count_distinct("line_no").alias("lines"), F.count_if("bad").alias("bad_rows"))
+        counts = materialize(new.select("object_name").distinct().join(counts, "object_name", "left").fillna(0))
+        self._write(self._clean(lines), "bars", batch_id)
+        reason = F.when(F.col("lines") == 0, "no candle lines").when(F.col("bad_rows") > 0, "unreadable price, volume or time")
+        other = batch.where((F.col("event_type") == "OBJECT_FINALIZE") & ~F.coalesce(_is_export(), F.lit(False))).select(
+            "object_name", F.lit(0).cast("long").alias("bad_rows"), F.lit("not a candle export").alias("reason")).distinct()
+        self._write(counts.select("object_name", "bad_rows", reason.alias("reason")).where("reason is not null").unionByName(other),
+                    "rejected", batch_id)
+        logged = fresh.join(counts, "object_name", "left").select(
+            *VERSION, "event_id", "event_time", "symbol", F.when(F.col("seen").isNull(), F.col("lines")).alias("n_rows"))
+        self._write(logged, "triggers", batch_id)
+
+    def _lines_of(self, names: DataFrame) -> DataFrame:
+        """Typed lines of some files; the range of their paths lets the scan skip the rest of the table."""
+        names = materialize(names.withColumnRenamed("object_name", "file_path"))
+        first, last = names.agg(F.min("file_path"), F.max("file_path")).first()
+        near = self.lines.where(F.col("file_path").between(F.lit(first), F.lit(last)))
+        return materialize(parse_candle_lines(near.join(names, "file_path", "left_semi")))
+
+    def _clean(self, lines: DataFrame) -> DataFrame:
+        bars = last_copies(valid_lines(lines)).drop("fmt", "source_path", "source_row", "copies")
+        return segmented_bars(bars).where(F.col("segment_len") >= MIN_SEGMENT).select("symbol", "ts", *BAR_VALUES, "segment_id")
 
     def triggers(self, spark: SparkSession) -> DataFrame:
         """One row per object version, from its earliest notification, with its line count."""
         first = F.min(F.struct("event_time", "event_id", "symbol")).alias("first")
-        rows = self._rows(spark).groupBy("object_name", "generation").agg(first, F.max("n_rows").alias("n_rows"))
-        return rows.select("object_name", "generation", "first.event_id", "first.event_time", "first.symbol", "n_rows")
+        rows = self._read(spark, "triggers", LOG_SCHEMA).groupBy(*VERSION).agg(first, F.max("n_rows").alias("n_rows"))
+        return rows.select(*VERSION, "first.event_id", "first.event_time", "first.symbol", "n_rows")
+
+    def bars(self, spark: SparkSession) -> DataFrame:
+        """The clean bars of all accepted uploads."""
+        newest = self._read(spark, "triggers", LOG_SCHEMA).where("n_rows is not null").groupBy(
+            file_stem(F.col("object_name"), ("csv",)).alias("symbol")).agg(F.max("batch").alias("batch"))
+        return self._read(spark, "bars", BARS_SCHEMA).join(newest, ["symbol", "batch"], "left_semi").drop("batch")
 
+    def rejected(self, spark: SparkSession) -> DataFrame:
+        """Uploads that gave no bars, each with a reason, as of their last notification."""
+        rows = self._read(spark, "rejected", REJECTED_SCHEMA)
+        return rows.groupBy("object_name").agg(F.max_by(F.struct("bad_rows", "reason"), "batch").alias("r")).select("object_name", "r.*")
 
-def run_file_trigger(spark: SparkSession, data_dir: str, root: str) -> TriggerLog:
-    """Process notifications not yet seen by the checkpoint, then stop."""
+
+def run_upload_stream(spark: SparkSession, events_dir: str, lines: DataFrame, root: str) -> UploadTables:
+    """Process the notifications in ``events_dir`` not yet seen by the checkpoint, then stop.  ``lines`` holds the files' lines."""
     ensure_utc(spark)
-    lines = read_table(spark, data_dir, "candle_files").select("file_path", "line_no").dropDuplicates()
-    log = TriggerLog(root, lines)
-    schema = spark.read.option("pathGlobFilter", "object_events*.parquet").parquet(data_dir).schema
+    tables = UploadTables(root, lines)
+    schema = spark.read.option("pathGlobFilter", "object_events*.parquet").parquet(events_dir).schema
     stream = (spark.readStream.schema(schema).option("pathGlobFilter", "object_events*.parquet")
-              .option("maxFilesPerTrigger", 1).parquet(data_dir))
-    query = (stream.writeStream.foreachBatch(log.merge_batch).option("checkpointLocation", log.checkpoint)
+              .option("maxFilesPerTrigger", 1).parquet(events_dir))
+    query = (stream.writeStream.foreachBatch(tables.merge_batch).option("checkpointLocation", tables.checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return log
+    return tables
+
+
+def _upload_tables(spark: SparkSession, data_dir: str) -> UploadTables:
+    return run_upload_stream(spark, data_dir, read_table(spark, data_dir, "candle_files"), stream_root(spark, data_dir, "uploads"))
 
 
 def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per accepted candle CSV object version, from its earliest notification, with its line count."""
-    return run_file_trigger(spark, data_dir, stream_root(spark, data_dir, "file_triggers")).triggers(spark)
+    return _upload_tables(spark, data_dir).triggers(spark)
+
+
+def stream_clean_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean bars of all candle CSV uploads announced so far, brought up to date by each new one."""
+    return _upload_tables(spark, data_dir).bars(spark)

@@ -8,7 +8,7 @@ import pytest
 
 from barforge.plans import bars, features, forecasts, signals, tokens, training
 from barforge.plans.oracle import ORACLE_SQL
-from barforge.streaming import klines
+from barforge.streaming import files, klines
 from frames import compare, duck_frame
 
 JOBS = {
@@ -79,6 +79,8 @@ JOBS = {
     "stream_resample_ohlcv": (klines.stream_resample_ohlcv, ["symbol", "ts"]),
     "sample_windows_strided": (training.sample_windows_strided, ["symbol", "split", "idx"]),
     "signal_decisions": (signals.signal_decisions, ["run_id", "symbol"]),
+    "forecast_coverage": (forecasts.forecast_coverage, ["model", "scaling", "step"]),
+    "stream_clean_uploads": (files.stream_clean_uploads, ["symbol", "ts"]),
 }
 
 
