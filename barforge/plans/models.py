@@ -13,7 +13,7 @@ from itertools import accumulate
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barforge.operators import models as md
@@ -35,6 +35,8 @@ MIN_CONTEXT = 30
 REGIME_BARS = 60
 LONGEST_CONTEXT = 5
 TOKENIZERS = 4
+REGIMES = 4
+VERSIONS = 256
 LATEST = (1 << 63) - 2
 
 
@@ -158,39 +160,80 @@ def cumulative(probs: list[float], temperature: float = 1.0, top_k: int = 0, top
     return [min(x / mass, 1.0) for x in accumulate(kept)]
 
 
-class _PathSampler:
-    """Token paths of every forecast job, each drawn from a model of all bars up to the end of the job's own context.
+def regime_shares(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Next-token probabilities per regime from counts ``[regime, previous coarse, coarse, fine]``.
+
+    Returns coarse tokens as ``[regime, previous, coarse]`` and fine ones as ``[regime, previous, coarse, fine]``.  A
+    context seen in few bars of its regime leans on the same context in all regimes: that share weighs as much as
+    the context has had different tokens in the regime.
+    """
+    found = []
+    for own in (pairs.sum(axis=3), pairs):
+        everywhere = own.sum(axis=0) + 1.0
+        everywhere /= everywhere.sum(axis=-1, keepdims=True)
+        kinds = np.maximum((own > 0).sum(axis=-1, keepdims=True), 1)
+        found.append((own + kinds * everywhere) / (own.sum(axis=-1, keepdims=True) + kinds))
+    return found[0], found[1]
+
 
-    Signs and scales of the tokenizer come from a few cut-off dates, each job taking the last one at or before its
-    end.  Transitions and code means are counted per time range between the jobs' ends and added up to each end.
-    Every path starts from the last bar of its own context, for request jobs the request's own candles.  Jobs with
-    fewer than ``MIN_CONTEXT`` context bars, or fewer bars than that before their end, get no path.
+def _regime(rise: Column, move: Column, size: float) -> Column:
+    """Number of the regime after ``REGIME_BARS`` bars whose close rose by ``rise`` in moves of ``move`` on average."""
+    return F.coalesce((rise > 0).cast("int") * 2 + (move > size).cast("int"), F.lit(0))
+
+
+class _PathSampler:
+    """Token paths of every forecast job, drawn from a model of the bars up to the end of the job's own context.
+
+    Models are kept for up to ``VERSIONS`` dates among the jobs' ends, and a job takes the last one at or before its
+    end; with no more different ends than that, each job has a model of all bars before it.  Signs and scales of
+    the tokenizer come from the last of up to ``TOKENIZERS`` dates.  The regime at the end of a job's context decides
+    which transitions its path follows.  Every path starts from the last bar of its own context, for request jobs the
+    request's own candles.  Jobs with fewer than ``MIN_CONTEXT`` context bars, or fewer bars than that before their
+    end, get no path.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.tables = ForecastTables(spark, data_dir)
         contexts = self.tables.contexts.where(F.col("n_bars") >= MIN_CONTEXT)
-        changes = materialize(md.bar_changes(numbered_bars(spark, data_dir)).withColumn("at", F.unix_micros("ts")))
+        past = block_window(["symbol"]).rowsBetween(-REGIME_BARS, -1)
+        changes = md.bar_changes(numbered_bars(spark, data_dir)).withColumn("at", F.unix_micros("ts"))
+        changes = materialize(core_rows(with_halo(changes.drop(BLOCK), before=REGIME_BARS, after=0).select(
+            "*", F.sum("d_close").over(past).alias("rise"), F.avg(F.abs("d_close")).over(past).alias("move"))).drop(BLOCK))
         enough = changes.select("at").orderBy("at").limit(MIN_CONTEXT).agg(F.max("at")).first()[0] or 0
         ends = materialize(contexts.groupBy("forecast_id").agg(F.unix_micros(F.max("ts")).alias("end")).where(F.col("end") >= enough))
-        self.ends = np.array([r.end for r in ends.select("end").distinct().orderBy("end").toLocalIterator()], np.int64)
-        cuts = sorted({int(self.ends[i * len(self.ends) // TOKENIZERS]) for i in range(TOKENIZERS)}) if len(self.ends) else [LATEST]
+        self.ends = self._dates(ends.select("end").distinct(), VERSIONS)
+        cuts = self._dates(ends, TOKENIZERS).tolist() or [LATEST]
         self.bounds = [*cuts, LATEST + 1]
-        last_two = contexts.where(F.col("pos") >= F.col("n_bars") - 2).withColumn("rn", F.col("pos").cast("long"))
-        last = materialize(md.bar_changes(last_two, ["forecast_id"]).join(ends, "forecast_id"))
+        versions = F.array(*[F.lit(int(e)) for e in self.ends]).cast("array<long>")
+        ends = ends.withColumn("end", F.array_max(F.filter(versions, lambda v: v <= F.col("end"))))
+        recent = contexts.where(F.col("pos") >= F.col("n_bars") - 1 - REGIME_BARS).withColumn("rn", F.col("pos").cast("long"))
+        own = md.bar_changes(recent, ["forecast_id"])
+        last = own.groupBy("forecast_id").agg(
+            F.sum("d_close").alias("rise"), F.avg(F.abs("d_close")).alias("move"),
+            F.max_by(F.struct(*[f"d_{c}" for c in md.TOKEN_CHANNELS]), "rn").alias("bar")).select("forecast_id", "rise", "move", "bar.*")
+        last = materialize(last.join(ends, "forecast_id"))
         tokens, starts = [], []
         for cut, (begin, until) in enumerate(zip(self.bounds, self.bounds[1:])):
-            model = md.fit_tokenizer(changes.where(F.col("at") <= begin))
-            tokens.append(md.encode_bars(model, changes.where(F.col("at") < until)).withColumn("cut", F.lit(cut)))
+            known = changes.where(F.col("at") <= begin)
+            model, size = md.fit_tokenizer(known), float(known.agg(F.avg(F.abs("d_close"))).first()[0] or 0.0)
+            regime = _regime(F.col("rise"), F.col("move"), size).alias("regime")
+            tokens.append(md.encode_bars(model, changes.where(F.col("at") < until)).select("*", regime, F.lit(cut).alias("cut")))
             scale = {name: F.array(*[F.lit(float(x)) for x in values])
                      for name, values in (("center", model.stages[1].mean), ("spread", model.stages[1].std))}
             starts.append(md.encode_bars(model, last.where((F.col("end") >= begin) & (F.col("end") < until))).select(
-                "forecast_id", "end", F.col("s1").alias("start_s1"), *[v.alias(k) for k, v in scale.items()]))
+                "forecast_id", "end", regime, F.col("s1").alias("start_s1"), *[v.alias(k) for k, v in scale.items()]))
         self.tokens = materialize(reduce(DataFrame.unionByName, tokens))
         self.starts = materialize(reduce(DataFrame.unionByName, starts))
 
+    @staticmethod
+    def _dates(ends: DataFrame, most: int) -> np.ndarray:
+        """Up to ``most`` of the ends, the first among them, with about equally many ends between."""
+        shares = F.array(*[F.lit(i / most) for i in range(most)])
+        first, others = ends.agg(F.min("end"), F.percentile_approx("end", shares)).first()
+        return np.array(sorted({first, *others}) if others else [], np.int64)
+
     def _models(self, temperature: float, top_k: int, top_p: float) -> DataFrame:
-        """Per job end: running totals of next-token probabilities per context, and the mean bar of every code."""
+        """Per date: running totals of next-token probabilities per regime and context, and the mean bar of every code."""
         ends, bounds, n1, n2 = self.ends, self.bounds, 1 << md.COARSE_BITS, 1 << md.FINE_BITS
         dims = len(md.TOKEN_CHANNELS)
 
@@ -198,12 +241,12 @@ class _PathSampler:
             return pd.Series(np.append(ends, LATEST)[np.searchsorted(ends, at)])
 
         counts = md.token_pairs(self.tokens, ["cut", "symbol"]).groupBy(
-            "cut", F.pandas_udf(next_end, "long")("at").alias("end"), "prev_s1", "s1", "s2").agg(
+            "cut", F.pandas_udf(next_end, "long")("at").alias("end"), "regime", "prev_s1", "s1", "s2").agg(
             F.count(F.lit(1)).alias("n"), F.array(*[F.sum(F.col("z")[i]) for i in range(dims)]).alias("z"))
 
         def add_up(rows: pd.DataFrame) -> pd.DataFrame:
             cut = int(rows["cut"].iloc[0])
-            pairs, codes, sums, out = np.zeros((n1, n1, n2)), np.zeros((n1, n2)), np.zeros((n1, n2, dims)), []
+            pairs, codes, sums, out = np.zeros((REGIMES, n1, n1, n2)), np.zeros((n1, n2)), np.zeros((n1, n2, dims)), []
             ranges = dict(list(rows.groupby("end")))
             for end in sorted({*ends[(ends >= bounds[cut]) & (ends < bounds[cut + 1])].tolist(), *ranges}):
                 if end in ranges:
@@ -212,12 +255,11 @@ class _PathSampler:
                     np.add.at(codes, (s1, s2), n)
                     np.add.at(sums, (s1, s2), np.stack(own["z"]))
                     known = own["prev_s1"].notna().to_numpy()
-                    np.add.at(pairs, (own["prev_s1"][known].astype(int), s1[known], s2[known]), n[known])
+                    np.add.at(pairs, (own["regime"].to_numpy()[known], own["prev_s1"][known].astype(int), s1[known], s2[known]), n[known])
                 if not bounds[cut] <= end < bounds[cut + 1]:
                     continue
-                coarse, fine = pairs.sum(axis=2) + 1, pairs.reshape(n1 * n1, n2) + 1
-                totals = [[cumulative(p, temperature, top_k, top_p) for p in (c / c.sum(axis=1, keepdims=True)).tolist()]
-                          for c in (coarse, fine)]
+                totals = [[cumulative(p, temperature, top_k, top_p) for p in shares.reshape(-1, shares.shape[-1]).tolist()]
+                          for shares in regime_shares(pairs)]
                 means = (sums / np.maximum(codes, 1)[..., None]).reshape(-1, dims)
                 out.append((end, *totals, means.tolist()))
             return pd.DataFrame(out, columns=["end", "coarse", "fine", "means"])
@@ -245,8 +287,9 @@ class _PathSampler:
                               F.size(arr) - 1).cast("int")
 
         def advance(acc, step):
-            s1 = draw(F.col("coarse"), acc["prev"], step, "s1")
-            s2 = draw(F.col("fine"), acc["prev"] * n1 + s1, step, "s2")
+            context = F.col("regime") * n1 + acc["prev"]
+            s1 = draw(F.col("coarse"), context, step, "s1")
+            s2 = draw(F.col("fine"), context * n1 + s1, step, "s2")
             return F.struct(s1.alias("prev"),
                             F.array_append(acc["path"], F.struct(s1.alias("s1"), s2.alias("s2"))).alias("path"))
 

@@ -32,6 +32,27 @@ def test_cumulative_filters_next_tokens():
     assert models.cumulative(probs, temperature=0.5) == pytest.approx([0.01 / 0.42, 0.26 / 0.42, 1.0])
 
 
+def test_regimes_shift_next_tokens_and_rare_ones_lean_on_all():
+    """Made-up counts: coarse token 1 follows in regime 3, token 0 elsewhere; regime 2 was never seen."""
+    pairs = np.zeros((4, 8, 8, 8))
+    pairs[0, 5, 0, 2], pairs[1, 5, 0, 2], pairs[3, 5, 1, 4] = 30, 10, 40
+    coarse, fine = models.regime_shares(pairs)
+    assert coarse.sum(axis=-1) == pytest.approx(np.ones((4, 8))) and fine.sum(axis=-1) == pytest.approx(np.ones((4, 8, 8)))
+    assert coarse[3, 5, 1] > 0.98 and coarse[0, 5, 0] > 0.98
+    assert coarse[2, 5, 0] == pytest.approx(41 / 88) and coarse[3, 5, 1] == pytest.approx((40 + 41 / 88) / 41)
+    assert (coarse > 0).all() and (fine > 0).all()
+
+
+def test_forecasts_follow_the_regime(spark, sf001):
+    """The same jobs in another regime draw other tokens; in their own regime they draw the same ones again."""
+    sampler = models._PathSampler(spark, sf001)
+    key = ["forecast_id", "sample_id", "step"]
+    own, again = (sampler.paths(1.0, 0, 1.0).select(*key, "s1", "s2") for _ in range(2))
+    assert own.exceptAll(again).count() == 0
+    sampler.starts = sampler.starts.withColumn("regime", 3 - F.col("regime"))
+    assert own.exceptAll(sampler.paths(1.0, 0, 1.0).select(*key, "s1", "s2")).count() > 0
+
+
 def test_history_predicts_better_than_frequencies(spark, sf001):
     rows = {(r.model, r["head"]): r for r in models.evaluate_token_model(spark, sf001).collect()}
     assert len(rows) == 10 and len({r.n_tokens for r in rows.values()}) == 1
