@@ -5,10 +5,9 @@ A forecast job names a symbol and a context end.  Its context is the last
 request it answered); the model's draws are scaled values per (sample, step)
 that are mapped back to prices with statistics of the context.
 
-The as-of lookup is a skew-safe range join: the number of bars at or before a
-probe time is the count of earlier day buckets (a prefix over the small
-bucket table) plus the bars of the probe's own bucket that are not later
-than the probe, so no series is ever scanned in one task.
+The as-of lookup merges bars and probe times per day bucket of a series and
+carries the last bar's number between buckets, so its cost is bars plus
+probes, and no series is ever scanned in one task.
 """
 
 from __future__ import annotations
@@ -20,6 +19,7 @@ from pyspark.sql import functions as F
 
 from barforge.operators.scaling import CHANNELS, EPS, MAD_SCALE, ZSCORE_EPS, log_returns, soft_unclip
 from barforge.operators.series import DAY_MS
+from barforge.operators.windows import bars_in_windows
 
 BAR_FIELDS = ("open", "high", "low", "close", "volume", "amount", "taker_buy_volume")
 PRICE_CHANNELS = ("open", "high", "low", "close")
@@ -30,49 +30,54 @@ def _bucket(ts: Column, bucket_ms: int = DAY_MS) -> Column:
     return F.floor(F.unix_millis(ts) / F.lit(bucket_ms)).cast("long")
 
 
-def bars_up_to(bars: DataFrame, probes: DataFrame, probe_id: str, probe_time: str, keys: Sequence[str] = ("symbol",),
+def bars_up_to(numbered: DataFrame, probes: DataFrame, probe_time: str, keys: Sequence[str] = ("symbol",),
                bucket_ms: int = DAY_MS) -> DataFrame:
-    """Add ``bars_upto``: how many bars of the probe's series have ``ts <= probe_time``."""
+    """Add ``bars_upto``: how many bars of the probe's series have ``ts <= probe_time`` (0 without a time).
+
+    Bars and the different probe times of a series' bucket are merged in one
+    pass by time, which carries the last bar's number forward; buckets pass
+    theirs on over the small bucket table.  Many probes of one time are looked
+    up once, and only buckets that hold a probe are sorted.
+    """
     keys = list(keys)
-    staged_bars = bars.select(*keys, "ts", _bucket(F.col("ts"), bucket_ms).alias("_b"))
-    staged_probes = probes.withColumn("_b", _bucket(F.col(probe_time), bucket_ms))
-    table = (staged_bars.groupBy(*keys, "_b").agg(F.count(F.lit(1)).alias("_cnt"))
-             .unionByName(staged_probes.select(*keys, "_b", F.lit(0).cast("long").alias("_cnt")))
-             .groupBy(*keys, "_b").agg(F.sum("_cnt").alias("_cnt")))
-    before = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    table = table.select(*keys, "_b", F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_before"))
-    same = (staged_probes.select(probe_id, *keys, "_b", probe_time)
-            .join(staged_bars.withColumnRenamed("ts", "_bar_ts"), on=keys + ["_b"], how="inner")
-            .where(F.col("_bar_ts") <= F.col(probe_time))
-            .groupBy(probe_id).agg(F.count(F.lit(1)).alias("_same")))
-    out = (staged_probes.join(table, on=keys + ["_b"], how="left").join(same, on=probe_id, how="left"))
-    return out.withColumn("bars_upto", (F.coalesce(F.col("_before"), F.lit(0)) + F.coalesce(F.col("_same"), F.lit(0)))
-                          .cast("long")).drop("_b", "_before", "_same")
-
-
-def rows_by_position(anchors: DataFrame, numbered: DataFrame, start: Column, count: Column,
-                     columns: Sequence[str], keys: Sequence[str] = ("symbol",), pos: str = "pos") -> DataFrame:
-    """Expand each anchor to rows ``start .. start+count-1`` and attach those bars (equi-join on rn)."""
-    expanded = (anchors.where(count > 0).withColumn(pos, F.explode(F.sequence(F.lit(0), count - 1)))
-                .withColumn("rn", (start + F.col(pos)).cast("long")))
-    return expanded.join(numbered.select(*keys, "rn", *columns), on=list(keys) + ["rn"], how="inner")
+    asked = (probes.where(F.col(probe_time).isNotNull()).select(*keys, F.col(probe_time).alias("ts")).distinct()
+             .withColumns({"rn": F.lit(None).cast("long"), "_b": _bucket(F.col("ts"), bucket_ms)}))
+    bars = numbered.select(*keys, "ts", "rn", _bucket(F.col("ts"), bucket_ms).alias("_b"))
+    wanted = asked.select(*keys, "_b").distinct()
+    earlier = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    carries = (bars.select(*keys, "_b", "rn").unionByName(asked.select(*keys, "_b", "rn"))
+               .groupBy(*keys, "_b").agg(F.max("rn").alias("_last"))
+               .select(*keys, "_b", F.max("_last").over(earlier).alias("_carry")))
+    # The default frame reaches to the last row of the same time, so a bar at the probe's own time counts.
+    by_time = Window.partitionBy(*keys, "_b").orderBy("ts")
+    merged = (bars.join(wanted, on=[*keys, "_b"], how="left_semi").unionByName(asked)
+              .withColumn("_seen", F.max("rn").over(by_time)).where(F.col("rn").isNull())
+              .join(carries, on=[*keys, "_b"], how="inner"))
+    found = merged.select(*keys, F.col("ts").alias(probe_time),
+                          (F.coalesce("_seen", "_carry", F.lit(-1)) + 1).cast("long").alias("bars_upto"))
+    return probes.join(found, on=[*keys, probe_time], how="left").fillna(0, ["bars_upto"])
+
+
+def _bar_columns(numbered: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return numbered.select(*dict.fromkeys(["symbol", "rn", *columns]))
 
 
 def backtest_contexts(jobs: DataFrame, numbered: DataFrame, columns: Sequence[str] = ("ts",) + BAR_FIELDS) -> DataFrame:
     """Context bars of jobs: the last ``context_len`` bars with ``ts <= context_end``; ``pos`` 0 is the oldest."""
     probed = bars_up_to(numbered, jobs.select("forecast_id", "symbol", "context_end", "context_len"),
-                        "forecast_id", "context_end")
+                        "context_end")
     start = F.greatest(F.col("bars_upto") - F.col("context_len"), F.lit(0))
-    rows = rows_by_position(probed.withColumn("_start", start).withColumn("n_bars", F.col("bars_upto") - F.col("_start")),
-                            numbered, F.col("_start"), F.col("n_bars"), columns)
+    rows = bars_in_windows(probed.select("forecast_id", "symbol", start.alias("first_rn"),
+                                         (F.col("bars_upto") - start).alias("n_bars")),
+                           _bar_columns(numbered, columns), F.col("first_rn"), F.col("n_bars"))
     return rows.select("forecast_id", F.col("pos").cast("int"), "n_bars", *columns)
 
 
 def future_bars(jobs: DataFrame, numbered: DataFrame, columns: Sequence[str] = ("ts",) + BAR_FIELDS) -> DataFrame:
     """The bar after the context end and the next ``pred_len - 1`` (fewer at a series' end)."""
     probed = bars_up_to(numbered, jobs.select("forecast_id", "symbol", "context_end", "pred_len"),
-                        "forecast_id", "context_end")
-    rows = rows_by_position(probed, numbered, F.col("bars_upto"), F.col("pred_len"), columns)
+                        "context_end")
+    rows = bars_in_windows(probed, _bar_columns(numbered, columns), F.col("bars_upto"), F.col("pred_len"))
     return rows.select("forecast_id", F.col("pos").cast("int"), *columns)
 
 

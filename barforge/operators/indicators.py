@@ -93,7 +93,8 @@ def closing_averages(numbered: DataFrame, keys: Sequence[str], spans: Sequence[i
     return ema(numbered, keys, [(f"ema_{s}", F.col("close"), s) for s in spans])
 
 
-def regime_features(window_rows: DataFrame, group: Sequence[str], pos: str = "pos", length: str = "n_bars") -> DataFrame:
+def regime_features(window_rows: DataFrame, group: Sequence[str], pos: str = "pos", length: str = "n_bars",
+                    extra: Sequence[Column] = ()) -> DataFrame:
     """Eight regime features at the last bar of each window, averages restarted in the window.
 
     ``window_rows`` holds one row per (group, pos) with ``pos`` 0..L-1, ``L`` in
@@ -102,7 +103,8 @@ def regime_features(window_rows: DataFrame, group: Sequence[str], pos: str = "po
     window, the bar's own close at pos 0).  An average restarted at pos 0 with
     ``y_0 = x_0`` equals ``sum_i w_i x_i`` with ``w_0 = r^(L-1)`` and
     ``w_i = a*r^(L-1-i)``, so every feature is a single grouped aggregate.
-    Spans other than the ATR's are capped at the window length.
+    Spans other than the ATR's are capped at the window length.  ``extra`` holds
+    further named aggregates of the windows to compute in the same pass.
     """
     L = F.col(length)
     last = L - 1
@@ -132,6 +134,7 @@ def regime_features(window_rows: DataFrame, group: Sequence[str], pos: str = "po
           for f in ("close", "open", "high", "low", "volume", "taker_buy_volume")],
         F.max(F.when(F.col(pos) == j60, F.col("close"))).alias("_c60"),
         F.max(F.when(F.col(pos) == j240, F.col("close"))).alias("_c240"),
+        F.struct(F.lit(0).alias("_none"), *extra).alias("_extra"),
     )
     c = F.col("_last_close")
     o, h, lo, v = F.col("_last_open"), F.col("_last_high"), F.col("_last_low"), F.col("_last_volume")
@@ -148,7 +151,8 @@ def regime_features(window_rows: DataFrame, group: Sequence[str], pos: str = "po
         F.when(taker.isNull(), F.lit(0.5)).otherwise(
             F.least(F.greatest(taker / (v + eps), F.lit(0.0)), F.lit(1.0))).alias("taker_ratio"),
         F.least(F.greatest((F.least(o, c) - lo) / (h - lo + eps), F.lit(0.0)), F.lit(1.0)).alias("lower_wick_ratio"),
-    )
+        "_extra.*",
+    ).drop("_none")
 
 
 __all__ = ["ema_alpha", "true_range", "with_atr", "candle_features", "closing_averages", "regime_features",

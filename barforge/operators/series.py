@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 DAY_MS = 86_400_000
 DEFAULT_BLOCK_ROWS = 2048
 SUPER_BLOCKS = 4096
+ID_BITS = 16
 
 BLOCK = "_block"
 CORE = "_core"
@@ -68,6 +69,36 @@ def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str
             .drop("_bucket", "_offset"))
 
 
+def number_by_id(df: DataFrame, id_col: str, rn: str = "rn") -> DataFrame:
+    """Add ``rn``, the 0-based position of each row in the whole table by its whole-number id.
+
+    Ids sharing all but their last 16 bits form a bucket.  Buckets are counted,
+    their counts summed up by the next 16 bits, and so on; each level adds the
+    rows before a bucket inside its parent.  No window holds more than 65,536
+    buckets, whatever the size of the table.  Rows without an id are dropped.
+    """
+    def parent(c: str) -> Column:
+        return F.shiftright(F.col(c), ID_BITS)
+
+    staged = df.where(F.col(id_col).isNotNull()).withColumn("_l1", parent(id_col).cast("long"))
+    levels = [staged.groupBy("_l1").agg(F.count(F.lit(1)).alias("_cnt"))]
+    for k in (2, 3):
+        levels.append(levels[-1].groupBy(parent(f"_l{k - 1}").alias(f"_l{k}")).agg(F.sum("_cnt").alias("_cnt")))
+    before = None
+    for k in (3, 2, 1):
+        level = levels[k - 1].withColumn(f"_l{k + 1}", parent(f"_l{k}") if k < 3 else F.lit(0).cast("long"))
+        earlier = Window.partitionBy(f"_l{k + 1}").orderBy(f"_l{k}").rowsBetween(Window.unboundedPreceding, -1)
+        inside = level.withColumn("_inside", F.coalesce(F.sum("_cnt").over(earlier), F.lit(0)))
+        if before is not None:
+            inside = inside.join(before, on=f"_l{k + 1}", how="inner").withColumn(
+                "_inside", F.col("_inside") + F.col("_before"))
+        before = inside.select(f"_l{k}", F.col("_inside").alias("_before"))
+    in_bucket = Window.partitionBy("_l1").orderBy(id_col)
+    return (staged.join(before, on="_l1", how="inner")
+            .withColumn(rn, (F.col("_before") + F.row_number().over(in_bucket) - 1).cast("long"))
+            .drop("_l1", "_before"))
+
+
 def with_halo(df: DataFrame, before: int, after: int, block_rows: int = DEFAULT_BLOCK_ROWS,
               rn: str = "rn") -> DataFrame:
     """Assign rows to blocks of ``block_rows`` and copy neighbours as halo rows.

@@ -1,9 +1,8 @@
 """Splits, fixed windows and window-start sampling over numbered series.
 
 Windows are described by their start row first (anchors) and only then
-expanded to bars, either by a row-local ``explode`` or by an equi-join on
-``(keys, rn)`` -- a range join expressed as an equi-join, so no window of bars
-is ever materialised before it is needed.
+expanded to bars, either by a row-local ``explode`` or by :func:`bars_in_windows`,
+a range join expressed as an equi-join on blocks of rows.
 """
 
 from __future__ import annotations
@@ -13,6 +12,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barforge.session import expanding
+
+JOIN_BLOCK_ROWS = 64
+
 
 def split_by_fractions(numbered: DataFrame, cuts: Sequence[tuple[str, float]], last_label: str,
                        rn: str = "rn", n: str = "n") -> DataFrame:
@@ -46,6 +49,25 @@ def chunk_rows(numbered: DataFrame, length: int, step: int | None = None, rn: st
         "pos", (r - F.col("window_start")).cast("int"))
 
 
+def bars_in_windows(windows: DataFrame, bars: DataFrame, start: Column, length: Column,
+                    keys: Sequence[str] = ("symbol",), pos: str = "pos", block_rows: int = JOIN_BLOCK_ROWS) -> DataFrame:
+    """Attach to every window the bars of rows ``start .. start + length - 1``; ``pos`` is 0 at the start.
+
+    A window is copied once per block of rows that it touches and meets the
+    bars of those blocks, so the shuffle carries windows and bars, never one
+    row per window and position.  ``bars`` holds ``keys``, ``rn`` and the wanted
+    columns.  Windows without rows, or past the end of their series, give none.
+    """
+    touched = F.sequence(F.floor(start / block_rows), F.floor((start + length - 1) / block_rows))
+    staged = (windows.withColumns({"_start": start.cast("long"), "_length": length}).where(F.col("_length") > 0)
+              .withColumn("_join_block", F.explode(touched)))
+    blocks = bars.withColumn("_join_block", F.floor(F.col("rn") / block_rows))
+    joined = expanding(staged, [*keys, "_join_block"]).join(blocks, on=[*keys, "_join_block"], how="inner")
+    offset = F.col("rn") - F.col("_start")
+    return (joined.where((offset >= 0) & (offset < F.col("_length"))).withColumn(pos, offset.cast("int"))
+            .drop("_start", "_length", "_join_block"))
+
+
 def md5_u64(*parts: Column) -> Column:
     """The first 16 hex digits of the MD5 of ``'|'``-joined text, as an unsigned 64-bit value.
 

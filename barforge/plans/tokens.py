@@ -8,14 +8,13 @@ from pyspark.sql import functions as F
 from barforge.operators import candle_codes as codes
 from barforge.operators import tokens as tk
 from barforge.operators.scaling import hard_clip
-from barforge.operators.series import number_rows
+from barforge.operators.series import number_by_id
 from barforge.operators.windows import split_by_fractions
 from barforge.plans.features import HOLDOUT_TRAIN, numbered_bars
 from barforge.session import job_folder, materialize, write_table
 from barforge.sources.tables import read_table
 
 TOKEN_WINDOW = 32
-ID_BUCKET = 4096
 CANDLE_WINDOW = 512
 CHANNELS = ("open", "high", "low", "close", "volume", "amount")
 TOP_K = 5
@@ -36,8 +35,7 @@ def codebook_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 def next_token_pairs(spark: SparkSession, data_dir: str, window: int = TOKEN_WINDOW) -> DataFrame:
     """Token sequences cut into windows of ``window`` rows by vec_id; each token paired with the next one."""
     tokens = tokenize_table(spark, data_dir)
-    numbered = number_rows(tokens, [], ["vec_id"], n=None,
-                           bucket=F.floor(F.col("vec_id") / F.lit(ID_BUCKET)).cast("long"))
+    numbered = number_by_id(tokens, "vec_id")
     staged = numbered.select("s1", "s2", F.floor(F.col("rn") / window).cast("long").alias("window_no"),
                              (F.col("rn") % window).cast("int").alias("pos"))
     w = Window.partitionBy("window_no").orderBy("pos")
