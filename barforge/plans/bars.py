@@ -191,7 +191,8 @@ def load_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     cs = csv_rows(spark, data_dir).select(
         F.col("file_path").alias("source"), "file_path", F.col("line_no").alias("row"), "ts", *BAR_VALUES)
     rows = js.unionByName(cs).where(F.col("ts").isNotNull())
-    numbered = number_rows(rows, ["source"], ["ts", "file_path", "row"], n=None)
+    # A folder holds the bars of many symbols, so its rows are numbered by the hour.
+    numbered = number_rows(rows, ["source"], ["ts", "file_path", "row"], bucket_ms=HOUR_MS, n=None)
     filled = fill_forward_backward(numbered, ["source"], BAR_VALUES)
     derived = F.col("volume") * (F.col("open") + F.col("high") + F.col("low") + F.col("close")) / 4.0
     return filled.select("source", F.col("ts").alias("timestamps"), *BAR_VALUES[:5],

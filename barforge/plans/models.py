@@ -22,11 +22,12 @@ from barforge.operators.labels import with_peaks
 from barforge.operators.metrics import roc_auc
 from barforge.operators.series import BLOCK, block_window, core_rows, number_rows, with_halo
 from barforge.operators.token_history import beginning_counts, next_token_probabilities
-from barforge.operators.window_classifier import WINDOW, WindowClassifier, feature_table, fit_classifier, probabilities
+from barforge.operators.window_classifier import WINDOW, WindowClassifier, feature_table, fit_classifier, probabilities, scaled_windows
 from barforge.operators.windows import md5_u64, split_by_fractions
 from barforge.plans.bars import deduped_bars
 from barforge.plans.features import HOLDOUT_TRAIN, TRAIN_FRACTION, VAL_FRACTION, numbered_bars
 from barforge.plans.forecasts import ForecastTables, future_steps
+from barforge.plans.training import labelled_windows
 from barforge.session import materialize, path_exists, source_stamp
 from barforge.sources.tables import read_table, table_path
 
@@ -457,31 +458,11 @@ def frozen_projection(dims: int = EMBED_DIMS, seed: int = SEED):
 def embed_windows(spark: SparkSession, data_dir: str, model=None) -> DataFrame:
     """One feature vector per classifier window from a frozen model, written once for reuse.
 
-    Windows travel to the model in Arrow batches (``mapInPandas``); the model
-    runs once per batch, not per row.
+    Bars travel to Python once; the model sees batches of windows cut there, and only its vectors come back.
     """
-    import numpy as np
-
-    from barforge.plans.training import classifier_examples
-
-    fn = model or frozen_projection()
-
-    channels = 6
-
-    def embed(batches):
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            flat = np.stack(pdf["x"].to_numpy()).astype(float)
-            x = flat.reshape(len(pdf), -1, channels)
-            out = pdf[["symbol", "end_ts", "split", "label"]].copy()
-            out["embedding"] = list(np.asarray(fn(x), dtype=float))
-            yield out
-
-    schema = "symbol string, end_ts timestamp, split string, label bigint, embedding array<double>"
-    # Windows cross to Python as one flat array each (time-major), reshaped in numpy per batch.
-    examples = classifier_examples(spark, data_dir).withColumn("x", F.flatten("x"))
-    return materialize(examples.mapInPandas(embed, schema))
+    extract = model or frozen_projection()
+    windows = labelled_windows(spark, data_dir, lambda w: np.asarray(extract(scaled_windows(w).transpose(0, 2, 1)), float), 1)
+    return materialize(windows.withColumnRenamed("features", "embedding"))
 
 
 def train_forecaster(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
