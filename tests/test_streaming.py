@@ -100,3 +100,20 @@ def test_clean_uploads_equal_a_batch_cleaning_in_any_order(spark):
         assert reasons == {"CC_USDT_1m.csv": "unreadable price, volume or time", "notes.csv": "not a candle export"}
         results.append(bars)
     pd.testing.assert_frame_equal(*results)
+
+
+def _as_folders(spark, source, *names):
+    """A copy of tables, each as a folder of files."""
+    live = tempfile.mkdtemp(prefix="stream-folders-")
+    for name in names:
+        read_table(spark, source, name).repartition(3).write.parquet(table_path(live, name))
+    return live
+
+
+def test_bar_stream_reads_a_table_stored_as_a_folder(spark, data_root):
+    source = os.path.join(data_root, "sf0.001")
+    live = _as_folders(spark, source, "kline_records")
+    tables = run_kline_stream(spark, live, tempfile.mkdtemp(prefix="stream-root-"), batch_bytes=1 << 30)
+    got, want = read_bars(spark, tables), candle_bars_from_records(read_table(spark, source, "kline_records"))
+    assert got.count() == want.count() > 0
+    assert got.exceptAll(want.select(*got.columns)).count() == 0
