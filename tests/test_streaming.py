@@ -113,7 +113,10 @@ def _as_folders(spark, source, *names):
 def test_bar_stream_reads_a_table_stored_as_a_folder(spark, data_root):
     source = os.path.join(data_root, "sf0.001")
     live = _as_folders(spark, source, "kline_records")
-    tables = run_kline_stream(spark, live, tempfile.mkdtemp(prefix="stream-root-"), batch_bytes=1 << 30)
+    tables = run_kline_stream(spark, live, tempfile.mkdtemp(prefix="stream-root-"), hourly=True, batch_bytes=1 << 30)
     got, want = read_bars(spark, tables), candle_bars_from_records(read_table(spark, source, "kline_records"))
     assert got.count() == want.count() > 0
     assert got.exceptAll(want.select(*got.columns)).count() == 0
+    hours = resample(want, 3_600_000)
+    assert read_hourly(spark, tables).select("symbol", "ts", "n_bars").exceptAll(hours.select("symbol", "ts", "n_bars")).count() == 0
+    assert read_hourly(spark, tables).count() == hours.count()
