@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 from barforge.functions.parsing import file_stem
 from barforge.operators.cleaning import BAR_VALUES
 from barforge.plans.bars import MIN_SEGMENT, last_copies, segmented_bars, valid_lines
-from barforge.session import ensure_utc, materialize, path_exists
+from barforge.session import materialize, path_exists
 from barforge.sources.candle_csv import parse_candle_lines
-from barforge.sources.tables import read_table
+from barforge.sources.tables import read_table, stream_table
 from barforge.streaming.klines import stream_root
 
 LANDING_PREFIX = "training-data-workflow/"
@@ -136,11 +136,8 @@ class UploadTables:
 
 def run_upload_stream(spark: SparkSession, events_dir: str, lines: DataFrame, root: str) -> UploadTables:
     """Process the notifications in ``events_dir`` not yet seen by the checkpoint, then stop.  ``lines`` holds the files' lines."""
-    ensure_utc(spark)
     tables = UploadTables(root, lines)
-    schema = spark.read.option("pathGlobFilter", "object_events*.parquet").parquet(events_dir).schema
-    stream = (spark.readStream.schema(schema).option("pathGlobFilter", "object_events*.parquet")
-              .option("maxFilesPerTrigger", 1).parquet(events_dir))
+    stream = stream_table(spark, events_dir, "object_events")
     query = (stream.writeStream.foreachBatch(tables.merge_batch).option("checkpointLocation", tables.checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()

@@ -120,3 +120,12 @@ def test_bar_stream_reads_a_table_stored_as_a_folder(spark, data_root):
     hours = resample(want, 3_600_000)
     assert read_hourly(spark, tables).select("symbol", "ts", "n_bars").exceptAll(hours.select("symbol", "ts", "n_bars")).count() == 0
     assert read_hourly(spark, tables).count() == hours.count()
+
+
+def test_upload_stream_reads_tables_stored_as_folders(spark, data_root):
+    source = os.path.join(data_root, "sf0.001")
+    live = _as_folders(spark, source, "object_events", "candle_files")
+    found = [run_upload_stream(spark, folder, read_table(spark, folder, "candle_files"), tempfile.mkdtemp(prefix="upload-root-"))
+             for folder in (source, live)]
+    bars = [sorted(map(tuple, t.bars(spark).collect())) for t in found]
+    assert bars[0] == bars[1]
