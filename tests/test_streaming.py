@@ -129,3 +129,5 @@ def test_upload_stream_reads_tables_stored_as_folders(spark, data_root):
              for folder in (source, live)]
     bars = [sorted(map(tuple, t.bars(spark).collect())) for t in found]
     assert bars[0] == bars[1]
+    triggers = [sorted(map(tuple, t.triggers(spark).collect())) for t in found]
+    assert triggers[0] == triggers[1] != []
