@@ -62,7 +62,8 @@ def _byte_mask(positions) -> int:
 def near_links(prints: DataFrame, max_bits: int) -> DataFrame:
     """Pairs ``a, b`` of ``node`` whose ``bits`` differ in 1 to ``max_bits`` places (``max_bits`` below 8).
 
-    ``prints`` has one row per different fingerprint.
+    ``prints`` has one row per different fingerprint.  The lists are dozens of times larger than ``prints``, from which
+    Spark estimates their size, so the join asks for a merge: neither side may be broadcast through the driver.
     """
     needed = 8 - max_bits
     masks = [_byte_mask(kept) for kept in combinations(range(8), needed)]
@@ -71,7 +72,7 @@ def near_links(prints: DataFrame, max_bits: int) -> DataFrame:
     right = postings.select("positions", "key", F.col("node").alias("b"), F.col("bits").alias("b_bits"))
     a, b = F.col("a_bits"), F.col("b_bits")
     near = (F.col("a") < F.col("b")) & (_shared_bytes(a, b) >= needed) & (F.bit_count(a.bitwiseXOR(b)) <= max_bits)
-    return left.join(right, ["positions", "key"]).where(near).select("a", "b").distinct()
+    return left.join(right.hint("merge"), ["positions", "key"]).where(near).select("a", "b").distinct()
 
 
 def _components(prints: DataFrame, max_bits: int) -> DataFrame:

@@ -9,6 +9,7 @@ from collections import defaultdict
 
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from barforge.llm import exact_dedup, mixing, simhash
 from barforge.llm.components import connected_components
@@ -186,3 +187,11 @@ def test_nulls_in_every_column(spark):
     assert exact_dedup.drop_copies(docs).count() == 2
     assert mixing.mix_shares(docs).count() == 4
     assert mixing.mixed_texts(docs).count() > 0
+
+
+def test_fingerprint_lists_are_never_broadcast(spark):
+    """The lists are far larger than the small table that they are made from."""
+    prints = spark.range(1000).select(F.col("id").alias("node"), F.col("id").alias("bits"))
+    plan = simhash.near_links(prints, 2)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan
+    assert "Broadcast" not in plan
