@@ -8,9 +8,12 @@ from barforge.session import materialize
 
 
 def _fold(pairs: DataFrame) -> DataFrame:
-    """For each ``node``, link its neighbours to the smallest of them and itself."""
+    """For each ``node``, link its neighbours to the smallest of them and itself.
+
+    Both sides are dealt out by node and merged: tables broadcast in every round would add up in the driver's memory.
+    """
     least = pairs.groupBy("node").agg(F.min("peer").alias("least")).withColumn("least", F.least("node", "least"))
-    return pairs.join(least, "node")
+    return pairs.join(least.hint("merge"), "node")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
