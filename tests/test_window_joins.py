@@ -80,3 +80,14 @@ def test_training_window_values(spark, sf001):
     for x in true_ranges[1:]:
         average += (x - average) * 2 / 15
     assert window[0].atr_pct == pytest.approx(average / close[-1])
+
+
+def test_draws_are_dealt_out_and_never_broadcast(spark, sf001):
+    """A symbol's thousands of draws come from several tasks and are merged with the bars."""
+    drawn = training._draws(spark.createDataFrame([("A",), ("B",)], "symbol string"), 8000)
+    assert drawn.distinct().count() == drawn.count() == 16000
+    assert drawn.where("symbol = 'A'").select(F.spark_partition_id()).distinct().count() > 1
+    for job in (training.sample_windows_uniform, training.sample_windows_strided):
+        plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan
+        assert "BroadcastHashJoin" not in plan
