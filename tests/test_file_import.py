@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 
 from barforge.plans.bars import import_candle_files
+from barforge.sources.klines import read_kline_json
 
 
 def test_import_reports_files_left_out(spark, tmp_path):
@@ -27,3 +28,20 @@ def test_import_reports_files_left_out(spark, tmp_path):
     skipped = {r.file_path: r.reason for r in spark.read.parquet(str(tmp_path / "out" / "skipped")).collect()}
     assert skipped == {"a/cut off.json": "holds records that cannot be read",
                        "word%20.json": "unreadable price or volume", "timeless.json": "record without a time"}
+
+
+def test_kline_dumps_are_read_once_whatever_the_form_of_their_times(spark, tmp_path):
+    # Made-up records: times as bare numbers, as text, unreadable, and with a fraction.
+    times = [1_700_000_000_000, "1700000060000", "n/a", 1_700_000_120_000.5]
+    text = json.dumps([{"openTime": times[i % 4], "timestamp": i, "open": "1.50"} for i in range(4000)])
+    (tmp_path / "X.json").write_text(text)
+
+    def bytes_read():
+        return sum(s.getBytesRead() for s in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
+
+    before = bytes_read()
+    rows = read_kline_json(spark, str(tmp_path)).orderBy("rec_no").collect()
+    assert bytes_read() - before < 3 * len(text)
+    assert [r.open_time for r in rows] == [1_700_000_000_000, 1_700_000_060_000, None, None] * 1000
+    assert [r.alt_time_ms for r in rows] == list(range(4000))
+    assert {r.open for r in rows} == {"1.50"}
