@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import re
+
+import numpy as np
 from pyspark.sql import functions as F
 
+from barforge.operators.cleaning import exact_quartiles
 from barforge.session import write_table
 
 
@@ -13,3 +17,14 @@ def test_a_folder_per_symbol_holds_one_file(spark, tmp_path):
     assert sorted(r.id for r in back.collect()) == list(range(4000))
     folders = list((tmp_path / "bars").glob("symbol=*"))
     assert [len(list(f.glob("*.parquet"))) for f in folders] == [1] * 5
+
+
+def test_quartiles_deal_values_out_once(spark):
+    x = np.random.default_rng(3).normal(0, 5, 3000).round(1)
+    values = spark.createDataFrame([("A", float(v)) for v in x] + [("B", 0.0), ("B", None), ("C", None)], "symbol string, value double")
+    found = exact_quartiles(values, ["symbol"])
+    got = {r.symbol: r._q for r in found.collect()}
+    assert got.keys() == {"A", "B"} and got["B"] == [0.0] * 3
+    np.testing.assert_allclose(got["A"], np.quantile(x, [0.25, 0.5, 0.75]))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"Exchange hashpartitioning\([^)]*\bvalue#", plan)
