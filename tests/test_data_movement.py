@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from barforge.operators.cleaning import exact_quartiles
+from barforge.plans import bars
 from barforge.session import write_table
 
 
@@ -28,3 +29,14 @@ def test_quartiles_deal_values_out_once(spark):
     np.testing.assert_allclose(got["A"], np.quantile(x, [0.25, 0.5, 0.75]))
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert not re.search(r"Exchange hashpartitioning\([^)]*\bvalue#", plan)
+
+
+def test_segments_are_found_without_a_table_on_the_way(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(bars, "materialize", lambda df: written.append(df) or df)
+    rows = spark.range(600).select(
+        F.lit("A").alias("symbol"), F.timestamp_millis(F.col("id") * 60_000).alias("ts"),
+        *[F.when(F.col("id") < 200, 1.0).otherwise(2.0).alias(c) for c in ("open", "close")])
+    found = bars.segmented_bars(rows).groupBy("segment_id", "segment_len").count().collect()
+    assert sorted(map(tuple, found)) == [(0, 200, 200), (1, 400, 400)]
+    assert not written
