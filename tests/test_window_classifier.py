@@ -23,6 +23,36 @@ def test_blocks_give_the_same_features_as_whole_series(spark):
         assert got[s, i] == pytest.approx(wc.window_features(wc.bar_channels(bars[s][i - 399:i + 1]).T[None])[0])
 
 
+def test_features_are_read_from_the_scaled_window():
+    """Made-up windows with steep channels, so that some values are clipped."""
+    bars = np.random.default_rng(5).lognormal(0, 2, (430, 6))
+    found = wc.features_of(bars)
+    assert len(found) == 31
+    for end in (0, 17, 30):
+        x = wc.bar_channels(bars)[end:end + wc.WINDOW].T
+        z = np.clip((x - x.mean(axis=1)[:, None]) / (x.std(axis=1)[:, None] + 1e-5), -wc.CLIP, wc.CLIP)
+        expected = [*z[:, -wc.RECENT:].ravel(), *(m for s in wc.SPANS for m in z[:, -s:].mean(axis=1))]
+        for s in wc.SPANS:
+            above = z[1, -1] - z[1, -s:-1].max()
+            expected += [above, float(above >= 0), z[3, -1] - z[2, -s:].min(), z[3, -s:].std()]
+        assert found[end] == pytest.approx(expected)
+
+
+def test_features_stored_as_bytes_give_the_same_fit(spark):
+    """Made-up bars; rows with an unknown price are left out either way."""
+    bars = np.abs(np.random.default_rng(6).normal(10, 1, (1200, 6)))
+    rows = [("S", i, i % 3 == 0, None if i == 5 else float(x[0]), *map(float, x[1:])) for i, x in enumerate(bars)]
+    frame = spark.createDataFrame(rows, "symbol string, rn long, top boolean, " + ", ".join(f"{c} double" for c in wc.BAR_FIELDS))
+    frame = frame.selectExpr("*", "cast(top as long) label", "if(rn < 1000, 'train', 'val') split")
+    lists, packed = (wc.feature_table(frame, ["symbol", "rn", "label", "split"], levels=n) for n in (1, 0))
+    assert packed.schema["features"].dataType.typeName() == "binary"
+    (_, a), (_, b) = (wc.fit_classifier(t, epochs=3) for t in (lists, packed))
+    assert (a.number, a.alpha, a.counts) == (b.number, b.alpha, b.counts)
+    assert a.model.weights == pytest.approx(b.model.weights) and a.loss == pytest.approx(b.loss)
+    scores = [{r.rn: r.prob for r in wc.probabilities(t, {0: a.model}, ["rn"]).collect()} for t in (lists, packed)]
+    assert scores[0] == scores[1] and [rn for rn, p in scores[0].items() if p is None and rn > 404] == []
+
+
 def test_gradient_equals_a_loop_over_rows(spark):
     rng = np.random.default_rng(4)
     x, y = rng.normal(size=(300, 5)), rng.random(300) < 0.2
