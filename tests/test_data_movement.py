@@ -5,10 +5,11 @@ from __future__ import annotations
 import re
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from barforge.operators.cleaning import exact_quartiles
-from barforge.plans import bars
+from barforge.plans import bars, training
 from barforge.session import write_table
 
 
@@ -40,3 +41,21 @@ def test_segments_are_found_without_a_table_on_the_way(spark, monkeypatch):
     found = bars.segmented_bars(rows).groupBy("segment_id", "segment_len").count().collect()
     assert sorted(map(tuple, found)) == [(0, 200, 200), (1, 400, 400)]
     assert not written
+
+
+def _tasks(rows) -> int:
+    """How many tasks the rows of a result lie in."""
+    return rows.select(F.spark_partition_id().alias("task")).distinct().count()
+
+
+@pytest.mark.parametrize("name", ["sample_windows_stratified"])
+def test_draws_meet_their_bars_in_many_tasks(spark, monkeypatch, name):
+    """Made-up series that rise fast every hundred bars."""
+    series = spark.range(6000).select(
+        F.concat(F.lit("S"), F.col("id") % 2).alias("symbol"), F.floor(F.col("id") / 2).alias("rn"), F.lit(3000).cast("long").alias("n"))
+    series = series.select("*", F.timestamp_millis(F.col("rn") * 60_000).alias("ts"), (F.col("rn") % 100 + 100.0).alias("close"))
+    monkeypatch.setattr(training, "numbered_bars", lambda *_: series)
+    found = getattr(training, name)(spark, "")
+    if "source" in found.columns:
+        found = found.where("source = 'breakout'")
+    assert _tasks(found) == int(spark.conf.get("spark.sql.shuffle.partitions"))
