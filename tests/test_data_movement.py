@@ -48,7 +48,7 @@ def _tasks(rows) -> int:
     return rows.select(F.spark_partition_id().alias("task")).distinct().count()
 
 
-@pytest.mark.parametrize("name", ["sample_windows_stratified"])
+@pytest.mark.parametrize("name", ["sample_windows_stratified", "sample_windows_strided", "sample_windows_uniform"])
 def test_draws_meet_their_bars_in_many_tasks(spark, monkeypatch, name):
     """Made-up series that rise fast every hundred bars."""
     series = spark.range(6000).select(
