@@ -59,3 +59,16 @@ def test_draws_meet_their_bars_in_many_tasks(spark, monkeypatch, name):
     if "source" in found.columns:
         found = found.where("source = 'breakout'")
     assert _tasks(found) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_gaps_of_a_source_are_filled_in_many_tasks(spark, monkeypatch):
+    """One made-up file of 40,000 lines, every other without a price."""
+    price = F.when(F.col("id") % 2 == 0, F.col("id").cast("double"))
+    lines = spark.range(40_000).select(F.lit("a.csv").alias("file_path"), F.col("id").alias("line_no"),
+                                       F.timestamp_millis(F.col("id") * 60_000).alias("ts"), *[price.alias(c) for c in bars.BAR_VALUES])
+    records = lines.select("file_path", F.col("line_no").alias("rec_no"), "ts", *bars.BAR_VALUES, F.col("amount").alias("quote_volume")).limit(0)
+    monkeypatch.setattr(bars, "csv_rows", lambda *_: lines)
+    monkeypatch.setattr(bars, "kline_rows", lambda *_: records)
+    found = bars.load_dataset(spark, "")
+    assert _tasks(found) > 2
+    assert found.where("open = floor(unix_millis(timestamps) / 120000) * 2").count() == 40_000
