@@ -35,9 +35,12 @@ def _runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def labelled_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest scores joined to the reversal label of their bar (scores without a bar are ignored)."""
-    labels = apply_labels(with_peaks(numbered_bars(spark, data_dir), ["symbol"])).select(
-        "symbol", F.col("ts").alias("bar_time"), "label")
-    return _scores(spark, data_dir).join(labels, on=["symbol", "bar_time"], how="inner")
+    return _labelled(_scores(spark, data_dir), numbered_bars(spark, data_dir))
+
+
+def _labelled(scores: DataFrame, bars: DataFrame) -> DataFrame:
+    labels = apply_labels(with_peaks(bars, ["symbol"])).select("symbol", F.col("ts").alias("bar_time"), "label")
+    return scores.join(labels, on=["symbol", "bar_time"], how="inner")
 
 
 def classification_metrics(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
@@ -60,16 +63,14 @@ def focal_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     return m.focal_losses(labelled_scores(spark, data_dir))
 
 
-def _outcome_bars(spark: SparkSession, data_dir: str, with_atr_pct: bool = False) -> DataFrame:
-    bars = numbered_bars(spark, data_dir)
+def _outcome_bars(bars: DataFrame, with_atr_pct: bool = False) -> DataFrame:
     if with_atr_pct:
         bars = with_atr(bars, ["symbol"]).drop(BLOCK)
     return m.trade_windows(bars, ["symbol"]).where("complete").withColumnRenamed("ts", "bar_time")
 
 
-def _outcomes(spark: SparkSession, data_dir: str, min_prob: float, atr: bool = False) -> DataFrame:
-    scores = _scores(spark, data_dir).where(F.col("prob") >= min_prob)
-    joined = scores.join(_outcome_bars(spark, data_dir, atr), on=["symbol", "bar_time"], how="inner")
+def _outcomes(scores: DataFrame, bars: DataFrame, min_prob: float, atr: bool = False) -> DataFrame:
+    joined = scores.where(F.col("prob") >= min_prob).join(_outcome_bars(bars, atr), on=["symbol", "bar_time"], how="inner")
     if atr:
         used = F.when(F.col("entry_atr_pct").isNull(), F.lit(1.0)).otherwise(
             F.greatest(F.col("entry_atr_pct"), F.lit(1e-5)))
@@ -79,13 +80,13 @@ def _outcomes(spark: SparkSession, data_dir: str, min_prob: float, atr: bool = F
 
 def signal_outcomes(spark: SparkSession, data_dir: str, threshold: float = SIGNAL_THRESHOLD) -> DataFrame:
     """Short-trade outcome of each confident score over the 12 bars after the entry bar."""
-    out = _outcomes(spark, data_dir, threshold)
+    out = _outcomes(_scores(spark, data_dir), numbered_bars(spark, data_dir), threshold)
     return out.select("run_id", "symbol", "bar_time", "entry_ts", "prob", "entry_close", "drop_pct", "risk_pct", "win")
 
 
 def signal_outcomes_atr(spark: SparkSession, data_dir: str, threshold: float = SIGNAL_THRESHOLD) -> DataFrame:
     """Trade outcomes with win thresholds scaled by the entry bar's ATR percent."""
-    out = _outcomes(spark, data_dir, threshold, atr=True)
+    out = _outcomes(_scores(spark, data_dir), numbered_bars(spark, data_dir), threshold, atr=True)
     return out.select("run_id", "symbol", "bar_time", "prob", F.col("used_atr_pct").alias("atr_pct"),
                       "drop_pct", "risk_pct", "win")
 
@@ -107,15 +108,15 @@ def backtest_short_trades(spark: SparkSession, data_dir: str, threshold: float =
     return ledger
 
 
-def _sweep(spark: SparkSession, data_dir: str, thresholds: tuple[float, ...]) -> DataFrame:
-    outcomes = materialize(_outcomes(spark, data_dir, min(thresholds)).select(
+def _sweep(scores: DataFrame, bars: DataFrame, runs: DataFrame, thresholds: tuple[float, ...]) -> DataFrame:
+    outcomes = materialize(_outcomes(scores, bars, min(thresholds)).select(
         "run_id", "prob", "drop_pct", "risk_pct", "win"))
     levels = F.explode(F.array(*[F.lit(float(t)) for t in thresholds])).alias("threshold")
     hits = outcomes.select("*", levels).where(F.col("prob") >= F.col("threshold"))
     agg = hits.groupBy("run_id", "threshold").agg(
         F.count(F.lit(1)).alias("signals"), F.count_if("win").alias("wins"),
         F.avg("drop_pct").alias("mean_drop_pct"), F.avg("risk_pct").alias("mean_risk_pct"))
-    grid = _runs(spark, data_dir).select("run_id", levels)
+    grid = runs.select("run_id", levels)
     out = grid.join(agg, on=["run_id", "threshold"], how="left")
     return out.select("run_id", "threshold", F.coalesce(F.col("signals"), F.lit(0)).cast("long").alias("signals"),
                       F.coalesce(F.col("wins") / F.col("signals") * 100, F.lit(0.0)).alias("win_rate_pct"),
@@ -125,7 +126,7 @@ def _sweep(spark: SparkSession, data_dir: str, thresholds: tuple[float, ...]) ->
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Signals, win rate, mean drop and mean risk per run at six probability thresholds."""
-    return _sweep(spark, data_dir, SWEEP_THRESHOLDS)
+    return _sweep(_scores(spark, data_dir), numbered_bars(spark, data_dir), _runs(spark, data_dir), SWEEP_THRESHOLDS)
 
 
 def signal_decisions(spark: SparkSession, data_dir: str, threshold: float = SIGNAL_THRESHOLD) -> DataFrame:
@@ -168,12 +169,16 @@ def select_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def evaluate_reversal_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per run: label metrics, AUC, outcomes at the default threshold and the best epoch."""
-    labelled = materialize(labelled_scores(spark, data_dir))
+    """Per run: label metrics, AUC, outcomes at the default threshold and the best epoch.
+
+    Labels and outcomes share one table of bars and one of latest scores.
+    """
+    scores, bars = materialize(_scores(spark, data_dir)), numbered_bars(spark, data_dir)
+    labelled = materialize(_labelled(scores, bars))
     runs = _runs(spark, data_dir)
     conf = m.confusion(labelled, runs).select("run_id", "precision", "recall", "f1")
     auc = m.roc_auc(labelled).select("run_id", "auc")
-    sweep = _sweep(spark, data_dir, (SIGNAL_THRESHOLD,)).drop("threshold")
+    sweep = _sweep(scores, bars, runs, (SIGNAL_THRESHOLD,)).drop("threshold")
     best = select_best_model(spark, data_dir).select("run_id", "best_epoch")
     out = (conf.join(auc, on="run_id", how="left").join(sweep, on="run_id", how="left")
            .join(best, on="run_id", how="left"))

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from barforge.operators.cleaning import exact_quartiles
-from barforge.plans import bars, training
+from barforge.plans import bars, signals, training
 from barforge.session import write_table
 
 
@@ -72,3 +72,10 @@ def test_gaps_of_a_source_are_filled_in_many_tasks(spark, monkeypatch):
     found = bars.load_dataset(spark, "")
     assert _tasks(found) > 2
     assert found.where("open = floor(unix_millis(timestamps) / 120000) * 2").count() == 40_000
+
+
+def test_evaluation_reads_bars_once(spark, sf001, monkeypatch):
+    calls, read = [], signals.numbered_bars
+    monkeypatch.setattr(signals, "numbered_bars", lambda *a: calls.append(a) or read(*a))
+    assert signals.evaluate_reversal_classifier(spark, sf001).count() > 0
+    assert len(calls) == 1
