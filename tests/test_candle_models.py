@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -53,6 +55,27 @@ def test_forecasts_follow_the_regime(spark, sf001):
     assert own.exceptAll(sampler.paths(1.0, 0, 1.0).select(*key, "s1", "s2")).count() > 0
 
 
+def test_paths_equal_a_plain_loop_and_hash_each_draw_once(spark, sf001):
+    sampler = models._PathSampler(spark, sf001)
+    paths = sampler.paths(1.0, 0, 0.9)
+    assert paths._jdf.queryExecution().optimizedPlan().toString().count("md5(") == 2
+    found = {}
+    for r in paths.collect():
+        found.setdefault((r.forecast_id, r.sample_id), {})[r.step] = (r.s1, r.s2, r.z_close)
+    starts = {r.forecast_id: r for r in sampler.starts.collect()}
+    totals = {r.end: r for r in sampler._models(1.0, 0, 0.9).collect()}
+    for (job, sample), steps in sorted(found.items())[::25]:
+        start, before = starts[job], starts[job].start_s1
+        model = totals[start.end]
+        for step in range(len(steps)):
+            u1, u2 = (int(hashlib.md5(f"{models.SEED}|{job}|{sample}|{step}|{head}".encode()).hexdigest()[:16], 16) / 2.0 ** 64 for head in ("s1", "s2"))
+            context = start.regime * 8 + before
+            s1 = min(np.searchsorted(model.coarse[context], u1, "right"), 7)
+            s2 = min(np.searchsorted(model.fine[context * 8 + s1], u2, "right"), 7)
+            assert steps[step] == (s1, s2, pytest.approx(model.means[s1 * 8 + s2][3]))
+            before = s1
+
+
 def test_history_predicts_better_than_frequencies(spark, sf001):
     rows = {(r.model, r["head"]): r for r in models.evaluate_token_model(spark, sf001).collect()}
     assert len(rows) == 10 and len({r.n_tokens for r in rows.values()}) == 1
